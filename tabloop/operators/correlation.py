@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import finite
@@ -16,43 +17,57 @@ from tabloop.operators.frames import align_columns, checkpoint, null_non_finite
 STRONG_CORRELATION = 0.8
 # A spread below this share of the raw sum of squares has lost too many digits and is summed again.
 CANCELLATION_LIMIT = 1e-4
+_PARTIAL_SUMS = ("n", "anchor_a", "offset_a", "spread_a", "anchor_b", "offset_b", "spread_b", "joint")
 
 
-def _block_moments(block: pa.RecordBatch) -> np.ndarray:
-    """Count, mean and spread of column a, and co-spread with b, where both are present; each [a, b]."""
+class _Moments(NamedTuple):
+    """Matrices in which [a, b] describes column a over the rows where both a and b are present.
+
+    The mean is ``anchor + offset``, kept apart so that large values do not swallow small differences.
+    """
+
+    n: np.ndarray
+    anchor: np.ndarray
+    offset: np.ndarray
+    spread: np.ndarray
+    joint: np.ndarray
+
+
+def _block_moments(block: pa.RecordBatch) -> _Moments:
     values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in block.columns])
     present = ~np.isnan(values)
     weights = present.astype(float)
-    centre = np.nan_to_num(values[present.argmax(axis=0), np.arange(values.shape[1])])
-    shifted = np.where(present, values - centre, 0.0)
+    first = np.nan_to_num(values[present.argmax(axis=0), np.arange(block.num_columns)])
+    shifted = np.where(present, values - first, 0.0)
     n, sums, squares = weights.T @ weights, shifted.T @ weights, (shifted**2).T @ weights
-    offset = sums / np.maximum(n, 1)
-    mean, spread, joint = centre[:, None] + offset, squares - sums * offset, shifted.T @ shifted - sums.T * offset
+    anchor, offset = np.tile(first[:, None], block.num_columns), sums / np.maximum(n, 1)
+    spread, joint = squares - sums * offset, shifted.T @ shifted - sums.T * offset
     for a, b in zip(*np.nonzero(spread < CANCELLATION_LIMIT * squares)):
-        pair = values[present[:, a] & present[:, b]][:, [a, b]]
-        offsets = pair - pair[0]
-        x, y = (offsets - offsets.mean(axis=0)).T
-        mean[a, b], spread[a, b] = pair[0, 0] + offsets[:, 0].mean(), x @ x
+        pair = values[:, [a, b]][present[:, a] & present[:, b]]
+        steps = pair - pair[0]
+        x, y = (steps - steps.mean(axis=0)).T
+        anchor[a, b], offset[a, b], spread[a, b] = pair[0, 0], steps[:, 0].mean(), x @ x
         joint[a, b] = joint[b, a] = x @ y
-    return np.stack([n, mean, spread, joint])
+    return _Moments(n, anchor, offset, spread, joint)
 
 
-def _merge_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _merge_moments(left: _Moments, right: _Moments) -> _Moments:
     """Pool the moments of two sets of rows (Chan, Golub and LeVeque, 1979)."""
-    n = left[0] + right[0]
-    share, step = right[0] / np.maximum(n, 1), right[1] - left[1]
-    mean = np.where(left[0] > 0, left[1] + share * step, right[1])
-    between = left[0] * share * step
-    return np.stack([n, mean, left[2] + right[2] + between * step, left[3] + right[3] + between * step.T])
+    n = left.n + right.n
+    anchor = np.where(left.n > 0, left.anchor, right.anchor)
+    step = (right.anchor - anchor) + (right.offset - left.offset)
+    pull = step * right.n / np.maximum(n, 1)
+    spread = left.spread + right.spread + left.n * pull * step
+    return _Moments(n, anchor, left.offset + pull, spread, left.joint + right.joint + left.n * pull * step.T)
 
 
 def _partition_moments(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     moments = (_block_moments(block) for block in blocks if block.num_rows)
     if (first := next(moments, None)) is not None:
-        n, mean, spread, joint = reduce(_merge_moments, moments, first)
-        a, b = np.triu_indices(len(n))
-        sides = {"mean_a": mean[a, b], "mean_b": mean[b, a], "spread_a": spread[a, b], "spread_b": spread[b, a]}
-        yield pa.record_batch({"a": a, "b": b, "n": n[a, b], **sides, "joint": joint[a, b]})
+        pooled = reduce(_merge_moments, moments, first)
+        a, b = np.triu_indices(len(pooled.n))
+        sides = [matrix[at] for at in ((a, b), (b, a)) for matrix in (pooled.anchor, pooled.offset, pooled.spread)]
+        yield pa.record_batch([a, b, pooled.n[a, b], *sides, pooled.joint[a, b]], ["a", "b", *_PARTIAL_SUMS])
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -66,12 +81,16 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str], strong: float =
     Forty columns make 800 pairs, too many for one aggregate each. Every task reduces its rows with
     a few matrix products instead, and Spark pools the tasks' moments.
     """
-    schema = "a long, b long, n double, mean_a double, mean_b double, spread_a double, spread_b double, joint double"
+    schema = ", ".join(["a long", "b long", *(f"{name} double" for name in _PARTIAL_SUMS)])
     parts = null_non_finite(align_columns(rows, columns), columns).mapInArrow(_partition_moments, schema)
-    pair = Window.partitionBy("a", "b")
-    for side in "ab":
-        shifted = F.col(f"mean_{side}") - F.max_by(f"mean_{side}", "n").over(pair)
-        parts = parts.withColumn(f"step_{side}", shifted)
+    largest_first = Window.partitionBy("a", "b").orderBy(F.desc("n"))
+
+    def beyond_largest(name: str) -> Column:
+        return F.col(name) - F.first(name).over(largest_first)
+
+    parts = parts.withColumns(
+        {f"step_{side}": beyond_largest(f"anchor_{side}") + beyond_largest(f"offset_{side}") for side in "ab"}
+    )
     pooled = parts.groupBy("a", "b").agg(
         F.expr("bigint(sum(n)) as n"),
         *(

@@ -74,7 +74,8 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str)
     replicated. ``how`` is one of inner, left, left_semi and left_anti.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(quoted(key)).cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(quoted(key)).try_cast(types[key]) for key in keys))
     rows, side = rows.withColumn("_key", key_hash), side.withColumn("_key", key_hash)
 
     counts = rows.groupBy("_key").agg(F.count("*").alias("n"))

@@ -18,7 +18,7 @@ from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Workspace
 
 
-def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request once, with its status and its parsed envelope."""
     return requests.parse_requests(requests.delivered_once(Inputs(spark, data_dir).table("requests")), FLOW)
 
@@ -47,7 +47,7 @@ def serving_models(
 def validate_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The status of every request. The rejected ones go to the table ``quarantine`` with their bodies."""
     n_rows = F.when(F.col("status") == requests.OK, F.size("rows"))
-    parsed = requests.without_accepted_bodies(parsed_requests(spark, data_dir))
+    parsed = requests.without_accepted_bodies(_parsed_requests(spark, data_dir))
     verdicts = checkpoint(parsed.withColumn("n_rows", n_rows).drop("rows", "slots"))
     Workspace(spark, work_dir).table("quarantine").replace(requests.rejected(verdicts).drop("n_rows"))
     return verdicts.select("request_no", "prob_id", "status", "request_id", "n_rows")
@@ -55,7 +55,7 @@ def validate_requests(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feature rows of all valid requests, whatever order each lists its columns in."""
-    return requests.decode_rows(requests.accepted(parsed_requests(spark, data_dir)), FLOW, ["prob_id", "request_id"])
+    return requests.decode_rows(requests.accepted(_parsed_requests(spark, data_dir)), FLOW, ["prob_id", "request_id"])
 
 
 def encode_requests(
@@ -74,7 +74,7 @@ def encode_requests(
 
 def batch_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's content fingerprint, with the number and the first of those that share it."""
-    valid = requests.accepted(parsed_requests(spark, data_dir))
+    valid = requests.accepted(_parsed_requests(spark, data_dir))
     prints = checkpoint(valid.select("request_no", fingerprint(FLOW).alias("fingerprint")))
     same = [F.count("*").alias("n_same"), F.min("request_no").alias("first_request_no")]
     return with_group_values(prints, ["fingerprint"], *same)
@@ -91,7 +91,7 @@ def constant_responses(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, detect_drift: bool = True
 ) -> DataFrame:
     """The answers that need no model, as a baseline. They are also written as JSON, one per line."""
-    valid = requests.accepted(parsed_requests(spark, data_dir))
+    valid = requests.accepted(_parsed_requests(spark, data_dir))
     responses = checkpoint(Responder(detect_drift=detect_drift).respond(valid).drop("received_at"))
     Workspace(spark, work_dir).table("constant_responses", "text").replace(responses.select(response_body().alias("body")))
     return responses
