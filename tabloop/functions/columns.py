@@ -62,13 +62,10 @@ def vector_key(features: Features) -> Column:
     Among a trillion different vectors, the chance that any two share a key is about 1e-15. Spark's
     hash skips nulls, so a missing value is hashed as a marker to keep its position.
     """
-    cells = ", ".join(
-        f"isnull({quoted(name)}), {quoted(name)}"
-        if name in features.categories
-        else f"if({is_finite(name)}, double({quoted(name)}), double('nan'))"
-        for name in features.names
-    )
-    return F.expr(f"named_struct('high', xxhash64(1, {cells}), 'low', xxhash64(2, {cells}))")
+    texts = [f"isnull({quoted(name)}), {quoted(name)}" for name in features.categories]
+    numbers = [f"coalesce(double({quoted(name)}), double('nan'))" for name in features.numeric]
+    values = ", ".join(texts + numbers)
+    return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")
 
 
 def cells(columns: Sequence[str], value: Callable[[str], str], name: str = "value") -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tabloop.operators.dictionary import Dictionary, dictionary_entries
 from tabloop.operators.duplicates import WINNER, dedup_by_vote, drop_conflicts
 from tabloop.operators.frames import align_columns, checkpoint, null_non_finite, stack
 from tabloop.problems import Features, Problem
+from tabloop.session import side_by_side
 from tabloop.sources.outputs import Workspace
 
 STACKED_FEATURE = "feature_pred"
@@ -165,9 +166,11 @@ def prepare(
     names = problem.features.names
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     categories = tuple(name for name in names if name in (*problem.features.categories, *texts))
-    dictionary = Dictionary.from_entries(dictionary_entries(rows, categories).unionByName(labels))
+    entries = dictionary_entries(rows, categories).unionByName(labels)
+    dictionary, rows = side_by_side(
+        workspace.spark, partial(Dictionary.from_entries, entries), partial(_divide, rows, problem, keys, recipe)
+    )
 
-    rows = _divide(rows, problem, keys, recipe)
     if recipe.stack_model:
         rows = recipe.stack_model.score(rows).select(*rows.columns, F.col("score").alias(STACKED_FEATURE))
         names = (*names, STACKED_FEATURE)

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import as_text, is_complete, quoted
+from tabloop.ml.kmeans import as_matrix
 from tabloop.operators.frames import checkpoint, per_column
 from tabloop.operators.sampling import SEED, ticket
 from tabloop.problems import Features
@@ -23,10 +25,7 @@ CLUSTERS = 100
 MAX_STEPS = 100
 SETTLED_SHARE = 0.02
 DISTANCES_PER_BLOCK = 50_000
-
-
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), width)
+_SUM_COLUMNS = ["cluster", "slot", "text", "amount"]
 
 
 @dataclass(frozen=True)
@@ -38,12 +37,12 @@ class Centres:
     gamma: float
 
     def _points(self, numbers: pa.Array, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _matrix(numbers, self.means.shape[1]), _matrix(hashes, self.modes.shape[1])
+        return as_matrix(numbers, self.means.shape[1]), as_matrix(hashes, self.modes.shape[1])
 
     def nearest(self, numbers: pa.Array, hashes: pa.Array) -> np.ndarray:
         """Summed column by column: unscaled features span too many digits for the matrix-product form."""
         numbers, hashes = self._points(numbers, hashes)
-        nearest = np.empty(len(numbers), dtype=np.int32)
+        nearest = np.empty(len(numbers), dtype=np.int64)
         step = max(DISTANCES_PER_BLOCK // len(self.means), 1)
         for start in range(0, len(numbers), step):
             block = slice(start, start + step)
@@ -72,47 +71,46 @@ def _point_columns(features: Features) -> list[Column]:
     ]
 
 
+def _block_sums(block: pa.RecordBatch, cluster: np.ndarray, moved: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A block's totals by cluster, ``slot`` and ``text``.
+
+    Slots from 0 up hold the vectors, those that moved, their copies, and the sum of each number.
+    Slots from -1 down hold the copies of each value of a category column.
+    """
+    copies = block["copies"].to_numpy()
+    numbers = block["numbers"].flatten().to_numpy().reshape(len(copies), -1)
+    amounts = [np.ones(len(copies)), moved, copies, *(numbers.T * copies)]
+    sums = np.array([np.bincount(cluster, weights) for weights in amounts])
+    slots, clusters = np.indices(sums.shape).reshape(2, -1)
+    yield pa.record_batch([clusters, slots, pa.nulls(sums.size, pa.string()), sums.ravel()], _SUM_COLUMNS)
+    for index in range(len(block["texts"][0])):
+        values = pa.table({"cluster": cluster, "text": pc.list_element(block["texts"], index), "n": copies * 1.0})
+        for counts in values.group_by(["cluster", "text"], use_threads=False).aggregate([("n", "sum")]).to_batches():
+            slot = np.full(len(counts), ~index)
+            yield pa.record_batch([counts["cluster"], slot, counts["text"], counts["n_sum"]], _SUM_COLUMNS)
+
+
 def _step(vectors: DataFrame, centres: Centres, earlier: Centres | None) -> tuple[Centres, float]:
     """The centres of the clusters that ``centres`` form, and the share of vectors that changed cluster."""
 
-    def assign(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             cluster = centres.nearest(block["numbers"], block["hashes"])
             before = earlier.nearest(block["numbers"], block["hashes"]) if earlier else -1
-            yield block.append_column("cluster", pa.array(cluster)).append_column("moved", pa.array(cluster != before))
-
-    schema = f"{vectors.schema.toDDL()}, cluster int, moved boolean"
-    width = range(centres.means.shape[1])
-    groups = (
-        vectors.mapInArrow(assign, schema)
-        .groupBy("cluster", "texts")
-        .agg(
-            F.expr("count(*) as n_vectors"),
-            F.expr("count_if(moved) as n_moved"),
-            F.expr("sum(copies) as copies"),
-            F.expr(f"array({', '.join(f'sum(numbers[{i}] * copies)' for i in width)}) as sums"),
-        )
-    )
-    # Slot 0 is the cluster as a whole, and the others are its category columns.
-    tallies = (
-        groups.selectExpr("*", "posexplode(array_prepend(texts, string(null))) as (slot, text)")
-        .groupBy("cluster", "slot", "text")
-        .agg(
-            F.expr("sum(n_vectors) as n_vectors"),
-            F.expr("sum(n_moved) as n_moved"),
-            F.expr("sum(copies) as copies"),
-            F.expr(f"array({', '.join(f'sum(sums[{i}]) / sum(copies)' for i in width)}) as means"),
-        )
-    )
-    commonest = "min_by(struct(xxhash64(text) as mode, means, n_vectors, n_moved), struct(-copies, text))"
-    means, modes, n_vectors, n_moved = centres.means.copy(), centres.modes.copy(), 0, 0
-    for cluster, slot, found in tallies.groupBy("cluster", "slot").agg(F.expr(commonest)).collect():
-        if slot == 0:
-            means[cluster] = found.means
-            n_vectors, n_moved = n_vectors + found.n_vectors, n_moved + found.n_moved
+            yield from _block_sums(block, cluster, cluster != before)
+
+    sums = vectors.mapInArrow(add_up, "cluster long, slot long, text string, amount double")
+    sums = sums.groupBy("cluster", "slot", "text").agg(F.sum("amount").alias("amount"))
+    commonest = F.expr("min_by(xxhash64(text), struct(-amount, text))")
+    totals, modes = np.zeros((len(centres.means), 3 + centres.means.shape[1])), centres.modes.copy()
+    for cluster, slot, amount, mode in sums.groupBy("cluster", "slot").agg(F.max("amount"), commonest).collect():
+        if slot < 0:
+            modes[cluster, ~slot] = mode
         else:
-            modes[cluster, slot - 1] = found.mode
-    return Centres(means, modes, centres.gamma), n_moved / n_vectors
+            totals[cluster, slot] = amount
+    n_vectors, n_moved, copies = totals.T[:3]
+    means = np.divide(totals[:, 3:], copies[:, None], out=centres.means.copy(), where=copies[:, None] > 0)
+    return Centres(means, modes, centres.gamma), n_moved.sum() / n_vectors.sum()
 
 
 def _settle(vectors: DataFrame, start: Centres, max_steps: int, settled_share: float) -> tuple[Centres, Centres]:
@@ -142,7 +140,7 @@ def k_prototypes(
     """
     if features.numeric:
         rows = rows.where(is_complete(Features(features.numeric)))
-        deviations = per_column(rows, features.numeric, lambda x: {"deviation": f"stddev_pop({x})"})
+        deviations = per_column(rows, features.numeric, deviation="stddev_pop(value)")
         gamma = deviations.select(F.avg("deviation") / 2).collect()[0][0]
     else:
         gamma = 1.0
@@ -160,6 +158,6 @@ def k_prototypes(
         for block in blocks:
             cluster = forming.nearest(block["numbers"], block["hashes"])
             distance = own.distance(block["numbers"], block["hashes"], cluster)
-            yield pa.record_batch({key: block[key], "cluster": cluster, "distance": distance})
+            yield pa.record_batch({key: block[key], "cluster": cluster.astype(np.int32), "distance": distance})
 
     return points.drop("texts").mapInArrow(place, schema).withColumn("gamma", F.lit(gamma))

@@ -20,7 +20,7 @@ LABEL = "_label"
 MAX_BINS = 32
 # MLlib's trees refuse NaN. A value below all others lets one split set the missing rows apart.
 MISSING = -sys.float_info.max / 4
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)

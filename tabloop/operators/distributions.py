@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.numbers import equal_width_bin
-from tabloop.operators.frames import column_names, per_column
+from tabloop.operators.frames import column_names, finite_cells, per_column
 from tabloop.operators.joins import Lookup
 from tabloop.operators.ordering import running_totals
-from tabloop.operators.quantiles import finite_values
 
 GRID_MARGIN = 3
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
@@ -22,15 +21,11 @@ KS_SERIES_TERMS = 100
 
 def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Equal-width bin counts from each column's minimum to its maximum, empty bins included."""
-
-    def span(x: str) -> dict[str, str]:
-        pad = f"if(min({x}) = max({x}), 0.5d, 0d)"
-        return {"low": f"min({x}) - {pad}", "high": f"max({x}) + {pad}"}
-
-    spans = Lookup.of(per_column(rows, columns, span).dropna(subset="low"))
+    pad = "if(min(value) = max(value), 0.5d, 0d)"
+    spans = Lookup.of(per_column(rows, columns, low=f"min(value) - {pad}", high=f"max(value) + {pad}").dropna())
     low, high = F.col("low"), F.col("high")
     counts = (
-        spans.join(finite_values(rows, columns), ["column_name"], "inner")
+        spans.join(finite_cells(rows, columns), ["column_name"], "inner")
         .groupBy("column_name", equal_width_bin(F.col("value"), low, high, bins).alias("bin"))
         .agg(F.count("*").alias("n_rows"))
     )
@@ -49,7 +44,7 @@ def density_curve(rows: DataFrame, column: str, points: int = 200) -> DataFrame:
 
     Each distinct value adds to the grid points within its reach, and tasks sum before they shuffle.
     """
-    values = finite_values(rows, [column])
+    values = finite_cells(rows, [column])
     [[n, deviation, lowest, highest]] = values.selectExpr(
         "count(*)", "stddev_samp(value)", "min(value)", "max(value)"
     ).collect()
@@ -81,7 +76,7 @@ def _kolmogorov_tail(z: Column) -> Column:
 
 def ks_two_sample(rows: DataFrame, columns: Sequence[str], label: str, sides: tuple = (0, 1)) -> DataFrame:
     """Per column, the largest gap between two classes' empirical distributions, with its p-value."""
-    values = finite_values(rows.where(F.col(label).isin(*sides)), columns, [label])
+    values = finite_cells(rows.where(F.col(label).isin(*sides)), columns, [label])
     steps = values.groupBy("column_name", "value").agg(
         *(F.count_if(F.col(label) == side).alias(f"n{index}") for index, side in enumerate(sides))
     )

@@ -1,13 +1,13 @@
 """Small general steps: aligning columns, cutting lineage and fetching results of checked size."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import finite, literal, literal_array, quoted
+from tabloop.functions.columns import cells, finite, literal_array, quoted
 from tabloop.session import shared_dir
 
 MAX_COLLECTED_ROWS = 100_000
@@ -75,22 +75,22 @@ def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.sql(f"select explode({literal_array(columns)}) as column_name")
 
 
-def per_column(
-    rows: DataFrame,
-    columns: Sequence[str],
-    statistics: Callable[[str], dict[str, str]],
-    groups: Sequence[str] = (),
-) -> DataFrame:
-    """Aggregate many numeric columns in one pass, giving one row per group and ``column_name``.
+def numeric_cells(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Unpivot numbers into ``column_name`` and ``value``, which is null unless it is finite.
 
-    ``statistics`` maps the SQL for a column's finite values to named SQL aggregates. The result is
-    unpivoted after aggregating, so the input is never multiplied by the number of columns.
+    One aggregate over these rows does the work of one per column, in far less generated code, and
+    the rows exist only on their way from the scan to that aggregate.
     """
+    require_columns(rows, columns)
+    unpivoted = rows.select(*groups, cells(columns, lambda name: f"double({quoted(name)})"))
+    return null_non_finite(unpivoted, ["value"])
+
+
+def finite_cells(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    return numeric_cells(rows, columns, groups).where("value is not null")
 
-    def summary(column: str) -> str:
-        fields = {"column_name": literal(column)} | statistics(quoted(column))
-        return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 
-    values = null_non_finite(align_columns(rows, [*groups, *columns]), columns)
-    summaries = F.expr(f"array({', '.join(map(summary, columns))})").alias("_summaries")
-    return values.groupBy(*groups).agg(summaries).select(*groups, F.inline("_summaries"))
+def per_column(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), **statistics: str) -> DataFrame:
+    """Named SQL aggregates of ``value``, per group and ``column_name``, in one pass."""
+    aggregates = (F.expr(sql).alias(name) for name, sql in statistics.items())
+    return numeric_cells(rows, columns, groups).groupBy(*groups, "column_name").agg(*aggregates)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import as_text, cells, finite, is_finite, literal, quoted
+from tabloop.functions.columns import as_text, cells, finite, is_finite, literal, literal_array, quoted
 from tabloop.operators.dictionary import category_counts
-from tabloop.operators.frames import checkpoint, column_names, per_column, stack
+from tabloop.operators.frames import checkpoint, column_names, null_non_finite, per_column, stack
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.operators.ordering import positions
 from tabloop.operators.quantiles import QUARTILES
@@ -29,34 +29,34 @@ def with_scopes(rows: DataFrame, label: str) -> DataFrame:
 def class_means(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """The number and the mean of each column's finite values per label."""
     labelled = rows.where(F.col(label).isNotNull())
-    return per_column(labelled, columns, lambda x: {"n": f"count({x})", "mean": f"avg({x})"}, [label])
+    return per_column(labelled, columns, [label], n="count(value)", mean="avg(value)")
 
 
 def zero_counts(rows: DataFrame, columns: Sequence[str], max_zeros: int = MAX_ZEROS) -> DataFrame:
     """Zeros per column; ``eliminate`` marks those with more than ``max_zeros``."""
-
-    def statistics(x: str) -> dict[str, str]:
-        return {"n_zeros": f"count_if({x} = 0)", "zero_share": f"try_divide(count_if({x} = 0), count(*))"}
-
-    return per_column(rows, columns, statistics).withColumn("eliminate", F.col("n_zeros") > max_zeros)
+    counts = per_column(rows, columns, n_zeros="count_if(value = 0)", zero_share="count_if(value = 0) / count(*)")
+    listed = column_names(rows.sparkSession, columns).join(counts, "column_name", "left").fillna(0, ["n_zeros"])
+    return listed.withColumn("eliminate", F.col("n_zeros") > max_zeros)
 
 
 def sketch_profile(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Exact counts and extremes with sketched distinct counts and quartiles, in one pass."""
-    levels = f"array({', '.join(map(str, QUARTILES.values()))})"
+    """Exact counts and extremes with sketched distinct counts and quartiles, in one pass.
+
+    Spark sorts its input once a task holds sketches for more than 128 keys. So here the columns are
+    aggregated side by side and only the result is unpivoted.
+    """
 
-    def statistics(x: str) -> dict[str, str]:
+    def summary(column: str) -> str:
+        x = quoted(column)
         distinct = f"hll_sketch_agg(if({x} is null, null, xxhash64({x})), {DISTINCT_SKETCH_BITS})"
-        return {
-            "n": f"count({x})",
-            "n_distinct": f"hll_sketch_estimate({distinct})",
-            "minimum": f"min({x})",
-            "maximum": f"max({x})",
-            "quartiles": f"percentile_approx({x}, {levels}, {QUANTILE_ACCURACY})",
-        }
+        return f"""struct(
+            {literal(column)} as column_name, count({x}) as n, hll_sketch_estimate({distinct}) as n_distinct,
+            min({x}) as minimum, max({x}) as maximum,
+            percentile_approx({x}, {literal_array(QUARTILES.values())}, {QUANTILE_ACCURACY}) as quartiles)"""
 
+    summaries = F.expr(f"array({', '.join(map(summary, columns))}) as summaries")
+    profile = null_non_finite(rows, columns).groupBy(*groups).agg(summaries).select(*groups, F.inline("summaries"))
     quartiles = (F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES))
-    profile = per_column(rows, columns, statistics, groups)
     return profile.select(*groups, "column_name", "n", "n_distinct", "minimum", *quartiles, "maximum")
 
 

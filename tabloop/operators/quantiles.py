@@ -1,86 +1,95 @@
 """Exact quartiles of many columns without sorting them or gathering them in one place.
 
-Spark's exact ``percentile`` holds every distinct value of a group in one task. Here a sketch first
-brackets each quartile. A second pass keeps only the values inside the brackets apart and merely
-counts the gaps between them, so well under 1% of the values are ever shuffled.
+Spark's exact ``percentile`` holds every distinct value of a group in one task. Here a first pass
+counts the values in narrow logarithmic bins, which shows the bins that hold the quartiles. A second
+pass shuffles only the distinct values of those bins, typically one in a hundred.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import cells, finite, literal_array
-from tabloop.operators.frames import per_column
+from tabloop.functions.columns import literal_array
+from tabloop.operators.frames import finite_cells, numeric_cells
 from tabloop.operators.joins import Lookup
 from tabloop.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-SKETCH_ACCURACY = 5_000
+# Doubles span about 2,100 doublings either side of zero, so a column has under 270,000 bins.
+BINS_PER_DOUBLING = 64
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
 
-def finite_values(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """One row of ``column_name`` and ``value`` per finite cell."""
-    return rows.select(*groups, cells(columns, finite)).where("value is not null")
-
+def _summaries(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Moments and extremes, and per quartile a ``bracket``: a range of values and the count below it."""
+    bins = cells.groupBy(*keys, F.expr("signum(value)"), F.expr(f"floor({BINS_PER_DOUBLING} * log2(abs(value)))")).agg(
+        F.count("value").alias("size"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.expr("if(min(value) = max(value), min(value), avg(value)) as centre"),
+        F.var_pop("value").alias("variance"),
+    )
+    column = Window.partitionBy(*keys)
+    bins = bins.select(
+        "*",
+        (F.sum("size").over(column.orderBy("lowest")) - F.col("size")).alias("below"),
+        F.sum("size").over(column).alias("total"),
+        F.try_divide(F.sum(F.expr("size * centre")).over(column), F.sum("size").over(column)).alias("grand_mean"),
+    )
 
-def _value_at(rank: Column) -> Column:
-    """Aggregate over ordered runs of values: the one with this 0-based rank.
+    def bracket(level: float) -> str:
+        holds = f"below <= ceil({level} * (total - 1)) and below + size > floor({level} * (total - 1))"
+        return (
+            f"struct(min(lowest) filter (where {holds}) as low, max(highest) filter (where {holds}) as high,"
+            f" min(below) filter (where {holds}) as below)"
+        )
 
-    The sketch guarantees that the rank is inside a bracket or right next to it, where a gap's own
-    extremes give the answer.
-    """
-    offset = rank - F.col("n_before")
-    value = (
-        F.when((offset == 0) | (F.col("lowest") == F.col("highest")), F.col("lowest"))
-        .when(offset == F.col("n") - 1, F.col("highest"))
-        .otherwise(F.raise_error("a quartile lies outside its sketched bracket"))
+    squares = "sum(size * (variance + pow(centre - grand_mean, 2)))"
+    return bins.groupBy(*keys).agg(
+        F.sum("size").alias("n"),
+        F.max("grand_mean").alias("mean"),
+        F.expr(f"sqrt(try_divide(if(min(lowest) = max(highest), 0d, {squares}), sum(size) - 1)) as std"),
+        F.min("lowest").alias("minimum"),
+        F.max("highest").alias("maximum"),
+        F.expr(f"array({', '.join(map(bracket, QUARTILES.values()))}) as brackets"),
     )
-    return F.max(F.when((offset >= 0) & (offset < F.col("n")), value))
 
 
-def _interpolated(level: float) -> Column:
-    position = level * (F.col("n_total") - 1)
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    return below + F.max(position % 1) * (above - below)
+def _quartiles(cells: DataFrame, summaries: Lookup, keys: Sequence[str]) -> DataFrame:
+    """Rank the values inside the brackets and interpolate at position ``level * (n - 1)``."""
 
+    def in_bracket(index: int | str) -> str:
+        return f"value between brackets[{index}].low and brackets[{index}].high"
 
-def describe(
-    rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles of the finite values.
+    position = f"{literal_array(QUARTILES.values())}[quartile] * (n - 1) - brackets[quartile].below"
+    candidates = (
+        summaries.join(cells, keys, "inner")
+        .where(" or ".join(map(in_bracket, range(len(QUARTILES)))))
+        .withColumn("quartile", F.explode(F.lit(list(range(len(QUARTILES))))))
+        .where(in_bracket("quartile"))
+        .groupBy(*keys, "quartile", "value")
+        .agg(F.count("*").alias("copies"), F.expr(f"max({position}) as position"))
+    )
+
+    def interpolated(index: int) -> str:
+        own = f"quartile = {index}"
+        low, high = (
+            f"max(value) filter (where {own} and copies_before <= {side}(position))" for side in ("floor", "ceil")
+        )
+        return f"{low} + max(position % 1) filter (where {own}) * ({high} - {low})"
 
-    ``accuracy`` only trades the size of the sketch against that of the shuffle.
-    """
-    margin = 3 / accuracy
-    bounds = [min(max(level + side, 0.0), 1.0) for level in QUARTILES.values() for side in (-margin, margin)]
+    ranked = running_totals(candidates, [*keys, "quartile"], ["value"], ["copies"])
+    return ranked.groupBy(*keys).agg(*(F.expr(interpolated(index)).alias(name) for index, name in enumerate(QUARTILES)))
 
-    def statistics(x: str) -> dict[str, str]:
-        return {
-            "n": f"count({x})",
-            "mean": f"avg({x})",
-            "std": f"stddev_samp({x})",
-            "minimum": f"min({x})",
-            "maximum": f"max({x})",
-            "edges": f"percentile_approx({x}, {literal_array(bounds)}, {accuracy})",
-        }
 
+def describe(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of the finite values."""
     keys = [*groups, "column_name"]
-    summary = Lookup.of(per_column(rows, columns, statistics, groups))
-    brackets = summary.narrowed(lambda frame: frame.select(*keys, "edges"))
-    lows = range(0, len(bounds), 2)
-    inside = " or ".join(f"value between edges[{low}] and edges[{low + 1}]" for low in lows)
-    gap = " + ".join(f"int(value > edges[{low + 1}])" for low in lows)
-    runs = (
-        brackets.join(finite_values(rows, columns, groups), keys, "inner")
-        .groupBy(*keys, F.expr(f"{gap} as gap"), F.expr(f"if({inside}, value, null) as bracketed"))
-        .agg(F.count("*").alias("n"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    )
-    ranked = running_totals(runs, keys, ["lowest"], ["n"])
-    quartiles = ranked.groupBy(*keys).agg(*(_interpolated(p).alias(name) for name, p in QUARTILES.items()))
-    described = summary.frame.join(quartiles, keys, "left")
+    cells = numeric_cells(rows, columns, groups)
+    summaries = Lookup.of(_summaries(cells, keys))
+    described = summaries.frame.join(_quartiles(cells, summaries, keys), keys, "left")
     return described.select(*keys, "n", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
@@ -91,7 +100,7 @@ def box_stats(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = (
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach - FENCE_TOLERANCE, F.col("q3") + reach + FENCE_TOLERANCE)
     fenced = (
-        boxes.join(finite_values(rows, columns, groups), keys, "inner")
+        boxes.join(finite_cells(rows, columns, groups), keys, "inner")
         .groupBy(*keys)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("lowest"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabloop.domain import SMOKE_TEST_ID, TRAIN_TABLES
 from tabloop.operators.frames import align_columns, collect_bounded, stack
 from tabloop.problems import Problem
+from tabloop.session import tune
 from tabloop.sources.files import Location
 
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -21,6 +22,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, spread: bool = False):
+        tune(spark)
         self.spark = spark
         self.folder = Location(spark, data_dir)
         self.spread = spread

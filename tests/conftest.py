@@ -4,21 +4,13 @@ from pathlib import Path
 import pytest
 
 from tabloop.operators.joins import BROADCAST_SETTING
-from tabloop.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import connect, setting
+from tests.support import connect, setting, start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")

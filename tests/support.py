@@ -15,6 +15,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabloop.domain import FLOW
+from tabloop.session import build_session
+
+
+def start_session():
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def frame(spark, rows, schema):

@@ -14,13 +14,14 @@ def assert_near_quantile(value, sample, level, slack):
     assert low <= value <= np.quantile(sample, min(level + slack, 1), method="higher")
 
 
-@pytest.mark.parametrize("accuracy", [30, quantiles.SKETCH_ACCURACY])
-def test_quartiles_are_exact_for_any_group_size_and_sketch(spark, accuracy):
+@pytest.mark.parametrize("shift", [0.0, -1.0, 1e6], ids=["positive", "signed", "all_in_one_bin"])
+def test_quartiles_are_exact_for_any_group_size(spark, shift):
     generator = np.random.default_rng(5)
-    samples = {size: generator.lognormal(size=size).round(size % 4) for size in [*range(1, 40), 1_001, 20_003]}
+    samples = {size: shift + generator.lognormal(size=size).round(size % 4) for size in [*range(1, 40), 1_001, 20_003]}
     rows = frame(spark, [(size, x) for size, xs in samples.items() for x in xs], "size int, x double").repartition(5)
-    for row in quantiles.describe(rows, ["x"], ["size"], accuracy).collect():
+    for row in quantiles.describe(rows, ["x"], ["size"]).collect():
         assert [row.q1, row.median, row.q3] == pytest.approx(np.quantile(samples[row.size], [0.25, 0.5, 0.75]), rel=1e-12)
+        assert row.std == (pytest.approx(samples[row.size].std(ddof=1), rel=1e-9) if row.size > 1 else None)
 
 
 def test_a_column_without_values_is_still_reported(spark):
