@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabloop.functions.columns import as_text, is_complete, quoted
 from tabloop.ml.kmeans import as_matrix
 from tabloop.operators.frames import checkpoint, per_column
-from tabloop.operators.sampling import SEED, ticket
+from tabloop.operators.sampling import SEED, sample_rows
 from tabloop.problems import Features
 from tabloop.session import shuffle_partitions
 
@@ -148,7 +148,7 @@ def k_prototypes(
     vectors = points.groupBy("numbers", "texts", "hashes").agg(F.count("*").alias("copies"))
     vectors = checkpoint(vectors.repartition(shuffle_partitions(rows.sparkSession), "numbers", "hashes"))
     schema = f"{points.select(key).schema.toDDL()}, cluster int, distance double"
-    seeds = vectors.orderBy(F.expr(ticket(["numbers", "hashes"], "centres", seed))).limit(k).collect()
+    seeds = sample_rows(vectors, ["numbers", "hashes"], k, seed).collect()
     if not seeds:
         return rows.sparkSession.createDataFrame([], f"{schema}, gamma double")
     start = Centres(np.array([row.numbers for row in seeds]), np.array([row.hashes for row in seeds]), gamma)

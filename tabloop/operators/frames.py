@@ -70,9 +70,9 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return fetched
 
 
-def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """One row per name, so that a report can list columns that have no values at all."""
-    return spark.sql(f"select explode({literal_array(columns)}) as column_name")
+def listing(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
+    """One row per name, so that a report can also list the things for which it found no data."""
+    return spark.sql(f"select explode(cast({literal_array(names)} as array<string>)) as {quoted(column)}")
 
 
 def numeric_cells(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import is_finite, literal_array
+from tabloop.functions.columns import is_finite
 from tabloop.functions.probabilities import probability_of
-from tabloop.operators.frames import checkpoint
+from tabloop.operators.frames import checkpoint, listing
 from tabloop.operators.joins import with_group_values
 from tabloop.operators.ordering import running_totals
 
@@ -99,15 +99,15 @@ def best_runs(runs: DataFrame, problems: Sequence[str], higher_is_better: bool =
 
     Ties go to the run started last, then to the smallest ``run_id``.
     """
-    listed = F.explode(F.expr(literal_array(problems)).cast("array<string>")).alias("problem")
-    candidates = runs.where(F.expr(is_finite("validation_score"))).select(F.struct("*").alias("run"), listed)
-    merit = F.struct(
-        F.col("run.validation_score") * (-1 if higher_is_better else 1), -F.unix_micros("run.started_at"), "run.run_id"
-    )
+    prefixes = F.array(*(F.substring("experiment", 1, length) for length in {len(name) for name in problems}))
+    scored = runs.where(F.expr(is_finite("validation_score")))
+    candidates = scored.select(F.struct("*").alias("run"), F.explode(F.array_distinct(prefixes)).alias("problem"))
+    cost = F.col("run.validation_score") * (-1 if higher_is_better else 1)
+    best = F.min_by("run", F.struct(cost, -F.unix_micros("run.started_at"), "run.run_id"))
     found = (
-        candidates.where(F.col("run.experiment").startswith(F.col("problem")))
+        candidates.where(F.col("problem").isin(list(problems)))
         .groupBy("problem")
-        .agg(F.count("*").alias("n_candidates"), F.min_by("run", merit).alias("best"))
+        .agg(F.count("*").alias("n_candidates"), best.alias("best"))
     )
-    everyone = runs.sparkSession.range(1).select(listed)
-    return everyone.join(found, "problem", "left").fillna(0, ["n_candidates"])
+    listed = listing(runs.sparkSession, "problem", problems)
+    return listed.join(found, "problem", "left").fillna(0, ["n_candidates"])

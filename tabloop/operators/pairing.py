@@ -11,11 +11,8 @@ from tabloop.operators.sampling import SEED, ticket
 
 SAMPLE_SIZE = 30
 PARTNERS = 3
-
-
-def _shuffled_batches(rows: DataFrame, groups: Sequence[str], seed: int) -> DataFrame:
-    batch = [*groups, "batch_id"]
-    return rows.select(*batch).distinct().withColumn("_ticket", F.expr(ticket(batch, "batches", seed)))
+# Up to this rank, Spark takes each task's own first rows before it shuffles for a window.
+MAX_TOP_K = 1_000
 
 
 def sample_batches(rows: DataFrame, groups: Sequence[str], size: int | None, seed: int = SEED) -> DataFrame:
@@ -23,15 +20,14 @@ def sample_batches(rows: DataFrame, groups: Sequence[str], size: int | None, see
 
     The sample is the batches with the lowest tickets, so one that is left out stays out when more arrive.
     """
-    batches, order = _shuffled_batches(rows, groups, seed), ["_ticket", "batch_id"]
-    if size is None:
-        return positions(batches, groups, order).drop("_ticket")
-    # Spark takes each task's own first few before it shuffles.
-    group = Window.partitionBy(*groups)
-    ranked = batches.withColumn("_rank", F.row_number().over(group.orderBy(*order))).where(F.col("_rank") <= size)
-    return ranked.select(
-        *groups, "batch_id", F.expr("_rank - 1L as position"), F.count("*").over(group).alias("group_size")
-    )
+    batch, order = [*groups, "batch_id"], ["_ticket", "batch_id"]
+    batches = rows.select(*batch).distinct().withColumn("_ticket", F.expr(ticket(batch, "batches", seed)))
+    if size is not None and size <= MAX_TOP_K:
+        group = Window.partitionBy(*groups)
+        top = batches.withColumn("_rank", F.row_number().over(group.orderBy(*order))).where(F.col("_rank") <= size)
+        return top.select(*batch, F.expr("_rank - 1L as position"), F.count("*").over(group).alias("group_size"))
+    placed = positions(batches, groups, order).withColumn("group_size", F.least("group_size", F.lit(size)))
+    return placed.where("position < group_size").drop("_ticket")
 
 
 def sample_pairs(

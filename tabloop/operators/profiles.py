@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloop.functions.columns import as_text, cells, finite, is_finite, literal, literal_array, quoted
 from tabloop.operators.dictionary import category_counts
-from tabloop.operators.frames import checkpoint, column_names, null_non_finite, per_column, stack
+from tabloop.operators.frames import checkpoint, listing, null_non_finite, per_column, stack
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.operators.ordering import positions
 from tabloop.operators.quantiles import QUARTILES
@@ -35,7 +35,7 @@ def class_means(rows: DataFrame, columns: Sequence[str], label: str) -> DataFram
 def zero_counts(rows: DataFrame, columns: Sequence[str], max_zeros: int = MAX_ZEROS) -> DataFrame:
     """Zeros per column; ``eliminate`` marks those with more than ``max_zeros``."""
     counts = per_column(rows, columns, n_zeros="count_if(value = 0)", zero_share="count_if(value = 0) / count(*)")
-    listed = column_names(rows.sparkSession, columns).join(counts, "column_name", "left").fillna(0, ["n_zeros"])
+    listed = listing(rows.sparkSession, "column_name", columns).join(counts, "column_name", "left").fillna(0, ["n_zeros"])
     return listed.withColumn("eliminate", F.col("n_zeros") > max_zeros)
 
 
@@ -90,7 +90,7 @@ def column_health(train: DataFrame, captured: DataFrame, features: Features) ->
             F.when(is_category, F.try_divide(n_uncoded, n_rows)).alias("uncoded_share"),
         )
 
-    listed = counts.unionByName(column_names(train.sparkSession, features.names), allowMissingColumns=True)
+    listed = counts.unionByName(listing(train.sparkSession, "column_name", features.names), allowMissingColumns=True)
     reports = listed.groupBy("column_name").agg(F.array(*map(report, sources)).alias("reports"))
     return reports.select(F.inline("reports"))
 

@@ -205,6 +205,17 @@ def with_pseudo_rows(real: DataFrame, pseudo: DataFrame) -> DataFrame:
     return stack({False: real, True: pseudo.select(*columns)}, "is_pseudo")
 
 
+def sample_rows(rows: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
+    """``size`` random rows in random order, or all if there are fewer. The input is read twice.
+
+    A plain top-k would send ``size`` rows from every partition to one task. So the rows are first
+    thinned to those with the lowest tickets, leaving twice as many as needed.
+    """
+    kept = min(Fraction(2 * size + 200, max(rows.count(), 1)), 1)
+    drawn = F.expr(ticket(keys, "rows", seed))
+    return rows.where(drawn <= int(kept * (2**64 - 1)) - 2**63).orderBy(drawn).limit(size)
+
+
 def stratified_sample(
     rows: DataFrame, keys: Sequence[str], strata: Sequence[str], share: float | Fraction, seed: int = SEED
 ) -> DataFrame:

@@ -79,6 +79,14 @@ def batch_share_components(
     return components.mark_main_component(components.connected_components(batches, links, *BATCH), "prob_id")
 
 
+def sample_batch_pairs(
+    spark: SparkSession, data_dir: str, *, sample_size: int = SAMPLE_SIZE, partners: int = PARTNERS, seed: int = SEED
+) -> DataFrame:
+    """The pairs of batches that the drift monitors compare in each version."""
+    tagged = Inputs(spark, data_dir).captured().dropna(subset="captured_version")
+    return sample_pairs(tagged, VERSION, sample_size, partners, seed)
+
+
 def drift_monitor(
     spark: SparkSession,
     data_dir: str,

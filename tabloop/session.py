@@ -43,14 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Only a local session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _shared_dir_lock:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and context.master.split("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabloop-"))
-        return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

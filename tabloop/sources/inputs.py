@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` per table."""
+"""The input tables: one file or folder ``<name>.parquet``, or ``<name>.csv`` with a header, per table."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,20 @@ from tabloop.sources.files import Location
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
+def read_paired_files(spark: SparkSession, features_file: str, labels_file: str, key: str = "row_id") -> DataFrame:
+    """One table from a feature file and a label file whose rows match by position, which becomes ``key``."""
+
+    def numbered(path: str) -> DataFrame:
+        if not Location(spark, path).is_file():
+            raise ValueError(f"{path} is not a single file, so its rows have no position")
+        return spark.read.parquet(path).select(F.col("_metadata.row_index").alias(key), "*")
+
+    features, labels = numbered(features_file), numbered(labels_file)
+    if features.count() != labels.count():
+        raise ValueError(f"{features_file} and {labels_file} differ in length")
+    return features.join(labels, key)
+
+
 class Inputs:
     """Reads the tables of one folder.
 
@@ -28,8 +42,11 @@ class Inputs:
         self.spread = spread
 
     def table(self, name: str) -> DataFrame:
-        location = self.folder / f"{name}.parquet"
-        rows = self.spark.read.parquet(location.path)
+        location, as_text = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
+        if not location.exists() and as_text.exists():
+            location, rows = as_text, self.spark.read.csv(as_text.path, header=True, inferSchema=True, escape='"')
+        else:
+            rows = self.spark.read.parquet(location.path)
         cores = self.spark.sparkContext.defaultParallelism
         if self.spread and location.size() < cores * SPREAD_BYTES_PER_CORE:
             return rows.repartition(cores)
@@ -45,8 +62,7 @@ class Inputs:
         return reader.parquet(location.path)
 
     def problems(self) -> list[Problem]:
-        configs = self.spark.read.parquet((self.folder / "problem_configs.parquet").path)
-        configs = configs.select("phase_id", "prob_id", "train_table", "features_config")
+        configs = self.table("problem_configs").select("phase_id", "prob_id", "train_table", "features_config")
         return [Problem.from_config(*row) for row in collect_bounded(configs, "problems")]
 
     def problem(self, phase_id: str, prob_id: str) -> Problem:

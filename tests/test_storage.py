@@ -8,6 +8,7 @@ from tabloop.plans import capture
 from tabloop.sources.batch_folder import read_batch_folder, write_batch_folder
 from tabloop.sources.capture_store import CaptureStore
 from tabloop.sources.files import Journal, Location
+from tabloop.sources.inputs import Inputs, read_paired_files
 from tabloop.sources.outputs import Workspace
 from tests.odd_tables import ODD_IDS
 from tests.support import frame, tuples
@@ -24,6 +25,19 @@ def batch(spark, batch_id, size, version, day, request_no):
     return frame(spark, [("p", batch_id, n, version, at, request_no) for n in range(size)], schema)
 
 
+def test_a_table_may_be_a_csv_file(spark, tmp_path):
+    (tmp_path / "jobs.csv").write_text('row_id,title\n1,"cook, ""head"""\n2,\n')
+    assert tuples(Inputs(spark, str(tmp_path)).table("jobs")) == [(1, 'cook, "head"'), (2, None)]
+
+
+def test_feature_and_label_files_are_matched_by_position(spark, tmp_path):
+    for name, values, group_size in [("x", range(50), 7), ("y", range(0, -50, -1), 20), ("short", range(3), 3)]:
+        pq.write_table(pa.table({name: values}), tmp_path / name, row_group_size=group_size)
+    assert tuples(read_paired_files(spark, f"{tmp_path}/x", f"{tmp_path}/y")) == [(n, n, -n) for n in range(50)]
+    with pytest.raises(ValueError, match="differ in length"):
+        read_paired_files(spark, f"{tmp_path}/x", f"{tmp_path}/short")
+
+
 def test_a_journal_finds_its_last_entry(spark, work_dir):
     journal = Journal(Location(spark, work_dir))
     with pytest.raises(FileNotFoundError):
@@ -33,7 +47,8 @@ def test_a_journal_finds_its_last_entry(spark, work_dir):
 
 
 def test_a_workspace_defaults_to_the_shared_folder(spark):
-    assert Workspace(spark).folder.path.startswith(spark.sparkContext.getCheckpointDir())
+    folder = Workspace(spark).folder.path
+    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
 
 
 def test_a_table_can_be_replaced_from_its_own_content(spark, table):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tabloop.catalog import duckdb_sql
 from tabloop.domain import FLOW
 from tabloop.ml.batch_comparison import pair_accuracies
-from tabloop.operators.pairing import sample_pairs
 from tabloop.plans import drift
 from tabloop.plans import requests as batch_requests
 from tabloop.sources.outputs import Workspace
@@ -81,7 +80,7 @@ def test_distances_cover_all_pieces_of_a_batch(in_pieces, odd_duck):
 def test_monitored_scores_equal_those_of_the_whole_table(spark, in_pieces, odd_dir):
     streamed = in_pieces(captures.stream_drift_monitor, "captured_rows", sample_size=4, partners=2)
     rows = spark.read.parquet(f"{odd_dir}/captured_rows.parquet").dropna(subset="captured_version")
-    pairs = sample_pairs(rows, drift.VERSION, 4, 2).drop("partner_no")
+    pairs = drift.sample_batch_pairs(spark, odd_dir, sample_size=4, partners=2).drop("partner_no")
     assert streamed.count() > 0
     assert_same_rows(streamed.toArrow(), pair_accuracies(rows, pairs, FLOW, drift.VERSION).toArrow())
 
