@@ -4,7 +4,7 @@ They are written as SQL text because one string crosses into the JVM in one call
 columns built operator by operator take thousands.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,11 +68,12 @@ def vector_key(features: Features) -> Column:
     return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")
 
 
-def cells(columns: Sequence[str], value: Callable[[str], str], name: str = "value") -> Column:
-    """Unpivot: one row of ``column_name`` and ``name`` per column, for use in a ``select``."""
+def cells(columns: Sequence[str], kind: str, name: str) -> Column:
+    """Unpivot, for use in a ``select``: per column a row of ``column_name`` and ``name``, cast to ``kind``."""
+    if not columns:
+        return F.inline(F.array().cast(f"array<struct<column_name: string, {name}: {kind}>>"))
     structs = ", ".join(
-        f"named_struct('column_name', {literal(column)}, {literal(name)}, {value(column)})"
-        for column in columns
+        f"struct({literal(column)} as column_name, cast({quoted(column)} as {kind}) as {name})" for column in columns
     )
     return F.expr(f"inline(array({structs}))")
 

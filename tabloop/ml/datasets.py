@@ -88,16 +88,18 @@ class PreparedSet:
         classes = list(sampling.class_sizes(self.rows(), target)) if self.problem.is_classification else None
         return Signature.of(features, target, classes, self.dictionary)
 
-    def rows(self) -> DataFrame:
-        return self._rows.read(self.revision)
+    def rows(self, fold: int | None = None) -> DataFrame:
+        """All rows. Given a ``fold``, a folded set gets a ``split`` in which that fold is the test set."""
+        rows = self._rows.read(self.revision)
+        if fold is None:
+            return rows
+        return rows.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train"))
 
     def train(self, fold: int | None = None) -> DataFrame:
-        """The train set, or all folds but one."""
-        return self.rows().where(F.col("split") == "train" if fold is None else F.col("fold") != fold)
+        return self.rows(fold).where("split = 'train'")
 
     def test(self, fold: int | None = None) -> DataFrame:
-        """The test set, or one fold."""
-        return self.rows().where(F.col("split") == "test" if fold is None else F.col("fold") == fold)
+        return self.rows(fold).where("split = 'test'")
 
     def with_pseudo_rows(self, real: DataFrame, pseudo: DataFrame | None) -> DataFrame:
         """Rows of this set plus raw pseudo-labelled rows, which get its codes and only ever train."""

@@ -46,8 +46,8 @@ class Trainer:
     def _examples(self, rows: DataFrame, *keep: str) -> DataFrame:
         return self.signature.examples(self.prepared.with_pseudo_rows(rows, self.pseudo), keep)
 
-    def _holdout(self) -> tuple[DataFrame, DataFrame]:
-        examples = self._examples(self.prepared.rows(), "split")
+    def _holdout(self, fold: int | None) -> tuple[DataFrame, DataFrame]:
+        examples = self._examples(self.prepared.rows(fold), "split")
         return examples.where("split = 'train'"), examples.where("split = 'test'")
 
     def _register(self, name: str, model: TreeModel, validated: DataFrame) -> StoredModel:
@@ -59,12 +59,18 @@ class Trainer:
             results = {"metric": metric, "trial_score": trial.score, "best_n_trees": trial.params.n_trees}
             self.registry.record_run(self.problem, name, f"{name}_trial{trial.number}", trial.params, **results)
 
-    def on_holdout(self, params: TreeParams, name: str | None = None) -> StoredModel:
-        """Fit on the train set. The test set decides when boosting stops, and gives the score."""
-        train, test = self._holdout()
+    def on_holdout(self, params: TreeParams, name: str | None = None, fold: int | None = None) -> StoredModel:
+        """Fit on the train set. The test set, or ``fold``, decides when boosting stops and gives the score."""
+        train, test = self._holdout(fold)
         model = fit_trees(train, self.signature, params, stop_on=test)
         return self._register(name or model_name(self.problem, params), model, model.predict(test))
 
+    def on_all_rows(self, params: TreeParams) -> StoredModel:
+        """Fit on every row, which leaves none to give the model a validation score."""
+        model = fit_trees(self._examples(self.prepared.rows()), self.signature, params)
+        name = model_name(self.problem, params, "all_rows")
+        return self.registry.register(self.problem, name, model, self.prepared.dictionary, score=None)
+
     def on_folds(self, settings: Sequence[TreeParams], folds: int = FOLDS) -> dict[tuple[str, int], StoredModel]:
         """One model per family and fold of a folded set, scored on the fold that it never saw."""
         examples = self._examples(self.prepared.rows(), "fold")
@@ -79,10 +85,10 @@ class Trainer:
         stored = concurrently(self.registry.spark, train, tasks)
         return {(params.family, fold): model for (params, fold), model in zip(tasks, stored)}
 
-    def tuned_on_holdout(self, search: Search, name: str | None = None) -> Tuned:
+    def tuned_on_holdout(self, search: Search, name: str | None = None, fold: int | None = None) -> Tuned:
         """Search on the test set, then train and register the best setting."""
         name = name or model_name(self.problem, search.base, "tuned")
-        train, test = self._holdout()
+        train, test = self._holdout(fold)
         trials = tune_on_holdout(train, test, self.signature, search)
         self._record(name, trials, self.signature.metric)
         best = best_trial(trials, higher_is_better=self.problem.is_classification)
@@ -115,7 +121,8 @@ class Trainer:
 
 def write_reports(stored: StoredModel, validated: DataFrame) -> None:
     """Keep the split and gain importances, and the confusion matrix of scored rows, beside a model."""
-    stored.table("importances").replace(stored.importances())
+    reports = {"importances": stored.importances}
     if stored.signature.classes is not None:
         outcomes = validated.select(F.col(stored.signature.target).alias("actual"), "predicted")
-        stored.table("confusion_matrix").replace(confusion_matrix(outcomes))
+        reports["confusion_matrix"] = lambda: confusion_matrix(outcomes)
+    concurrently(validated.sparkSession, lambda name: stored.table(name).replace(reports[name]()), reports)

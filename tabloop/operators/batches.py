@@ -49,7 +49,9 @@ def cross_batch_repeats(rows: DataFrame, flags: DataFrame, features: Features) -
     )
 
 
-def unseen_categories(rows: DataFrame, train: DataFrame, columns: Sequence[str], match: Sequence[str] = ()) -> DataFrame:
+def unseen_categories(
+    rows: DataFrame, train: DataFrame, columns: Sequence[str], match: Sequence[str] = ()
+) -> DataFrame:
     """Captured categories that the training rows with equal ``match`` columns do not have."""
     category = [*match, "column_name", "category"]
     per_batch = category_counts(rows, columns, [*BATCH, *match]).dropna(subset="category")

@@ -19,10 +19,7 @@ UNKNOWN_CODE = -1
 def category_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per group, ``column_name`` and ``category`` (as text, null included), in one pass."""
     require_columns(rows, columns)
-    if columns:
-        values = rows.select(*groups, cells(columns, as_text, "category"))
-    else:
-        values = rows.limit(0).selectExpr(*groups, "string(null) column_name", "string(null) category")
+    values = rows.select(*groups, cells(columns, "string", "category"))
     return values.groupBy(*groups, "column_name", "category").agg(F.count("*").alias("n_rows"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.numbers import equal_width_bin
-from tabloop.operators.frames import finite_cells, listing, per_column
+from tabloop.operators.frames import finite_cells, list_all, per_column
 from tabloop.operators.joins import Lookup
 from tabloop.operators.ordering import running_totals
 
@@ -86,6 +86,6 @@ def ks_two_sample(rows: DataFrame, columns: Sequence[str], label: str, sides: tu
         .groupBy("column_name")
         .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.max(gap).alias("statistic"))
     )
-    listed = listing(rows.sparkSession, "column_name", columns).join(tests, "column_name", "left").fillna(0, ["n0", "n1"])
+    listed = list_all(tests, "column_name", columns, counts=["n0", "n1"])
     z = F.expr("statistic * sqrt(try_divide(double(n0) * n1, n0 + n1))")
     return listed.withColumn("p_value", _kolmogorov_tail(z))

@@ -17,23 +17,26 @@ from tabloop.problems import Features
 
 WINNER = 0
 RUNNER_UP = 1
-NO_CONFLICTS = -1
 MAX_PIVOTED_LABELS = 24
 
 
 def _voting_rows(rows: DataFrame, features: Features, label: str, keep_incomplete: bool) -> DataFrame:
-    labelled = rows.where(F.col(label).isNotNull())
-    if keep_incomplete:
-        return null_non_finite(labelled, features.numeric)
-    return labelled.where(is_complete(features))
+    rows = rows.where(F.col(label).isNotNull())
+    rows = null_non_finite(rows, features.numeric) if keep_incomplete else rows.where(is_complete(features))
+    return rows.withColumn("_vector", vector_key(features))
 
 
-def _ballots(rows: DataFrame, vector: Sequence[str], label: str, identity: Column) -> DataFrame:
+def _ballots(
+    rows: DataFrame, features: Features, label: str, identity: Column, keep_incomplete: bool, keyed: bool = True
+) -> DataFrame:
     """One row per vector with its ``ballot``: (votes, label, first) by votes, then label, descending.
 
-    A few labels are counted side by side, which takes one shuffle. Many take a second one.
+    The vector is given by its key ``_vector``, or else by its values. A few labels are counted side
+    by side, which takes one shuffle. Many take a second one.
     """
-    labels = [row[0] for row in rows.select(label).distinct().limit(MAX_PIVOTED_LABELS + 1).collect()]
+    labels = [row[0] for row in rows.select(label).dropna().distinct().limit(MAX_PIVOTED_LABELS + 1).collect()]
+    rows = _voting_rows(rows, features, label, keep_incomplete)
+    vector = ["_vector"] if keyed else features.names
     if 0 < len(labels) <= MAX_PIVOTED_LABELS:
         entries = [
             F.struct(
@@ -50,10 +53,6 @@ def _ballots(rows: DataFrame, vector: Sequence[str], label: str, identity: Colum
     return rows.groupBy(*vector).agg(F.sort_array(ballot, asc=False).alias("ballot"))
 
 
-def _keyed_ballots(rows: DataFrame, features: Features, label: str, identity: Column) -> DataFrame:
-    return _ballots(rows.withColumn("_vector", vector_key(features)), ["_vector"], label, identity)
-
-
 def _total_votes() -> Column:
     return F.expr("aggregate(ballot.votes, 0L, (total, votes) -> total + votes)")
 
@@ -69,12 +68,12 @@ def dedup_by_vote(
     """At most one row per vector, with ``votes`` for its label and ``n_rows`` in all.
 
     A vector with one label always stays. A conflicted one takes the label ranked ``keep_rank``, and
-    is dropped if there is no such label or if it ties with the next. The row is named by the lowest
-    ``keys`` among the rows that carry the label.
+    is dropped if that ties with the next or, as for rank -1, does not exist. The row is named by the
+    lowest ``keys`` among the rows that carry the label.
     """
-    rows = _voting_rows(rows, features, label, keep_incomplete)
     is_composite = len(keys) > 1
-    ballots = _ballots(rows, features.names, label, F.struct(*keys) if is_composite else F.col(keys[0]))
+    identity = F.struct(*keys) if is_composite else F.col(keys[0])
+    ballots = _ballots(rows, features, label, identity, keep_incomplete, keyed=False)
     rank = F.when(F.size("ballot") == 1, 0).otherwise(keep_rank)
     chosen, following = F.get("ballot", rank), F.get("ballot", rank + 1)
     is_clear = chosen["votes"] > F.coalesce(following["votes"], F.lit(0))
@@ -91,8 +90,7 @@ def label_conflicts(
     rows: DataFrame, features: Features, label: str = "label", key: str = "row_id", keep_incomplete: bool = False
 ) -> DataFrame:
     """The competing labels of every conflicted vector, which is named by its lowest ``key``."""
-    rows = _voting_rows(rows, features, label, keep_incomplete)
-    conflicted = _keyed_ballots(rows, features, label, F.col(key)).where(F.size("ballot") > 1)
+    conflicted = _ballots(rows, features, label, F.col(key), keep_incomplete).where(F.size("ballot") > 1)
     return conflicted.select("ballot", F.posexplode("ballot").alias("label_rank", "entry")).select(
         F.array_min("ballot.first").alias("vector_id"),
         F.col("entry.label").alias(label),
@@ -107,7 +105,7 @@ def drop_conflicts(
     rows: DataFrame, features: Features, label: str = "label", keep_incomplete: bool = False
 ) -> DataFrame:
     """Remove all rows of vectors with more than one label. Duplicates that agree stay."""
-    keyed = _voting_rows(rows, features, label, keep_incomplete).withColumn("_vector", vector_key(features))
+    keyed = _voting_rows(rows, features, label, keep_incomplete)
     verdicts = keyed.groupBy("_vector").agg((F.min(label) != F.max(label)).alias("conflicted"))
     conflicted = Lookup.of(verdicts.where("conflicted").select("_vector"))
     return conflicted.join(keyed, ["_vector"], "left_anti").drop("_vector")
@@ -117,11 +115,10 @@ def keep_majority_rows(
     rows: DataFrame, features: Features, label: str = "label", keep_incomplete: bool = False
 ) -> DataFrame:
     """Keep all rows that carry their vector's most frequent label; the smallest label in a tie."""
-    rows = _voting_rows(rows, features, label, keep_incomplete)
-    ballots = _keyed_ballots(rows, features, label, F.lit(0)).where(F.size("ballot") > 1)
+    ballots = _ballots(rows, features, label, F.lit(0), keep_incomplete).where(F.size("ballot") > 1)
     majority = F.expr("array_min(filter(ballot, entry -> entry.votes = ballot[0].votes).label)")
     outvoted = ballots.select("_vector", F.explode(F.array_remove("ballot.label", majority)).alias(label))
-    keyed = rows.withColumn("_vector", vector_key(features))
+    keyed = _voting_rows(rows, features, label, keep_incomplete)
     return Lookup.of(outvoted).join(keyed, ["_vector", label], "left_anti").drop("_vector")
 
 
@@ -135,8 +132,7 @@ def vector_overlap(
     train: DataFrame, captured: DataFrame, features: Features, label: str = "label", key: str = "row_id"
 ) -> DataFrame:
     """Vectors found in both tables. ``conflicted_total`` is the traffic that hits conflicted ones."""
-    ballots = _keyed_ballots(_voting_rows(train, features, label, False), features, label, F.col(key))
-    known = ballots.select(
+    known = _ballots(train, features, label, F.col(key), keep_incomplete=False).select(
         "_vector",
         F.array_min("ballot.first").alias("vector_id"),
         _total_votes().alias("n_train"),

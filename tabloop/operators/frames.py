@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import cells, finite, literal_array, quoted
@@ -70,9 +70,10 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return fetched
 
 
-def listing(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
-    """One row per name, so that a report can also list the things for which it found no data."""
-    return spark.sql(f"select explode(cast({literal_array(names)} as array<string>)) as {quoted(column)}")
+def list_all(report: DataFrame, column: str, names: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
+    """Give a report a row for every name, with ``counts`` 0 and the rest null where it had none."""
+    listed = report.sparkSession.sql(f"select explode(cast({literal_array(names)} as array<string>))").toDF(column)
+    return listed.join(report, column, "left").fillna(0, list(counts))
 
 
 def numeric_cells(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -82,8 +83,7 @@ def numeric_cells(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]
     the rows exist only on their way from the scan to that aggregate.
     """
     require_columns(rows, columns)
-    unpivoted = rows.select(*groups, cells(columns, lambda name: f"double({quoted(name)})"))
-    return null_non_finite(unpivoted, ["value"])
+    return null_non_finite(rows.select(*groups, cells(columns, "double", "value")), ["value"])
 
 
 def finite_cells(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:

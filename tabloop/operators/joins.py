@@ -17,6 +17,7 @@ from tabloop.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.tabloop.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
+PIECES_PER_PARTITION = 4
 
 
 def _bytes_held(value: str, kind: T.DataType) -> str:
@@ -69,18 +70,18 @@ class Lookup:
 def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as its size calls for.
 
-    A key is hot if it holds more than one partition's fair share of the rows, so there are fewer
-    hot keys than partitions and their list is safe to broadcast. Only their rows of ``side`` are
-    replicated. ``how`` is one of inner, left, left_semi and left_anti.
+    Keys are cut into pieces of a quarter of a partition's fair share. Fewer than four keys per
+    partition can be larger than that, so their list is safe to broadcast, and only their rows of
+    ``side`` are replicated. ``how`` is one of inner, left, left_semi and left_anti.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(quoted(key)).try_cast(types[key]) for key in keys))
     rows, side = rows.withColumn("_key", key_hash), side.withColumn("_key", key_hash)
 
     counts = rows.groupBy("_key").agg(F.count("*").alias("n"))
-    fair_share = counts.select(F.sum("n") / partitions).scalar()
-    salts = counts.select("_key", F.ceil(F.col("n") / fair_share).alias("_salts"))
+    piece = counts.select(F.sum("n") / n_pieces).scalar()
+    salts = counts.select("_key", F.ceil(F.col("n") / piece).alias("_salts"))
     hot = F.broadcast(checkpoint(salts.where("_salts > 1")))
 
     n_salts = F.coalesce("_salts", F.lit(1))

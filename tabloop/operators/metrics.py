@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloop.functions.columns import is_finite
 from tabloop.functions.probabilities import probability_of
-from tabloop.operators.frames import checkpoint, listing
+from tabloop.operators.frames import checkpoint, list_all
 from tabloop.operators.joins import with_group_values
 from tabloop.operators.ordering import running_totals
 
@@ -82,7 +82,9 @@ def confusion_matrix(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return grid.join(counts, cell, "left").fillna(0, ["n_rows"]).withColumn("rate", F.try_divide("n_rows", in_class))
 
 
-def error_slices(rows: DataFrame, harmless: str, groups: Sequence[str] = (), unsure_below: float = UNSURE_BELOW) -> DataFrame:
+def error_slices(
+    rows: DataFrame, harmless: str, groups: Sequence[str] = (), unsure_below: float = UNSURE_BELOW
+) -> DataFrame:
     """The predictions worth a look, named in ``slice_name``, with the number of similar ones."""
     is_wrong = F.col("predicted") != F.col("actual")
     name = (
@@ -109,5 +111,4 @@ def best_runs(runs: DataFrame, problems: Sequence[str], higher_is_better: bool =
         .groupBy("problem")
         .agg(F.count("*").alias("n_candidates"), best.alias("best"))
     )
-    listed = listing(runs.sparkSession, "problem", problems)
-    return listed.join(found, "problem", "left").fillna(0, ["n_candidates"])
+    return list_all(found, "problem", problems, counts=["n_candidates"])

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import as_text, cells, finite, is_finite, literal, literal_array, quoted
+from tabloop.functions.columns import cells, is_finite, literal, literal_array, quoted
 from tabloop.operators.dictionary import category_counts
-from tabloop.operators.frames import checkpoint, listing, null_non_finite, per_column, stack
+from tabloop.operators.frames import checkpoint, list_all, null_non_finite, numeric_cells, per_column, stack
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.operators.ordering import positions
 from tabloop.operators.quantiles import QUARTILES
@@ -35,7 +35,7 @@ def class_means(rows: DataFrame, columns: Sequence[str], label: str) -> DataFram
 def zero_counts(rows: DataFrame, columns: Sequence[str], max_zeros: int = MAX_ZEROS) -> DataFrame:
     """Zeros per column; ``eliminate`` marks those with more than ``max_zeros``."""
     counts = per_column(rows, columns, n_zeros="count_if(value = 0)", zero_share="count_if(value = 0) / count(*)")
-    listed = listing(rows.sparkSession, "column_name", columns).join(counts, "column_name", "left").fillna(0, ["n_zeros"])
+    listed = list_all(counts, "column_name", columns, counts=["n_zeros"])
     return listed.withColumn("eliminate", F.col("n_zeros") > max_zeros)
 
 
@@ -63,36 +63,39 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str], groups: Sequence[str
 def column_health(train: DataFrame, captured: DataFrame, features: Features) -> DataFrame:
     """Per ``source`` and column: gaps, exact distinct values, and categories that training cannot code."""
 
-    def value(name: str) -> str:
-        number, text = ("null", as_text(name)) if name in features.categories else (finite(name), "null")
-        return f"named_struct('number', double({number}), 'text', string({text}))"
+    def values(rows: DataFrame) -> DataFrame:
+        texts = rows.select(cells(features.categories, "string", "text"))
+        return numeric_cells(rows, features.numeric).unionByName(texts, allowMissingColumns=True)
 
-    sources = {"train": train, "captured": captured}
-    values = stack({name: rows.select(cells(features.names, value)) for name, rows in sources.items()}, "source")
-    counts = values.groupBy("column_name", "value.number", "value.text").agg(
-        *(F.count_if(F.col("source") == name).alias(name) for name in sources)
+    sources = {"train": values(train), "captured": values(captured)}
+    counts = (
+        stack(sources, "source")
+        .groupBy("column_name", "value", "text")
+        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
     )
-    is_missing = F.col("number").isNull() & F.col("text").isNull()
+    is_missing = F.col("value").isNull() & F.col("text").isNull()
     is_category = F.col("column_name").isin(list(features.categories))
 
-    def report(source: str) -> Column:
-        def rows_where(test: Column) -> Column:
-            return F.coalesce(F.sum(F.when(test, F.col(source))), F.lit(0))
-
-        n_rows, n_uncoded = rows_where(F.lit(True)), rows_where(is_missing | (F.col("train") == 0))
+    def totals(source: str) -> Column:
         return F.struct(
-            F.lit(source).alias("source"),
-            "column_name",
-            n_rows.alias("n_rows"),
-            rows_where(is_missing).alias("n_missing"),
-            F.try_divide(rows_where(is_missing), n_rows).alias("missing_share"),
+            F.sum(source).alias("n_rows"),
+            F.sum(F.when(is_missing, F.col(source))).alias("n_missing"),
             F.count_if(~is_missing & (F.col(source) > 0)).alias("n_distinct"),
-            F.when(is_category, F.try_divide(n_uncoded, n_rows)).alias("uncoded_share"),
-        )
-
-    listed = counts.unionByName(listing(train.sparkSession, "column_name", features.names), allowMissingColumns=True)
-    reports = listed.groupBy("column_name").agg(F.array(*map(report, sources)).alias("reports"))
-    return reports.select(F.inline("reports"))
+            F.sum(F.when(is_missing | (F.col("train") == 0), F.col(source))).alias("n_uncoded"),
+        ).alias(source)
+
+    columns = list_all(counts.groupBy("column_name").agg(*map(totals, sources)), "column_name", features.names)
+    report = columns.unpivot("column_name", list(sources), "source", "totals")
+    report = report.select("source", "column_name", "totals.*").fillna(0)
+    return report.select(
+        "source",
+        "column_name",
+        "n_rows",
+        "n_missing",
+        F.try_divide("n_missing", "n_rows").alias("missing_share"),
+        "n_distinct",
+        F.when(is_category, F.try_divide("n_uncoded", "n_rows")).alias("uncoded_share"),
+    )
 
 
 def _pattern_counts(rows: DataFrame, features: Features, groups: Sequence[str]) -> DataFrame:

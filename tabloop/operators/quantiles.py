@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import literal_array
-from tabloop.operators.frames import finite_cells, numeric_cells
+from tabloop.operators.frames import list_all, numeric_cells
 from tabloop.operators.joins import Lookup
 from tabloop.operators.ordering import running_totals
 
@@ -84,33 +84,40 @@ def _quartiles(cells: DataFrame, summaries: Lookup, keys: Sequence[str]) -> Data
     return ranked.groupBy(*keys).agg(*(F.expr(interpolated(index)).alias(name) for index, name in enumerate(QUARTILES)))
 
 
-def describe(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles of the finite values."""
-    keys = [*groups, "column_name"]
-    cells = numeric_cells(rows, columns, groups)
+def _cells_by_position(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The cells of the non-null groups, and their key columns, renamed so that no group's name can clash."""
+    keys = [*(f"group{index}" for index in range(len(groups))), "column_name"]
+    return numeric_cells(rows, columns, groups).toDF(*keys, "value").dropna(subset=keys), keys
+
+
+def _described(cells: DataFrame, keys: list[str]) -> DataFrame:
     summaries = Lookup.of(_summaries(cells, keys))
     described = summaries.frame.join(_quartiles(cells, summaries, keys), keys, "left")
     return described.select(*keys, "n", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
+def describe(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of the finite values."""
+    cells, keys = _cells_by_position(rows, columns, groups)
+    described = _described(cells, keys).withColumnsRenamed(dict(zip(keys, groups)))
+    return described if groups else list_all(described, "column_name", columns, counts=["n"])
+
+
 def box_stats(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """The numbers behind a box plot. Whiskers end at the furthest values within 1.5 box heights."""
-    keys = [*groups, "column_name"]
-    boxes = Lookup.of(describe(rows, columns, groups).select(*keys, "n", "mean", *QUARTILES))
+    cells, keys = _cells_by_position(rows, columns, groups)
+    boxes = Lookup.of(_described(cells, keys).select(*keys, "n", "mean", *QUARTILES))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach - FENCE_TOLERANCE, F.col("q3") + reach + FENCE_TOLERANCE)
     fenced = (
-        boxes.join(finite_cells(rows, columns, groups), keys, "inner")
+        boxes.join(cells, keys, "inner")
         .groupBy(*keys)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("lowest"),
             F.max(F.when(inside, F.col("value"))).alias("highest"),
-            F.count_if(~inside).alias("outside"),
+            F.count_if(~inside).alias("n_outliers"),
         )
     )
-    return boxes.frame.join(fenced, keys, "left").select(
-        *boxes.frame.columns,
-        F.least("lowest", "q1").alias("whisker_low"),
-        F.greatest("highest", "q3").alias("whisker_high"),
-        F.coalesce("outside", F.lit(0)).alias("n_outliers"),
-    )
+    whiskers = [F.least("lowest", "q1").alias("whisker_low"), F.greatest("highest", "q3").alias("whisker_high")]
+    stats = boxes.frame.join(fenced, keys).select(*boxes.frame.columns, *whiskers, "n_outliers")
+    return stats.withColumnsRenamed(dict(zip(keys, groups)))

@@ -7,7 +7,7 @@ from tabloop.domain import BATCH, FLOW, SERVED_PHASE
 from tabloop.operators.frames import null_non_finite
 from tabloop.operators.requests import accepted, captured_batches, parse_requests
 from tabloop.sources import object_listing
-from tabloop.sources.capture_store import CaptureStore
+from tabloop.sources.capture_store import RAW_STORE, CaptureStore
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.object_listing import CAPTURED_ROOT, Selection
 from tabloop.sources.outputs import Table, Workspace
@@ -57,12 +57,12 @@ def upsert_captured_batches(
 
     A new store starts from the captured rows. ``compact`` also rewrites it without the replaced batches.
     """
-    inputs = Inputs(spark, data_dir)
-    store = CaptureStore(Workspace(spark, work_dir).table("captured/merged"))
+    captured = Inputs(spark, data_dir).captured()
+    store = CaptureStore(Workspace(spark, work_dir).table(RAW_STORE))
     if not store.table.exists():
-        store.merge(inputs.captured().withColumn("is_anonymous", F.lit(False)))
-    valid = accepted(parse_requests(Inputs(spark, data_dir, spread=True).table("requests"), FLOW))
-    store.merge(captured_batches(valid, FLOW).withColumn("row_pos", F.col("row_pos").cast("long")))
+        store.merge(captured.withColumn("is_anonymous", F.lit(False)))
+    requests = Inputs(spark, data_dir, spread=True).table("requests")
+    store.merge(captured_batches(accepted(parse_requests(requests, FLOW)), FLOW))
     if compact:
         store.compact()
 
@@ -72,6 +72,6 @@ def upsert_captured_batches(
         F.count("*").alias("n_rows"),
         F.max("request_no").alias("request_no"),
     )
-    before = inputs.captured().select(*BATCH, F.lit(True).alias("was_stored")).distinct()
+    before = captured.select(*BATCH, F.lit(True).alias("was_stored")).distinct()
     outcome = F.expr("case when request_no is null then 'kept' when was_stored then 'replaced' else 'inserted' end")
     return batches.join(before, list(BATCH), "left").withColumn("outcome", outcome).drop("was_stored")

@@ -33,7 +33,8 @@ def served_profile(inputs: Inputs) -> Profile:
 def replace_version_scores(table: Table, scores: DataFrame) -> None:
     """Store pair scores in place of the earlier ones of their versions."""
     if table.exists():
-        scores = Lookup.of(scores.select(*VERSION).distinct()).join(table.read(), VERSION, "left_anti").unionByName(scores)
+        others = Lookup.of(scores.select(*VERSION).distinct()).join(table.read(), VERSION, "left_anti")
+        scores = others.unionByName(scores)
     table.replace(scores)
 
 
@@ -160,9 +161,10 @@ def support_overlap(
     spark: SparkSession, data_dir: str, *, n_batches: int = INSPECTED_BATCHES, seed: int = SEED
 ) -> DataFrame:
     """For random batches: how many training flows resemble them, and whether even those can be told apart."""
-    inputs = Inputs(spark, data_dir)
-    train, traffic = Inputs(spark, data_dir, spread=True).table("train_multi"), inputs.traffic(MULTICLASS)
-    return batch_comparison.support_overlap(train, traffic, sample_batches(traffic, ["prob_id"], n_batches, seed), FLOW, seed=seed)
+    inputs = Inputs(spark, data_dir, spread=True)
+    traffic = inputs.traffic(MULTICLASS)
+    batches = sample_batches(traffic, ["prob_id"], n_batches, seed)
+    return batch_comparison.support_overlap(inputs.table("train_multi"), traffic, batches, FLOW, seed=seed)
 
 
 def row_drift_model(spark: SparkSession, data_dir: str, *, n_trees: int = 10, seed: int = VALIDATION_SEED) -> DataFrame:

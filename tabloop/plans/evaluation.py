@@ -23,7 +23,8 @@ def _attack_scores(inputs: Inputs) -> DataFrame:
 
 def _judged(inputs: Inputs) -> DataFrame:
     """Every multiclass prediction beside the true label of its row."""
-    return metrics.attach_labels(predictions.with_prediction(_class_scores(inputs), CLASSES), inputs.table(SCORED_TABLE))
+    predicted = predictions.with_prediction(_class_scores(inputs), CLASSES)
+    return metrics.attach_labels(predicted, inputs.table(SCORED_TABLE))
 
 
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def prepare_label_drift_dataset(spark: SparkSession, data_dir: str, work_dir: st
 def prepare_stacked_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train the binary model, then prepare the multiclass flows with its score as one more feature."""
     binary = Project(spark, data_dir, work_dir, SERVED_PHASE, BINARY)
-    stored = Trainer(binary.registry, binary.training_set()).on_holdout(TreeParams())
+    stored = Trainer(binary.registry, binary.training_set()).on_all_rows(TreeParams())
     options = {"stack_model": stored.name, "stack_version": stored.version, "variant": "stacked"}
     rows = prepare_dataset(spark, data_dir, binary.workspace.folder.path, **options)
     return rows.select("row_id", "label", STACKED_FEATURE, "split")

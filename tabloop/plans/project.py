@@ -18,11 +18,6 @@ class Project:
         self.registry = Registry(self.workspace)
         self.problem = self.inputs.problem(phase, prob)
 
-    def sibling(self, prob: str) -> "Project":
-        """Another problem of the same phase, in the same workspace."""
-        folders = (self.inputs.folder.path, self.workspace.folder.path)
-        return Project(self.workspace.spark, *folders, self.problem.phase_id, prob)
-
     def prepare(self, variant: str, recipe: Recipe, external_table: str | None = None) -> PreparedSet:
         external = self.inputs.training(self.problem, external_table) if external_table else None
         return prepare(self.workspace, self.problem, self.inputs.training(self.problem), variant, recipe, external)

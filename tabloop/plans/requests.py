@@ -13,14 +13,15 @@ from tabloop.operators import requests
 from tabloop.operators.frames import checkpoint
 from tabloop.operators.joins import with_group_values
 from tabloop.plans.project import Project
+from tabloop.problems import Features
 from tabloop.session import concurrently
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Workspace
 
 
-def _parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed_requests(spark: SparkSession, data_dir: str, features: Features = FLOW) -> DataFrame:
     """Every request once, with its status and its parsed envelope."""
-    return requests.parse_requests(requests.delivered_once(Inputs(spark, data_dir).table("requests")), FLOW)
+    return requests.parse_requests(requests.delivered_once(Inputs(spark, data_dir).table("requests")), features)
 
 
 def serving_models(
@@ -87,11 +88,34 @@ def score_requests(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return workspace.table("predictions").store(score_rows(decode_requests(spark, data_dir), models))
 
 
+def score_problem_requests(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    phase: str,
+    prob: str,
+    model: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Score the requests of any one problem, whatever its features, with its model in use or a named one."""
+    project = Project(spark, data_dir, work_dir, phase, prob)
+    registry, problem = project.registry, project.problem
+    stored = registry.load(model, version, problem) if model else registry.promoted(problem)
+    if stored is None:
+        raise LookupError(f"{problem.name} has no model in use; train one first")
+    features = stored.signature.features
+    valid = requests.accepted(_parsed_requests(spark, data_dir, features)).where(F.col("prob_id") == prob)
+    scored = stored.model.score(requests.decode_rows(valid, features, ["request_id"]))
+    return project.table("problem_predictions").store(scored.drop(*features.names))
+
+
 def constant_responses(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, detect_drift: bool = True
 ) -> DataFrame:
     """The answers that need no model, as a baseline. They are also written as JSON, one per line."""
     valid = requests.accepted(_parsed_requests(spark, data_dir))
     responses = checkpoint(Responder(detect_drift=detect_drift).respond(valid).drop("received_at"))
-    Workspace(spark, work_dir).table("constant_responses", "text").replace(responses.select(response_body().alias("body")))
+    bodies = responses.select(response_body().alias("body"))
+    Workspace(spark, work_dir).table("constant_responses", "text").replace(bodies)
     return responses

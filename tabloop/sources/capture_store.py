@@ -7,6 +7,8 @@ from tabloop.domain import BATCH
 from tabloop.operators.joins import Lookup
 from tabloop.sources.outputs import WRITE_ID, Table
 
+RAW_STORE = "captured_rows"
+ENCODED_STORE = "captured_rows_encoded"
 _VERSION_FOLDER = "version_folder"
 
 
@@ -25,11 +27,11 @@ class CaptureStore:
     def _foldered(rows: DataFrame) -> DataFrame:
         return rows.withColumn(_VERSION_FOLDER, F.url_encode("captured_version"))
 
-    def merge(self, rows: DataFrame, **notes) -> None:
-        """Add whole batches. Those that did not come from a request need no ``request_no``."""
+    def merge(self, rows: DataFrame) -> None:
+        """Add whole batches, which is safe to repeat. Imported ones need no ``request_no``."""
         if "request_no" not in rows.columns:
             rows = rows.withColumn("request_no", F.lit(None).cast("long"))
-        self.table.append(self._foldered(rows), [_VERSION_FOLDER], **notes)
+        self.table.append(self._foldered(rows), [_VERSION_FOLDER])
 
     def copies(self) -> DataFrame:
         """One row per stored copy of a batch, with ``is_current`` set on the one that counts."""
@@ -53,5 +55,5 @@ class CaptureStore:
 
     def compact(self) -> None:
         rows = self._foldered(self.read()).hint("rebalance", _VERSION_FOLDER)
-        self.table.replace(rows, [_VERSION_FOLDER], **self.table.notes())
+        self.table.replace(rows, [_VERSION_FOLDER])
         self.table.remove_superseded()

@@ -9,7 +9,9 @@ from tabloop.domain import SMOKE_TEST_ID, TRAIN_TABLES
 from tabloop.operators.frames import align_columns, collect_bounded, stack
 from tabloop.problems import Problem
 from tabloop.session import tune
+from tabloop.sources.capture_store import RAW_STORE, CaptureStore
 from tabloop.sources.files import Location
+from tabloop.sources.outputs import Table
 
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
@@ -82,8 +84,9 @@ class Inputs:
         return stack(tables, "problem")
 
     def captured(self, prob_id: str | None = None) -> DataFrame:
-        """All captured rows, of one problem or of all."""
-        rows = self.table("captured_rows")
+        """All captured rows, of one problem or of all. A capture store in the folder goes before a plain table."""
+        store = Table(self.folder / RAW_STORE)
+        rows = CaptureStore(store).read() if store.exists() else self.table("captured_rows")
         return rows if prob_id is None else rows.where(F.col("prob_id") == prob_id)
 
     def traffic(self, prob_id: str | None = None) -> DataFrame:

@@ -11,27 +11,26 @@ from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.frames import cached, stack
 from tabloop.plans.encoding import encode_served, served_dictionary
 from tabloop.plans.requests import serving_models
-from tabloop.sources.capture_store import CaptureStore
+from tabloop.sources.capture_store import ENCODED_STORE, RAW_STORE, CaptureStore
 from tabloop.sources.files import Location
 from tabloop.sources.inputs import Inputs
-from tabloop.sources.outputs import Table, Workspace
+from tabloop.sources.outputs import Workspace
 from tabloop.streaming.runner import POLL_SECONDS, Pace, read_stream
-from tabloop.streaming.sinks import DailyFolders, has_applied
+from tabloop.streaming.sinks import DailyFolders
 
 
 class Recorder:
     """Keeps every accepted request twice: ``raw``, and ``encoded`` with its problem's dictionaries."""
 
-    def __init__(self, folder: Location, dictionary: Dictionary):
-        self.raw = CaptureStore(Table(folder / "raw"))
-        self.encoded = CaptureStore(Table(folder / "encoded"))
+    def __init__(self, workspace: Workspace, dictionary: Dictionary):
+        self.raw = CaptureStore(workspace.table(RAW_STORE))
+        self.encoded = CaptureStore(workspace.table(ENCODED_STORE))
         self.dictionary = dictionary
 
-    def record(self, accepted: DataFrame, epoch: int) -> None:
+    def record(self, accepted: DataFrame) -> None:
         with cached(requests.captured_batches(accepted, FLOW)) as rows:
-            for store, content in [(self.raw, rows), (self.encoded, encode_served(rows, self.dictionary))]:
-                if not has_applied(store.table, epoch):
-                    store.merge(content, epoch=epoch)
+            self.raw.merge(rows)
+            self.encoded.merge(encode_served(rows, self.dictionary))
 
 
 def _parsed(arrived: DataFrame) -> DataFrame:
@@ -66,13 +65,14 @@ def stream_score_requests(
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     folder = workspace.folder / "streams" / "scoring"
-    stored = {} if constant else serving_models(data_dir, workspace, {BINARY: binary_model, MULTICLASS: multiclass_model})
+    names = {BINARY: binary_model, MULTICLASS: multiclass_model}
+    stored = {} if constant else serving_models(data_dir, workspace, names)
     responder = Responder({prob_id: entry.model for prob_id, entry in stored.items()} or None, detect_drift)
     recorder = None
     if capture:
         saved = {prob_id: entry.dictionary.table for prob_id, entry in stored.items()}
         dictionary = Dictionary.stored(stack(saved, "problem"), ["problem"]) if saved else served_dictionary(inputs)
-        recorder = Recorder(folder, dictionary)
+        recorder = Recorder(workspace, dictionary)
 
     stream = read_stream(inputs, "requests")
     shape = _parsed(spark.createDataFrame([], stream.schema))
@@ -83,7 +83,7 @@ def stream_score_requests(
         with cached(_parsed(arrived)) as parsed:
             quarantine.add(_dated(requests.rejected(parsed)))
             if recorder:
-                recorder.record(requests.accepted(parsed), epoch)
+                recorder.record(requests.accepted(parsed))
             with cached(_dated(responder.respond(requests.accepted(parsed)))) as answered:
                 responses.add(answered)
 
@@ -100,12 +100,13 @@ def stream_capture_requests(
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
     """Capture every valid request raw and encoded; the latest request of an id replaces the others whole."""
-    inputs = Inputs(spark, data_dir)
-    folder = Workspace(spark, work_dir).folder / "streams" / "capture"
-    recorder = Recorder(folder, served_dictionary(inputs))
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
+    folder = workspace.folder / "streams" / "capture"
+    recorder = Recorder(workspace, served_dictionary(inputs))
 
     def capture(arrived: DataFrame, epoch: int) -> None:
-        recorder.record(requests.accepted(_parsed(arrived)), epoch)
+        recorder.record(requests.accepted(_parsed(arrived)))
 
     Pace(follow, poll_seconds).run(read_stream(inputs, "requests"), folder, capture)
-    return recorder.encoded.read().select("request_no", "row_pos", *BATCH, "captured_version", *FLOW.categories)
+    encoded = recorder.encoded.read()
+    return encoded.selectExpr("request_no", "int(row_pos) as row_pos", *BATCH, "captured_version", *FLOW.categories)

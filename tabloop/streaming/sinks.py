@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabloop.operators.frames import collect_bounded
+from tabloop.operators.joins import Lookup
 from tabloop.sources.files import Location
 from tabloop.sources.outputs import Table
 
 MAX_PARTS = 32
 
 
-def has_applied(table: Table, epoch: int) -> bool:
-    """Whether the table's last write already came from this micro-batch."""
-    return table.notes().get("epoch", -1) >= epoch
-
-
 class Ledger:
     """A table of totals that grows by small deltas, so an update costs as much as the new rows.
 
@@ -35,7 +31,8 @@ class Ledger:
         self.max_parts = max_parts
 
     def add(self, delta: DataFrame, epoch: int) -> None:
-        if has_applied(self.table, epoch):
+        """Store a micro-batch's delta, unless the table has it already."""
+        if self.table.notes().get("epoch", -1) >= epoch:
             return
         self.table.append(delta, epoch=epoch)
         if len(self.table.parts()) >= self.max_parts:
@@ -68,12 +65,17 @@ class DailyFolders:
             return spark.read.schema(self.schema).load(paths, "parquet", basePath=self.folder.path)
         return spark.createDataFrame([], self.schema).limit(0)
 
+    def _already_stored(self, rows: DataFrame) -> Lookup:
+        """The keys that are repeats. The many stored keys stream past the few new ones, not the reverse."""
+        name = F.concat_ws("/", *(F.concat_ws("=", F.lit(part), part) for part in self.partition_by))
+        touched = collect_bounded(rows.select(name).distinct(), "folders in one micro-batch")
+        stored = self._read([self.folder / row[0] for row in touched]).select(self.key)
+        return Lookup.of(Lookup.stored(rows.select(self.key)).join(stored, [self.key], "left_semi"))
+
     def add(self, rows: DataFrame) -> None:
-        """Store the rows whose keys are new. They are read twice, and must not repeat a key."""
+        """Store the rows whose keys are new. They should be cached, and must not repeat a key."""
         if self.folder.exists():
-            name = F.concat_ws("/", *(F.concat_ws("=", F.lit(part), part) for part in self.partition_by))
-            touched = collect_bounded(rows.select(name).distinct(), "folders in one micro-batch")
-            rows = rows.join(self._read([self.folder / row[0] for row in touched]), self.key, "left_anti")
+            rows = self._already_stored(rows).join(rows, [self.key], "left_anti")
         writer = rows.hint("rebalance", *self.partition_by).write.mode("append")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
 

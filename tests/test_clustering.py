@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
-from tabloop.ml.cluster_labels import ClusterLabeller, nearest_centres
+from tabloop.ml.cluster_labels import ClusterLabeller
+from tabloop.ml.kmeans import nearest_centres
 from tabloop.ml.prototypes import k_prototypes
 from tabloop.problems import Features, Problem
 from tests.support import frame, pandas_of, tuples
 
 MIXED = Features.of(["x", "y"], ["c"])
+SCHEMA = "row_id long, c string, x double, y double"
 
 
 def test_nearest_centres_match_brute_force_and_break_ties_the_same_way():
@@ -20,14 +22,14 @@ def test_nearest_centres_match_brute_force_and_break_ties_the_same_way():
 
 def test_labels_pass_to_nearby_rows_even_incomplete_ones(spark):
     train = [(n, "u" if n % 2 else "v", n % 2 * 100.0 + n / 100, 1.0, "odd" if n % 2 else "even") for n in range(200)]
-    train = frame(spark, train, "row_id long, c string, x double, y double, label string")
+    train = frame(spark, train, f"{SCHEMA}, label string")
     labeller = ClusterLabeller.fit(train, Problem("phase", "prob", "unused", MIXED))
-    rows = frame(spark, [(0, "v", 1.0, None), (1, "u", 99.0, 5.0), (2, "u", float("nan"), 1.0)], "n int, c string, x double, y double")
-    assert tuples(labeller.label(rows), "n", "c", "label") == [(0, "v", "even"), (1, "u", "odd"), (2, "u", "odd")]
+    rows = frame(spark, [(0, "v", 1.0, None), (1, "u", 99.0, 5.0), (2, "u", float("nan"), 1.0)], SCHEMA)
+    assert tuples(labeller.label(rows), "row_id", "c", "label") == [(0, "v", "even"), (1, "u", "odd"), (2, "u", "odd")]
 
 
 def test_a_single_cluster_gives_the_smallest_of_the_tied_labels(spark):
-    train = frame(spark, [(0, "u", 1.0, 1.0, 2), (1, "v", 2.0, 1.0, 1)], "row_id long, c string, x double, y double, label int")
+    train = frame(spark, [(0, "u", 1.0, 1.0, 2), (1, "v", 2.0, 1.0, 1)], f"{SCHEMA}, label int")
     labeller = ClusterLabeller.fit(train, Problem("phase", "prob", "unused", MIXED))
     assert tuples(labeller.label(train), "cluster", "label") == [(0, 1), (0, 1)]
 
@@ -36,7 +38,7 @@ def test_prototypes_are_their_members_means_and_modes(spark):
     generator = np.random.default_rng(1)
     vectors = [(generator.choice(["u", "v", "", None]), *generator.normal(size=2)) for _ in range(300)]
     rows = [*vectors, *vectors[:1] * 150, ("u", float("inf"), 0.0)]
-    rows = frame(spark, [(n, *row) for n, row in enumerate(rows)], "row_id long, c string, x double, y double")
+    rows = frame(spark, [(n, *row) for n, row in enumerate(rows)], SCHEMA)
     found = pandas_of(k_prototypes(rows.repartition(3), MIXED, k=6)).merge(pandas_of(rows))
     assert len(found) == 450
     [gamma] = set(found.gamma)
@@ -54,6 +56,6 @@ def test_prototypes_are_their_members_means_and_modes(spark):
 
 
 def test_fewer_vectors_than_clusters_each_get_their_own(spark):
-    rows = frame(spark, [(0, "u", 1.0, 1.0), (1, None, 3.0, 1.0), (2, "u", 1.0, 1.0)], "row_id long, c string, x double, y double")
+    rows = frame(spark, [(0, "u", 1.0, 1.0), (1, None, 3.0, 1.0), (2, "u", 1.0, 1.0)], SCHEMA)
     found = pandas_of(k_prototypes(rows, MIXED))
     assert (set(found.cluster), set(found.distance)) == ({0, 1}, {0.0})

@@ -72,7 +72,8 @@ def test_components_of_long_chains_and_hubs_are_found_across_tasks(spark):
 @pytest.mark.parametrize("size", [6, 5_000, None])
 def test_every_sampled_batch_gets_distinct_partners_from_its_own_group(spark, size):
     sizes = {"one": 1, "three": 3, "many": 40}
-    rows = frame(spark, [(g, f"{g}{n}") for g, count in sizes.items() for n in range(count)] * 2, "g string, batch_id string")
+    batches = [(g, f"{g}{n}") for g, count in sizes.items() for n in range(count)]
+    rows = frame(spark, batches * 2, "g string, batch_id string")
     pairs = pandas_of(sample_pairs(rows, ["g"], size, partners=3))
     assert Counter(pairs.g) == {"three": 3 * 2, "many": min(size or 40, 40) * 3}
     assert not pairs.duplicated(["batch_a", "batch_b"]).any() and (pairs.batch_a != pairs.batch_b).all()

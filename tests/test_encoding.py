@@ -74,7 +74,8 @@ def test_denoising_rounds_half_to_even_and_drops_tiny_fractions(spark):
 
 def test_scaling_divides_a_constant_by_one_and_gives_up_on_an_empty_column(spark):
     schema = "varied double, constant double, empty double"
-    scaler = Scaler.fit(frame(spark, [(1.0, 0.1, None), (3.0, 0.1, float("nan"))] * 3, schema), ["varied", "constant", "empty"])
+    train = frame(spark, [(1.0, 0.1, None), (3.0, 0.1, float("nan"))] * 3, schema)
+    scaler = Scaler.fit(train, train.columns)
     assert tuples(scaler.transform(frame(spark, [(4.0, 0.1, 1.0)], schema))) == [(pytest.approx(2.0), 0.0, None)]
 
 
@@ -99,4 +100,5 @@ def test_box_cox_finds_the_maximum_of_the_likelihood(spark, data_dir, duck):
 def test_box_cox_stays_in_range_and_needs_two_values(spark):
     left_skewed = column(spark, [100.0] * 20 + [99.0], "double")
     assert box_cox(left_skewed, "x").first().exponent == pytest.approx(5.0, abs=1e-9)
-    assert set(tuples(box_cox(column(spark, [2.0, 2.0, -1.0], "double"), "x"), "exponent", "transformed")) == {(None, None)}
+    single_value = column(spark, [2.0, 2.0, -1.0], "double")
+    assert set(tuples(box_cox(single_value, "x"), "exponent", "transformed")) == {(None, None)}

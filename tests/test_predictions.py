@@ -30,7 +30,12 @@ def test_tied_scores_count_half_and_one_class_has_no_auc(spark):
     assert tuples(found) == [("m", 2, 2, 0.875), ("n", 1, 0, None)]
 
 
-def test_error_measures(spark):
-    rows = frame(spark, [(1.0, 4.0, "a", [0.5, 0.5]), (2.0, 1.0, "z", [0.5, 0.5])], "y double, p double, c string, ps array<double>")
-    [found] = rows.select(metrics.rmse(F.col("y"), F.col("p")), metrics.log_loss(F.col("c"), F.col("ps"), "ab")).collect()
-    assert tuple(found) == pytest.approx((math.sqrt(5), -(math.log(0.5) + math.log(1e-15)) / 2))
+def test_root_mean_squared_error(spark):
+    rows = frame(spark, [(1.0, 4.0), (2.0, 1.0)], "y double, p double")
+    assert tuples(rows, metrics.rmse(F.col("y"), F.col("p"))) == [(math.sqrt(5),)]
+
+
+def test_a_label_outside_the_classes_costs_the_largest_log_loss(spark):
+    rows = frame(spark, [("a", [0.5, 0.5]), ("z", [0.5, 0.5])], "y string, probs array<double>")
+    [(loss,)] = tuples(rows, metrics.log_loss(F.col("y"), F.col("probs"), "ab"))
+    assert loss == pytest.approx(-(math.log(0.5) + math.log(1e-15)) / 2)

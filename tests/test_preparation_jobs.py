@@ -82,6 +82,7 @@ def test_the_stacked_feature_recognises_attacks(spark, data_dir):
 
 def test_a_declared_column_that_is_absent_stops_the_job(spark, tiny_dir, tmp_path):
     pq.write_table(pq.read_table(f"{tiny_dir}/problem_configs.parquet"), tmp_path / "problem_configs.parquet")
-    pq.write_table(pq.read_table(f"{tiny_dir}/train_multi.parquet").drop(["feature7"]), tmp_path / "train_multi.parquet")
+    flows = pq.read_table(f"{tiny_dir}/train_multi.parquet")
+    pq.write_table(flows.drop(["feature7"]), tmp_path / "train_multi.parquet")
     with pytest.raises(ValueError, match="absent: feature7"):
         preparation.prepare_dataset(spark, str(tmp_path))

@@ -20,7 +20,8 @@ def test_quartiles_are_exact_for_any_group_size(spark, shift):
     samples = {size: shift + generator.lognormal(size=size).round(size % 4) for size in [*range(1, 40), 1_001, 20_003]}
     rows = frame(spark, [(size, x) for size, xs in samples.items() for x in xs], "size int, x double").repartition(5)
     for row in quantiles.describe(rows, ["x"], ["size"]).collect():
-        assert [row.q1, row.median, row.q3] == pytest.approx(np.quantile(samples[row.size], [0.25, 0.5, 0.75]), rel=1e-12)
+        expected = np.quantile(samples[row.size], [0.25, 0.5, 0.75])
+        assert [row.q1, row.median, row.q3] == pytest.approx(expected, rel=1e-12)
         assert row.std == (pytest.approx(samples[row.size].std(ddof=1), rel=1e-9) if row.size > 1 else None)
 
 
@@ -45,7 +46,8 @@ def test_tied_values_move_together_in_the_two_sample_test(spark):
 def test_correlations_survive_offsets_outliers_and_partial_constants(spark):
     generator = np.random.default_rng(3)
     base = generator.normal(size=400)
-    table = pd.DataFrame({"base": base, "offset": 2.0**32 + np.round(base * 4), "spiky": base + generator.normal(size=400)})
+    table = pd.DataFrame({"base": base, "offset": 2.0**32 + np.round(base * 4)})
+    table["spiky"] = base + generator.normal(size=400)
     table["gappy"] = np.where(np.arange(400) % 4 == 0, np.nan, -base)
     table["steady"] = np.where(table.gappy.isna(), 7.3, 0.1)
     table["empty"] = np.nan

@@ -37,9 +37,15 @@ STATUSES = {
         GOOD.replace('[["t", 1]]', '"[[1, 1]]"'),
         GOOD.replace('["c", "x"]', '{"c": "x"}'),
     ],
-    "bad_columns": [GOOD.replace('"x"]', '"X"]'), GOOD.replace('"x"]', '"x", "x"]'), '{"id": "", "rows": [], "columns": []}'],
+    "bad_columns": [
+        GOOD.replace('"x"]', '"X"]'),
+        GOOD.replace('"x"]', '"x", "x"]'),
+        '{"id": "", "rows": [], "columns": []}',
+    ],
     "no_rows": [GOOD.replace('[["t", 1]]', "[]")],
-    "ragged": [GOOD.replace('["t", 1]', rows) for rows in ('["t"]', '["t", 1], 5, ["t", 1]', "null", '{"c": 1, "x": 1}')],
+    "ragged": [
+        GOOD.replace('["t", 1]', rows) for rows in ('["t"]', '["t", 1], 5, ["t", 1]', "null", '{"c": 1, "x": 1}')
+    ],
 }
 
 
@@ -77,7 +83,8 @@ def test_cells_are_typed_by_their_column(spark):
 
 
 def test_fingerprints_depend_on_content_and_row_order_alone(spark):
-    same = [with_rows('[["t", 0], ["u", null]]'), with_rows('[["-0.0", 1, "t"], ["n/a", 2, "u"]]', '["x", "more", "c"]')]
+    respelt = with_rows('[["-0.0", 1, "t"], ["n/a", 2, "u"]]', '["x", "more", "c"]')
+    same = [with_rows('[["t", 0], ["u", null]]'), respelt]
     others = ['[["u", null], ["t", 0]]', '[["t", 0]]', '[["t", 0], ["t", 0]]', "[[null, 0]]", '[["null", 0]]']
     found = parsed(spark, [*same, *map(with_rows, others)]).select("request_no", fingerprint(TWO))
     prints = [value for _, value in tuples(found)]

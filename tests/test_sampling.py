@@ -17,7 +17,7 @@ CLASS_SIZES = st.dictionaries(st.text(max_size=2), st.integers(1, 10**13), min_s
 
 @pytest.fixture
 def labelled(spark):
-    return spark.range(1_003).selectExpr("id", "case when id < 2 then 'rare' when id % 3 = 0 then 'a' else 'b' end label")
+    return spark.range(1_003).selectExpr("id", "if(id < 2, 'rare', if(id % 3 = 0, 'a', 'b')) as label")
 
 
 @given(CLASS_SIZES)

@@ -1,10 +1,11 @@
+import shutil
 from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tabloop.plans import capture
+from tabloop.plans import capture, drift
 from tabloop.sources.batch_folder import read_batch_folder, write_batch_folder
 from tabloop.sources.capture_store import CaptureStore
 from tabloop.sources.files import Journal, Location
@@ -21,7 +22,8 @@ def table(spark, work_dir):
 
 def batch(spark, batch_id, size, version, day, request_no):
     at = datetime(2025, 3, day, tzinfo=UTC)
-    schema = "prob_id string, batch_id string, row_pos long, captured_version string, captured_at timestamp, request_no long"
+    schema = """prob_id string, batch_id string, row_pos long, captured_version string, captured_at timestamp,
+        request_no long"""
     return frame(spark, [("p", batch_id, n, version, at, request_no) for n in range(size)], schema)
 
 
@@ -98,6 +100,14 @@ def test_merging_the_same_requests_again_changes_nothing(spark, odd_dir, work_di
     assert tuples(capture.upsert_captured_batches(spark, odd_dir, work_dir, compact=True)) == first
 
 
+def test_jobs_read_a_capture_store_among_their_tables(spark, odd_dir, work_dir):
+    shutil.copytree(odd_dir, work_dir)
+    merged = capture.upsert_captured_batches(spark, work_dir, work_dir)
+    assert merged.where("outcome = 'inserted'").count() > 0
+    monitored = tuples(drift.drift_share_rule(spark, work_dir), "prob_id", "batch_id", "n_rows")
+    assert set(tuples(merged, "prob_id", "batch_id", "n_rows")) <= set(monitored)
+
+
 def test_a_synchronised_copy_holds_the_new_version_only(spark, data_dir, duck, work_dir):
     assert capture.sync_captured_version(spark, data_dir, work_dir, version="11-13").count() > 0
     copy = capture.sync_captured_version(spark, data_dir, work_dir, version="17-21")

@@ -97,7 +97,8 @@ def test_only_the_latest_request_of_an_id_is_captured(in_pieces, odd_duck):
     header = ["request_no", "row_pos", "prob_id", "captured_version"]
     assert captured[header].equals(expected[header])
     for prob_id, table in {"prob-1": "train_binary", "prob-2": "train_multi"}.items():
-        codes = {value: code for code, value in enumerate(sorted(odd_duck.table(table).df().feature2.dropna().unique()))}
+        known = sorted(odd_duck.table(table).df().feature2.dropna().unique())
+        codes = {value: code for code, value in enumerate(known)}
         own = expected.prob_id == prob_id
         assert list(captured.feature2[own]) == [codes.get(value, -1) for value in expected.feature2[own]]
 
@@ -106,16 +107,18 @@ def test_streamed_responses_equal_the_batch_scores(spark, in_pieces, odd_dir, od
     responses = in_pieces(requests.stream_score_requests, "requests")
     flags = odd_duck.sql(duckdb_sql(batch_requests.constant_responses)).select("request_no, request_id, drift")
     assert tuples(responses, "request_no", "request_id", "drift") == sorted(flags.fetchall())
-    scored = tuples(batch_requests.score_requests(spark, odd_dir, work_dir), "request_no", "row_pos", "score", "predicted")
+    scored = batch_requests.score_requests(spark, odd_dir, work_dir)
+    scored = tuples(scored, "request_no", "row_pos", "score", "predicted")
     for response in responses.collect():
         answers = [row[2] if row[3] is None else row[3] for row in scored if row[0] == response.request_no]
-        assert (response.scores, response.classes) == ((answers, None) if response.prob_id == "prob-1" else (None, answers))
+        expected = (answers, None) if response.prob_id == "prob-1" else (None, answers)
+        assert (response.scores, response.classes) == expected
     n_rejected = spark.read.parquet(f"{work_dir}/streams/scoring/quarantine").count()
-    assert [(n_rejected + responses.count(),)] == odd_duck.sql("SELECT count(DISTINCT request_no) FROM requests").fetchall()
+    assert n_rejected + responses.count() == len(odd_duck.sql("SELECT DISTINCT request_no FROM requests"))
 
 
 def test_constant_mode_can_capture_without_any_model(spark, odd_dir, odd_duck, work_dir):
     responses = requests.stream_score_requests(spark, odd_dir, work_dir, constant=True, capture=True)
     assert_matches_sql(responses, odd_duck, duckdb_sql(batch_requests.constant_responses))
-    assert Workspace(spark, work_dir).table("streams/scoring/raw").read().count() > 0
+    assert Workspace(spark, work_dir).table("captured_rows").read().count() > 0
     assert not Path(work_dir, "models").exists()

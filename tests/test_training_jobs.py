@@ -1,14 +1,18 @@
 """Whole training jobs. Their reported scores are recomputed from the rows that they return."""
 
+import shutil
+
 import numpy as np
 import pytest
 
-from tabloop.domain import CLASSES
+from tabloop.domain import CLASSES, PAYMENT
 from tabloop.ml.training import Trainer
+from tabloop.operators.requests import pack_requests
 from tabloop.plans import retraining, training
 from tabloop.plans.project import Project
+from tabloop.plans.requests import score_problem_requests
 from tabloop.sources.files import Location
-from tests.support import assert_level_folds, assert_stratified_fifth, pairwise_auc, pandas_of
+from tests.support import assert_level_folds, assert_stratified_fifth, pairwise_auc, pandas_of, tuples
 
 
 def assert_reports_auc(rows, reported, score="score", floor=0.8):
@@ -42,6 +46,20 @@ def test_regression_beats_the_mean(spark, data_dir):
     assert test.rmse[0] < 0.7 * test.target.std()
 
 
+def test_a_model_tuned_on_one_fold_scores_its_own_problems_requests(spark, tiny_dir, work_dir, tmp_path):
+    options = {"phase": "phase-1", "fold": 2, "tuning": "holdout", "n_trees": 2, "budget_seconds": 0}
+    trained = training.train_model(spark, tiny_dir, work_dir, **options)
+    assert tuples(trained.where("split = 'test'").select("fold").distinct()) == [(2,)]
+
+    payments = spark.read.parquet(f"{tiny_dir}/train_payments.parquet").dropna(subset="label")
+    packed = pack_requests(payments, PAYMENT, size=50)
+    packed.selectExpr("request_idx request_no", "'prob-1' prob_id", "body").write.save(f"{tmp_path}/requests.parquet")
+    shutil.copyfile(f"{tiny_dir}/problem_configs.parquet", tmp_path / "problem_configs.parquet")
+    served = score_problem_requests(spark, str(tmp_path), work_dir, phase="phase-1", prob="prob-1")
+    expected = [score for _, score in tuples(trained, "row_id", "score")]
+    assert [score for *_, score in tuples(served, "request_no", "row_pos", "score")] == expected
+
+
 def test_the_amount_is_among_the_most_important_inputs(spark, data_dir):
     ranking = pandas_of(training.feature_importance(spark, data_dir)).sort_values("gain_rank")
     assert list(ranking.gain_rank) == list(range(1, 17)) and ranking.gain_share.is_monotonic_decreasing
@@ -81,7 +99,7 @@ def test_a_stage_is_retried_once_and_never_redone(spark, work_dir):
     assert [retraining.run_stage(Location(spark, work_dir), "stage", work) for _ in range(2)] == [{"value": 0.5}] * 2
 
 
-def test_the_daily_run_publishes_only_after_training_and_resumes_where_it_failed(spark, data_dir, work_dir, monkeypatch):
+def test_the_daily_run_publishes_only_after_training_and_resumes(spark, data_dir, work_dir, monkeypatch):
     options = {"run_date": "2025-03-01", "n_trees": 2, "budget_seconds": 0}
     project = Project(spark, data_dir, work_dir, "phase-3", "prob-1")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
