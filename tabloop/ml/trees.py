@@ -163,6 +163,12 @@ def fit_trees(
     examples: DataFrame, signature: Signature, params: TreeParams, stop_on: DataFrame | None = None
 ) -> TreeModel:
     """Fit on ``Signature.examples``. Boosting ends early once it no longer helps on ``stop_on``."""
+    n_rows = len(examples.select(LABEL).take(MAX_BINS))
+    if n_rows == 0:
+        raise ValueError("there are no rows to train on")
+    if n_rows < MAX_BINS:
+        # MLlib refuses a category with more levels than there are rows, so treat levels as numbers.
+        examples = examples.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(signature.features.names)}})
     weight = balanced_weight(examples, signature.target) if params.balanced else F.lit(1.0)
     examples = examples.withColumn("_weight", weight)
     stops_early = stop_on is not None and params.family == BOOSTED

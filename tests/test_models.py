@@ -77,6 +77,14 @@ def test_a_single_class_is_always_predicted(prepared, family):
     assert tuples(model.score(prepared.test(), encoded=True).select("predicted", "score").distinct()) == [(1, 1.0)]
 
 
+def test_two_rows_are_enough_to_train_on_but_none_are_not(prepared):
+    examples = prepared.signature.examples(prepared.rows(), ["row_id"])
+    model = fit_trees(examples.where("row_id < 2"), prepared.signature, SMALL, stop_on=examples)
+    assert model.predict(examples).where("score between 0 and 1").count() == 600
+    with pytest.raises(ValueError, match="no rows"):
+        fit_trees(examples.where("row_id < 0"), prepared.signature, SMALL)
+
+
 def test_a_numeric_target_is_cross_validated_by_rmse(workspace, raw):
     search = Search(replace(SMALL, family=FOREST), {"max_depth": Range(2, 3)}, budget_seconds=0)
     tuned = Trainer(Registry(workspace), prepare(workspace, AMOUNT, raw)).tuned_on_folds(search, folds=2)
