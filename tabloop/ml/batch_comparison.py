@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.numbers import equal_width_bin
@@ -26,24 +26,22 @@ HISTOGRAM_LOW, HISTOGRAM_HIGH, HISTOGRAM_BINS = 0.6, 1.0, 20
 DRIFTED_FROM = 0.92
 
 
-def _pair_samples(rows: DataFrame, pairs: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The pairs with a ``test_id`` each, and every pair's rows with their ``side``.
+def _pair_samples(
+    rows: DataFrame, pairs: DataFrame, groups: Sequence[str], *inputs: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs with a ``test_id`` each, and the ``inputs`` of every pair's rows with their ``side``.
 
     The id only joins things up, and the checkpoint fixes it. Holdouts are drawn from ``pair_hash``.
     """
+    batch = [*groups, "batch_id"]
     tests = checkpoint(pairs.withColumn("test_id", F.monotonically_increasing_id()))
-    members = tests.select(
-        "test_id",
-        *groups,
-        F.xxhash64("batch_a", "batch_b").alias("pair_hash"),
-        F.posexplode(F.array("batch_a", "batch_b")).alias("side", "batch_id"),
-    )
-    samples = Lookup.stored(members).join(rows, [*groups, "batch_id"], "inner")
-    return tests, checkpoint(samples.drop(*groups, "batch_id"))
-
-
-def _binned_rows(rows: DataFrame, features: Features, groups: Sequence[str]) -> DataFrame:
-    return rows.select(*groups, "batch_id", "row_pos", two_sample.binned(features))
+    sides = F.posexplode(F.array("batch_a", "batch_b")).alias("side", "batch_id")
+    members = Lookup.stored(tests.select("test_id", *groups, F.expr("xxhash64(batch_a, batch_b) as pair_hash"), sides))
+    if members.is_small:
+        # No shuffle is needed to leave out the other batches before their inputs are computed.
+        rows = members.join(rows, batch, "left_semi")
+    samples = members.join(rows.select(*batch, "row_pos", *inputs), batch, "inner")
+    return tests, checkpoint(samples.drop(*batch))
 
 
 def _tree_accuracies(samples: DataFrame, tests: DataFrame, features: Features, params: TreeParams) -> DataFrame:
@@ -77,10 +75,10 @@ def pair_accuracies(
     tree model takes the place of naive Bayes.
     """
     if trees:
-        tests, samples = _pair_samples(rows.select(*groups, "batch_id", "row_pos", *features.names), pairs, groups)
+        tests, samples = _pair_samples(rows, pairs, groups, *features.names)
         results = _tree_accuracies(samples, tests, features, trees)
     else:
-        tests, samples = _pair_samples(_binned_rows(rows, features, groups), pairs, groups)
+        tests, samples = _pair_samples(rows, pairs, groups, two_sample.binned(features))
         train, valid = two_sample.hold_out(samples, ["pair_hash", "row_pos"], two_sample.HOLDOUT_SHARE, seed)
         results = two_sample.accuracies(valid, two_sample.fit(train), features)
     scored = tests.join(two_sample.side_sizes(samples), "test_id").join(results, "test_id")
@@ -89,7 +87,7 @@ def pair_accuracies(
 
 def separating_features(rows: DataFrame, pairs: DataFrame, features: Features, groups: Sequence[str]) -> DataFrame:
     """Per group and column: its weight in the pairs' classifiers, from 0 (none) to 1 (separates alone)."""
-    tests, samples = _pair_samples(_binned_rows(rows, features, groups), pairs, groups)
+    tests, samples = _pair_samples(rows, pairs, groups, two_sample.binned(features))
     weights = two_sample.evidence(samples).groupBy("test_id", "feature").agg(F.max("association").alias("weight"))
     pooled = checkpoint(
         weights.join(tests, "test_id")

@@ -132,6 +132,11 @@ class Registry:
             raise ValueError(f"model {name} belongs to {card['problem']}, not to {problem.name}")
         return StoredModel(self._home(name), name, version, card)
 
+    def resolve(self, pointer: str, problem: Problem | None = None) -> StoredModel:
+        """The model that ``name`` or ``name@version`` stands for."""
+        name, _, version = pointer.partition("@")
+        return self.load(name, int(version) if version else None, problem)
+
     def record_run(self, problem: Problem, experiment: str, run_name: str, params: TreeParams, **results) -> None:
         run_id = uuid.uuid4().hex
         run = {"run_id": run_id, "experiment": experiment, "run_name": run_name, "params": asdict(params)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabloop.domain import BATCH
 from tabloop.functions.columns import is_complete, vector_key
 from tabloop.operators.dictionary import category_counts
-from tabloop.operators.frames import checkpoint
+from tabloop.operators.frames import checkpoint, collect_bounded
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.problems import Features
 
@@ -61,8 +61,14 @@ def unseen_categories(
 
 
 def latest_version_rows(rows: DataFrame) -> DataFrame:
-    """Each problem's rows that carry the version of its most recently captured tagged row."""
+    """Each problem's rows that carry the version of its most recently captured tagged row.
+
+    The result is a plain filter, so that a scan can skip the files of all other versions.
+    """
     versions = rows.dropna(subset="captured_version").groupBy("prob_id", "captured_version")
-    newest = F.max(F.struct("last_at", "captured_version"))["captured_version"].alias("captured_version")
+    newest = F.max(F.struct("last_at", "captured_version"))["captured_version"]
     latest = versions.agg(F.max("captured_at").alias("last_at")).groupBy("prob_id").agg(newest)
-    return Lookup.of(latest).join(rows, ["prob_id", "captured_version"], "left_semi")
+    is_latest = F.lit(False)
+    for prob_id, version in collect_bounded(latest, "problems"):
+        is_latest |= (F.col("prob_id") == prob_id) & (F.col("captured_version") == version)
+    return rows.where(is_latest)

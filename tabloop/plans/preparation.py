@@ -13,7 +13,7 @@ from tabloop.ml.trees import TreeParams
 from tabloop.operators.duplicates import RUNNER_UP, WINNER
 from tabloop.operators.missing_values import inject_independent, inject_patterns
 from tabloop.operators.sampling import FOLDS, SEED
-from tabloop.plans.project import Project
+from tabloop.plans.project import Project, default_variant
 from tabloop.problems import Problem
 
 
@@ -43,7 +43,6 @@ def prepare_dataset(
     keep_rank: int = WINNER,
     phase_hook: bool = False,
     stack_model: str | None = None,
-    stack_version: int | None = None,
     folds: int | None = None,
     test_share: float = 0.2,
     seed: int = SEED,
@@ -60,12 +59,12 @@ def prepare_dataset(
         duplicates=duplicates,
         keep_rank=keep_rank,
         hook=PHASE_HOOKS[phase] if phase_hook else None,
-        stack_model=project.registry.load(stack_model, stack_version).model if stack_model else None,
+        stack_model=project.registry.resolve(stack_model).model if stack_model else None,
         folds=folds,
         test_share=test_share,
         seed=seed,
     )
-    return project.prepare(variant or ("folds" if folds else "holdout"), recipe, external_table).rows()
+    return project.prepare(variant or default_variant(folds), recipe, external_table).rows()
 
 
 def prepare_cleaned_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -91,6 +90,6 @@ def prepare_stacked_dataset(spark: SparkSession, data_dir: str, work_dir: str |
     """Train the binary model, then prepare the multiclass flows with its score as one more feature."""
     binary = Project(spark, data_dir, work_dir, SERVED_PHASE, BINARY)
     stored = Trainer(binary.registry, binary.training_set()).on_all_rows(TreeParams())
-    options = {"stack_model": stored.name, "stack_version": stored.version, "variant": "stacked"}
+    options = {"stack_model": f"{stored.name}@{stored.version}", "variant": "stacked"}
     rows = prepare_dataset(spark, data_dir, binary.workspace.folder.path, **options)
     return rows.select("row_id", "label", STACKED_FEATURE, "split")

@@ -9,6 +9,10 @@ from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Table, Workspace
 
 
+def default_variant(folds: int | None) -> str:
+    return f"{folds}_folds" if folds else "holdout"
+
+
 class Project:
     """One problem with its input tables, workspace and model registry."""
 
@@ -22,12 +26,15 @@ class Project:
         external = self.inputs.training(self.problem, external_table) if external_table else None
         return prepare(self.workspace, self.problem, self.inputs.training(self.problem), variant, recipe, external)
 
-    def training_set(self, variant: str | None = None, folds: int | None = None) -> PreparedSet:
-        """A variant that was prepared earlier, or else the plain table, prepared now."""
-        if variant:
-            return PreparedSet(self.workspace, self.problem, variant)
+    def prepare_plain(self, folds: int | None = None) -> PreparedSet:
+        """The table as it is now, only encoded and divided."""
         only_labels = (0, 1) if self.problem.prob_id == BINARY else None
-        return self.prepare("folds" if folds else "holdout", Recipe(only_labels, folds=folds))
+        return self.prepare(default_variant(folds), Recipe(only_labels, folds=folds))
+
+    def training_set(self, variant: str | None = None, folds: int | None = None) -> PreparedSet:
+        """A stored variant. The default one is prepared first if the workspace lacks it."""
+        stored = PreparedSet(self.workspace, self.problem, variant or default_variant(folds))
+        return stored if variant or stored.revision else self.prepare_plain(folds)
 
     def table(self, name: str) -> Table:
         """The problem's own table of this name."""

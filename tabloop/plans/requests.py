@@ -36,7 +36,7 @@ def serving_models(
         project = Project(workspace.spark, data_dir, workspace.folder.path, SERVED_PHASE, prob_id)
         problem, registry = project.problem, project.registry
         if name := (names or {}).get(prob_id):
-            return registry.load(name, problem=problem)
+            return registry.resolve(name, problem)
         if registry.promoted(problem) is None:
             registry.promote(problem, Trainer(registry, project.training_set()).on_holdout(family_params(FOREST)))
         return registry.promoted(problem)
@@ -96,12 +96,11 @@ def score_problem_requests(
     phase: str,
     prob: str,
     model: str | None = None,
-    version: int | None = None,
 ) -> DataFrame:
     """Score the requests of any one problem, whatever its features, with its model in use or a named one."""
     project = Project(spark, data_dir, work_dir, phase, prob)
     registry, problem = project.registry, project.problem
-    stored = registry.load(model, version, problem) if model else registry.promoted(problem)
+    stored = registry.resolve(model, problem) if model else registry.promoted(problem)
     if stored is None:
         raise LookupError(f"{problem.name} has no model in use; train one first")
     features = stored.signature.features

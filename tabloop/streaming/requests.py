@@ -60,8 +60,8 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer every valid request once, with predictions in row order and a drift flag.
 
-    Models default to those that the problems' pointers name, and are loaded before the stream
-    starts; ``constant`` mode needs none. Invalid requests are quarantined.
+    Models are given as ``name`` or ``name@version`` and default to those in use. They are loaded
+    before the stream starts; ``constant`` mode needs none. Invalid requests are quarantined.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     folder = workspace.folder / "streams" / "scoring"

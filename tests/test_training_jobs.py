@@ -1,6 +1,7 @@
 """Whole training jobs. Their reported scores are recomputed from the rows that they return."""
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pytest
@@ -90,13 +91,20 @@ def test_pseudo_labelled_rows_train_in_every_fold_and_validate_in_none(spark, da
     assert set(folds.trial[folds.is_best]) == {folds.groupby("trial").log_loss.mean().idxmin()}
 
 
-def test_a_stage_is_retried_once_and_never_redone(spark, work_dir):
-    outcomes = iter([0, 2])
+def test_a_stage_is_retried_once_and_then_remembered(spark, work_dir):
+    divisors = iter([0, 2])
+    for _ in range(2):
+        stages = retraining.Stages(Location(spark, work_dir))
+        assert stages.run("stage", lambda: {"value": 1 / next(divisors)}) == {"value": 0.5}
 
-    def work():
-        return {"value": 1 / next(outcomes)}
 
-    assert [retraining.run_stage(Location(spark, work_dir), "stage", work) for _ in range(2)] == [{"value": 0.5}] * 2
+def test_redoing_a_stage_makes_the_later_ones_run_again(spark, work_dir):
+    done = []
+    for names, redo in [("abc", None), ("ab", "b"), ("abc", None), ("abc", None)]:
+        stages = retraining.Stages(Location(spark, work_dir), redo)
+        for name in names:
+            stages.run(name, partial(done.append, name))
+    assert "".join(done) == "abcbc"
 
 
 def test_the_daily_run_publishes_only_after_training_and_resumes(spark, data_dir, work_dir, monkeypatch):
