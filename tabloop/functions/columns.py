@@ -30,6 +30,16 @@ def literal_array(values: Iterable[str | int | float]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def item_at(index: Column, items: Sequence) -> Column:
+    """The item with a 0-based index; null if there is none."""
+    return F.get(F.expr(literal_array(items)), index)
+
+
+def index_in(value: Column, items: Sequence) -> Column:
+    """The 0-based index of a value among the items; -1 if it is not one of them."""
+    return (F.array_position(F.expr(literal_array(items)), value) - 1).cast("int")
+
+
 def as_text(name: str) -> str:
     return f"string({quoted(name)})"
 

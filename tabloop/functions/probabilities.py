@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import literal_array
+from tabloop.functions.columns import index_in
 
 
 def holds_finite(probs: Column, size: int) -> Column:
@@ -27,18 +27,9 @@ def near_best_index(probs: Column, size: int, tolerance: float) -> Column:
     return F.coalesce(*(F.when(F.get(probs, index) >= floor, index) for index in range(size)))
 
 
-def class_at(index: Column, classes: Sequence) -> Column:
-    return F.get(F.expr(literal_array(classes)), index)
-
-
-def class_index(label: Column, classes: Sequence) -> Column:
-    """The 0-based position of a label among the classes, or -1 if it is not one of them."""
-    return (F.array_position(F.expr(literal_array(classes)), label) - 1).cast("int")
-
-
 def probability_of(probs: Column, label: Column, classes: Sequence) -> Column:
     """The probability given to a label; 0 for a label outside the classes."""
-    return F.coalesce(F.get(probs, class_index(label, classes)), F.lit(0.0))
+    return F.coalesce(F.get(probs, index_in(label, classes)), F.lit(0.0))
 
 
 def ranked_indexes(probs: Column) -> Column:

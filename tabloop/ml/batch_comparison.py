@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloop.functions.columns import item_at
 from tabloop.functions.numbers import equal_width_bin
-from tabloop.functions.probabilities import class_at
 from tabloop.ml import two_sample
 from tabloop.ml.signature import Signature
 from tabloop.ml.trees import TreeParams, fit_trees
@@ -91,7 +91,7 @@ def separating_features(rows: DataFrame, pairs: DataFrame, features: Features, g
     weights = two_sample.evidence(samples).groupBy("test_id", "feature").agg(F.max("association").alias("weight"))
     pooled = checkpoint(
         weights.join(tests, "test_id")
-        .groupBy(*groups, class_at(F.col("feature"), features.names).alias("column_name"))
+        .groupBy(*groups, item_at(F.col("feature"), features.names).alias("column_name"))
         .agg(
             F.count("*").alias("n_pairs"),
             F.avg("weight").alias("mean_importance"),

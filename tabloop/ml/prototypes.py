@@ -2,7 +2,7 @@
 
 The distance is the squared Euclidean distance plus ``gamma`` per mismatching category. A centre is
 its members' means and commonest categories. Every step is one pass over the distinct vectors, and
-only the k centres ever leave the cluster.
+only the k centres are collected.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import as_text, is_complete, quoted
-from tabloop.ml.kmeans import as_matrix
-from tabloop.operators.frames import checkpoint, per_column
+from tabloop.ml.kmeans import MIN_POINTS_PER_TASK, as_matrix
+from tabloop.operators.frames import checkpoint_for_passes, per_column
 from tabloop.operators.sampling import SEED, sample_rows
 from tabloop.problems import Features
 from tabloop.session import shuffle_partitions
@@ -146,7 +146,8 @@ def k_prototypes(
         gamma = 1.0
     points = rows.select(key, *_point_columns(features))
     vectors = points.groupBy("numbers", "texts", "hashes").agg(F.count("*").alias("copies"))
-    vectors = checkpoint(vectors.repartition(shuffle_partitions(rows.sparkSession), "numbers", "hashes"))
+    vectors = vectors.repartition(shuffle_partitions(rows.sparkSession), "numbers", "hashes")
+    vectors = checkpoint_for_passes(vectors, MIN_POINTS_PER_TASK)
     schema = f"{points.select(key).schema.toDDL()}, cluster int, distance double"
     seeds = sample_rows(vectors, ["numbers", "hashes"], k, seed).collect()
     if not seeds:

@@ -9,10 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import as_text, finite, literal, literal_array, quoted
-from tabloop.functions.probabilities import class_index
+from tabloop.functions.columns import as_text, finite, index_in, literal, literal_array, quoted
 from tabloop.operators.dictionary import Dictionary
-from tabloop.operators.frames import checkpoint, require_columns
+from tabloop.operators.frames import checkpoint_for_passes, require_columns
 from tabloop.problems import Features
 
 VECTOR = "_features"
@@ -81,13 +80,10 @@ class Signature:
         if self.classes is None:
             return F.col(self.target).cast("double").alias(LABEL)
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
-        return class_index(F.col(self.target), self.classes).cast("double").alias(LABEL, metadata=metadata)
+        return index_in(F.col(self.target), self.classes).cast("double").alias(LABEL, metadata=metadata)
 
     def examples(self, rows: DataFrame, keep: Sequence[str] = (), encoded: bool = True) -> DataFrame:
-        """Training input, assembled once for all the fits that will read it.
-
-        A tree runs one job per level, so partitions too small to be worth a task are merged.
-        """
+        """Training input, assembled once for all the fits that will read it."""
         require_columns(rows, [*self.features.names, self.target])
-        examples = checkpoint(rows.select(self.vector(encoded), self._label(), self.target, *keep))
-        return examples.coalesce(max(examples.count() // MIN_ROWS_PER_TASK, 1))
+        examples = rows.select(self.vector(encoded), self._label(), self.target, *keep)
+        return checkpoint_for_passes(examples, MIN_ROWS_PER_TASK)

@@ -12,7 +12,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloop.functions.probabilities import best_index, class_at, class_index, probability_of
+from tabloop.functions.columns import index_in, item_at
+from tabloop.functions.probabilities import best_index, probability_of
 from tabloop.ml.signature import LABEL, MAX_BINS, VECTOR, Signature
 from tabloop.operators import metrics
 from tabloop.operators.frames import require_columns
@@ -60,7 +61,7 @@ def balanced_weight(train: DataFrame, label: str) -> Column:
     """Row weights that give every class of ``train`` the same total: ``n / (classes * n_class)``."""
     sizes = class_sizes(train, label)
     weights = [sum(sizes.values()) / (len(sizes) * size) for size in sizes.values()]
-    return class_at(class_index(F.col(label), list(sizes)), weights)
+    return item_at(index_in(F.col(label), list(sizes)), weights)
 
 
 def _estimator(signature: Signature, params: TreeParams) -> Estimator:
@@ -153,7 +154,7 @@ def vote(models: Sequence[TreeModel], examples: DataFrame) -> DataFrame:
         examples = model.with_probabilities(examples, name)
     total = reduce(lambda left, right: F.zip_with(left, right, lambda p, q: p + q), map(F.col, names))
     voted = examples.withColumn("probs", F.transform(total, lambda p: p / len(models))).drop(*names)
-    voted = voted.withColumn("predicted", class_at(best_index(F.col("probs")), signature.classes))
+    voted = voted.withColumn("predicted", item_at(best_index(F.col("probs")), signature.classes))
     if signature.is_binary:
         return voted.withColumn("score", probability_of(F.col("probs"), F.lit(1), signature.classes))
     return voted

@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import finite
-from tabloop.functions.probabilities import class_at
+from tabloop.functions.columns import finite, item_at
 from tabloop.operators.encoders import MAX_INDICATORS
 from tabloop.operators.frames import align_columns, checkpoint, null_non_finite
 
@@ -104,7 +103,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str], strong: float =
     )
     r = "greatest(least(joint / (sqrt(spread_a) * sqrt(spread_b)), 1d), -1d)"
     named = pooled.select(
-        *(class_at(F.col(side).cast("int"), columns).alias(f"column_{side}") for side in "ab"),
+        *(item_at(F.col(side).cast("int"), columns).alias(f"column_{side}") for side in "ab"),
         "n",
         F.expr(f"if(spread_a > 0 and spread_b > 0, if(a = b, 1d, {r}), null) as r"),
     )

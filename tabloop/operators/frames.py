@@ -52,6 +52,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_for_passes(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
+    """Checkpoint the input of many passes, merging partitions that are too small to be worth a task."""
+    stored = checkpoint(rows)
+    return stored.coalesce(max(stored.count() // min_rows_per_task, 1))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the several readings in a ``with`` block. Lost partitions are recomputed."""

@@ -15,9 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import literal, quoted
+from tabloop.functions.columns import index_in, literal, quoted
 from tabloop.functions.numbers import exact_fraction, portion_ceiled, portion_rounded
-from tabloop.functions.probabilities import class_index
 from tabloop.operators.frames import checkpoint, collect_bounded, stack, with_sql
 from tabloop.operators.joins import Lookup
 from tabloop.session import shuffle_partitions
@@ -118,7 +117,7 @@ def class_sizes(rows: DataFrame, label: str) -> dict:
 def _class_cuts(label: str, cuts: dict[object, list[int]], count: int) -> Cuts:
     """Cuts that were worked out class by class."""
     table = F.lit(list(cuts.values())).cast("array<array<long>>")
-    return Cuts(count, lambda _: F.get(table, class_index(F.col(label), list(cuts))))
+    return Cuts(count, lambda _: F.get(table, index_in(F.col(label), list(cuts))))
 
 
 def holdout_quotas(sizes: dict, share: float | Fraction) -> dict:
