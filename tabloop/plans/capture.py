@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH, FLOW, SERVED_PHASE
-from tabloop.operators.frames import null_non_finite
+from tabloop.operators.frames import null_non_finite, stack
 from tabloop.operators.requests import accepted, captured_batches, parse_requests
 from tabloop.sources import object_listing
-from tabloop.sources.capture_store import RAW_STORE, CaptureStore
+from tabloop.sources.batch_folder import read_batch_folder
+from tabloop.sources.capture_store import ENCODED_STORE, RAW_STORE, CaptureStore
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.object_listing import CAPTURED_ROOT, Selection
 from tabloop.sources.outputs import Table, Workspace
@@ -33,6 +34,11 @@ def latest_captured_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return object_listing.latest_versions(Inputs(spark, data_dir).table("store_objects"))
 
 
+def scan_captured_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder with separate Parquet files per batch as one table, without the smoke test."""
+    return read_batch_folder(spark, data_dir)
+
+
 def refresh_working_copy(inputs: Inputs, copy: Table, prefix: str, version: str) -> DataFrame:
     """Make ``copy`` hold exactly the batches whose objects have the prefix and the version tag."""
     selection = Selection(prefix=prefix, version=version)
@@ -75,3 +81,19 @@ def upsert_captured_batches(
     before = captured.select(*BATCH, F.lit(True).alias("was_stored")).distinct()
     outcome = F.expr("case when request_no is null then 'kept' when was_stored then 'replaced' else 'inserted' end")
     return batches.join(before, list(BATCH), "left").withColumn("outcome", outcome).drop("was_stored")
+
+
+def compact_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the capture stores in a folder without their replaced batches, and count what remains.
+
+    Run it now and then, while nothing is being captured.
+    """
+    folder = Workspace(spark, data_dir)
+    stores = {name: CaptureStore(folder.table(name)) for name in (RAW_STORE, ENCODED_STORE)}
+    stores = {name: store for name, store in stores.items() if store.table.exists()}
+    if not stores:
+        raise FileNotFoundError(f"{data_dir} holds no capture store")
+    for store in stores.values():
+        store.compact()
+    tags = {name: store.table.read().select("prob_id", "captured_version") for name, store in stores.items()}
+    return stack(tags, "store").groupBy("store", "prob_id", "captured_version").agg(F.count("*").alias("n_rows"))

@@ -1,7 +1,7 @@
 WITH matched AS (
     SELECT *, regexp_extract(
         if(log_type = 'syslog', message, ''),
-        '(?s)^([^ ]+) - ([^ ]+) \[(\d\d/[A-Z][a-z][a-z]/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\] ([^ ]+) ([^ ]+) '
+        '(?s)^([^ ]+) - ([^ ]+) \[(\d\d/[A-Z][a-z][a-z]/\d{4}:\d\d:\d\d:\d\d [+-][01]\d[0-5]\d)\] ([^ ]+) ([^ ]+) '
             || 'HTTP/([^ ]+) (\d{3}) (\d{1,18}) ([^ ]+) (.+)' || repeat(' (\d+\.\d+|\d+|-)', 4) || '$',
         ['addr', 'who', 'stamp', 'method', 'uri', 'version', 'code', 'bytes', 'referrer', 'agent', 'a', 'b', 'c', 'd']
     ) AS fields

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.domain import SMOKE_TEST_ID
+from tabloop.operators.frames import null_non_finite
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -23,7 +24,7 @@ def write_batch_folder(rows: DataFrame, folder: str) -> None:
 
 
 def read_batch_folder(spark: SparkSession, folder: str, skip: Sequence[str] = (SMOKE_TEST_ID,)) -> DataFrame:
-    """The folder's own batches as one table, columns matched by name and absent ones null."""
+    """The folder's own batches as one table, matched by column name. Absent and non-finite values are null."""
     files = spark.read.parquet(f"{folder}/*.parquet", mergeSchema=True, recursiveFileLookup=True)
     path = _percent_decoded(F.col("_metadata.file_path"))
     written_by_spark = r"/batch=([^/]*)\.parquet/[^/]+$"
@@ -31,4 +32,5 @@ def read_batch_folder(spark: SparkSession, folder: str, skip: Sequence[str] = (S
         path.rlike(written_by_spark),
         F.url_decode(_percent_decoded(F.regexp_extract(path, written_by_spark, 1))),
     ).otherwise(F.regexp_extract(path, r"([^/]*)\.parquet$", 1))
-    return files.select(batch_id.alias("batch_id"), "*").where(~F.col("batch_id").isin(list(skip)))
+    rows = files.select(batch_id.alias("batch_id"), "*").where(~F.col("batch_id").isin(list(skip)))
+    return null_non_finite(rows, [name for name, kind in rows.dtypes if kind == "double"])

@@ -85,7 +85,7 @@ def _is_close(left, right):
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table):
     """The same columns and the same rows in any order, with doubles equal to nine digits."""
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     sides = [zip(*(table[name].to_pylist() for name in actual.column_names)) for table in (actual, expected)]
     for left, right in zip(*(sorted(side, key=_sort_key) for side in sides)):

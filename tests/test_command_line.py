@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from tabloop.__main__ import build_parser, main
+from tabloop.catalog import all_jobs
 from tabloop.plans.duplicates import dedup_by_vote
 from tests.support import tuples
 
@@ -17,6 +20,11 @@ def test_an_option_without_a_default_is_required(capsys):
     assert "--version" in capsys.readouterr().err
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_writes_its_result(spark, tiny_dir, work_dir):
     main(["dedup_by_vote", tiny_dir, "--keep-rank", "-1", "--output", work_dir])
     assert tuples(spark.read.parquet(work_dir)) == tuples(dedup_by_vote(spark, tiny_dir, keep_rank=-1))

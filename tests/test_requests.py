@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -63,6 +64,31 @@ def test_each_body_gets_the_first_fault_that_applies(spark, status):
     assert found == dict.fromkeys(STATUSES[status], status)
 
 
+def status_by_the_rules(body):
+    try:
+        found = json.loads(body)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(found, dict):
+        return "bad_json"
+    if [type(found.get(name)) for name in ("id", "rows", "columns")] != [str, list, list]:
+        return "bad_fields"
+    if any(found["columns"].count(name) != 1 for name in TWO.names):
+        return "bad_columns"
+    fits = [isinstance(row, list) and len(row) == len(found["columns"]) for row in found["rows"]]
+    return "no_rows" if not fits else "ok" if all(fits) else "ragged"
+
+
+def test_randomly_damaged_bodies_are_judged_like_pythons_parser_would(spark):
+    generator, bodies = random.Random(6), set()
+    for _ in range(4_000):
+        body = with_rows('[["t", 1], ["u", {"rows": [[2.5, 3]]}]]')
+        for at in generator.sample(range(len(body)), generator.randint(1, 2)):
+            body = body[:at] + generator.choice([*'[]{},:" 1', "", "null"]) + body[at + generator.randint(0, 2) :]
+        bodies.add(body)
+    assert dict(tuples(parsed(spark, bodies), "body", "status")) == {body: status_by_the_rules(body) for body in bodies}
+
+
 def test_cells_are_typed_by_their_column(spark):
     cells = {
         "1.5": (1.5, "1.5"),

@@ -106,6 +106,8 @@ def test_jobs_read_a_capture_store_among_their_tables(spark, odd_dir, work_dir):
     assert merged.where("outcome = 'inserted'").count() > 0
     monitored = tuples(drift.drift_share_rule(spark, work_dir), "prob_id", "batch_id", "n_rows")
     assert set(tuples(merged, "prob_id", "batch_id", "n_rows")) <= set(monitored)
+    remaining = capture.compact_captures(spark, work_dir).collect()
+    assert sum(row.n_rows for row in remaining) == sum(n_rows for *_, n_rows in monitored)
 
 
 def test_a_synchronised_copy_holds_the_new_version_only(spark, data_dir, duck, work_dir):
@@ -124,7 +126,8 @@ def test_single_batch_files_are_matched_by_column_name(spark, tmp_path):
     files = {"a b+c": {"x": [1], "y": [2]}, "9123": {"y": [3]}, "123": {"x": [4]}, "raw/d": {"x": [5]}}
     for name, columns in files.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
-    assert tuples(read_batch_folder(spark, str(tmp_path)), "batch_id", "x", "y") == [("9123", None, 3), ("a b+c", 1, 2)]
+    scanned = capture.scan_captured_folder(spark, str(tmp_path))
+    assert tuples(scanned, "batch_id", "x", "y") == [("9123", None, 3), ("a b+c", 1, 2)]
 
 
 def test_any_batch_id_survives_being_a_path(spark, work_dir):

@@ -1,5 +1,8 @@
 """Streams are fed in shuffled pieces, stopped between them, and made to repeat a micro-batch."""
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -62,6 +65,23 @@ def test_a_ledger_ignores_replays_and_folds_its_parts(spark, work_dir):
     assert (tuples(ledger.read()), len(table.parts())) == ([(0, 4), (1, 4)], 2)
 
 
+def test_a_following_stream_picks_up_new_files_until_it_is_stopped(spark, tiny_dir, tmp_path, work_dir):
+    source = tmp_path / "captured_rows.parquet"
+    source.mkdir()
+    vectors = Workspace(spark, work_dir).table("streams/vectors/vectors")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(captures.stream_distinct_vectors, spark, str(tmp_path), work_dir, follow=True, poll_seconds=1)
+        deadline = time.monotonic() + 120
+        for epoch in range(2):
+            Path(shutil.copyfile(f"{tiny_dir}/captured_rows.parquet", source / ".draft")).rename(source / f"{epoch}")
+            while vectors.notes().get("epoch") != epoch and time.monotonic() < deadline and not job.done():
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert job.result().agg(F.min("n_rows")).first()[0] == 2
+
+
 def test_log_lines_are_stored_once_by_type_and_day(spark, in_pieces, odd_duck, work_dir):
     assert_matches_sql(in_pieces(logs.stream_log_ingest, "log_lines"), odd_duck, duckdb_sql(logs.stream_log_ingest))
     access = spark.read.parquet(f"{work_dir}/streams/logs/lines/log_type=syslog")
