@@ -116,21 +116,32 @@ def support_overlap(
     ``batches`` is a small sample numbered by ``position``. For each, a first classifier finds the
     ``n_overlap`` training rows that are not clearly unlike the batch. If a second one can still
     tell those from the batch (``accuracy`` well above ``majority_share``), the batch is new ground.
+    The first weighs both sides equally; otherwise a large training table would never overlap.
     """
     tests = Lookup.of(batches.select("batch_id", F.col("position").alias("test_id")))
     bins = two_sample.binned(features)
     captured = tests.join(rows, ["batch_id"], "inner")
     captured = checkpoint(captured.select("test_id", F.lit(1).alias("side"), F.col("row_pos").alias("row_no"), bins))
-    every_test = F.explode(F.lit(list(range(tests.frame.count()))).cast("array<long>")).alias("test_id")
-    training = checkpoint(train.select(F.lit(0).alias("side"), F.col(key).alias("row_no"), bins))
-    training = training.select(every_test, "*")
 
-    wide_train, _ = two_sample.hold_out(training.unionByName(captured), ["test_id", "row_no"], TEST_SHARE, seed)
-    scored = two_sample.with_log_odds(training, two_sample.fit(wide_train), features)
-    overlap = scored.where(F.col("log_odds") > math.log((1 - overlap_below) / overlap_below)).drop("log_odds")
+    def per_test(training: DataFrame) -> DataFrame:
+        """Training rows are stored once with their ``test_ids``, and multiplied only while being read."""
+        return training.selectExpr("explode(test_ids) as test_id", "0 as side", "row_no", "bins")
+
+    def hold_out(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return two_sample.hold_out(samples, ["test_id", "row_no"], TEST_SHARE, seed)
+
+    every_test = F.lit(list(range(tests.frame.count()))).cast("array<long>")
+    training = per_test(checkpoint(train.select(F.col(key).alias("row_no"), bins)).withColumn("test_ids", every_test))
+    first = two_sample.fit(hold_out(training.unionByName(captured))[0])
+    overlap = (
+        two_sample.with_log_odds(training, first, features, balanced=True)
+        .where(F.col("log_odds") > math.log((1 - overlap_below) / overlap_below))
+        .groupBy("row_no", "bins")
+        .agg(F.collect_list("test_id").alias("test_ids"))
+    )
 
-    narrow = checkpoint(overlap.unionByName(captured))
-    narrow_train, narrow_valid = two_sample.hold_out(narrow, ["test_id", "row_no"], TEST_SHARE, seed)
+    narrow = per_test(checkpoint(overlap)).unionByName(captured)
+    narrow_train, narrow_valid = hold_out(narrow)
     results = two_sample.accuracies(narrow_valid, two_sample.fit(narrow_train), features)
     report = tests.frame.join(two_sample.side_sizes(narrow), "test_id").join(results, "test_id", "left")
     n_overlap = F.col("n_rows") - F.col("n_side_1")

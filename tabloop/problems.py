@@ -40,20 +40,22 @@ class Problem:
     target: str = "label"
     is_classification: bool = True
     key: str = "row_id"
+    configured_name: str | None = None
 
     @classmethod
-    def from_config(cls, phase_id: str, prob_id: str, train_table: str, features_config: str) -> Self:
-        """Build a problem from the JSON text that declares its column roles."""
+    def from_config(cls, problem: str, phase_id: str, prob_id: str, train_table: str, features_config: str) -> Self:
+        """Build a problem from its row of the configuration table, which declares column roles as JSON."""
         roles = json.loads(features_config)
         if roles["ml_type"] not in ("classification", "regression"):
-            raise ValueError(f"unknown ml_type {roles['ml_type']!r}")
-        features = Features.of(roles.get("numeric_columns") or (), roles.get("category_columns") or ())
-        is_classification = roles["ml_type"] == "classification"
-        return cls(phase_id, prob_id, train_table, features, roles["target_column"], is_classification)
+            raise ValueError(f"{problem} has the unknown ml_type {roles['ml_type']!r}")
+        target = roles["target_column"]
+        inputs = (set(roles.get(role) or ()) - {target} for role in ("numeric_columns", "category_columns"))
+        features, is_classification = Features.of(*inputs), roles["ml_type"] == "classification"
+        return cls(phase_id, prob_id, train_table, features, target, is_classification, configured_name=problem)
 
     @property
     def name(self) -> str:
-        return f"{self.phase_id}_{self.prob_id}"
+        return self.configured_name or f"{self.phase_id}_{self.prob_id}"
 
     @property
     def label_columns(self) -> tuple[str, ...]:

@@ -13,6 +13,7 @@ from tabloop.sources.capture_store import RAW_STORE, CaptureStore
 from tabloop.sources.files import Location
 from tabloop.sources.outputs import Table
 
+CONFIG_COLUMNS = ("problem", "phase_id", "prob_id", "train_table", "features_config")
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
@@ -63,15 +64,18 @@ class Inputs:
         reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
         return reader.parquet(location.path)
 
-    def problems(self) -> list[Problem]:
-        configs = self.table("problem_configs").select("phase_id", "prob_id", "train_table", "features_config")
+    def problems(self, **matching: str) -> list[Problem]:
+        """The configured problems; if columns of the configuration are given, those with these values."""
+        configs = self.table("problem_configs").select(*CONFIG_COLUMNS)
+        for column, value in matching.items():
+            configs = configs.where(F.col(column) == value)
         return [Problem.from_config(*row) for row in collect_bounded(configs, "problems")]
 
     def problem(self, phase_id: str, prob_id: str) -> Problem:
-        for problem in self.problems():
-            if (problem.phase_id, problem.prob_id) == (phase_id, prob_id):
-                return problem
-        raise ValueError(f"problem {phase_id}_{prob_id} is not configured")
+        found = self.problems(phase_id=phase_id, prob_id=prob_id)
+        if len(found) != 1:
+            raise ValueError(f"expected one configuration of {phase_id} {prob_id}, found {len(found)}")
+        return found[0]
 
     def training(self, problem: Problem, table: str | None = None) -> DataFrame:
         """The key and the declared columns of a problem's table, or of another in the same shape."""

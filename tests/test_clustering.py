@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tabloop.ml.cluster_labels import ClusterLabeller
-from tabloop.ml.kmeans import nearest_centres
+from tabloop.ml.kmeans import CentreCells
 from tabloop.ml.prototypes import k_prototypes
 from tabloop.problems import Features, Problem
 from tests.support import frame, pandas_of, tuples
@@ -11,13 +11,19 @@ MIXED = Features.of(["x", "y"], ["c"])
 SCHEMA = "row_id long, c string, x double, y double"
 
 
-def test_nearest_centres_match_brute_force_and_break_ties_the_same_way():
+@pytest.mark.parametrize("width", [2, 12])
+def test_the_pruned_search_matches_brute_force(width):
     generator = np.random.default_rng(0)
-    centres, points = generator.normal(size=(3_000, 5)), generator.normal(size=(700, 5))
+    centres, points = (generator.standard_t(2, size=(n, width)) for n in (3_000, 700))
+    points = np.vstack([points, centres[:100]])
     expected = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-    assert (nearest_centres(points, centres) == expected).all()
-    step = generator.normal(size=5)
-    assert set(nearest_centres(np.tile(points[0], (101, 1)), np.array([points[0] + step, points[0] - step]))) == {0}
+    assert (CentreCells.of(centres).nearest(points) == expected).all()
+
+
+def test_a_tie_goes_to_the_first_centre_for_every_copy():
+    point, step = np.random.default_rng(0).normal(size=(2, 5))
+    cells = CentreCells.of(np.array([point + step, point - step]))
+    assert set(cells.nearest(np.tile(point, (101, 1)))) == {0}
 
 
 def test_labels_pass_to_nearby_rows_even_incomplete_ones(spark):

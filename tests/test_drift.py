@@ -145,3 +145,21 @@ def test_rows_of_held_out_batches_are_recognised(spark, data_dir):
     assert len(held_out) == math.ceil(len(batches) / 5)
     assert (held_out.n_drift_like - held_out.drift * held_out.n_rows).abs().sum() < 0.2 * held_out.n_rows.sum()
     assert counts.n_drift_like["train_multi"] < 0.2 * counts.n_rows["train_multi"]
+
+
+def test_attribution_names_the_columns_that_drift_in_traffic(spark, data_dir):
+    blame = pandas_of(drift.drift_attribution(spark, data_dir))
+    assert dict(blame.groupby("prob_id").importance_share.sum()) == pytest.approx({"prob-1": 1, "prob-2": 1})
+    assert "feature9" in set(blame.nlargest(4, "importance_share").column_name)
+
+
+def test_overlap_reports_every_sampled_batch_however_small(spark, odd_dir, odd_duck):
+    sizes = "SELECT batch_id, count(*) FROM captured_rows WHERE prob_id = 'prob-2' AND batch_id <> '123' GROUP BY ALL"
+    report = drift.support_overlap(spark, odd_dir).collect()
+    assert {row.batch_id: row.n_rows for row in report} == dict(odd_duck.sql(sizes).fetchall())
+    assert all((row.accuracy is None) == (row.n_overlap == 0) for row in report)
+
+
+def test_the_histogram_counts_every_monitored_pair(spark, odd_dir, work_dir):
+    bins = pandas_of(drift.dissimilarity_histogram(spark, odd_dir, work_dir))
+    assert bins.n_pairs.sum() == Workspace(spark, work_dir).table("drift_scores").read().count() > 0
