@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from tabloop import domain
 from tabloop.domain import BINARY, FLOW
 from tabloop.ml.trees import TreeModel
+from tabloop.operators.dictionary import UNKNOWN_CODE
 from tabloop.operators.frames import union_all
 from tabloop.operators.requests import decode_rows, share_of_rows
 
 
-def score_rows(rows: DataFrame, models: dict[str, TreeModel]) -> DataFrame:
+def with_integer_codes(rows: DataFrame) -> DataFrame:
+    """Read categories that were sent as dictionary codes. Anything else counts as unknown."""
+    codes = {name: F.col(name).try_cast("double").try_cast("int") for name in FLOW.categories}
+    return rows.withColumns(codes).fillna(UNKNOWN_CODE, list(codes))
+
+
+def score_rows(rows: DataFrame, models: dict[str, TreeModel], encoded: bool = False) -> DataFrame:
     """Replace the features by ``score`` for the binary problem, or by ``predicted`` for the other."""
+    rows = with_integer_codes(rows) if encoded else rows
     kept = [name for name in rows.columns if name not in FLOW.names]
 
     def answers(prob_id: str, model: TreeModel) -> DataFrame:
         answer = ["score", "string(null) as predicted"] if prob_id == BINARY else ["double(null) as score", "predicted"]
-        return model.score(rows.where(domain.served_problem() == prob_id)).selectExpr(*kept, *answer)
+        return model.score(rows.where(domain.served_problem() == prob_id), encoded).selectExpr(*kept, *answer)
 
     return union_all(answers(prob_id, model) for prob_id, model in models.items())
 
@@ -27,14 +35,17 @@ def score_rows(rows: DataFrame, models: dict[str, TreeModel]) -> DataFrame:
 class Responder:
     """Gives each request its predictions in row order and a drift flag.
 
-    Without ``models`` it answers in constant mode: no attack, or always the same class.
+    Without ``models`` it answers in constant mode: no attack, or always the same class. With
+    ``encoded``, senders have already replaced the categories by their codes.
     """
 
     models: dict[str, TreeModel] | None = None
     detect_drift: bool = True
+    encoded: bool = False
 
     def _drift(self) -> Column:
-        is_low = share_of_rows(FLOW, domain.STATE, domain.IDLE) < domain.per_problem(domain.IDLE_FLOORS)
+        idle = domain.IDLE_CODE if self.encoded else domain.IDLE
+        is_low = share_of_rows(FLOW, domain.STATE, idle) < domain.per_problem(domain.IDLE_FLOORS)
         return is_low.cast("int") if self.detect_drift else F.lit(0)
 
     def respond(self, requests: DataFrame) -> DataFrame:
@@ -45,7 +56,7 @@ class Responder:
             scores, classes = (F.array_repeat(F.lit(value), F.size("rows")) for value in (0.0, domain.CONSTANT_CLASS))
         else:
             # A request arrived as one record, so its answers fit into one as well.
-            answers = score_rows(decode_rows(requests, FLOW, [*header, "drift"]), self.models)
+            answers = score_rows(decode_rows(requests, FLOW, [*header, "drift"]), self.models, self.encoded)
             in_order = F.sort_array(F.collect_list(F.struct("row_pos", "score", "predicted")))
             requests = answers.groupBy("request_no", *header, "drift").agg(in_order.alias("answers"))
             scores, classes = F.col("answers.score"), F.col("answers.predicted")

@@ -61,12 +61,13 @@ def upsert_captured_batches(
 ) -> DataFrame:
     """Merge the valid requests into the capture store, and say what became of every named batch.
 
-    A new store starts from the captured rows. ``compact`` also rewrites it without the replaced batches.
+    The plain table of captured rows is imported first, once. ``compact`` also rewrites the store
+    without the replaced batches.
     """
     captured = Inputs(spark, data_dir).captured()
     store = CaptureStore(Workspace(spark, work_dir).table(RAW_STORE))
-    if not store.table.exists():
-        store.merge(captured.withColumn("is_anonymous", F.lit(False)))
+    if not store.has_history() and "request_no" not in captured.columns:
+        store.import_history(captured)
     requests = Inputs(spark, data_dir, spread=True).table("requests")
     store.merge(captured_batches(accepted(parse_requests(requests, FLOW)), FLOW))
     if compact:

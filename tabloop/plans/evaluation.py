@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.domain import CLASSES, FALLBACK_ATTACK, FLOW, HARMLESS, MULTICLASS
+from tabloop.ml.registry import Registry
 from tabloop.operators import metrics, predictions
+from tabloop.operators.frames import union_all
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Workspace
 
@@ -56,12 +58,22 @@ def gated_prediction(spark: SparkSession, data_dir: str, *, gate_model: str = GA
     return original.join(gates, "row_id", "left").select("row_id", "model_name", "original", "attack_prob", gated)
 
 
-def prediction_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store one answer per vector that was scored before, and answer captured rows from that table."""
-    inputs = Inputs(spark, data_dir)
+def prediction_lookup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Store one answer per vector that was scored before, and answer captured rows from that table.
+
+    The other rows stay unanswered, unless a registered ``model`` is named to score them.
+    """
+    inputs, workspace, row = Inputs(spark, data_dir), Workspace(spark, work_dir), ["batch_id", "row_pos"]
     answers = predictions.build_answers(inputs.table(SCORED_TABLE), _class_scores(inputs), FLOW, CLASSES)
-    answers = Workspace(spark, work_dir).table("prediction_lookup").store(answers)
-    return predictions.look_up_answers(inputs.captured(MULTICLASS), answers, FLOW, ["batch_id", "row_pos"])
+    answers = workspace.table("prediction_lookup").store(answers)
+    captured = inputs.captured(MULTICLASS)
+    if model is None:
+        return predictions.look_up_answers(captured, answers, FLOW, row)
+    found = predictions.look_up_answers(captured, answers, FLOW, [*row, *FLOW.names])
+    misses = Registry(workspace).resolve(model).model.score(found.where("n_scores = 0"))
+    return union_all(part.select(*row, "predicted", "n_scores") for part in (found.where("n_scores > 0"), misses))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,17 @@ class CaptureStore:
     def _foldered(rows: DataFrame) -> DataFrame:
         return rows.withColumn(_VERSION_FOLDER, F.url_encode("captured_version"))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Add whole batches, which is safe to repeat. Imported ones need no ``request_no``."""
-        if "request_no" not in rows.columns:
-            rows = rows.withColumn("request_no", F.lit(None).cast("long"))
-        self.table.append(self._foldered(rows), [_VERSION_FOLDER])
+    def merge(self, rows: DataFrame, **notes) -> None:
+        """Add whole batches, which is safe to repeat."""
+        self.table.append(self._foldered(rows), [_VERSION_FOLDER], **self.table.notes() | notes)
+
+    def import_history(self, rows: DataFrame) -> None:
+        """Add the batches that were captured before the store existed. They lose every tie."""
+        origin = {"request_no": F.lit(None).cast("long"), "is_anonymous": F.lit(False)}
+        self.merge(rows.withColumns(origin), has_history=True)
+
+    def has_history(self) -> bool:
+        return self.table.notes().get("has_history", False)
 
     def copies(self) -> DataFrame:
         """One row per stored copy of a batch, with ``is_current`` set on the one that counts."""
@@ -55,5 +61,5 @@ class CaptureStore:
 
     def compact(self) -> None:
         rows = self._foldered(self.read()).hint("rebalance", _VERSION_FOLDER)
-        self.table.replace(rows, [_VERSION_FOLDER])
+        self.table.replace(rows, [_VERSION_FOLDER], **self.table.notes())
         self.table.remove_superseded()

@@ -88,9 +88,13 @@ class Inputs:
         return stack(tables, "problem")
 
     def captured(self, prob_id: str | None = None) -> DataFrame:
-        """All captured rows, of one problem or of all. A capture store in the folder goes before a plain table."""
-        store = Table(self.folder / RAW_STORE)
-        rows = CaptureStore(store).read() if store.exists() else self.table("captured_rows")
+        """All captured rows, of one problem or of all.
+
+        A capture store in the folder takes the place of the plain table once it has imported it.
+        """
+        store = CaptureStore(Table(self.folder / RAW_STORE))
+        is_only_source = store.table.exists() and not (self.folder / "captured_rows.parquet").exists()
+        rows = store.read() if is_only_source or store.has_history() else self.table("captured_rows")
         return rows if prob_id is None else rows.where(F.col("prob_id") == prob_id)
 
     def traffic(self, prob_id: str | None = None) -> DataFrame:

@@ -1,11 +1,15 @@
 """Answering and capturing requests as they arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH, BINARY, FLOW, MULTICLASS
 from tabloop.functions.columns import utc_day
-from tabloop.ml.serving import Responder
+from tabloop.ml.registry import StoredModel
+from tabloop.ml.serving import Responder, with_integer_codes
 from tabloop.operators import requests
 from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.frames import cached, stack
@@ -20,17 +24,24 @@ from tabloop.streaming.sinks import DailyFolders
 
 
 class Recorder:
-    """Keeps every accepted request twice: ``raw``, and ``encoded`` with its problem's dictionaries."""
+    """Keeps every accepted request twice: ``raw``, and with its categories turned into codes by ``encode``."""
 
-    def __init__(self, workspace: Workspace, dictionary: Dictionary):
+    def __init__(self, workspace: Workspace, encode: Callable[[DataFrame], DataFrame]):
         self.raw = CaptureStore(workspace.table(RAW_STORE))
         self.encoded = CaptureStore(workspace.table(ENCODED_STORE))
-        self.dictionary = dictionary
+        self.encode = encode
 
     def record(self, accepted: DataFrame) -> None:
         with cached(requests.captured_batches(accepted, FLOW)) as rows:
             self.raw.merge(rows)
-            self.encoded.merge(encode_served(rows, self.dictionary))
+            self.encoded.merge(self.encode(rows))
+
+
+def _encoder(inputs: Inputs, models: dict[str, StoredModel]) -> Callable[[DataFrame], DataFrame]:
+    """Encodes with the dictionaries saved with the models, or without any, with those of the training tables."""
+    saved = {prob_id: stored.dictionary.table for prob_id, stored in models.items()}
+    dictionary = Dictionary.stored(stack(saved, "problem"), ["problem"]) if saved else served_dictionary(inputs)
+    return partial(encode_served, dictionary=dictionary)
 
 
 def _parsed(arrived: DataFrame) -> DataFrame:
@@ -55,24 +66,22 @@ def stream_score_requests(
     constant: bool = False,
     detect_drift: bool = True,
     capture: bool = False,
+    encoded: bool = False,
     follow: bool = False,
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
     """Answer every valid request once, with predictions in row order and a drift flag.
 
     Models are given as ``name`` or ``name@version`` and default to those in use. They are loaded
-    before the stream starts; ``constant`` mode needs none. Invalid requests are quarantined.
+    before the stream starts; ``constant`` mode needs none. With ``encoded``, categories arrive as
+    dictionary codes. Invalid requests are quarantined.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     folder = workspace.folder / "streams" / "scoring"
     names = {BINARY: binary_model, MULTICLASS: multiclass_model}
     stored = {} if constant else serving_models(data_dir, workspace, names)
-    responder = Responder({prob_id: entry.model for prob_id, entry in stored.items()} or None, detect_drift)
-    recorder = None
-    if capture:
-        saved = {prob_id: entry.dictionary.table for prob_id, entry in stored.items()}
-        dictionary = Dictionary.stored(stack(saved, "problem"), ["problem"]) if saved else served_dictionary(inputs)
-        recorder = Recorder(workspace, dictionary)
+    responder = Responder({prob_id: entry.model for prob_id, entry in stored.items()} or None, detect_drift, encoded)
+    recorder = Recorder(workspace, with_integer_codes if encoded else _encoder(inputs, stored)) if capture else None
 
     stream = read_stream(inputs, "requests")
     shape = _parsed(spark.createDataFrame([], stream.schema))
@@ -102,7 +111,7 @@ def stream_capture_requests(
     """Capture every valid request raw and encoded; the latest request of an id replaces the others whole."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     folder = workspace.folder / "streams" / "capture"
-    recorder = Recorder(workspace, served_dictionary(inputs))
+    recorder = Recorder(workspace, _encoder(inputs, {}))
 
     def capture(arrived: DataFrame, epoch: int) -> None:
         recorder.record(requests.accepted(_parsed(arrived)))

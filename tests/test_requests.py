@@ -10,8 +10,12 @@ import pytest
 from tabloop.catalog import duckdb_sql
 from tabloop.domain import FLOW
 from tabloop.functions.envelopes import fingerprint
+from tabloop.ml.serving import Responder
+from tabloop.ml.training import Trainer
+from tabloop.ml.trees import FOREST, family_params
 from tabloop.operators import requests
 from tabloop.plans import requests as jobs
+from tabloop.plans.project import Project
 from tabloop.problems import Features
 from tabloop.sources.outputs import Workspace
 from tests.support import frame, tuples
@@ -157,3 +161,19 @@ def test_responses_are_written_as_json_and_drift_can_be_switched_off(spark, data
     written = Workspace(spark, work_dir).table("constant_responses", "text").read().collect()
     expected = [{"id": row.request_id, "predictions": row.scores or row.classes, "drift": 0} for row in responses]
     assert sorted((json.loads(row.body) for row in written), key=str) == sorted(expected, key=str)
+
+
+def test_a_request_gets_the_same_answer_raw_and_already_encoded(spark, data_dir, work_dir):
+    project = Project(spark, data_dir, work_dir, "phase-3", "prob-1")
+    prepared = project.training_set()
+    models = {"prob-1": Trainer(project.registry, prepared).on_all_rows(family_params(FOREST, n_trees=3)).model}
+
+    def answers(flows, encoded):
+        bodies = requests.pack_requests(flows, FLOW, size=10)
+        sent = bodies.selectExpr("request_idx request_no", "'prob-1' prob_id", "now() received_at", "body")
+        responses = Responder(models, encoded=encoded).respond(requests.accepted(requests.parse_requests(sent, FLOW)))
+        return tuples(responses, "request_no", "scores", "drift")
+
+    raw = answers(project.inputs.training(project.problem).dropna(subset="label"), encoded=False)
+    assert {drift for *_, drift in raw} == {0, 1}
+    assert answers(prepared.rows(), encoded=True) == raw

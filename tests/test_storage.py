@@ -83,7 +83,7 @@ def test_only_folders_of_the_same_run_are_removed(spark, work_dir, table):
 
 def test_a_batch_is_replaced_whole_whatever_the_order_of_arrival(spark, table):
     store = CaptureStore(table)
-    store.merge(batch(spark, "a", 5, "old", 2, None).union(batch(spark, "b", 1, None, 9, None)).drop("request_no"))
+    store.import_history(batch(spark, "a", 5, "old", 2, None).union(batch(spark, "b", 1, None, 9, None)))
     newer = batch(spark, "a", 2, "new tag", 2, 7).union(batch(spark, "b", 3, "old", 8, 8))
     store.merge(newer)
     store.merge(batch(spark, "a", 4, "late", 2, 6))

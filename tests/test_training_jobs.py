@@ -10,6 +10,7 @@ from tabloop.domain import CLASSES, PAYMENT
 from tabloop.ml.training import Trainer
 from tabloop.operators.requests import pack_requests
 from tabloop.plans import retraining, training
+from tabloop.plans.evaluation import prediction_lookup
 from tabloop.plans.project import Project
 from tabloop.plans.requests import score_problem_requests
 from tabloop.sources.files import Location
@@ -22,7 +23,7 @@ def assert_reports_auc(rows, reported, score="score", floor=0.8):
     assert value > floor
 
 
-def test_a_multiclass_model_is_registered_with_its_reports(spark, data_dir, work_dir):
+def test_a_multiclass_model_is_registered_with_its_reports_and_answers_lookup_misses(spark, data_dir, work_dir):
     rows = pandas_of(training.train_multiclass_model(spark, data_dir, work_dir))
     assert_stratified_fifth(rows)
     probs, test = np.stack(rows.probs), rows[rows.split == "test"]
@@ -33,6 +34,10 @@ def test_a_multiclass_model_is_registered_with_its_reports(spark, data_dir, work
     assert pandas_of(stored.table("confusion_matrix").read()).n_rows.sum() == len(test)
     assert stored.table("importances").read().count() == 41
 
+    answered = pandas_of(prediction_lookup(spark, data_dir, work_dir, model=f"{stored.name}@1"))
+    assert len(answered) == project.inputs.captured("prob-2").count()
+    assert answered.predicted.isin(CLASSES).all() and 0 < (answered.n_scores == 0).mean() < 1
+
 
 def test_balanced_weights_give_both_classes_the_same_total(spark, data_dir):
     rows = pandas_of(training.train_weighted_forest(spark, data_dir))
