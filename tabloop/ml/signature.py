@@ -82,8 +82,11 @@ class Signature:
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
         return index_in(F.col(self.target), self.classes).cast("double").alias(LABEL, metadata=metadata)
 
-    def examples(self, rows: DataFrame, keep: Sequence[str] = (), encoded: bool = True) -> DataFrame:
-        """Training input, assembled once for all the fits that will read it."""
+    def examples(self, rows: DataFrame, keep: Sequence[str] = (), encoded: bool = True, n_fits: int = 1) -> DataFrame:
+        """Training input, assembled once for all the fits that will read it.
+
+        ``n_fits`` that run side by side keep the cores busy anyway, and do better with larger tasks.
+        """
         require_columns(rows, [*self.features.names, self.target])
         examples = rows.select(self.vector(encoded), self._label(), self.target, *keep)
-        return checkpoint_for_passes(examples, MIN_ROWS_PER_TASK)
+        return checkpoint_for_passes(examples, MIN_ROWS_PER_TASK * n_fits)

@@ -43,8 +43,8 @@ class Trainer:
         self.signature = prepared.signature
         self.pseudo = pseudo
 
-    def _examples(self, rows: DataFrame, *keep: str) -> DataFrame:
-        return self.signature.examples(self.prepared.with_pseudo_rows(rows, self.pseudo), keep)
+    def _examples(self, rows: DataFrame, *keep: str, n_fits: int = 1) -> DataFrame:
+        return self.signature.examples(self.prepared.with_pseudo_rows(rows, self.pseudo), keep, n_fits=n_fits)
 
     def _holdout(self, fold: int | None) -> tuple[DataFrame, DataFrame]:
         examples = self._examples(self.prepared.rows(fold), "split")
@@ -73,7 +73,7 @@ class Trainer:
 
     def on_folds(self, settings: Sequence[TreeParams], folds: int = FOLDS) -> dict[tuple[str, int], StoredModel]:
         """One model per family and fold of a folded set, scored on the fold that it never saw."""
-        examples = self._examples(self.prepared.rows(), "fold")
+        examples = self._examples(self.prepared.rows(), "fold", n_fits=folds)
 
         def train(task: tuple[TreeParams, int]) -> StoredModel:
             params, fold = task
@@ -106,7 +106,7 @@ class Trainer:
         rows, keys = self.prepared.rows(), self.prepared.keys
         if "fold" not in rows.columns:
             rows = assign_folds(rows, self.problem, keys, folds, VALIDATION_SEED)
-        examples = self._examples(rows, "fold", *keys)
+        examples = self._examples(rows, "fold", *keys, n_fits=folds)
         sizes = class_sizes(examples, "fold")
         trials = tune_on_folds(examples, [fold for fold in sizes if fold != ALWAYS_TRAINS], self.signature, search)
         self._record(name, trials, "log_loss" if self.problem.is_classification else "rmse")
