@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import item_at
-from tabloop.functions.numbers import equal_width_bin
+from tabloop.functions.numbers import equal_width_bin, portion_ceiled
 from tabloop.ml import two_sample
 from tabloop.ml.signature import Signature
 from tabloop.ml.trees import TreeParams, fit_trees
@@ -15,7 +15,8 @@ from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.frames import checkpoint, collect_bounded
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.operators.metrics import accuracy
-from tabloop.operators.sampling import SEED, TEST_SHARE, random_split
+from tabloop.operators.ordering import running_totals
+from tabloop.operators.sampling import SEED, TEST_SHARE, random_split, ticket
 from tabloop.problems import Features
 from tabloop.session import concurrently
 
@@ -26,29 +27,47 @@ HISTOGRAM_LOW, HISTOGRAM_HIGH, HISTOGRAM_BINS = 0.6, 1.0, 20
 DRIFTED_FROM = 0.92
 
 
-def _pair_samples(
-    rows: DataFrame, pairs: DataFrame, groups: Sequence[str], *inputs: Column | str
-) -> tuple[DataFrame, DataFrame]:
-    """The pairs with a ``test_id`` each, and the ``inputs`` of every pair's rows with their ``side``.
+def _tests(pairs: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """The pairs with a ``test_id`` each, and the two batches of every test with their ``side``.
 
-    The id only joins things up, and the checkpoint fixes it. Holdouts are drawn from ``pair_hash``.
+    The id only joins things up, and the checkpoint fixes it. No random draw depends on it.
     """
-    batch = [*groups, "batch_id"]
     tests = checkpoint(pairs.withColumn("test_id", F.monotonically_increasing_id()))
     sides = F.posexplode(F.array("batch_a", "batch_b")).alias("side", "batch_id")
-    members = Lookup.stored(tests.select("test_id", *groups, F.expr("xxhash64(batch_a, batch_b) as pair_hash"), sides))
-    if members.is_small:
-        # No shuffle is needed to leave out the other batches before their inputs are computed.
-        rows = members.join(rows, batch, "left_semi")
-    samples = members.join(rows.select(*batch, "row_pos", *inputs), batch, "inner")
-    return tests, checkpoint(samples.drop(*batch))
+    return tests, Lookup.stored(tests.select("test_id", *groups, sides))
+
 
+def _batch_chunks(rows: DataFrame, wanted: Lookup, batch: Sequence[str], features: Features, seed: int) -> DataFrame:
+    """The chunks of at least the ``wanted`` batches, each in random order. A ``row_pos`` occurs once per batch."""
+    if wanted.is_small:
+        # No shuffle is needed to leave out the other batches before their rows are binned.
+        rows = wanted.join(rows, batch, "left_semi")
+    chunk = F.expr(f"row_pos div {two_sample.CHUNK_ROWS}")
+    order = F.expr(ticket(["batch_id", "row_pos"], "holdout", seed))
+    return checkpoint(two_sample.chunked(rows, features, batch, chunk, order))
 
-def _tree_accuracies(samples: DataFrame, tests: DataFrame, features: Features, params: TreeParams) -> DataFrame:
+
+def _bayes_accuracies(
+    rows: DataFrame, members: Lookup, batch: Sequence[str], features: Features, seed: int
+) -> DataFrame:
+    """All pairs at once. Every chunk holds out its share, rounded so that the pair's total is exact."""
+    chunks = _batch_chunks(rows, members, batch, features, seed)
+    uses = running_totals(members.join(chunks.drop("bins"), batch, "inner"), ["test_id"], ["side", "chunk"], ["n_rows"])
+    before, share = F.col("n_rows_before"), two_sample.HOLDOUT_SHARE
+    n_valid = portion_ceiled(before + F.col("n_rows"), share) - portion_ceiled(before, share)
+    quotas = Lookup.of(uses.select(*batch, "chunk", "test_id", "side", n_valid.alias("n_valid")))
+    samples = two_sample.hold_out(quotas.join(chunks, [*batch, "chunk"], "inner"), F.col("n_valid"), features)
+    return two_sample.accuracies(samples, features)
+
+
+def _tree_accuracies(
+    rows: DataFrame, members: Lookup, batch: Sequence[str], features: Features, params: TreeParams
+) -> DataFrame:
     """One distributed tree model per pair. It also sees interactions, at many times the cost."""
-    ids = [test.test_id for test in collect_bounded(tests.select("test_id"), "pairs for trees", MAX_TREE_PAIRS)]
+    tests = collect_bounded(members.frame.where("side = 0").select("test_id"), "pairs for trees", MAX_TREE_PAIRS)
+    samples = checkpoint(members.join(rows.select(*batch, "row_pos", *features.names), batch, "inner"))
     signature = Signature.of(features, "side", (0, 1), Dictionary.fit(samples, features.categories))
-    keys = ["side", "pair_hash", "row_pos"]
+    keys = ["side", "batch_id", "row_pos"]
     split = random_split(samples, keys, two_sample.HOLDOUT_SHARE, params.seed, within=["test_id"])
     examples = signature.examples(split, ["test_id", "split"], encoded=False)
 
@@ -57,8 +76,11 @@ def _tree_accuracies(samples: DataFrame, tests: DataFrame, features: Features, p
         scored = fit_trees(own.where("split = 'train'"), signature, params).predict(own.where("split = 'test'"))
         return test_id, *scored.select(F.count("*"), accuracy(F.col("side"), F.col("predicted"))).collect()[0]
 
-    spark = samples.sparkSession
-    return spark.createDataFrame(concurrently(spark, measure, ids), "test_id long, n_valid long, accuracy double")
+    spark = rows.sparkSession
+    measured = concurrently(spark, measure, [test.test_id for test in tests])
+    sizes = samples.groupBy("test_id").agg(F.count("*").alias("n_rows"), F.sum("side").alias("n_side_1"))
+    results = spark.createDataFrame(measured, "test_id long, n_valid long, accuracy double").join(sizes, "test_id")
+    return results.withColumn("majority_share", two_sample.majority_share())
 
 
 def pair_accuracies(
@@ -74,21 +96,22 @@ def pair_accuracies(
     Higher means less alike; for alike batches it is about the majority share. With ``trees``, a
     tree model takes the place of naive Bayes.
     """
+    tests, members = _tests(pairs, groups)
+    batch = [*groups, "batch_id"]
     if trees:
-        tests, samples = _pair_samples(rows, pairs, groups, *features.names)
-        results = _tree_accuracies(samples, tests, features, trees)
+        results = _tree_accuracies(rows, members, batch, features, trees)
     else:
-        tests, samples = _pair_samples(rows, pairs, groups, two_sample.binned(features))
-        train, valid = two_sample.hold_out(samples, ["pair_hash", "row_pos"], two_sample.HOLDOUT_SHARE, seed)
-        results = two_sample.accuracies(valid, two_sample.fit(train), features)
-    scored = tests.join(two_sample.side_sizes(samples), "test_id").join(results, "test_id")
-    return scored.select(*pairs.columns, "n_rows", "n_valid", "majority_share", "accuracy")
+        results = _bayes_accuracies(rows, members, batch, features, seed)
+    return tests.join(results, "test_id").select(*pairs.columns, "n_rows", "n_valid", "majority_share", "accuracy")
 
 
 def separating_features(rows: DataFrame, pairs: DataFrame, features: Features, groups: Sequence[str]) -> DataFrame:
     """Per group and column: its weight in the pairs' classifiers, from 0 (none) to 1 (separates alone)."""
-    tests, samples = _pair_samples(rows, pairs, groups, two_sample.binned(features))
-    weights = two_sample.evidence(samples).groupBy("test_id", "feature").agg(F.max("association").alias("weight"))
+    tests, members = _tests(pairs, groups)
+    batch = [*groups, "batch_id"]
+    chunks = members.join(_batch_chunks(rows, members, batch, features, SEED), batch, "inner")
+    classifiers = two_sample.fit(two_sample.tally(two_sample.hold_out(chunks, F.lit(0), features), features), features)
+    weights = classifiers.select("test_id", F.posexplode("associations").alias("feature", "weight"))
     pooled = checkpoint(
         weights.join(tests, "test_id")
         .groupBy(*groups, item_at(F.col("feature"), features.names).alias("column_name"))
@@ -119,31 +142,28 @@ def support_overlap(
     The first weighs both sides equally; otherwise a large training table would never overlap.
     """
     tests = Lookup.of(batches.select("batch_id", F.col("position").alias("test_id")))
-    bins = two_sample.binned(features)
-    captured = tests.join(rows, ["batch_id"], "inner")
-    captured = checkpoint(captured.select("test_id", F.lit(1).alias("side"), F.col("row_pos").alias("row_no"), bins))
-
-    def per_test(training: DataFrame) -> DataFrame:
-        """Training rows are stored once with their ``test_ids``, and multiplied only while being read."""
-        return training.selectExpr("explode(test_ids) as test_id", "0 as side", "row_no", "bins")
-
-    def hold_out(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return two_sample.hold_out(samples, ["test_id", "row_no"], TEST_SHARE, seed)
-
-    every_test = F.lit(list(range(tests.frame.count()))).cast("array<long>")
-    training = per_test(checkpoint(train.select(F.col(key).alias("row_no"), bins)).withColumn("test_ids", every_test))
-    first = two_sample.fit(hold_out(training.unionByName(captured))[0])
-    overlap = (
-        two_sample.with_log_odds(training, first, features, balanced=True)
-        .where(F.col("log_odds") > math.log((1 - overlap_below) / overlap_below))
-        .groupBy("row_no", "bins")
-        .agg(F.collect_list("test_id").alias("test_ids"))
+    n_valid = portion_ceiled(F.col("n_rows"), TEST_SHARE)
+    captured = tests.join(_batch_chunks(rows, tests, ["batch_id"], features, seed), ["batch_id"], "inner")
+    captured = two_sample.hold_out(captured.withColumn("side", F.lit(1)), n_valid, features)
+
+    order = F.expr(ticket([key], "holdout", seed))
+    chunk = F.pmod(order, F.lit(train.count() // two_sample.CHUNK_ROWS + 1))
+    training = checkpoint(two_sample.chunked(train, features, [], chunk, order))
+    training = two_sample.hold_out(training.selectExpr("*", "0L as test_id", "0 as side"), n_valid, features)
+    every_test = F.explode(F.lit(list(range(tests.frame.count()))).cast("array<long>"))
+
+    # All first classifiers have the same training side, so it is tallied once.
+    shared = two_sample.tally(training, features).withColumn("test_id", every_test)
+    first = two_sample.fit(shared.unionByName(two_sample.tally(captured, features)), features)
+    judged = Lookup.of(first.select("test_id", "weights")).join(
+        training.withColumn("test_id", every_test), ["test_id"], "inner"
+    )
+    floor = F.lit(math.log((1 - overlap_below) / overlap_below))
+    overlap = judged.select(
+        "test_id", "side", *(two_sample.rows_above(part, floor, features).alias(part) for part in ("train", "valid"))
     )
 
-    narrow = per_test(checkpoint(overlap)).unionByName(captured)
-    narrow_train, narrow_valid = hold_out(narrow)
-    results = two_sample.accuracies(narrow_valid, two_sample.fit(narrow_train), features)
-    report = tests.frame.join(two_sample.side_sizes(narrow), "test_id").join(results, "test_id", "left")
+    report = tests.frame.join(two_sample.accuracies(overlap.unionByName(captured), features), "test_id")
     n_overlap = F.col("n_rows") - F.col("n_side_1")
     return report.select(
         "batch_id",

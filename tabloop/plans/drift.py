@@ -104,8 +104,7 @@ def drift_monitor(
     The scores replace that version's in the table ``drift_scores``. A tree ``family`` fits one
     model per pair in place of the much cheaper naive Bayes.
     """
-    inputs = Inputs(spark, data_dir, spread=True)
-    rows = latest_version_rows(inputs.captured(prob))
+    rows = latest_version_rows(Inputs(spark, data_dir).captured(prob))
     pairs = sample_pairs(rows, VERSION, sample_size, partners, seed).drop("partner_no")
     trees = family_params(family, seed=seed) if family else None
     scores = checkpoint(batch_comparison.pair_accuracies(rows, pairs, FLOW, VERSION, seed, trees))
@@ -161,10 +160,10 @@ def support_overlap(
     spark: SparkSession, data_dir: str, *, n_batches: int = INSPECTED_BATCHES, seed: int = SEED
 ) -> DataFrame:
     """For random batches: how many training flows resemble them, and whether even those can be told apart."""
-    inputs = Inputs(spark, data_dir, spread=True)
-    traffic = inputs.traffic(MULTICLASS)
+    train = Inputs(spark, data_dir, spread=True).table("train_multi")
+    traffic = Inputs(spark, data_dir).traffic(MULTICLASS)
     batches = sample_batches(traffic, ["prob_id"], n_batches, seed)
-    return batch_comparison.support_overlap(inputs.table("train_multi"), traffic, batches, FLOW, seed=seed)
+    return batch_comparison.support_overlap(train, traffic, batches, FLOW, seed=seed)
 
 
 def row_drift_model(spark: SparkSession, data_dir: str, *, n_trees: int = 10, seed: int = VALIDATION_SEED) -> DataFrame:
