@@ -3,7 +3,7 @@
 import uuid
 from dataclasses import asdict
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -16,7 +16,7 @@ from tabloop.ml.trees import TreeModel, TreeParams
 from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.metrics import best_runs
 from tabloop.problems import Problem
-from tabloop.session import concurrently
+from tabloop.session import concurrently, side_by_side
 from tabloop.sources.files import Journal, Location
 from tabloop.sources.outputs import Table, Workspace
 
@@ -107,8 +107,8 @@ class Registry:
         """Save a model with its dictionaries and inputs as the next version of its name, and record the run."""
         home, folder = self._home(name), uuid.uuid4().hex
         parts = {f"trees-{index}": part for index, part in enumerate(model.parts)}
-        concurrently(self.spark, lambda part: parts[part].save((home / folder / part).path), parts)
-        Table(home / folder / "dictionary").replace(dictionary.table)
+        saves = [partial(trees.save, (home / folder / part).path) for part, trees in parts.items()]
+        side_by_side(self.spark, partial(Table(home / folder / "dictionary").replace, dictionary.table), *saves)
         card = {
             "problem": problem.name,
             "folder": folder,

@@ -47,9 +47,19 @@ def stack(frames: dict[object, DataFrame], tag: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive any executor."""
+    """Compute the rows once into the shared folder, where they outlive any executor.
+
+    A result that came out as one partition is declared as such, which spares later aggregates and
+    windows their shuffles. Partitions are never merged for that.
+    """
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return stored.coalesce(1) if n_partitions(stored) == 1 else stored
+
+
+def n_partitions(stored: DataFrame) -> int:
+    """How many partitions a checkpoint has. On other frames this may run their shuffles."""
+    return stored.rdd.getNumPartitions()
 
 
 def checkpoint_for_passes(rows: DataFrame, min_rows_per_task: int) -> DataFrame:

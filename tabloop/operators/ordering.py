@@ -5,9 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloop.operators.frames import checkpoint
+from tabloop.operators.frames import checkpoint, n_partitions
 from tabloop.operators.joins import Lookup
 
+_PIECE = ["_group", "_range"]
+
+
+def _with_offsets(ranged: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Add each weight's sum over the group's earlier ranges and over the whole group."""
+    whole_group = Window.partitionBy("_group")
+    totals = [F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights]
+    if n_partitions(ranged) <= 1:
+        return ranged.select("*", *(F.lit(0).alias(f"{w}_before") for w in weights), *totals)
+    range_sums = ranged.groupBy(*_PIECE).agg(*(F.sum(w).alias(w) for w in weights))
+    earlier = ((F.sum(w).over(whole_group.orderBy("_range")) - F.col(w)).alias(f"{w}_before") for w in weights)
+    return Lookup.of(range_sums.select(*_PIECE, *earlier, *totals)).join(ranged, _PIECE, "inner")
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], weights: Sequence[str]
@@ -23,18 +36,9 @@ def running_totals(
             {"_group": F.struct(F.lit(0), *groups), "_range": F.spark_partition_id()}
         )
     )
-    piece = ["_group", "_range"]
-    whole_group = Window.partitionBy("_group")
-    up_to_range = whole_group.orderBy("_range")
-    range_sums = ranged.groupBy(*piece).agg(*(F.sum(w).alias(w) for w in weights))
-    offsets = range_sums.select(
-        *piece,
-        *((F.sum(w).over(up_to_range) - F.col(w)).alias(f"{w}_before") for w in weights),
-        *(F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights),
-    )
-    up_to_row = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    up_to_row = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = {f"{w}_before": F.col(f"{w}_before") + F.sum(w).over(up_to_row) - F.col(w) for w in weights}
-    return Lookup.of(offsets).join(ranged, piece, "inner").withColumns(before).drop(*piece)
+    return _with_offsets(ranged, weights).withColumns(before).drop(*_PIECE)
 
 
 def positions(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabloop.operators.frames import align_columns, collect_bounded
+from tabloop.operators.frames import align_columns, checkpoint, collect_bounded, n_partitions
 from tabloop.operators.joins import BROADCAST_SETTING, Lookup, salted_join, with_group_values
 from tabloop.operators.ordering import positions, running_totals
 from tests.support import frame, setting, tuples
@@ -54,6 +54,11 @@ def test_positions_follow_a_descending_order(spark):
     assert tuples(positions(spark.range(3), [], [F.desc("id")])) == [(0, 2, 3), (1, 1, 3), (2, 0, 3)]
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_a_checkpoint_keeps_its_partitions(spark, count):
+    assert n_partitions(checkpoint(spark.range(9, numPartitions=count))) == count
+
+
 def test_aligning_ignores_extra_columns_and_names_absent_ones(spark):
     rows = frame(spark, [(1, 2, 3)], "a int, `b.c` int, extra int")
     assert align_columns(rows, ["b.c", "a"]).columns == ["b.c", "a"]
