@@ -1,10 +1,14 @@
 """The store of captured request rows, in which a batch is replaced whole by a later one of its id."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH
+from tabloop.operators.frames import union_all
 from tabloop.operators.joins import Lookup
+from tabloop.session import side_by_side
 from tabloop.sources.outputs import WRITE_ID, Table
 
 RAW_STORE = "captured_rows"
@@ -12,24 +16,38 @@ ENCODED_STORE = "captured_rows_encoded"
 _VERSION_FOLDER = "version_folder"
 
 
+def _part() -> Column:
+    """The part of the table that a row was read from."""
+    return F.concat(F.lit(f"{WRITE_ID}="), F.col(WRITE_ID)).alias("part")
+
+
 class CaptureStore:
     """Rows with ``prob_id``, ``batch_id``, ``captured_version``, ``captured_at`` and ``request_no``.
 
     A merge only appends, so it costs as much as the new rows however large the store is. Reading
     leaves out every replaced batch, and ``compact`` rewrites the store without them. Of the copies
     of a batch the latest ``captured_at`` wins, then the highest ``request_no``, then the last write.
+
+    An index lists the stored copies, so that a reader finds the replaced ones without a pass over
+    all rows. It may lag behind; readers work out the rest from the parts that it lacks.
     """
 
     def __init__(self, table: Table):
         self.table = table
+        self.index = Table(table.folder / "index")
 
     @staticmethod
     def _foldered(rows: DataFrame) -> DataFrame:
         return rows.withColumn(_VERSION_FOLDER, F.url_encode("captured_version"))
 
     def merge(self, rows: DataFrame, **notes) -> None:
-        """Add whole batches, which is safe to repeat."""
-        self.table.append(self._foldered(rows), [_VERSION_FOLDER], **self.table.notes() | notes)
+        """Add whole batches, which is safe to repeat. Earlier merges are indexed meanwhile."""
+        earlier, notes = self.table.parts(), self.table.notes() | notes
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.table.append(self._foldered(rows), [_VERSION_FOLDER], **notes),
+            lambda: self._extend_index(earlier),
+        )
 
     def import_history(self, rows: DataFrame) -> None:
         """Add the batches that were captured before the store existed. They lose every tie."""
@@ -39,27 +57,42 @@ class CaptureStore:
     def has_history(self) -> bool:
         return self.table.notes().get("has_history", False)
 
-    def copies(self) -> DataFrame:
-        """One row per stored copy of a batch, with ``is_current`` set on the one that counts."""
-        copies = self.table.read(with_write_id=True).groupBy(*BATCH, WRITE_ID, "request_no")
+    def _copies_in(self, parts: Sequence[str]) -> DataFrame:
+        rows = self.table.read(with_write_id=True, parts=parts)
+        return rows.groupBy(*BATCH, _part(), "request_no").agg(F.max("captured_at").alias("captured_at"))
+
+    def _extend_index(self, parts: Sequence[str]) -> None:
+        indexed = self.index.notes().get("up_to", "")
+        if lacking := [part for part in parts if part > indexed]:
+            self.index.append(self._copies_in(lacking), up_to=lacking[-1])
+
+    def _replaced_copies(self, parts: Sequence[str]) -> DataFrame:
+        """The copies of batches that lose to another one in these parts."""
+        revision = self.index.journal.latest()
+        indexed = self.index.notes(revision)["up_to"] if revision else ""
+        copies = [self.index.read(revision).where(F.col("part").between(parts[0], parts[-1]))] if revision else []
+        if lacking := [part for part in parts if part > indexed]:
+            copies.append(self._copies_in(lacking))
         newest_first = Window.partitionBy(*BATCH).orderBy(
-            F.desc("captured_at"), F.desc_nulls_last("request_no"), F.desc(WRITE_ID)
-        )
-        return copies.agg(F.max("captured_at").alias("captured_at")).withColumn(
-            "is_current", F.row_number().over(newest_first) == 1
+            F.desc("captured_at"), F.desc_nulls_last("request_no"), F.desc("part")
         )
+        return union_all(copies).withColumn("rank", F.row_number().over(newest_first)).where("rank > 1")
 
     def read(self, version: str | None = None) -> DataFrame:
-        """The rows of all current batches, or of those tagged with one version."""
-        rows = self.table.read(with_write_id=True)
+        """The rows of all current batches, or of those tagged with one version, as of this moment."""
+        parts = self.table.parts()
+        rows = self.table.read(with_write_id=True, parts=parts)
         if version:
             rows = rows.where(F.col(_VERSION_FOLDER) == F.url_encode(F.lit(version)))
-        copy = F.struct(*BATCH, WRITE_ID, "request_no").alias("_copy")
-        replaced = Lookup.of(self.copies().where("not is_current").select(copy))
-        current = replaced.join(rows.select("*", copy), ["_copy"], "left_anti")
-        return current.drop("_copy", WRITE_ID, _VERSION_FOLDER)
+        copy = F.struct(*BATCH, "part", "request_no").alias("_copy")
+        replaced = Lookup.of(self._replaced_copies(parts).select(copy))
+        marked = rows.select("*", F.struct(*BATCH, _part(), "request_no").alias("_copy"))
+        return replaced.join(marked, ["_copy"], "left_anti").drop("_copy", WRITE_ID, _VERSION_FOLDER)
 
     def compact(self) -> None:
         rows = self._foldered(self.read()).hint("rebalance", _VERSION_FOLDER)
         self.table.replace(rows, [_VERSION_FOLDER], **self.table.notes())
+        [part] = self.table.parts()
+        self.index.replace(self._copies_in([part]), up_to=part)
         self.table.remove_superseded()
+        self.index.remove_superseded()

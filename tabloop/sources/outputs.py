@@ -1,7 +1,7 @@
 """Where jobs put their results, and how a result is replaced without ever being half written."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -45,6 +45,11 @@ class Table:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> int:
         return self._commit(rows, self.parts(), partition_by, notes)
 
+    def fold_newest(self, count: int, merge: Callable[[DataFrame], DataFrame], **notes) -> int:
+        """Replace the ``count`` newest parts by one that holds their merged rows. The others stay untouched."""
+        parts = self.parts()
+        return self._commit(merge(self.read(parts=parts[-count:])), parts[:-count], (), notes)
+
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the content and return it as read back."""
         return self.read(self.replace(rows, partition_by))
@@ -55,12 +60,12 @@ class Table:
         self._written.add(part)
         return self.journal.add({"parts": [*kept, part], "schema": rows.schema.jsonValue(), "notes": notes})
 
-    def read(self, revision: int | None = None, with_write_id: bool = False) -> DataFrame:
-        """The current content, or that of a revision. ``write_id`` sorts in the order of writing."""
+    def read(self, revision: int | None = None, with_write_id: bool = False, parts: Sequence[str] = ()) -> DataFrame:
+        """The current content, that of a revision, or some ``parts``. ``write_id`` sorts in the order of writing."""
         entry = self.journal.read(revision)
         schema = T.StructType.fromJson(entry["schema"]).add(WRITE_ID, "string")
         reader = self.folder.spark.read.format(self.file_format).schema(schema)
-        rows = reader.load([(self.folder / part).path for part in entry["parts"]], basePath=self.folder.path)
+        rows = reader.load([(self.folder / part).path for part in parts or entry["parts"]], basePath=self.folder.path)
         return align_columns(rows, schema.names if with_write_id else schema.names[:-1])
 
     def remove_superseded(self) -> None:

@@ -38,9 +38,13 @@ def stream_distinct_vectors(
         return vectors.agg(F.sum("n_rows").alias("n_rows"), F.min("first_seen").alias("first_seen"))
 
     vectors = Ledger(Table(folder / "vectors"), add_up)
+
+    def count(arrived: DataFrame, epoch: int) -> None:
+        vectors.add(add_up(arrived), epoch)
+
     stream = _traffic_stream(Inputs(spark, data_dir)).where(is_complete(FLOW))
     stream = stream.selectExpr("*", "1L as n_rows", "captured_at as first_seen")
-    Pace(follow, poll_seconds).run(stream, folder, lambda arrived, epoch: vectors.add(add_up(arrived), epoch))
+    Pace(follow, poll_seconds).run(stream, folder, count, fills=vectors.table)
     return vectors.read()
 
 
@@ -71,7 +75,7 @@ def stream_drift_l1(
         distances.add(profile.distances(profile.add_up(touched)), epoch)
 
     stream = _traffic_stream(inputs).select(*BATCH, *FLOW.categories, domain.served_problem().alias("problem"))
-    Pace(follow, poll_seconds).run(stream, folder, update)
+    Pace(follow, poll_seconds).run(stream, folder, update, fills=distances.table)
     return distances.read()
 
 
@@ -110,5 +114,5 @@ def stream_drift_monitor(
         scores.remove_superseded()
 
     stream = read_stream(Inputs(spark, data_dir), "captured_rows").dropna(subset="captured_version")
-    Pace(follow, poll_seconds).run(stream, folder, refresh)
+    Pace(follow, poll_seconds).run(stream, folder, refresh, fills=scores)
     return scores.read()

@@ -15,6 +15,7 @@ from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.frames import cached, stack
 from tabloop.plans.encoding import encode_served, served_dictionary
 from tabloop.plans.requests import serving_models
+from tabloop.session import side_by_side
 from tabloop.sources.capture_store import ENCODED_STORE, RAW_STORE, CaptureStore
 from tabloop.sources.files import Location
 from tabloop.sources.inputs import Inputs
@@ -33,8 +34,7 @@ class Recorder:
 
     def record(self, accepted: DataFrame) -> None:
         with cached(requests.captured_batches(accepted, FLOW)) as rows:
-            self.raw.merge(rows)
-            self.encoded.merge(self.encode(rows))
+            side_by_side(rows.sparkSession, lambda: self.raw.merge(rows), lambda: self.encoded.merge(self.encode(rows)))
 
 
 def _encoder(inputs: Inputs, models: dict[str, StoredModel]) -> Callable[[DataFrame], DataFrame]:
@@ -116,6 +116,6 @@ def stream_capture_requests(
     def capture(arrived: DataFrame, epoch: int) -> None:
         recorder.record(requests.accepted(_parsed(arrived)))
 
-    Pace(follow, poll_seconds).run(read_stream(inputs, "requests"), folder, capture)
+    Pace(follow, poll_seconds).run(read_stream(inputs, "requests"), folder, capture, fills=recorder.encoded.table)
     encoded = recorder.encoded.read()
     return encoded.selectExpr("request_no", "int(row_pos) as row_pos", *BATCH, "captured_version", *FLOW.categories)

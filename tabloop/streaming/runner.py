@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from tabloop.domain import FLOW
 from tabloop.sources.files import Location
 from tabloop.sources.inputs import Inputs
+from tabloop.sources.outputs import Table
 
 POLL_SECONDS = 60
+BEFORE_FIRST_EPOCH = -1
 MAX_BYTES_PER_TRIGGER = 256 * 1024**3
 
 _FLOW_FIELDS = ", ".join(f"{name} {'string' if name in FLOW.categories else 'double'}" for name in FLOW.names)
@@ -33,10 +35,13 @@ class Pace:
     follow: bool = False
     poll_seconds: int = POLL_SECONDS
 
-    def run(self, stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None]) -> None:
+    def run(
+        self, stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None], fills: Table | None = None
+    ) -> None:
         """Feed the micro-batches to ``handle``, carrying on from the progress recorded under ``folder``.
 
-        After a failure the last one is handed over again, so ``handle`` must be safe to repeat.
+        After a failure the last one is handed over again, so ``handle`` must be safe to repeat. If
+        nothing has ever arrived, it gets an empty one, so that the table it ``fills`` can be read.
         """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.follow else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", (folder / "progress").path)
@@ -45,3 +50,5 @@ class Pace:
             query.awaitTermination()
         finally:
             query.stop()
+        if fills and not fills.exists():
+            handle(stream.sparkSession.createDataFrame([], stream.schema).limit(0), BEFORE_FIRST_EPOCH)

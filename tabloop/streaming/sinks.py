@@ -21,8 +21,9 @@ MAX_PARTS = 32
 class Ledger:
     """A table of totals that grows by small deltas, so an update costs as much as the new rows.
 
-    ``merge`` reduces any union of deltas and totals to totals. Reading applies it, and the stored
-    parts are folded into one whenever there are ``max_parts`` of them.
+    ``merge`` reduces any union of deltas and totals to totals, and reading applies it. Deltas are
+    parts of level 0, and ``max_parts`` parts of one level are folded into one of the next. A row is
+    therefore rewritten once per level, not every time that the table is tidied.
     """
 
     def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], max_parts: int = MAX_PARTS):
@@ -32,11 +33,14 @@ class Ledger:
 
     def add(self, delta: DataFrame, epoch: int) -> None:
         """Store a micro-batch's delta, unless the table has it already."""
-        if self.table.notes().get("epoch", -1) >= epoch:
+        notes = self.table.notes()
+        if notes and notes["epoch"] >= epoch:
             return
-        self.table.append(delta, epoch=epoch)
-        if len(self.table.parts()) >= self.max_parts:
-            self.table.replace(self.read(), epoch=epoch)
+        levels = [*notes.get("levels", []), 0]
+        self.table.append(delta, epoch=epoch, levels=levels)
+        while (count := levels.count(levels[-1])) >= self.max_parts:
+            levels = [*levels[:-count], levels[-1] + 1]
+            self.table.fold_newest(count, self.merge, epoch=epoch, levels=levels)
             self.table.remove_superseded()
 
     def read(self) -> DataFrame:

@@ -95,6 +95,18 @@ def test_a_batch_is_replaced_whole_whatever_the_order_of_arrival(spark, table):
     assert tuples(table.read(), "batch_id", "row_pos", "captured_version") == expected
 
 
+def test_a_store_reads_the_same_when_its_index_was_left_behind(spark, table, monkeypatch):
+    store = CaptureStore(table)
+    store.merge(batch(spark, "a", 3, "v", 1, 1).union(batch(spark, "b", 1, "v", 5, 2)))
+    store.merge(batch(spark, "a", 2, "v", 2, 3))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.index, "replace", lambda *_, **__: 1 / 0)
+        store.compact()
+    assert tuples(store.read(), "batch_id", "request_no") == [("a", 3), ("a", 3), ("b", 2)]
+    store.merge(batch(spark, "a", 1, "v", 3, 4).union(batch(spark, "b", 4, "v", 4, 5)))
+    assert tuples(store.read(), "batch_id", "request_no") == [("a", 4), ("b", 2)]
+
+
 def test_merging_the_same_requests_again_changes_nothing(spark, odd_dir, work_dir):
     first = tuples(capture.upsert_captured_batches(spark, odd_dir, work_dir))
     assert tuples(capture.upsert_captured_batches(spark, odd_dir, work_dir, compact=True)) == first
