@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import finite, item_at
+from tabloop.functions.columns import finite, index_in, item_at
 from tabloop.operators.encoders import MAX_INDICATORS
 from tabloop.operators.frames import align_columns, checkpoint, null_non_finite
 
@@ -116,6 +116,13 @@ def correlated_columns(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy(F.col("column_a").alias("column_name")).agg(partners.alias("correlated"))
 
 
+def redundant_columns(matrix: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns that are strongly correlated with an earlier one, the first of which is named in ``repeats``."""
+    later, earlier = (index_in(F.col(side), columns) for side in ("column_a", "column_b"))
+    pairs = matrix.where(F.col("is_correlated") & (earlier < later))
+    return pairs.groupBy(F.col("column_a").alias("column_name")).agg(item_at(F.min(earlier), columns).alias("repeats"))
+
+
 def indicator_correlations(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Correlate the indicators ``<column>=<category>`` with each other and with a numeric label.
 

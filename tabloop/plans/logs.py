@@ -1,8 +1,9 @@
-"""Jobs over the raw access log."""
+"""Jobs over the raw logs of the proxy and of the scoring service."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloop.operators import access_log
+from tabloop.operators import access_log, quantiles, service_log
+from tabloop.operators.frames import checkpoint
 from tabloop.sources.inputs import Inputs
 
 
@@ -16,3 +17,9 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, server errors and latency percentiles per day and endpoint."""
     return access_log.latency_summary(parse_access_log(spark, data_dir))
+
+
+def stage_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a request's time goes: per day, the milliseconds spent encoding, checking drift and predicting."""
+    timings = service_log.stage_timings(Inputs(spark, data_dir).table("log_lines"))
+    return quantiles.describe(checkpoint(timings.drop("line_id")), ["millis"], ["log_day", "stage"]).drop("column_name")

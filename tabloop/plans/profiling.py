@@ -7,9 +7,12 @@ from tabloop.domain import FLOW, MULTICLASS, PAYMENT
 from tabloop.functions.columns import finite
 from tabloop.operators import correlation, distributions, profiles, quantiles
 from tabloop.operators.encoders import category_shares
+from tabloop.operators.frames import checkpoint, collect_bounded
 from tabloop.sources.inputs import Inputs
+from tabloop.sources.outputs import Workspace
 
 UNTAGGED = "untagged"
+MAX_ZERO_SHARE = 0.9
 SLICES = {
     "unknown_service": "feature3 = 'unknown' and not (feature2 <=> 'null' or feature4 <=> 'null')",
     "no_categories": "feature2 is null and feature3 is null and feature4 is null",
@@ -107,3 +110,25 @@ def correlation_matrix(spark: SparkSession, data_dir: str, *, table: str = "trai
 def correlated_columns(spark: SparkSession, data_dir: str, *, table: str = "train_multi") -> DataFrame:
     """For each numeric flow feature, the features that rise with it so closely that one could be dropped."""
     return correlation.correlated_columns(correlation_matrix(spark, data_dir, table=table))
+
+
+def prune_columns(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    table: str = "train_multi",
+    max_zero_share: float = MAX_ZERO_SHARE,
+) -> DataFrame:
+    """Store a flow table without the numbers that are nearly always zero or that repeat an earlier column.
+
+    Returns the verdict on every numeric feature.
+    """
+    rows = Inputs(spark, data_dir).table(table)
+    zeros = profiles.zero_counts(rows, FLOW.numeric).select("column_name", "zero_share")
+    redundant = correlation.redundant_columns(correlation.correlation_matrix(rows, FLOW.numeric), FLOW.numeric)
+    is_dropped = (F.col("zero_share") > max_zero_share).eqNullSafe(True) | F.col("repeats").isNotNull()
+    verdicts = checkpoint(zeros.join(redundant, "column_name", "left").withColumn("is_dropped", is_dropped))
+    dropped = [verdict.column_name for verdict in collect_bounded(verdicts.where("is_dropped"), "columns")]
+    Workspace(spark, work_dir).table(f"pruned/{table}").replace(rows.drop(*dropped))
+    return verdicts

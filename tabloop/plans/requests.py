@@ -16,7 +16,7 @@ from tabloop.plans.project import Project
 from tabloop.problems import Features
 from tabloop.session import concurrently
 from tabloop.sources.inputs import Inputs
-from tabloop.sources.outputs import Workspace
+from tabloop.sources.outputs import Table, Workspace
 
 
 def _parsed_requests(spark: SparkSession, data_dir: str, features: Features = FLOW) -> DataFrame:
@@ -109,12 +109,37 @@ def score_problem_requests(
     return project.table("problem_predictions").store(scored.drop(*features.names))
 
 
+def _responses(data_dir: str, responder: Responder, bodies: Table) -> DataFrame:
+    """One response per valid request. They are also written to ``bodies`` as JSON, one per line."""
+    valid = requests.accepted(_parsed_requests(bodies.folder.spark, data_dir))
+    responses = checkpoint(responder.respond(valid).drop("received_at"))
+    bodies.replace(responses.select(response_body().alias("body")))
+    return responses
+
+
+def answer_requests(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    binary_model: str | None = None,
+    multiclass_model: str | None = None,
+    detect_drift: bool = True,
+) -> DataFrame:
+    """Replay the stored requests: each gets its predictions in row order and a drift flag, also as JSON.
+
+    Models are given as ``name`` or ``name@version`` and default to those in use, so a candidate can
+    be tried on real requests before scoring is pointed at it.
+    """
+    workspace = Workspace(spark, work_dir)
+    stored = serving_models(data_dir, workspace, {BINARY: binary_model, MULTICLASS: multiclass_model})
+    responder = Responder({prob_id: entry.model for prob_id, entry in stored.items()}, detect_drift)
+    return _responses(data_dir, responder, workspace.table("responses", "text"))
+
+
 def constant_responses(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, detect_drift: bool = True
 ) -> DataFrame:
     """The answers that need no model, as a baseline. They are also written as JSON, one per line."""
-    valid = requests.accepted(_parsed_requests(spark, data_dir))
-    responses = checkpoint(Responder(detect_drift=detect_drift).respond(valid).drop("received_at"))
-    bodies = responses.select(response_body().alias("body"))
-    Workspace(spark, work_dir).table("constant_responses", "text").replace(bodies)
-    return responses
+    bodies = Workspace(spark, work_dir).table("constant_responses", "text")
+    return _responses(data_dir, Responder(detect_drift=detect_drift), bodies)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH, FLOW, STATE
+from tabloop.ml.trees import balanced_weight
 from tabloop.operators import missing_values, sampling
 from tabloop.operators.frames import null_non_finite
 from tabloop.operators.sampling import SEED, VALIDATION_SEED
@@ -36,6 +37,12 @@ def pseudo_aware_kfold(
     return sampling.with_pseudo_rows(sampling.stratified_kfold(real, ["row_id"], "label", folds, seed), pseudo)
 
 
+def balanced_weights(spark: SparkSession, data_dir: str, *, table: str = "train_multi") -> DataFrame:
+    """A weight for every labelled row that lets all classes count equally, in place of resampling them."""
+    labelled = Inputs(spark, data_dir).table(table).select("row_id", "label").dropna(subset="label")
+    return labelled.withColumn("weight", balanced_weight(labelled, "label"))
+
+
 def inject_missing_patterns(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Flows with each combination of categories blanked in its own 2%; ``pattern`` lists their numbers."""
     rows = Inputs(spark, data_dir).table("train_multi")

@@ -47,12 +47,12 @@ def in_pieces(spark, odd_dir, work_dir, tmp_path, monkeypatch):
 
 
 def crashing(run):
-    def run_and_crash(pace, stream, folder, handle):
+    def run_and_crash(pace, stream, folder, handle, **options):
         def handle_and_crash(arrived, epoch):
             handle(arrived, epoch)
             raise RuntimeError("made-up crash")
 
-        run(pace, stream, folder, handle_and_crash)
+        run(pace, stream, folder, handle_and_crash, **options)
 
     return run_and_crash
 
@@ -65,6 +65,34 @@ def test_a_ledger_ignores_replays_and_folds_its_parts(spark, work_dir):
     assert (tuples(ledger.read()), len(table.parts())) == ([(0, 4), (1, 4)], 2)
 
 
+def test_a_ledger_leaves_folded_parts_alone_until_their_level_is_full(spark, work_dir):
+    table = Workspace(spark, work_dir).table("totals")
+    ledger = Ledger(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2)
+    history = []
+    for epoch in range(6):
+        ledger.add(spark.range(1).selectExpr("id", "1L as n"), epoch)
+        history.append(table.parts())
+    assert [len(parts) for parts in history] == [1, 1, 2, 1, 2, 2]
+    assert history[3][0] == history[5][0]
+    assert tuples(ledger.read()) == [(0, 6)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (captures.stream_distinct_vectors, "captured_rows"),
+        (captures.stream_drift_l1, "captured_rows"),
+        (captures.stream_drift_monitor, "captured_rows"),
+        (requests.stream_capture_requests, "requests"),
+    ],
+)
+def test_a_stream_to_which_nothing_has_come_returns_no_rows(spark, tiny_dir, tmp_path, work_dir, job, table):
+    (tmp_path / f"{table}.parquet").mkdir()
+    for name in ("train_binary.parquet", "train_multi.parquet"):
+        (tmp_path / name).symlink_to(Path(tiny_dir, name))
+    assert job(spark, str(tmp_path), work_dir).collect() == []
+
+
 def test_a_following_stream_picks_up_new_files_until_it_is_stopped(spark, tiny_dir, tmp_path, work_dir):
     source = tmp_path / "captured_rows.parquet"
     source.mkdir()
@@ -133,6 +161,7 @@ def test_streamed_responses_equal_the_batch_scores(spark, in_pieces, odd_dir, od
         answers = [row[2] if row[3] is None else row[3] for row in scored if row[0] == response.request_no]
         expected = (answers, None) if response.prob_id == "prob-1" else (None, answers)
         assert (response.scores, response.classes) == expected
+    assert tuples(batch_requests.answer_requests(spark, odd_dir, work_dir)) == tuples(responses)
     n_rejected = spark.read.parquet(f"{work_dir}/streams/scoring/quarantine").count()
     assert n_rejected + responses.count() == len(odd_duck.sql("SELECT DISTINCT request_no FROM requests"))
 
