@@ -25,6 +25,8 @@ CLUSTERS = 100
 MAX_STEPS = 100
 SETTLED_SHARE = 0.02
 DISTANCES_PER_BLOCK = 50_000
+# A generous bound on the rounding of a distance, as a share of the terms that it is summed from.
+ROUNDING = 1e-12
 _SUM_COLUMNS = ["cluster", "slot", "text", "amount"]
 
 
@@ -39,20 +41,31 @@ class Centres:
     def _points(self, numbers: pa.Array, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return as_matrix(numbers, self.means.shape[1]), as_matrix(hashes, self.modes.shape[1])
 
+    def _nearest_in_block(self, numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Unscaled features span too many digits to trust a matrix product with close calls.
+
+        It settles the rows with one clear winner, and the others are summed column by column.
+        """
+        penalties = np.zeros((len(numbers), len(self.means)))
+        for values, modes in zip(hashes.T, self.modes.T):
+            penalties += self.gamma * (values[:, None] != modes)
+        terms = penalties + (numbers**2).sum(axis=1)[:, None] + (self.means**2).sum(axis=1)
+        rough, error = terms - numbers @ (2 * self.means.T), ROUNDING * terms
+        is_beaten = rough - error > (rough + error).min(axis=1)[:, None]
+        nearest, is_close = rough.argmin(axis=1), (~is_beaten).sum(axis=1) > 1
+        if is_close.any():
+            exact = penalties[is_close]
+            for values, means in zip(numbers[is_close].T, self.means.T):
+                exact += (values[:, None] - means) ** 2
+            nearest[is_close] = exact.argmin(axis=1)
+        return nearest
+
     def nearest(self, numbers: pa.Array, hashes: pa.Array) -> np.ndarray:
-        """Summed column by column: unscaled features span too many digits for the matrix-product form."""
+        """Each row's nearest centre; the first of them in a tie."""
         numbers, hashes = self._points(numbers, hashes)
-        nearest = np.empty(len(numbers), dtype=np.int64)
-        step = max(DISTANCES_PER_BLOCK // len(self.means), 1)
-        for start in range(0, len(numbers), step):
-            block = slice(start, start + step)
-            distances = np.zeros((len(numbers[block]), len(self.means)))
-            for values, modes in zip(hashes[block].T, self.modes.T):
-                distances += self.gamma * (values[:, None] != modes)
-            for values, means in zip(numbers[block].T, self.means.T.copy()):
-                distances += (values[:, None] - means) ** 2
-            nearest[block] = distances.argmin(axis=1)
-        return nearest
+        n_blocks = len(numbers) * len(self.means) // DISTANCES_PER_BLOCK + 1
+        blocks = zip(np.array_split(numbers, n_blocks), np.array_split(hashes, n_blocks))
+        return np.concatenate([self._nearest_in_block(*block) for block in blocks])
 
     def distance(self, numbers: pa.Array, hashes: pa.Array, cluster: np.ndarray) -> np.ndarray:
         numbers, hashes = self._points(numbers, hashes)

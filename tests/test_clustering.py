@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabloop.ml.cluster_labels import ClusterLabeller
 from tabloop.ml.kmeans import CentreCells
-from tabloop.ml.prototypes import k_prototypes
+from tabloop.ml.prototypes import Centres, k_prototypes
 from tabloop.problems import Features, Problem
 from tests.support import frame, pandas_of, tuples
 
@@ -26,6 +27,16 @@ def test_a_tie_goes_to_the_first_centre_for_every_copy():
     assert set(cells.nearest(np.tile(point, (101, 1)))) == {0}
 
 
+def test_small_differences_decide_between_prototypes_beside_a_huge_feature():
+    generator = np.random.default_rng(0)
+    means, numbers = (generator.normal(size=(n, 3)) for n in (100, 2_000))
+    means[::2, 0] = numbers[::2, 0] = 2.0**32
+    modes, hashes = (generator.integers(3, size=(n, 2)) for n in (100, 2_000))
+    distances = ((numbers[:, None] - means) ** 2).sum(axis=2) + 0.5 * (hashes[:, None] != modes).sum(axis=2)
+    found = Centres(means, modes, gamma=0.5).nearest(pa.array(numbers.tolist()), pa.array(hashes.tolist()))
+    assert (found == distances.argmin(axis=1)).all()
+
+
 def test_labels_pass_to_nearby_rows_even_incomplete_ones(spark):
     train = [(n, "u" if n % 2 else "v", n % 2 * 100.0 + n / 100, 1.0, "odd" if n % 2 else "even") for n in range(200)]
     train = frame(spark, train, f"{SCHEMA}, label string")
