@@ -41,7 +41,7 @@ def _batch_chunks(rows: DataFrame, wanted: Lookup, batch: Sequence[str], feature
     """The chunks of at least the ``wanted`` batches, each in random order. A ``row_pos`` occurs once per batch."""
     if wanted.is_small:
         # No shuffle is needed to leave out the other batches before their rows are binned.
-        rows = wanted.join(rows, batch, "left_semi")
+        rows = wanted.matching(rows, batch, prune_by="batch_id")
     chunk = F.expr(f"row_pos div {two_sample.CHUNK_ROWS}")
     order = F.expr(ticket(["batch_id", "row_pos"], "holdout", seed))
     return checkpoint(two_sample.chunked(rows, features, batch, chunk, order))

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloop.functions.columns import quoted
+from tabloop.functions.columns import literal, quoted
 from tabloop.operators.frames import align_columns, checkpoint
 from tabloop.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.tabloop.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 PIECES_PER_PARTITION = 4
+MAX_PUSHED_VALUES = 1_000
 
 
 def _bytes_held(value: str, kind: T.DataType) -> str:
@@ -66,6 +67,19 @@ class Lookup:
             joined = salted_join(rows, self.frame, keys, how)
         return align_columns(joined, list(dict.fromkeys([*rows.columns, *joined.columns])))
 
+    def matching(self, rows: DataFrame, keys: Sequence[str], prune_by: str) -> DataFrame:
+        """The rows whose keys are in the lookup.
+
+        A join alone reads all of ``rows``. If the lookup has few values of the text or integer key
+        ``prune_by``, they also become a filter, with which a scan skips the files and pages that lack them.
+        """
+        if self.is_small:
+            values = self.frame.select(prune_by).dropna().distinct().take(MAX_PUSHED_VALUES + 1)
+            if len(values) <= MAX_PUSHED_VALUES:
+                listed = ", ".join(literal(value) for [value] in values) or "null"
+                rows = rows.where(f"{quoted(prune_by)} in ({listed})")
+        return self.join(rows, keys, "left_semi")
+
 
 def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as its size calls for.

@@ -71,7 +71,7 @@ def stream_drift_l1(
     def update(arrived: DataFrame, epoch: int) -> None:
         delta = checkpoint(profile.count(arrived))
         counts.add(delta, epoch)
-        touched = Lookup.of(delta.select(*BATCH).distinct()).join(counts.table.read(), BATCH, "left_semi")
+        touched = Lookup.of(delta.select(*BATCH).distinct()).matching(counts.table.read(), BATCH, prune_by="batch_id")
         distances.add(profile.distances(profile.add_up(touched)), epoch)
 
     stream = _traffic_stream(inputs).select(*BATCH, *FLOW.categories, domain.served_problem().alias("problem"))
@@ -108,7 +108,8 @@ def stream_drift_monitor(
         new = checkpoint(arrived.select(*batch).distinct())
         known = new.unionByName(sampled.table.read().select(*batch)) if sampled.table.exists() else new
         sampled.add(in_sample(arrived, known), epoch)
-        rows = Lookup.of(new.select(*VERSION).distinct()).join(sampled.table.read(), VERSION, "left_semi")
+        versions = Lookup.of(new.select(*VERSION).distinct())
+        rows = versions.matching(sampled.table.read(), VERSION, prune_by="captured_version")
         pairs = sample_pairs(rows, VERSION, sample_size, partners, seed).drop("partner_no")
         replace_version_scores(scores, checkpoint(pair_accuracies(rows, pairs, FLOW, VERSION, seed)))
         scores.remove_superseded()

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloop.operators.frames import align_columns, checkpoint, collect_bounded, n_partitions
-from tabloop.operators.joins import BROADCAST_SETTING, Lookup, salted_join, with_group_values
+from tabloop.operators.joins import BROADCAST_SETTING, MAX_PUSHED_VALUES, Lookup, salted_join, with_group_values
 from tabloop.operators.ordering import positions, running_totals
 from tests.support import frame, setting, tuples
 
@@ -35,6 +35,18 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
     assert max(loads) < 500
 
 
+@pytest.mark.parametrize("n_values", [0, 3, MAX_PUSHED_VALUES + 1])
+def test_few_wanted_keys_reach_the_scan_and_many_are_all_found_too(spark, work_dir, n_values):
+    named = spark.range(3_000).withColumns(
+        {"side": F.col("id") % 2, "name": F.format_string("it's ${%d}", F.expr("id div 2"))}
+    )
+    named.write.parquet(work_dir)
+    wanted = Lookup.of(named.where(f"side = 0 and id < {2 * n_values}").drop("id"))
+    found = wanted.matching(spark.read.parquet(work_dir), ["side", "name"], prune_by="name")
+    assert tuples(found, "id") == [(2 * n,) for n in range(n_values)]
+    assert ("In(name" in found._jdf.queryExecution().executedPlan().toString()) == (n_values == 3)
+
+
 def test_group_values_leave_null_keys_out(spark):
     rows = frame(spark, [("a",), ("a",), (None,)], "key string")
     assert tuples(with_group_values(rows, ["key"], F.count("*").alias("n"))) == [(None, None), ("a", 2), ("a", 2)]
