@@ -105,20 +105,27 @@ class Registry:
         self, problem: Problem, name: str, model: TreeModel, dictionary: Dictionary, score: float | None
     ) -> StoredModel:
         """Save a model with its dictionaries and inputs as the next version of its name, and record the run."""
+        return self.add_version(problem, name, model, self.save(name, model, dictionary), score)
+
+    def save(self, name: str, model: TreeModel, dictionary: Dictionary) -> dict:
+        """Write a model's files and say where they are. Nobody finds them until ``add_version`` lists them."""
         home, folder = self._home(name), uuid.uuid4().hex
         parts = {f"trees-{index}": part for index, part in enumerate(model.parts)}
         saves = [partial(trees.save, (home / folder / part).path) for part, trees in parts.items()]
         side_by_side(self.spark, partial(Table(home / folder / "dictionary").replace, dictionary.table), *saves)
-        card = {
+        return {"folder": folder, "type": type(model.parts[0]).__name__, "parts": list(parts)}
+
+    def add_version(
+        self, problem: Problem, name: str, model: TreeModel, saved: dict, score: float | None
+    ) -> StoredModel:
+        """Make the files of ``save`` the next version of the name, and record the run."""
+        card = saved | {
             "problem": problem.name,
-            "folder": folder,
-            "type": type(model.parts[0]).__name__,
-            "parts": list(parts),
             "signature": asdict(model.signature),
             "params": asdict(model.params),
             "validation_score": score,
         }
-        version = Journal(home / "versions").add(card)
+        version = Journal(self._home(name) / "versions").add(card)
         results = {"validation_score": score, "best_n_trees": model.n_trees, "model_version": version}
         self.record_run(problem, name, name, model.params, metric=model.signature.metric, **results)
         return self.load(name, version)

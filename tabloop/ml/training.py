@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tabloop.operators.frames import checkpoint, union_all
 from tabloop.operators.metrics import confusion_matrix
 from tabloop.operators.sampling import ALWAYS_TRAINS, FOLDS, VALIDATION_SEED, class_sizes
 from tabloop.problems import Problem
-from tabloop.session import concurrently
+from tabloop.session import concurrently, side_by_side
 
 
 def model_name(problem: Problem, params: TreeParams, *tags: str) -> str:
@@ -23,6 +24,12 @@ def model_name(problem: Problem, params: TreeParams, *tags: str) -> str:
     return "_".join([problem.name, params.family, *(["balanced"] if params.balanced else []), *tags])
 
 
+def _out_of_fold(examples: DataFrame, fold_models: dict[int, TreeModel]) -> DataFrame:
+    """Every fold's rows as predicted by the model that left that fold out."""
+    unseen = (model.predict(examples.where(F.col("fold") == fold)) for fold, model in fold_models.items())
+    return checkpoint(union_all(unseen).drop(VECTOR, LABEL))
+
+
 @dataclass(frozen=True)
 class Tuned:
     """The outcome of a search. ``sizes`` counts the examples by split or by fold."""
@@ -51,8 +58,12 @@ class Trainer:
         return examples.where("split = 'train'"), examples.where("split = 'test'")
 
     def _register(self, name: str, model: TreeModel, validated: DataFrame) -> StoredModel:
-        score = validation_score(validated, self.signature)
-        return self.registry.register(self.problem, name, model, self.prepared.dictionary, score)
+        saved, score = side_by_side(
+            self.registry.spark,
+            partial(self.registry.save, name, model, self.prepared.dictionary),
+            partial(validation_score, validated, self.signature),
+        )
+        return self.registry.add_version(self.problem, name, model, saved, score)
 
     def _record(self, name: str, trials: Sequence[Trial], metric: str) -> None:
         for trial in trials:
@@ -112,9 +123,12 @@ class Trainer:
         self._record(name, trials, "log_loss" if self.problem.is_classification else "rmse")
 
         best = best_trial(trials, higher_is_better=False)
-        unseen = (model.predict(examples.where(F.col("fold") == fold)) for fold, model in best.fold_models.items())
-        out_of_fold = checkpoint(union_all(unseen).drop(VECTOR, LABEL))
-        stored = self._register(name, fit_trees(examples, self.signature, best.params), out_of_fold)
+        refitted, out_of_fold = side_by_side(
+            self.registry.spark,
+            partial(fit_trees, examples, self.signature, best.params),
+            partial(_out_of_fold, examples, best.fold_models),
+        )
+        stored = self._register(name, refitted, out_of_fold)
         stored.table("out_of_fold").replace(out_of_fold)
         return Tuned(stored, trials, best, sizes)
 
