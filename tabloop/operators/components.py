@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloop.operators.frames import checkpoint
+from tabloop.operators.frames import checkpoint, checkpoint_as_table
 from tabloop.operators.joins import Lookup, with_group_values
 
 _NODE = ["graph", "node"]
@@ -36,7 +36,7 @@ def _contract_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.distinct().mapInArrow(_contract_blocks, edges.schema))
+    return edges.distinct().mapInArrow(_contract_blocks, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -66,9 +66,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, graph: str, key: st
     edges = links.where("src != dst").select(
         F.col(graph).alias("graph"), F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
     )
-    edges = _contracted(edges)
+    edges = checkpoint(_contracted(edges))
     while not _are_stars(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
+        edges = checkpoint_as_table(_contracted(_small_star(_large_star(edges))))
     rooted = nodes.join(edges.toDF(graph, key, "component"), [graph, key], "left")
     return rooted.withColumn("component", F.coalesce("component", key))
 

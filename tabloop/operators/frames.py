@@ -1,5 +1,6 @@
 """Small general steps: aligning columns, cutting lineage and fetching results of checked size."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -62,6 +63,18 @@ def n_partitions(stored: DataFrame) -> int:
     return stored.rdd.getNumPartitions()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Cut the lineage between the steps of a loop of joins, by writing Parquet to the shared folder.
+
+    A plain checkpoint inherits its plan's size estimate, and every join multiplies estimates. Within
+    a few steps the planner would spend minutes on numbers of millions of digits. Files have a real size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_dir(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_for_passes(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
     """Checkpoint the input of many passes, merging partitions that are too small to be worth a task."""
     stored = checkpoint(rows)

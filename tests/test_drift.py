@@ -67,6 +67,8 @@ def test_components_of_long_chains_and_hubs_are_found_across_tasks(spark):
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
         found = components.connected_components(members, linked, "g", "id")
     assert dict(tuples(found, "id", "component")) == reachable_minimum(nodes, links)
+    # An estimate that compounds from step to step soon takes the planner longer than the work itself.
+    assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**128
 
 
 @pytest.mark.parametrize("size", [6, 5_000, None])
