@@ -1,61 +1,44 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by a distributed union-find made of joins.
 
-The number of steps grows with the logarithm of a component's size, not with its diameter, so long
-chains are no problem. Between steps every task also contracts the edges that it happens to hold.
+Each round hooks every node to its smallest neighbour, halves the paths of the resulting forest and
+moves the other edges up that forest (Liu and Tarjan, 2019). The number of rounds grows with the
+logarithm of a component's size, not with its diameter, so long chains are no problem.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tabloop.operators.frames import checkpoint, checkpoint_as_table
+from tabloop.operators.frames import checkpoint, checkpoint_as_table, scratch_tables
 from tabloop.operators.joins import Lookup, with_group_values
 
-_NODE = ["graph", "node"]
 
+def _downward(links: DataFrame) -> DataFrame:
+    return links.where("src != dst").selectExpr("greatest(src, dst) as node", "least(src, dst) as other")
 
-def _contract_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each block of edges by edges that lead straight to the smallest node reachable in it."""
-    for block in blocks:
-        parents = {}
 
-        def root(node: tuple, parents: dict = parents) -> tuple:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
+def _lifted(edges: DataFrame, parents: Lookup, progress: Observation) -> DataFrame:
+    """The edge to a node's parent now leads to its grandparent; any other edge joins the parents of its ends."""
+    edges = parents.join(edges, ["node"], "inner")
+    edges = parents.narrowed(lambda frame: frame.toDF("other", "above")).join(edges, ["other"])
+    edges = edges.observe(progress, F.expr("count_if(other != parent or above is not null) as moved"))
+    return _downward(edges.selectExpr("if(other = parent, node, parent) as src", "coalesce(above, other) as dst"))
 
-        for graph, node, other in zip(*(column.to_pylist() for column in block.columns)):
-            low, high = sorted([root((graph, node)), root((graph, other))])
-            if low != high:
-                parents[high] = low
-        edges = [{"graph": node[0], "node": node[1], "other": root(node)[1]} for node in parents]
-        yield pa.RecordBatch.from_pylist(edges, block.schema)
 
+def find_roots(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it reaches over the undirected links ``src`` to ``dst``.
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return edges.distinct().mapInArrow(_contract_blocks, edges.schema)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie every node's larger neighbours to the smallest of it and its neighbours."""
-    lowest = Lookup.of(edges.groupBy("graph", F.expr("node as other")).agg(F.min("other").alias("lowest")))
-    return lowest.join(edges, ["graph", "other"]).selectExpr("graph", "node", "coalesce(lowest, other) as other")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie every node and its smaller neighbours to the smallest of those."""
-    tied = with_group_values(checkpoint(edges), _NODE, F.min("other").alias("lowest"))
-    return tied.selectExpr("graph", "if(other = lowest, node, other) as node", "lowest as other")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether each node with an edge to a smaller one has no other edge at all."""
-    ends = edges.select("graph", F.posexplode(F.array("other", "node")).alias("is_larger", "node"))
-    degrees = ends.groupBy(*_NODE).agg(F.expr("max(is_larger) = 1 and count(*) > 1 as unsettled"))
-    return degrees.where("unsettled").isEmpty()
+    Nodes are of any type that can be ordered. Roots themselves are not listed.
+    """
+    with scratch_tables(links.sparkSession) as keep:
+        edges = keep(_downward(links))
+        while True:
+            parents = Lookup.stored(keep(edges.groupBy("node").agg(F.min("other").alias("parent"))))
+            progress = Observation()
+            edges = keep(_lifted(edges, parents, progress))
+            if not progress.get.get("moved"):
+                return checkpoint_as_table(parents.frame.toDF("node", "root"))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, graph: str, key: str) -> DataFrame:
@@ -63,14 +46,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, graph: str, key: st
 
     Each value of the column ``graph`` is a graph of its own.
     """
-    edges = links.where("src != dst").select(
-        F.col(graph).alias("graph"), F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
-    )
-    edges = checkpoint(_contracted(edges))
-    while not _are_stars(edges):
-        edges = checkpoint_as_table(_contracted(_small_star(_large_star(edges))))
-    rooted = nodes.join(edges.toDF(graph, key, "component"), [graph, key], "left")
-    return rooted.withColumn("component", F.coalesce("component", key))
+    ends = (F.struct(F.col(graph).alias("graph"), F.col(end).alias("key")).alias(end) for end in ("src", "dst"))
+    roots = find_roots(links.select(*ends)).select("node.graph", "node.key", "root.key").toDF(graph, key, "component")
+    return nodes.join(roots, [graph, key], "left").withColumn("component", F.coalesce("component", key))
 
 
 def mark_main_component(members: DataFrame, graph: str) -> DataFrame:

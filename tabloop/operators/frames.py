@@ -1,17 +1,21 @@
 """Small general steps: aligning columns, cutting lineage and fetching results of checked size."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import cells, finite, literal_array, quoted
-from tabloop.session import shared_dir
+from tabloop.session import overridden, shared_dir
+from tabloop.sources.files import Location, temporary_folder
 
 MAX_COLLECTED_ROWS = 100_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Keep = Callable[[DataFrame], DataFrame]
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
@@ -63,16 +67,31 @@ def n_partitions(stored: DataFrame) -> int:
     return stored.rdd.getNumPartitions()
 
 
+def _write_step(rows: DataFrame, folder: Location) -> DataFrame:
+    spark = rows.sparkSession
+    with overridden(spark, SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
-    """Cut the lineage between the steps of a loop of joins, by writing Parquet to the shared folder.
+    """Cut the lineage by writing Parquet to the shared folder, where it stays until the application ends.
 
-    A plain checkpoint inherits its plan's size estimate, and every join multiplies estimates. Within
-    a few steps the planner would spend minutes on numbers of millions of digits. Files have a real size.
+    Unlike a plain checkpoint the files are compressed, can be read by column and have a real size; a
+    checkpoint inherits its plan's estimate, which every join multiplies. The shuffle files behind the
+    table are freed as soon as it is written.
     """
-    spark = rows.sparkSession
-    path = f"{shared_dir(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_step(rows, temporary_folder(rows.sparkSession, "step") / "rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A ``checkpoint_as_table`` whose tables are removed at the end of the ``with`` block."""
+    folder = temporary_folder(spark, "scratch")
+    try:
+        yield lambda rows: _write_step(rows, folder / uuid.uuid4().hex)
+    finally:
+        folder.remove()
 
 
 def checkpoint_for_passes(rows: DataFrame, min_rows_per_task: int) -> DataFrame:

@@ -17,6 +17,7 @@ from tabloop.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.tabloop.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
+ENTRY_BYTES = 32
 PIECES_PER_PARTITION = 4
 MAX_PUSHED_VALUES = 1_000
 
@@ -51,7 +52,7 @@ class Lookup:
     def stored(cls, frame: DataFrame) -> Self:
         """Measure a frame that is cheap to read again."""
         row_bytes = " + ".join(_bytes_held(quoted(f.name), f.dataType) for f in frame.schema)
-        [[size]] = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+        [[size]] = frame.selectExpr(f"coalesce(sum({ENTRY_BYTES} + {row_bytes}), 0)").collect()
         limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
         return cls(frame, size <= limit)
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tabloop.session import shared_dir
+
 
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
@@ -20,6 +22,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The path with its file system, for readers that do not know Spark's default one."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -38,6 +45,12 @@ class Location:
         system, path = self._resolve()
         system.delete(path, True)
 
+    def create_until_exit(self) -> None:
+        """Make the folder, and have it deleted when the application ends."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
     def read_json(self) -> dict:
         system, path = self._resolve()
         stream = system.open(path)
@@ -59,6 +72,13 @@ class Location:
             raise FileExistsError(self.path)
 
 
+def temporary_folder(spark: SparkSession, prefix: str) -> Location:
+    """A new folder that all executors can reach and that lasts as long as the application."""
+    folder = Location(spark, f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder
+
+
 class Journal:
     """JSON documents numbered from 1, of which the last is the current one. One writer at a time."""
 
