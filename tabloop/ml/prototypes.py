@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import as_text, is_complete, quoted
-from tabloop.ml.kmeans import MIN_POINTS_PER_TASK, as_matrix
+from tabloop.ml.kmeans import MIN_POINTS_PER_TASK
+from tabloop.operators.arrow import as_matrix
 from tabloop.operators.frames import checkpoint_for_passes, per_column
 from tabloop.operators.sampling import SEED, sample_rows
 from tabloop.problems import Features

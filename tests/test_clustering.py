@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from tabloop.ml.cluster_labels import ClusterLabeller
-from tabloop.ml.kmeans import CentreCells
+from tabloop.ml.kmeans import CentreCells, Clusters
 from tabloop.ml.prototypes import Centres, k_prototypes
 from tabloop.problems import Features, Problem
 from tests.support import frame, pandas_of, tuples
@@ -27,6 +27,16 @@ def test_a_tie_goes_to_the_first_centre_for_every_copy():
     assert set(cells.nearest(np.tile(point, (101, 1)))) == {0}
 
 
+def test_k_means_goes_on_until_it_has_settled_and_warns_if_it_may_not(spark, caplog):
+    values = np.linspace(0, 1, 200) ** 3
+    points = frame(spark, [([value],) for value in values], "point array<double>")
+    Clusters.fit(points, k=6, width=1, max_steps=10)
+    assert "not settled after 10 steps" in caplog.text
+    centres = CentreCells(*Clusters.fit(points, k=6, width=1).cells.value).centres.ravel()
+    nearest = np.abs(values[:, None] - centres).argmin(axis=1)
+    assert centres == pytest.approx([values[nearest == cluster].mean() for cluster in range(6)])
+
+
 def test_small_differences_decide_between_prototypes_beside_a_huge_feature():
     generator = np.random.default_rng(0)
     means, numbers = (generator.normal(size=(n, 3)) for n in (100, 2_000))
