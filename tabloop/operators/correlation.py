@@ -1,6 +1,6 @@
 """Pearson correlations, each over the rows where both of its columns are present."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import finite, index_in, item_at
+from tabloop.functions.columns import finite, item_at
 from tabloop.operators.encoders import MAX_INDICATORS
-from tabloop.operators.frames import align_columns, checkpoint, null_non_finite
+from tabloop.operators.frames import align_columns, checkpoint, collect_bounded, null_non_finite
+from tabloop.operators.joins import Lookup
+from tabloop.session import shuffle_partitions
 
 STRONG_CORRELATION = 0.8
 # A spread below this share of the raw sum of squares has lost too many digits and is summed again.
@@ -116,17 +118,27 @@ def correlated_columns(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy(F.col("column_a").alias("column_name")).agg(partners.alias("correlated"))
 
 
-def redundant_columns(matrix: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns that are strongly correlated with an earlier one, the first of which is named in ``repeats``."""
-    later, earlier = (index_in(F.col(side), columns) for side in ("column_a", "column_b"))
-    pairs = matrix.where(F.col("is_correlated") & (earlier < later))
-    return pairs.groupBy(F.col("column_a").alias("column_name")).agg(item_at(F.min(earlier), columns).alias("repeats"))
+def redundant_columns(matrix: DataFrame, columns: Sequence[str], dropped: Collection[str] = ()) -> dict[str, str]:
+    """The columns that are strongly correlated with an earlier one that stays, each with the first such.
+
+    A column stays unless it is ``dropped`` anyway or is itself redundant.
+    """
+    pairs = matrix.where("is_correlated").select("column_a", "column_b")
+    strong = set(map(tuple, collect_bounded(pairs, "correlated pairs", len(columns) ** 2)))
+    staying, repeats = [], {}
+    for name in columns:
+        if partners := [earlier for earlier in staying if (name, earlier) in strong]:
+            repeats[name] = partners[0]
+        elif name not in dropped:
+            staying.append(name)
+    return repeats
 
 
 def indicator_correlations(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Correlate the indicators ``<column>=<category>`` with each other and with a numeric label.
 
-    Indicators exclude each other, so all correlations follow from one count per category.
+    Indicators exclude each other, so all correlations follow from one count per category. The result is
+    their full grid, which is why their number is limited.
     """
     y = F.expr(finite(label))
     [[total, labelled, mean, deviation]] = rows.select(F.count("*"), F.count(y), F.avg(y), F.stddev_pop(y)).collect()
@@ -140,15 +152,15 @@ def indicator_correlations(rows: DataFrame, column: str, label: str) -> DataFram
     )
     if categories.count() > MAX_INDICATORS:
         raise ValueError(f"more than {MAX_INDICATORS} indicator columns")
-    everyone = categories.select(F.collect_list(F.struct("column_a", "root_odds"))).scalar()
-    product = F.col("root_odds") * F.col("other.root_odds")
-    is_same = F.col("column_a") == F.col("other.column_a")
-    among = categories.withColumn("others", everyone).withColumn("other", F.explode("others"))
+    grid = categories.selectExpr("column_a", "root_odds", "column_a is not null as in_grid")
+    others = Lookup.stored(grid.toDF("column_b", "other_root_odds", "in_grid"))
+    product = F.col("root_odds") * F.col("other_root_odds")
+    among = others.join(grid.repartition(shuffle_partitions(rows.sparkSession), "column_a"), ["in_grid"], "inner")
     among = among.select(
         "column_a",
-        F.col("other.column_a").alias("column_b"),
+        "column_b",
         F.lit(total).cast("long").alias("n"),
-        F.when(product.isNotNull() & is_same, 1.0).otherwise(-product).alias("r"),
+        F.when(product.isNotNull() & F.expr("column_a = column_b"), 1.0).otherwise(-product).alias("r"),
     )
     itself = rows.sparkSession.range(1).select(F.lit(label), F.lit(1.0 if deviation else None))
     with_label = categories.selectExpr("column_a", "lift * labelled_root_odds as r").union(itself)

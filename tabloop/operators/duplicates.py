@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import is_complete, vector_key
-from tabloop.operators.frames import checkpoint, collect_bounded, null_non_finite
+from tabloop.operators.frames import checkpoint, null_non_finite
 from tabloop.operators.joins import Lookup
 from tabloop.problems import Features
 
@@ -34,7 +34,7 @@ def _ballots(
     The vector is given by its key ``_vector``, or else by its values. A few labels are counted side
     by side, which takes one shuffle. Many take a second one.
     """
-    labels = [row[0] for row in collect_bounded(rows.select(label).dropna().distinct(), f"classes in {label}")]
+    labels = [row[0] for row in rows.select(label).dropna().distinct().take(MAX_PIVOTED_LABELS + 1)]
     rows = _voting_rows(rows, features, label, keep_incomplete)
     vector = ["_vector"] if keyed else features.names
     if 0 < len(labels) <= MAX_PIVOTED_LABELS:

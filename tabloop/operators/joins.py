@@ -100,7 +100,9 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str)
     hot = F.broadcast(checkpoint(salts.where("_salts > 1")))
 
     n_salts = F.coalesce("_salts", F.lit(1))
-    left = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.xxhash64("*"), n_salts))
+    # The partition tells equal rows apart, and unlike a row number it is the same when a task is run again.
+    spread = F.xxhash64("*", F.spark_partition_id())
+    left = rows.join(hot, "_key", "left").withColumn("_salt", F.when(n_salts > 1, F.pmod(spread, n_salts)).otherwise(0))
     right = side.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     joined = left.drop("_key", "_salts").join(right.drop("_key", "_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabloop.functions.columns import is_finite
 from tabloop.functions.probabilities import probability_of
 from tabloop.operators.frames import checkpoint, list_all
-from tabloop.operators.joins import with_group_values
+from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.operators.ordering import running_totals
 
 MIN_PROBABILITY = 1e-15
@@ -47,9 +47,14 @@ def rmse(actual: Column, predicted: Column) -> Column:
     return F.sqrt(F.avg((actual - predicted) ** 2))
 
 
+def row_log_loss(actual: Column, probs: Column, classes: Sequence) -> Column:
+    """The negative log probability of the true class."""
+    return -F.log(F.greatest(probability_of(probs, actual, classes), F.lit(MIN_PROBABILITY)))
+
+
 def log_loss(actual: Column, probs: Column, classes: Sequence) -> Column:
-    """Aggregate: the mean negative log probability of the true class."""
-    return F.avg(-F.log(F.greatest(probability_of(probs, actual, classes), F.lit(MIN_PROBABILITY))))
+    """Aggregate: the mean of ``row_log_loss``."""
+    return F.avg(row_log_loss(actual, probs, classes))
 
 
 def classification_report(rows: DataFrame, classes: Sequence, groups: Sequence[str] = ()) -> DataFrame:
@@ -71,13 +76,10 @@ def confusion_matrix(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Rows per ``actual`` and ``predicted`` class, zeros included, and their ``rate`` in the actual class."""
     cell = [*groups, "actual", "predicted"]
     counts = checkpoint(rows.groupBy(*cell).agg(F.count("*").alias("n_rows")))
-    classes = counts.select(*groups, F.explode(F.array("actual", "predicted")).alias("name"))
-    grid = (
-        classes.groupBy(*groups)
-        .agg(F.collect_set("name").alias("names"))
-        .withColumn("actual", F.explode("names"))
-        .select(*groups, "actual", F.explode("names").alias("predicted"))
-    )
+    classes = counts.select(*groups, F.explode(F.array("actual", "predicted")).alias("actual"))
+    classes = Lookup.of(classes.distinct().withColumn("_group", F.struct(F.lit(0), *groups)))
+    columns = classes.narrowed(lambda frame: frame.selectExpr("_group", "actual as predicted"))
+    grid = columns.join(classes.frame, ["_group"], "inner").drop("_group")
     in_class = F.sum("n_rows").over(Window.partitionBy(*groups, "actual"))
     return grid.join(counts, cell, "left").fillna(0, ["n_rows"]).withColumn("rate", F.try_divide("n_rows", in_class))
 

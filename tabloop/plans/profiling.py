@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabloop.domain import FLOW, MULTICLASS, PAYMENT
 from tabloop.functions.columns import finite
+from tabloop.functions.columns import index_in, item_at
 from tabloop.operators import correlation, distributions, profiles, quantiles
 from tabloop.operators.encoders import category_shares
 from tabloop.operators.frames import checkpoint, collect_bounded
@@ -125,10 +126,10 @@ def prune_columns(
     Returns the verdict on every numeric feature.
     """
     rows = Inputs(spark, data_dir).table(table)
-    zeros = profiles.zero_counts(rows, FLOW.numeric).select("column_name", "zero_share")
-    redundant = correlation.redundant_columns(correlation.correlation_matrix(rows, FLOW.numeric), FLOW.numeric)
-    is_dropped = (F.col("zero_share") > max_zero_share).eqNullSafe(True) | F.col("repeats").isNotNull()
-    verdicts = checkpoint(zeros.join(redundant, "column_name", "left").withColumn("is_dropped", is_dropped))
-    dropped = [verdict.column_name for verdict in collect_bounded(verdicts.where("is_dropped"), "columns")]
-    Workspace(spark, work_dir).table(f"pruned/{table}").replace(rows.drop(*dropped))
-    return verdicts
+    zeros = checkpoint(profiles.zero_counts(rows, FLOW.numeric).select("column_name", "zero_share"))
+    sparse = [name for name, _ in collect_bounded(zeros.where(F.col("zero_share") > max_zero_share), "columns")]
+    repeats = correlation.redundant_columns(correlation.correlation_matrix(rows, FLOW.numeric), FLOW.numeric, sparse)
+    Workspace(spark, work_dir).table(f"pruned/{table}").replace(rows.drop(*sparse, *repeats))
+    name = F.col("column_name")
+    repeated = item_at(index_in(name, FLOW.numeric), [repeats.get(own) for own in FLOW.numeric]).cast("string")
+    return zeros.withColumns({"repeats": repeated, "is_dropped": name.isin([*sparse, *repeats])})

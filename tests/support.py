@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ def start_session():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -128,3 +129,8 @@ def flow(**changes):
 def request_body(request_id, flows, columns=FLOW.names):
     rows = [[values.get(name) for name in columns] for values in flows]
     return json.dumps({"id": request_id, "rows": rows, "columns": list(columns)})
+
+
+def rows_in_files(*folder):
+    """The rows of all Parquet files under a folder, whether or not a table still counts them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(*folder).rglob("*.parquet"))

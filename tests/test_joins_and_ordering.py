@@ -35,6 +35,13 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
     assert max(loads) < 500
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_salted_join_spreads_even_rows_that_are_equal_throughout(spark):
+    copies = checkpoint(spark.range(0, 800, numPartitions=16).selectExpr("0L as key"))
+    joined = salted_join(copies, spark.range(1).toDF("key"), ["key"], "inner")
+    assert joined.groupBy(F.spark_partition_id()).count().where("count > 500").isEmpty() and joined.count() == 800
+
+
 @pytest.mark.parametrize("n_values", [0, 3, MAX_PUSHED_VALUES + 1])
 def test_few_wanted_keys_reach_the_scan_and_many_are_all_found_too(spark, work_dir, n_values):
     named = spark.range(3_000).withColumns(

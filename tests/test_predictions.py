@@ -24,6 +24,18 @@ def test_the_override_includes_its_threshold(spark):
     assert [row[1] for row in tuples(rows, "confidence", cautious)] == ["Malware", "Attack", "Normal"]
 
 
+def test_the_gate_closes_at_its_threshold_and_stays_open_without_a_score(spark):
+    rows = frame(spark, [(None, "Malware"), (0.5, "Malware"), (0.51, "Malware")], "attack double, predicted string")
+    gated = predictions.gate(F.col("predicted"), F.col("attack"), "Normal")
+    assert [row[1] for row in tuples(rows, "attack", gated)] == ["Malware", "Normal", "Malware"]
+
+
+def test_top_classes_break_ties_in_class_order(spark):
+    scores = frame(spark, [([0.1, 0.3, 0.3, 0.3],), ([0.2, 0.0, 0.1, 0.7],)], "probs array<double>")
+    top = predictions.with_top_classes(scores, "abcd").drop("probs")
+    assert tuples(top) == [("b", "c", 0.3, 0.3, 0.3), ("d", "a", 0.7, 0.2, 0.1)]
+
+
 def test_tied_scores_count_half_and_one_class_has_no_auc(spark):
     rows = [("m", 0, 0.1), ("m", 0, 0.4), ("m", 1, 0.4), ("m", 1, 0.8), ("n", 1, 0.5)]
     found = metrics.roc_auc(frame(spark, rows, "model string, y int, p double"), F.col("y") == 1, F.col("p"), ["model"])

@@ -3,9 +3,10 @@ import pandas as pd
 import pytest
 
 from tabloop.catalog import duckdb_sql
-from tabloop.operators import distributions, quantiles
-from tabloop.operators.correlation import correlation_matrix
+from tabloop.operators import distributions, profiles, quantiles
+from tabloop.operators.correlation import correlation_matrix, redundant_columns
 from tabloop.plans import logs, profiling
+from tabloop.problems import Features
 from tests.support import frame, pandas_of, setting, tuples
 
 
@@ -89,3 +90,33 @@ def test_latency_percentiles_are_within_their_error_bounds(spark, data_dir, duck
         if group.request_time.notna().any():
             for value, level in [(row.p50, 0.5), (row.p95, 0.95), (row.p99, 0.99)]:
                 assert_near_quantile(value, group.request_time.dropna(), level, 0.005)
+
+
+def test_whiskers_end_at_the_last_values_within_the_fences(spark):
+    """The quartiles are 2 and 6, so the fences are at -4 and 12."""
+    rows = frame(spark, [(float(x),) for x in (-5, 1, 2, 3, 4, 5, 6, 12, 17)] + [(None,)], "x double")
+    columns = ["n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
+    assert tuples(quantiles.box_stats(rows, ["x"]), *columns) == [(9, 5, 2, 4, 6, 1, 12, 2)]
+
+
+def test_a_contingency_table_has_empty_cells_and_ranks_by_frequency(spark):
+    rows = frame(spark, [("b", 0), ("b", 0), ("b", 0), ("b", 1), ("a", 1), (None, 0), ("a", None)], "c string, y int")
+    cells = tuples(profiles.contingency(rows, ["c"], "y"), "category_rank", "category", "y", "n_rows", "share")
+    assert cells == [(1, "b", 0, 3, 0.75), (1, "b", 1, 1, 0.25), (2, "a", 0, None, None), (2, "a", 1, 1, 1.0)]
+
+
+def test_column_health_counts_gaps_and_categories_that_training_lacks(spark):
+    train = frame(spark, [("a", 1.0), ("b", 1.0)], "c string, x double")
+    captured = frame(spark, [("a", 1.0), ("new", np.nan), ("new", np.inf), (None, 2.0)], "c string, x double")
+    assert tuples(profiles.column_health(train, captured, Features.of(["x"], ["c"]))) == [
+        ("captured", "c", 4, 1, 0.25, 2, 0.75),
+        ("captured", "x", 4, 2, 0.5, 2, None),
+        ("train", "c", 2, 0, 0.0, 2, 0.0),
+        ("train", "x", 2, 0, 0.0, 1, None),
+    ]
+
+
+def test_a_column_is_redundant_only_beside_one_that_stays(spark):
+    pairs = [("b", "a", True), ("c", "b", True), ("c", "a", False)]
+    matrix = frame(spark, pairs, "column_a string, column_b string, is_correlated boolean")
+    assert (redundant_columns(matrix, "abc"), redundant_columns(matrix, "abc", ["a"])) == ({"b": "a"}, {"c": "b"})
