@@ -1,26 +1,22 @@
 """Comparing captured batches, with each other and with training, by how well they can be told apart."""
 
-import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloop.domain import BATCH
 from tabloop.functions.columns import item_at
 from tabloop.functions.numbers import equal_width_bin, portion_ceiled
 from tabloop.ml import two_sample
-from tabloop.ml.signature import Signature
-from tabloop.ml.trees import TreeParams, fit_trees
-from tabloop.operators.dictionary import Dictionary
-from tabloop.operators.frames import checkpoint, collect_bounded
+from tabloop.ml.tree_params import TreeParams
+from tabloop.operators.frames import checkpoint
 from tabloop.operators.joins import Lookup, with_group_values
-from tabloop.operators.metrics import accuracy
 from tabloop.operators.ordering import running_totals
-from tabloop.operators.sampling import SEED, TEST_SHARE, random_split, ticket
+from tabloop.operators.sampling import SEED, TEST_SHARE, ticket
 from tabloop.problems import Features
-from tabloop.session import concurrently
 
-MAX_TREE_PAIRS = 1_000
 OVERLAP_BELOW = 0.98
 # The accuracy histogram: its range and bins, and where alike batches end and drifted ones begin.
 HISTOGRAM_LOW, HISTOGRAM_HIGH, HISTOGRAM_BINS = 0.6, 1.0, 20
@@ -47,71 +43,50 @@ def _batch_chunks(rows: DataFrame, wanted: Lookup, batch: Sequence[str], feature
     return checkpoint(two_sample.chunked(rows, features, batch, chunk, order))
 
 
-def _bayes_accuracies(
-    rows: DataFrame, members: Lookup, batch: Sequence[str], features: Features, seed: int
-) -> DataFrame:
-    """All pairs at once. Every chunk holds out its share, rounded so that the pair's total is exact."""
-    chunks = _batch_chunks(rows, members, batch, features, seed)
-    uses = running_totals(members.join(chunks.drop("bins"), batch, "inner"), ["test_id"], ["side", "chunk"], ["n_rows"])
-    before, share = F.col("n_rows_before"), two_sample.HOLDOUT_SHARE
-    n_valid = portion_ceiled(before + F.col("n_rows"), share) - portion_ceiled(before, share)
-    quotas = Lookup.of(uses.select(*batch, "chunk", "test_id", "side", n_valid.alias("n_valid")))
-    samples = two_sample.hold_out(quotas.join(chunks, [*batch, "chunk"], "inner"), F.col("n_valid"), features)
-    return two_sample.accuracies(samples, features)
-
-
-def _tree_accuracies(
-    rows: DataFrame, members: Lookup, batch: Sequence[str], features: Features, params: TreeParams
-) -> DataFrame:
-    """One distributed tree model per pair. It also sees interactions, at many times the cost."""
-    tests = collect_bounded(members.frame.where("side = 0").select("test_id"), "pairs for trees", MAX_TREE_PAIRS)
-    samples = checkpoint(members.join(rows.select(*batch, "row_pos", *features.names), batch, "inner"))
-    signature = Signature.of(features, "side", (0, 1), Dictionary.fit(samples, features.categories))
-    keys = ["side", "batch_id", "row_pos"]
-    split = random_split(samples, keys, two_sample.HOLDOUT_SHARE, params.seed, within=["test_id"])
-    examples = signature.examples(split, ["test_id", "split"], encoded=False)
-
-    def measure(test_id: int) -> tuple[int, int, float]:
-        own = examples.where(F.col("test_id") == test_id)
-        scored = fit_trees(own.where("split = 'train'"), signature, params).predict(own.where("split = 'test'"))
-        return test_id, *scored.select(F.count("*"), accuracy(F.col("side"), F.col("predicted"))).collect()[0]
-
-    spark = rows.sparkSession
-    measured = concurrently(spark, measure, [test.test_id for test in tests])
-    sizes = samples.groupBy("test_id").agg(F.count("*").alias("n_rows"), F.sum("side").alias("n_side_1"))
-    results = spark.createDataFrame(measured, "test_id long, n_valid long, accuracy double").join(sizes, "test_id")
-    return results.withColumn("majority_share", two_sample.majority_share())
-
-
 def pair_accuracies(
     rows: DataFrame,
     pairs: DataFrame,
     features: Features,
     groups: Sequence[str],
     seed: int = SEED,
-    trees: TreeParams | None = None,
+    trees: TreeParams = two_sample.PAIR_TREES,
+    max_fit_rows: int = two_sample.MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Add to each pair its ``n_rows``, ``n_valid``, ``majority_share`` and holdout ``accuracy``.
+    """Add to each pair its ``n_rows``, ``n_valid``, ``majority_share`` and the holdout ``accuracy`` of its trees.
 
-    Higher means less alike; for alike batches it is about the majority share. With ``trees``, a
-    tree model takes the place of naive Bayes.
+    Higher means less alike; for alike batches it is about the majority share. All pairs are fitted in
+    one plan, each on ``max_fit_rows`` of a side at most. Every chunk holds out its share, rounded so that
+    the pair's total is exact.
     """
     tests, members = _tests(pairs, groups)
     batch = [*groups, "batch_id"]
-    if trees:
-        results = _tree_accuracies(rows, members, batch, features, trees)
-    else:
-        results = _bayes_accuracies(rows, members, batch, features, seed)
+    chunks = _batch_chunks(rows, members, batch, features, seed)
+    uses = members.join(chunks.drop("cells"), batch, "inner")
+    uses = running_totals(uses, ["test_id"], ["side", "chunk"], ["n_rows"])
+    before, share = F.col("n_rows_before"), two_sample.HOLDOUT_SHARE
+    n_valid = portion_ceiled(before + F.col("n_rows"), share) - portion_ceiled(before, share)
+    quotas = Lookup.of(uses.select(*batch, "chunk", "test_id", "side", n_valid.alias("n_valid")))
+    samples = two_sample.hold_out(quotas.join(chunks, [*batch, "chunk"], "inner"), F.col("n_valid"), features)
+    results = two_sample.accuracies(samples, features, trees, max_fit_rows)
     return tests.join(results, "test_id").select(*pairs.columns, "n_rows", "n_valid", "majority_share", "accuracy")
 
 
+def with_partner_lists(batches: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add to each batch the ``partners`` that it was compared with and their ``accuracies``; empty lists if none."""
+    tests = F.sort_array(F.collect_list(F.struct("partner_no", "batch_b", "accuracy"))).alias("tests")
+    listed = batches.join(scores.groupBy("prob_id", F.expr("batch_a as batch_id")).agg(tests), list(BATCH), "left")
+    return listed.selectExpr(
+        *batches.columns, "nvl(tests.batch_b, array()) as partners", "nvl(tests.accuracy, array()) as accuracies"
+    )
+
+
 def separating_features(rows: DataFrame, pairs: DataFrame, features: Features, groups: Sequence[str]) -> DataFrame:
-    """Per group and column: its weight in the pairs' classifiers, from 0 (none) to 1 (separates alone)."""
+    """Per group and column: its importance in the pairs' classifiers, as the gain per row of its splits."""
     tests, members = _tests(pairs, groups)
     batch = [*groups, "batch_id"]
     chunks = members.join(_batch_chunks(rows, members, batch, features, SEED), batch, "inner")
-    classifiers = two_sample.fit(two_sample.tally(two_sample.hold_out(chunks, F.lit(0), features), features), features)
-    weights = classifiers.select("test_id", F.posexplode("associations").alias("feature", "weight"))
+    classifiers = two_sample.fit(two_sample.hold_out(chunks, F.lit(0), features), features)
+    weights = classifiers.select("test_id", F.posexplode("gains").alias("feature", "weight"))
     pooled = checkpoint(
         weights.join(tests, "test_id")
         .groupBy(*groups, item_at(F.col("feature"), features.names).alias("column_name"))
@@ -152,16 +127,11 @@ def support_overlap(
     training = two_sample.hold_out(training.selectExpr("*", "0L as test_id", "0 as side"), n_valid, features)
     every_test = F.explode(F.lit(list(range(tests.frame.count()))).cast("array<long>"))
 
-    # All first classifiers have the same training side, so it is tallied once.
-    shared = two_sample.tally(training, features).withColumn("test_id", every_test)
-    first = two_sample.fit(shared.unionByName(two_sample.tally(captured, features)), features)
-    judged = Lookup.of(first.select("test_id", "weights")).join(
-        training.withColumn("test_id", every_test), ["test_id"], "inner"
-    )
-    floor = F.lit(math.log((1 - overlap_below) / overlap_below))
-    overlap = judged.select(
-        "test_id", "side", *(two_sample.rows_above(part, floor, features).alias(part) for part in ("train", "valid"))
-    )
+    training = training.withColumn("test_id", every_test)
+    first = two_sample.fit(training.unionByName(captured), features, replace(two_sample.PAIR_TREES, balanced=True))
+    judged = Lookup.of(first.drop("gains")).join(training, ["test_id"], "inner")
+    unclear = {part: two_sample.rows_above(part, 1 - overlap_below, features) for part in ("train", "valid")}
+    overlap = judged.withColumns(unclear).drop("classifier")
 
     report = tests.frame.join(two_sample.accuracies(overlap.unionByName(captured), features), "test_id")
     n_overlap = F.col("n_rows") - F.col("n_side_1")

@@ -1,0 +1,161 @@
+"""Gradient boosting as a series of Spark aggregations, one per round, over all training rows.
+
+MLlib's boosting knows only two classes, no leaf limit and no patience, and takes a job per tree level.
+Here equal examples are merged, binned and stored in blocks along with their current margins. In each pass
+tasks sum gradient histograms over their blocks, a tree of shuffles adds them up, and splits are chosen
+from the total, whose size depends on the model alone.
+"""
+
+import logging
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing
+from itertools import starmap
+from statistics import fmean
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabloop.ml.ensemble import Binning, Ensemble, Tree, add_trees
+from tabloop.ml.signature import LABEL, VECTOR, Signature
+from tabloop.ml.tree_growth import Block, Growth, Pass, until_stalled
+from tabloop.ml.tree_params import TreeParams
+from tabloop.operators.arrow import as_matrix, sorted_groups
+from tabloop.operators.frames import n_partitions, scratch_tables, stack
+from tabloop.operators.sampling import sample_rows
+from tabloop.session import concurrently, shuffle_partitions
+
+log = logging.getLogger(__name__)
+
+BLOCK_ROWS = 8_192
+QUANTILE_SAMPLE_ROWS = 20_000
+# Tasks apply the newest trees themselves. After this many rounds the stored margins catch up.
+ROUNDS_PER_REWRITE = 16
+FAN_IN = 16
+
+_BLOCKS = "block long, bins binary, labels binary, trains binary, validates binary, margins binary"
+_SUMS = "block long, loss double, sums binary"
+
+
+def _record(block: Block, margins: np.ndarray) -> pa.RecordBatch:
+    arrays = dict(zip(Block._fields[1:], block[1:]), margins=margins)
+    return pa.record_batch({"block": [block.number]} | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _binned(batches: Iterator[pa.RecordBatch], start: Ensemble) -> Iterator[pa.RecordBatch]:
+    for rows in sorted_groups(batches, ["block"]):
+        bins = start.binning.apply(as_matrix(rows[VECTOR], len(start.binning.edges)))
+        columns = (rows[name].to_numpy() for name in (LABEL, "trains", "validates"))
+        yield _record(Block(rows["block"][0].as_py(), bins, *columns), start.margins(bins))
+
+
+def _opened(
+    batches: Iterator[pa.RecordBatch], kind: np.dtype, newest: list[Tree]
+) -> Iterator[tuple[Block, np.ndarray]]:
+    """Each stored block, whose bins are of this ``kind``, and its margins with the ``newest`` trees added."""
+    for batch in batches:
+        for number, *stored in zip(*batch.columns):
+            kinds = kind, float, np.int64, np.int64, float
+            bins, labels, trains, validates, margins = (np.frombuffer(a.as_py(), k) for a, k in zip(stored, kinds))
+            block = Block(number.as_py(), bins.reshape(-1, len(labels)), labels, trains, validates)
+            yield block, add_trees(margins.reshape(-1, len(labels)), newest, block.bins)
+
+
+def _added(parts: Iterator[tuple[int, float, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """One row of ``_SUMS`` for all the parts, named after the last."""
+    number, loss, sums = None, 0.0, np.float64(0)
+    for number, own_loss, own_sums in parts:
+        loss, sums = loss + own_loss, sums + own_sums
+    if number is not None:
+        yield pa.record_batch({"block": [number], "loss": [loss], "sums": [sums.astype(np.float32).tobytes()]})
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, float, np.ndarray]]:
+    for batch in batches:
+        for number, loss, sums in zip(*batch.columns):
+            yield number.as_py(), loss.as_py(), np.frombuffer(sums.as_buffer(), np.float32)
+
+
+class _Fit:
+    """One model being boosted on its stored blocks."""
+
+    def __init__(self, train: DataFrame, valid: DataFrame | None, signature: Signature, params: TreeParams):
+        self.spark = train.sparkSession
+        self._storage = ExitStack()
+        sides = {True: train} if valid is None else {True: train, False: valid}
+        examples = stack({trains: rows.select(VECTOR, LABEL) for trains, rows in sides.items()}, "is_train")
+        examples = examples.groupBy(VECTOR, LABEL).agg(
+            F.count_if("is_train").alias("trains"), F.count_if(~F.col("is_train")).alias("validates")
+        )
+        with scratch_tables(self.spark) as keep:
+            examples = keep(examples.withColumn("ticket", F.xxhash64(VECTOR, LABEL)))
+            sizes = (f"sum(if({LABEL} = {index}, trains, 0))" for index in range(len(signature.classes or ())))
+            totals = "count(*)", "sum(validates)", f"try_divide(sum({LABEL} * trains), sum(trains))", *sizes
+            [[n_examples, self.n_valid, mean, *class_sizes]] = examples.selectExpr(*totals).collect()
+            if mean is None:
+                raise ValueError("there are no rows to train on")
+            sample = sample_rows(examples.where("trains > 0"), ["ticket"], QUANTILE_SAMPLE_ROWS, params.seed)
+            sample = as_matrix(sample.select(VECTOR).toArrow()[VECTOR], len(signature.features.names))
+            known = {slot: np.arange(1.0, count + 1) for slot, count in signature.category_slots().items()}
+            self.growth = Growth(Binning.of(sample, known), np.array(class_sizes), float(np.float32(mean)), params)
+
+            n_blocks, start = math.ceil(n_examples / BLOCK_ROWS), self.growth.model
+            dealt = examples.withColumn("block", F.pmod("ticket", F.lit(n_blocks)))
+            dealt = dealt.repartitionById(min(n_blocks, shuffle_partitions(self.spark)), F.col("block").cast("int"))
+            ordered = dealt.sortWithinPartitions("block", "ticket")
+            self._store(ordered.mapInArrow(lambda batches: _binned(batches, start), _BLOCKS))
+
+    def _store(self, blocks: DataFrame) -> None:
+        with self._storage.pop_all():
+            self._blocks = self._storage.enter_context(scratch_tables(self.spark))(blocks)
+        self._n_tasks, self._n_stored_trees = n_partitions(self._blocks), len(self.growth.model.trees)
+
+    def _run(self, work: Pass) -> tuple[float, np.ndarray]:
+        model = self.growth.model
+        kind, newest = model.binning.dtype, model.trees[self._n_stored_trees :]
+        if len(newest) >= ROUNDS_PER_REWRITE * len(model.base):
+            self._store(self._blocks.mapInArrow(lambda rows: starmap(_record, _opened(rows, kind, newest)), _BLOCKS))
+            return self._run(work)
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _added((own.number, *work.sums(own, margins)) for own, margins in _opened(batches, kind, newest))
+
+        partial, n_parts = self._blocks.mapInArrow(summed, _SUMS), self._n_tasks
+        while n_parts > FAN_IN:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            gathered = partial.repartition(n_parts, "block").sortWithinPartitions("block")
+            partial = gathered.mapInArrow(lambda batches: _added(_parts(batches)), _SUMS)
+        _, losses, sums = zip(*_parts(partial.toArrow().sort_by("block").to_batches()))
+        loss = sum(losses) / max(self.n_valid, 1)
+        return loss if model.n_classes else math.sqrt(loss), np.sum(sums, axis=0, dtype=float)
+
+    def losses(self) -> Iterator[float]:
+        """The log-loss or RMSE of the validation rows after each further round; 0 if there are none."""
+        return self.growth.losses(self._run)
+
+    def close(self) -> None:
+        self._storage.close()
+
+
+def boost_together(
+    sets: Sequence[tuple[DataFrame, DataFrame | None]], signature: Signature, params: TreeParams
+) -> list[tuple[Ensemble, list[float]]]:
+    """Boost a model per pair of training and validation examples, in step, until their mean loss has stalled.
+
+    Returns each model as of the round with the lowest mean loss, and its own loss in every round taken.
+    """
+    spark, history = sets[0][0].sparkSession, []
+    with ExitStack() as open_fits:
+        fits = concurrently(spark, lambda pair: open_fits.enter_context(closing(_Fit(*pair, signature, params))), sets)
+        running = [fit.losses() for fit in fits]
+
+        def next_round(_: int) -> float:
+            history.append(concurrently(spark, next, running))
+            return fmean(history[-1])
+
+        curve, best = until_stalled(map(next_round, range(params.n_trees)), params.patience)
+    if params.patience and len(curve) - best < params.patience:
+        log.warning("boosting reached its ceiling of %d rounds before the validation loss stalled", params.n_trees)
+    return [(fit.growth.model.first_rounds(best), list(losses)) for fit, losses in zip(fits, zip(*history))]

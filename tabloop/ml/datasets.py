@@ -13,7 +13,7 @@ from tabloop.ml.trees import TreeModel
 from tabloop.operators import sampling
 from tabloop.operators.dictionary import Dictionary, dictionary_entries
 from tabloop.operators.duplicates import WINNER, dedup_by_vote, drop_conflicts
-from tabloop.operators.frames import align_columns, checkpoint, null_non_finite, stack
+from tabloop.operators.frames import align_columns, checkpoint, collect_bounded, null_non_finite, stack
 from tabloop.problems import Features, Problem
 from tabloop.session import side_by_side
 from tabloop.sources.outputs import Workspace
@@ -61,13 +61,17 @@ class PreparedSet:
         self._dictionary = workspace.table(f"prepared/{problem.name}/{variant}/dictionary")
         self.revision = revision or self._rows.journal.latest()
 
-    def save(self, rows: DataFrame, dictionary: Dictionary, features: Features, keys: Sequence[str]) -> None:
+    def save(self, rows: DataFrame, dictionary: Dictionary, features: Features, **notes) -> None:
         """The rows are written last and name their dictionaries, so a stop halfway mixes nothing up."""
-        notes = {"dictionary": self._dictionary.replace(dictionary.table), "keys": keys, **asdict(features)}
+        notes |= {"dictionary": self._dictionary.pin(self._dictionary.replace(dictionary.table)), **asdict(features)}
         part = "fold" if "fold" in rows.columns else "split"
         rows = align_columns(rows, [*(name for name in rows.columns if name != part), part])
         self.revision = self._rows.replace(rows, [part], **notes)
 
+    def pin(self) -> None:
+        """Keep this revision loadable when the set is prepared again."""
+        self._rows.pin(self.revision)
+
     @cached_property
     def _notes(self) -> dict:
         return self._rows.journal.read(self.revision)["notes"]
@@ -76,6 +80,11 @@ class PreparedSet:
     def keys(self) -> list[str]:
         return self._notes["keys"]
 
+    @property
+    def source(self) -> str | None:
+        """What the set was prepared from, as ``prepare`` was told."""
+        return self._notes.get("source") if self.revision else None
+
     @cached_property
     def dictionary(self) -> Dictionary:
         """The dictionaries of the category columns and of the label."""
@@ -84,8 +93,11 @@ class PreparedSet:
     @cached_property
     def signature(self) -> Signature:
         features = Features(tuple(self._notes["names"]), tuple(self._notes["categories"]))
-        target = self.problem.target
-        classes = list(sampling.class_sizes(self.rows(), target)) if self.problem.is_classification else None
+        target, classes = self.problem.target, None
+        if self.problem.is_classification:
+            label = F.col("category").cast(self.rows().schema[target].dataType)
+            labels = self.dictionary.table.where(F.col("column_name") == target).select(label)
+            classes = sorted(name for [name] in collect_bounded(labels, f"classes in {target}"))
         return Signature.of(features, target, classes, self.dictionary)
 
     def rows(self, fold: int | None = None) -> DataFrame:
@@ -106,8 +118,9 @@ class PreparedSet:
         if pseudo is None:
             return real.withColumn("is_pseudo", F.lit(False))
         features = self.signature.features
-        pseudo = align_columns(pseudo, [*features.names, self.problem.target])
-        return sampling.with_pseudo_rows(real, self.dictionary.encode(pseudo, features.categories))
+        # Encoding comes first, while the rows' own keys can still spread copies of a vector over tasks.
+        encoded = self.dictionary.encode(pseudo, features.categories)
+        return sampling.with_pseudo_rows(real, align_columns(encoded, [*features.names, self.problem.target]))
 
 
 def labelled_rows(rows: DataFrame, problem: Problem, only_labels: Sequence | None = None) -> DataFrame:
@@ -153,6 +166,7 @@ def prepare(
     variant: str = "holdout",
     recipe: Recipe = Recipe(),
     external: DataFrame | None = None,
+    source: str | None = None,
 ) -> PreparedSet:
     """Append external rows, settle duplicates, apply the hook, stack, encode, divide and store."""
     keys = [problem.key]
@@ -160,7 +174,7 @@ def prepare(
     if external is not None:
         keys = ["is_external", problem.key]
         rows = append_external(rows, labelled_rows(external, problem, recipe.only_labels))
-    labels = dictionary_entries(rows, problem.label_columns)
+    labelled = rows
 
     rows = _settle_duplicates(rows, problem, keys, recipe)
     if recipe.hook:
@@ -168,7 +182,10 @@ def prepare(
     names = problem.features.names
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     categories = tuple(name for name in names if name in (*problem.features.categories, *texts))
-    entries = dictionary_entries(rows, categories).unionByName(labels)
+    if rows is labelled:
+        entries = dictionary_entries(rows, [*categories, *problem.label_columns])
+    else:
+        entries = dictionary_entries(rows, categories).unionByName(dictionary_entries(labelled, problem.label_columns))
     dictionary, rows = side_by_side(
         workspace.spark, partial(Dictionary.from_entries, entries), partial(_divide, rows, problem, keys, recipe)
     )
@@ -179,5 +196,5 @@ def prepare(
     rows = dictionary.encode(dictionary.encode(rows, categories), problem.label_columns, suffix="_idx")
 
     prepared = PreparedSet(workspace, problem, variant)
-    prepared.save(rows, dictionary, Features(names, categories), keys)
+    prepared.save(rows, dictionary, Features(names, categories), keys=keys, source=source)
     return prepared

@@ -5,33 +5,23 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import cached_property, partial
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import literal_array
 from tabloop.ml.signature import Signature
-from tabloop.ml.trees import TreeModel, TreeParams
+from tabloop.ml.tree_params import TreeParams
+from tabloop.ml.trees import FAMILIES, TreeModel
 from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.metrics import best_runs
 from tabloop.problems import Problem
-from tabloop.session import concurrently, side_by_side
+from tabloop.session import side_by_side
 from tabloop.sources.files import Journal, Location
 from tabloop.sources.outputs import Table, Workspace
 
-MODEL_TYPES = {
-    kind.__name__: kind
-    for kind in (
-        GBTClassificationModel,
-        GBTRegressionModel,
-        RandomForestClassificationModel,
-        RandomForestRegressionModel,
-    )
-}
 RUN_SCHEMA = """
     run_id string, experiment string, run_name string, started_at timestamp, params map<string, string>,
-    metric string, validation_score double, trial_score double, best_n_trees int, model_version int
+    metric string, scored_on string, validation_score double, trial_score double, best_n_trees int, model_version int
 """
 
 
@@ -50,12 +40,12 @@ class StoredModel:
 
     @cached_property
     def signature(self) -> Signature:
-        return Signature.from_json(self.card["signature"])
+        return Signature.from_json(self.card["signature"], self.dictionary)
 
     @cached_property
     def model(self) -> TreeModel:
-        parts = concurrently(self.folder.spark, MODEL_TYPES[self.card["type"]].load, self._part_paths())
-        return TreeModel(self.signature, TreeParams(**self.card["params"]), parts)
+        params = TreeParams(**self.card["params"])
+        return TreeModel(self.signature, params, FAMILIES[params.family].load(self.folder, self.signature))
 
     @cached_property
     def dictionary(self) -> Dictionary:
@@ -65,15 +55,9 @@ class StoredModel:
         """A table kept beside the model."""
         return Table(self.folder / name)
 
-    def _part_paths(self) -> list[str]:
-        return [(self.folder / part).path for part in self.card["parts"]]
-
     def importances(self) -> DataFrame:
-        """Every input's number of splits and share of the total gain, from the saved node tables."""
-        nodes = self.folder.spark.read.parquet(*(f"{path}/data" for path in self._part_paths()))
-        splits = nodes.where("nodeData.leftChild >= 0").selectExpr(
-            "nodeData.split.featureIndex as slot", "nodeData.gain * nodeData.rawCount as gain"
-        )
+        """Every input's number of splits and share of the total gain."""
+        splits = self.model.trees.splits(self.folder)
         names = literal_array(self.signature.features.names)
         inputs = self.folder.spark.sql(f"select posexplode({names}) as (slot, column_name)")
         totals = splits.groupBy("slot").agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))
@@ -101,33 +85,35 @@ class Registry:
     def _pointer(self, problem_name: str) -> Journal:
         return Journal(self.folder / "pointers" / problem_name)
 
-    def register(
-        self, problem: Problem, name: str, model: TreeModel, dictionary: Dictionary, score: float | None
-    ) -> StoredModel:
+    def register(self, problem: Problem, name: str, model: TreeModel, score: float | None) -> StoredModel:
         """Save a model with its dictionaries and inputs as the next version of its name, and record the run."""
-        return self.add_version(problem, name, model, self.save(name, model, dictionary), score)
+        return self.add_version(problem, name, model, self.save(name, model), score)
 
-    def save(self, name: str, model: TreeModel, dictionary: Dictionary) -> dict:
-        """Write a model's files and say where they are. Nobody finds them until ``add_version`` lists them."""
-        home, folder = self._home(name), uuid.uuid4().hex
-        parts = {f"trees-{index}": part for index, part in enumerate(model.parts)}
-        saves = [partial(trees.save, (home / folder / part).path) for part, trees in parts.items()]
-        side_by_side(self.spark, partial(Table(home / folder / "dictionary").replace, dictionary.table), *saves)
-        return {"folder": folder, "type": type(model.parts[0]).__name__, "parts": list(parts)}
+    def save(self, name: str, model: TreeModel) -> str:
+        """Write a model's files and return their folder. Nobody finds them until ``add_version`` lists them."""
+        folder_name = uuid.uuid4().hex
+        folder = self._home(name) / folder_name
+        save_dictionary = partial(Table(folder / "dictionary").replace, model.signature.dictionary.table)
+        side_by_side(self.spark, save_dictionary, partial(model.trees.save, folder))
+        return folder_name
 
     def add_version(
-        self, problem: Problem, name: str, model: TreeModel, saved: dict, score: float | None
+        self, problem: Problem, name: str, model: TreeModel, folder: str, score: float | None, scored_on: str = ""
     ) -> StoredModel:
-        """Make the files of ``save`` the next version of the name, and record the run."""
-        card = saved | {
+        """Make the files of ``save`` the next version of the name, and record the run.
+
+        ``scored_on`` names the rows behind the score. Only scores on the same rows can be compared.
+        """
+        card = {
+            "folder": folder,
             "problem": problem.name,
-            "signature": asdict(model.signature),
+            "signature": model.signature.to_json(),
             "params": asdict(model.params),
             "validation_score": score,
         }
         version = Journal(self._home(name) / "versions").add(card)
-        results = {"validation_score": score, "best_n_trees": model.n_trees, "model_version": version}
-        self.record_run(problem, name, name, model.params, metric=model.signature.metric, **results)
+        results = {"metric": model.signature.metric, "scored_on": scored_on, "validation_score": score}
+        self.record_run(problem, name, name, model.params, best_n_trees=model.n_trees, model_version=version, **results)
         return self.load(name, version)
 
     def load(self, name: str, version: int | None = None, problem: Problem | None = None) -> StoredModel:
@@ -154,9 +140,10 @@ class Registry:
         """All recorded runs of a problem. Tuning trials have a ``trial_score`` and no model."""
         return self.spark.read.schema(RUN_SCHEMA).json((self.folder / "runs" / problem.name).path)
 
-    def best(self, problem: Problem) -> StoredModel:
-        """The model of the recorded run with the best validation score."""
-        [found] = best_runs(self.runs(problem), [problem.name], problem.is_classification).collect()
+    def best(self, problem: Problem, scored_on: str = "") -> StoredModel:
+        """The model with the best validation score, among the recorded runs that were scored on the same rows."""
+        runs = self.runs(problem).where(F.col("scored_on") == scored_on)
+        [found] = best_runs(runs, [problem.name], problem.is_classification).collect()
         if found.best is None:
             raise LookupError(f"{problem.name} has no run with a validation score")
         return self.load(found.best.experiment, found.best.model_version, problem)

@@ -1,50 +1,54 @@
 """How a table's columns become the input of a tree model."""
 
-import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloop.functions.columns import as_text, finite, index_in, literal, literal_array, quoted
+from tabloop.functions.columns import finite, index_in, literal, quoted
+from tabloop.ml.ensemble import MISSING
 from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.frames import checkpoint_for_passes, require_columns
 from tabloop.problems import Features
 
 VECTOR = "_features"
 LABEL = "_label"
-MAX_BINS = 32
-# MLlib's trees refuse NaN. A value below all others lets one split set the missing rows apart.
-MISSING = -sys.float_info.max / 4
 MIN_ROWS_PER_TASK = 10_000
+_CODE = "_as_code"
 
 
 @dataclass(frozen=True)
 class Signature:
-    """A model's ordered input columns, its classes (none for regression) and its category levels.
+    """A model's ordered input columns, its classes (none for regression) and its category dictionary.
 
-    A tree can tell ``MAX_BINS`` levels of a column apart. The commonest categories get one each,
-    listed in ``levels`` with their dictionary codes; rare, unseen and null ones share the last.
+    Every category of the dictionary is a level of its own, its code plus one. Null and unseen values are
+    level 0. ``levels`` has each column's number of categories and a checksum of their codes.
     """
 
     features: Features
     target: str
     classes: tuple | None
-    levels: dict[str, dict[str, int]]
+    levels: dict[str, list[int]]
+    dictionary: Dictionary = field(compare=False, repr=False)
 
     @classmethod
     def of(cls, features: Features, target: str, classes: Sequence | None, dictionary: Dictionary) -> Self:
-        levels = dictionary.commonest(features.categories, MAX_BINS - 1)
-        return cls(features, target, None if classes is None else tuple(classes), levels)
+        summaries = dictionary.table.groupBy("column_name").agg(F.count("*"), F.bit_xor(F.xxhash64("category", "code")))
+        found = {name: summary for name, *summary in summaries.collect()}
+        levels = {name: found.get(name, [0, 0]) for name in features.categories}
+        return cls(features, target, None if classes is None else tuple(classes), levels, dictionary)
+
+    def to_json(self) -> dict:
+        columns = {"features": asdict(self.features), "target": self.target}
+        return columns | {"classes": self.classes, "levels": self.levels}
 
     @classmethod
-    def from_json(cls, document: dict) -> Self:
+    def from_json(cls, document: dict, dictionary: Dictionary) -> Self:
         features = Features(**{role: tuple(names) for role, names in document["features"].items()})
         classes = None if document["classes"] is None else tuple(document["classes"])
-        return cls(features, document["target"], classes, document["levels"])
+        return cls(features, document["target"], classes, document["levels"], dictionary)
 
     @property
     def is_binary(self) -> bool:
@@ -55,38 +59,34 @@ class Signature:
         """What the model's validation score measures."""
         return "rmse" if self.classes is None else "auc" if self.is_binary else "accuracy"
 
-    def _slot(self, name: str, encoded: bool) -> str:
-        if name not in self.levels:
-            return f"coalesce({finite(name)}, {literal(MISSING)})"
-        if not self.levels[name]:
-            return "0d"
-        known, value = (self.levels[name].values(), quoted(name)) if encoded else (self.levels[name], as_text(name))
-        return f"double(coalesce(array_position({literal_array(known)}, {value}), 0))"
-
-    def vector(self, encoded: bool) -> Column:
-        """The feature vector of rows whose categories are dictionary codes, or else raw values."""
-        attributes = {}
-        for index, name in enumerate(self.features.names):
-            if name in self.levels:
-                n_levels = max(len(self.levels[name]) + 1, 2)
-                attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": n_levels})
-            else:
-                attributes.setdefault("numeric", []).append({"idx": index, "name": name})
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features.names)}}
-        slots = ", ".join(self._slot(name, encoded) for name in self.features.names)
-        return array_to_vector(F.expr(f"array({slots})")).alias(VECTOR, metadata=metadata)
+    def category_slots(self) -> dict[int, int]:
+        """The number of categories at each place of the vector that holds one."""
+        return {self.features.names.index(name): count for name, (count, _) in self.levels.items()}
+
+    def with_vector(self, rows: DataFrame, encoded: bool) -> DataFrame:
+        """Add the feature vector to rows whose categories are dictionary codes, or else raw values to look up."""
+        require_columns(rows, self.features.names)
+        suffix = "" if encoded else _CODE
+        coded = rows if encoded else self.dictionary.encode(rows, self.features.categories, suffix)
+
+        def slot(name: str) -> str:
+            if name not in self.levels:
+                return f"coalesce({finite(name)}, {literal(MISSING)})"
+            code = quoted(name + suffix)
+            return f"double(if({code} between 0 and {self.levels[name][0] - 1}, {code} + 1, 0))"
+
+        vector = f"array({', '.join(map(slot, self.features.names))}) as {VECTOR}"
+        return coded.selectExpr(*map(quoted, rows.columns), vector)
 
     def _label(self) -> Column:
-        if self.classes is None:
-            return F.col(self.target).cast("double").alias(LABEL)
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
-        return index_in(F.col(self.target), self.classes).cast("double").alias(LABEL, metadata=metadata)
+        label = F.col(self.target) if self.classes is None else index_in(F.col(self.target), self.classes)
+        return label.cast("double").alias(LABEL)
 
     def examples(self, rows: DataFrame, keep: Sequence[str] = (), encoded: bool = True, n_fits: int = 1) -> DataFrame:
         """Training input, assembled once for all the fits that will read it.
 
         ``n_fits`` that run side by side keep the cores busy anyway, and do better with larger tasks.
         """
-        require_columns(rows, [*self.features.names, self.target])
-        examples = rows.select(self.vector(encoded), self._label(), self.target, *keep)
+        require_columns(rows, [self.target])
+        examples = self.with_vector(rows, encoded).select(VECTOR, self._label(), self.target, *keep)
         return checkpoint_for_passes(examples, MIN_ROWS_PER_TASK * n_fits)

@@ -1,7 +1,7 @@
 """Training from a prepared set to a registered model with its reports."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tabloop.ml.datasets import PreparedSet, assign_folds
 from tabloop.ml.registry import Registry, StoredModel
 from tabloop.ml.signature import LABEL, VECTOR
-from tabloop.ml.trees import TreeModel, TreeParams, fit_trees, validation_score
+from tabloop.ml.tree_params import TreeParams
+from tabloop.ml.trees import TreeModel, fit_trees, validation_score
 from tabloop.ml.tuning import Search, Trial, best_trial, tune_on_folds, tune_on_holdout
 from tabloop.operators.frames import checkpoint, union_all
 from tabloop.operators.metrics import confusion_matrix
@@ -57,13 +58,17 @@ class Trainer:
         examples = self._examples(self.prepared.rows(fold), "split")
         return examples.where("split = 'train'"), examples.where("split = 'test'")
 
-    def _register(self, name: str, model: TreeModel, validated: DataFrame) -> StoredModel:
+    def scored_on(self, part: str | int | None = None) -> str:
+        """The name under which runs that were scored on the test set, or on another ``part``, are recorded."""
+        return f"{self.prepared.variant}@{self.prepared.revision}/{'test' if part is None else part}"
+
+    def _register(self, name: str, model: TreeModel, validated: DataFrame, part: str | int | None) -> StoredModel:
         saved, score = side_by_side(
             self.registry.spark,
-            partial(self.registry.save, name, model, self.prepared.dictionary),
+            partial(self.registry.save, name, model),
             partial(validation_score, validated, self.signature),
         )
-        return self.registry.add_version(self.problem, name, model, saved, score)
+        return self.registry.add_version(self.problem, name, model, saved, score, self.scored_on(part))
 
     def _record(self, name: str, trials: Sequence[Trial], metric: str) -> None:
         for trial in trials:
@@ -74,13 +79,13 @@ class Trainer:
         """Fit on the train set. The test set, or ``fold``, decides when boosting stops and gives the score."""
         train, test = self._holdout(fold)
         model = fit_trees(train, self.signature, params, stop_on=test)
-        return self._register(name or model_name(self.problem, params), model, model.predict(test))
+        return self._register(name or model_name(self.problem, params), model, model.predict(test), fold)
 
     def on_all_rows(self, params: TreeParams) -> StoredModel:
         """Fit on every row, which leaves none to give the model a validation score."""
         model = fit_trees(self._examples(self.prepared.rows()), self.signature, params)
         name = model_name(self.problem, params, "all_rows")
-        return self.registry.register(self.problem, name, model, self.prepared.dictionary, score=None)
+        return self.registry.register(self.problem, name, model, score=None)
 
     def on_folds(self, settings: Sequence[TreeParams], folds: int = FOLDS) -> dict[tuple[str, int], StoredModel]:
         """One model per family and fold of a folded set, scored on the fold that it never saw."""
@@ -90,7 +95,7 @@ class Trainer:
             params, fold = task
             model = fit_trees(examples.where(F.col("fold") != fold), self.signature, params)
             validated = model.predict(examples.where(F.col("fold") == fold))
-            return self._register(model_name(self.problem, params, f"fold{fold}"), model, validated)
+            return self._register(model_name(self.problem, params, f"fold{fold}"), model, validated, fold)
 
         tasks = [(params, fold) for params in settings for fold in range(folds)]
         stored = concurrently(self.registry.spark, train, tasks)
@@ -104,7 +109,7 @@ class Trainer:
         self._record(name, trials, self.signature.metric)
         best = best_trial(trials, higher_is_better=self.problem.is_classification)
         model = fit_trees(train, self.signature, best.params, stop_on=test)
-        stored = self._register(name, model, model.predict(test))
+        stored = self._register(name, model, model.predict(test), fold)
         return Tuned(stored, trials, best, {"train": train.count(), "test": test.count()})
 
     def tuned_on_folds(self, search: Search, name: str | None = None, folds: int = FOLDS) -> Tuned:
@@ -125,10 +130,10 @@ class Trainer:
         best = best_trial(trials, higher_is_better=False)
         refitted, out_of_fold = side_by_side(
             self.registry.spark,
-            partial(fit_trees, examples, self.signature, best.params),
+            partial(fit_trees, examples, self.signature, replace(best.params, patience=None)),
             partial(_out_of_fold, examples, best.fold_models),
         )
-        stored = self._register(name, refitted, out_of_fold)
+        stored = self._register(name, refitted, out_of_fold, "out_of_fold")
         stored.table("out_of_fold").replace(out_of_fold)
         return Tuned(stored, trials, best, sizes)
 

@@ -1,157 +1,183 @@
-"""Boosted trees and random forests from MLlib, for two classes, many classes or a numeric target."""
+"""Boosted trees and MLlib's random forests, for two classes, many classes or a numeric target."""
 
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import index_in, item_at
 from tabloop.functions.probabilities import best_index, probability_of
-from tabloop.ml.signature import LABEL, MAX_BINS, VECTOR, Signature
+from tabloop.ml.boosting import boost_together
+from tabloop.ml.ensemble import Ensemble
+from tabloop.ml.signature import LABEL, VECTOR, Signature
+from tabloop.ml.tree_params import BOOSTED, FOREST, TreeParams
 from tabloop.operators import metrics
-from tabloop.operators.frames import require_columns
-from tabloop.operators.sampling import SEED, class_sizes
-from tabloop.session import CONCURRENT_JOBS, concurrently
+from tabloop.operators.arrow import as_matrix
+from tabloop.operators.sampling import class_sizes
+from tabloop.session import CONCURRENT_JOBS
+from tabloop.sources.files import Location
 
-BOOSTED = "boosted"
-FOREST = "forest"
-STOPPING_TOLERANCE = 1e-4
+FOREST_NUMERIC_BINS = 32
+STOPPING_ONE_IN = 5
 
-# Every running fit caches its own binned copy of the examples, so only so many run at a time.
-_running_fits = threading.BoundedSemaphore(CONCURRENT_JOBS)
+# Every running forest caches its own binned copy of the examples, so only so many run at a time.
+_running_forests = threading.BoundedSemaphore(CONCURRENT_JOBS)
+
+
+def balanced_weight(train: DataFrame, label: str) -> Column:
+    """Row weights that give every class of ``train`` the same total: ``n / (classes * n_class)``."""
+    sizes = class_sizes(train, label)
+    weights = [sum(sizes.values()) / (len(sizes) * size) for size in sizes.values()]
+    return item_at(index_in(F.col(label), list(sizes)), weights)
 
 
 @dataclass(frozen=True)
-class TreeParams:
-    """``n_trees`` is the most boosting steps, or the size of a forest.
+class BoostedTrees:
+    """A boosted model and its ``curve``, the validation loss of every round that was tried."""
 
-    MLlib has no limit on leaves, so ``max_leaves`` is enforced as a minimum share of rows per leaf.
-    """
+    ensemble: Ensemble
+    curve: list[float]
 
-    family: str = BOOSTED
-    n_trees: int = 20
-    max_depth: int = 4
-    learning_rate: float = 0.3
-    subsample: float = 1.0
-    colsample: float = 0.6
-    min_leaf_rows: int = 5
-    max_leaves: int | None = None
-    balanced: bool = False
-    seed: int = SEED
+    @property
+    def n_trees(self) -> int:
+        return self.ensemble.n_rounds
 
-    def __post_init__(self):
-        if self.family not in (BOOSTED, FOREST):
-            raise ValueError(f"family must be {BOOSTED!r} or {FOREST!r}, not {self.family!r}")
+    def with_outputs(self, examples: DataFrame, name: str) -> DataFrame:
+        """Add an array of the class probabilities, or of the one predicted number."""
+        ensemble = self.ensemble
 
+        @F.arrow_udf("array<double>")
+        def outputs(vectors: pa.Array) -> pa.Array:
+            found = ensemble.predict(as_matrix(vectors, len(ensemble.binning.edges)))
+            return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
-def family_params(family: str, **changes) -> TreeParams:
-    """A family's default parameters, with the changes that are not None."""
-    defaults = {"max_depth": 8, "colsample": 0.3} if family == FOREST else {}
-    return TreeParams(family, **defaults | {name: value for name, value in changes.items() if value is not None})
+        return examples.withColumn(name, outputs(VECTOR))
 
+    def save(self, folder: Location) -> None:
+        (folder / "boosted.json").write_json({"ensemble": self.ensemble.to_json(), "curve": self.curve})
 
-def balanced_weight(train: DataFrame, label: str) -> Column:
-    """Row weights that give every class of ``train`` the same total: ``n / (classes * n_class)``."""
-    sizes = class_sizes(train, label)
-    weights = [sum(sizes.values()) / (len(sizes) * size) for size in sizes.values()]
-    return item_at(index_in(F.col(label), list(sizes)), weights)
+    @classmethod
+    def load(cls, folder: Location, signature: Signature) -> Self:
+        document = (folder / "boosted.json").read_json()
+        return cls(Ensemble.from_json(document["ensemble"]), document["curve"])
 
+    def splits(self, folder: Location) -> DataFrame:
+        """The feature ``slot`` and the ``gain`` of every split of the model that is saved in ``folder``."""
+        found = [{"slot": split.feature, "gain": split.gain} for tree in self.ensemble.trees for split in tree.splits]
+        schema = pa.schema({"slot": pa.int32(), "gain": pa.float64()})
+        return folder.spark.createDataFrame(pa.Table.from_pylist(found, schema))
 
-def _estimator(signature: Signature, params: TreeParams) -> Estimator:
-    settings = {
-        "featuresCol": VECTOR,
-        "labelCol": LABEL,
-        "weightCol": "_weight",
-        "maxBins": MAX_BINS,
-        "maxDepth": params.max_depth,
-        "minInstancesPerNode": params.min_leaf_rows,
-        "minWeightFractionPerNode": 1 / (params.max_leaves + 0.5) if params.max_leaves else 0.0,
-        "subsamplingRate": params.subsample,
-        "featureSubsetStrategy": str(float(params.colsample)),
-        "seed": params.seed,
-    }
-    if params.family == FOREST:
-        forest = RandomForestRegressor if signature.classes is None else RandomForestClassifier
-        return forest(numTrees=params.n_trees, **settings)
-    booster = GBTRegressor if signature.classes is None else GBTClassifier
-    return booster(maxIter=params.n_trees, stepSize=params.learning_rate, validationTol=STOPPING_TOLERANCE, **settings)
+
+@dataclass(frozen=True)
+class Forest:
+    """An MLlib forest, with the same methods as ``BoostedTrees``."""
+
+    model: Model
+    n_classes: int
+
+    @classmethod
+    def fit(cls, examples: DataFrame, signature: Signature, params: TreeParams) -> Self:
+        n_classes = len(signature.classes or ())
+        arities = {slot: max(count + 1, 2) for slot, count in signature.category_slots().items()}
+        n_bins = max([FOREST_NUMERIC_BINS, *arities.values()])
+        weight = balanced_weight(examples, signature.target) if params.balanced else F.lit(1.0)
+        rows = examples.select(VECTOR, LABEL, weight.alias("weight"))
+        n_rows = len(rows.select(LABEL).take(n_bins))
+        if n_rows == 0:
+            raise ValueError("there are no rows to train on")
+        if (lacking := max(arities.values(), default=0) - n_rows) > 0:
+            # MLlib refuses a category with more levels than there are rows. Weightless copies satisfy it.
+            rows = rows.union(rows.limit(1).withColumn("weight", F.explode(F.array_repeat(F.lit(0.0), lacking))))
+
+        nominal = [{"idx": slot, "num_vals": arity} for slot, arity in arities.items()]
+        roles = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(signature.features.names)}
+        target = {"type": "nominal", "num_vals": max(n_classes, 2)} if n_classes else {"type": "numeric"}
+        forest = (RandomForestClassifier if n_classes else RandomForestRegressor)(
+            weightCol="weight",
+            numTrees=params.n_trees,
+            maxBins=n_bins,
+            maxDepth=params.max_depth,
+            minInstancesPerNode=params.min_leaf_rows,
+            subsamplingRate=params.subsample,
+            featureSubsetStrategy=str(float(params.colsample)),
+            seed=params.seed,
+        )
+        features = array_to_vector(F.col(VECTOR)).alias("features", metadata={"ml_attr": roles})
+        rows = rows.select(features, F.col(LABEL).alias("label", metadata={"ml_attr": target}), "weight")
+        with _running_forests:
+            return cls(forest.fit(rows), n_classes)
+
+    @property
+    def n_trees(self) -> int:
+        return self.model.getNumTrees
+
+    def with_outputs(self, examples: DataFrame, name: str) -> DataFrame:
+        model, vector = self.model, f"{name}_input"
+        columns = {model.featuresCol: vector, model.predictionCol: name}
+        if self.n_classes:
+            columns |= {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
+        scored = model.transform(examples.withColumn(vector, array_to_vector(F.col(VECTOR))), columns).drop(vector)
+        outputs = F.slice(vector_to_array(F.col(name)), 1, self.n_classes) if self.n_classes else F.array(name)
+        return scored.withColumn(name, outputs)
+
+    def save(self, folder: Location) -> None:
+        self.model.save((folder / "forest").path)
+
+    @classmethod
+    def load(cls, folder: Location, signature: Signature) -> Self:
+        kind = RandomForestClassificationModel if signature.classes else RandomForestRegressionModel
+        return cls(kind.load((folder / "forest").path), len(signature.classes or ()))
+
+    def splits(self, folder: Location) -> DataFrame:
+        nodes = folder.spark.read.parquet((folder / "forest/data").path).select("nodeData.*")
+        return nodes.where("leftChild >= 0").selectExpr("split.featureIndex as slot", "gain * rawCount as gain")
 
 
-def _tasks(examples: DataFrame, signature: Signature, family: str) -> list[DataFrame]:
-    """The examples once per MLlib model. Its boosting is binary, so many classes take one model each."""
-    if family == FOREST or len(signature.classes or ()) <= 2:
-        return [examples]
-    indexes = range(len(signature.classes))
-    return [examples.withColumn(LABEL, (F.col(LABEL) == index).cast("double")) for index in indexes]
+FAMILIES = {BOOSTED: BoostedTrees, FOREST: Forest}
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Fitted MLlib models with the signature that feeds them."""
+    """Fitted trees with the signature that feeds them."""
 
     signature: Signature
     params: TreeParams
-    parts: Sequence[Model]
+    trees: BoostedTrees | Forest
 
     @property
     def n_trees(self) -> int:
-        """The boosting steps taken before stopping, or the size of the forest."""
-        return max(part.getNumTrees for part in self.parts)
+        """The number of the best boosting round, or the size of the forest."""
+        return self.trees.n_trees
 
     def score(self, rows: DataFrame, encoded: bool = False) -> DataFrame:
-        """Add ``predicted``, for classes also ``probs``, and for labels 0 and 1 also ``score``, P(1).
-
-        It is a projection without joins, so it works on streams as well.
-        """
-        require_columns(rows, self.signature.features.names)
-        return self.predict(rows.select("*", self.signature.vector(encoded))).drop(VECTOR)
+        """Add ``predicted``, for classes also ``probs``, and for labels 0 and 1 also ``score``, P(1)."""
+        return self.predict(self.signature.with_vector(rows, encoded)).drop(VECTOR)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """``score`` for rows whose feature vector is already assembled."""
         if self.signature.classes is None:
-            return self.parts[0].copy().setPredictionCol("predicted").transform(examples)
+            return self.trees.with_outputs(examples, "predicted").withColumn("predicted", F.get("predicted", 0))
         return vote([self], examples)
 
-    def with_probabilities(self, examples: DataFrame, name: str) -> DataFrame:
-        """Add an array of class probabilities that sums to 1."""
-        outputs = [f"{name}_{index}" for index in range(len(self.parts))]
-        for part, output in zip(self.parts, outputs):
-            columns = {part.probabilityCol: output, part.rawPredictionCol: "", part.predictionCol: ""}
-            examples = part.transform(examples, columns)
-        if len(outputs) == 1:
-            probs = F.slice(vector_to_array(outputs[0]), 1, len(self.signature.classes))
-        else:
-            probs = F.array(*(vector_to_array(output)[1] for output in outputs))
-        normalised = F.expr(f"transform({name}, p -> p / aggregate({name}, 0d, (total, q) -> total + q))")
-        return examples.withColumn(name, probs).withColumn(name, normalised).drop(*outputs)
-
-    def loss_by_step(self, examples: DataFrame) -> list[float]:
-        """The boosting objective on the examples after each step, summed over the per-class models."""
-        loss = ["squared"] if self.signature.classes is None else []
-        tasks = zip(self.parts, _tasks(examples, self.signature, BOOSTED))
-        curves = concurrently(
-            examples.sparkSession,
-            lambda task: task[0].evaluateEachIteration(task[1].withColumn("_weight", F.lit(1.0)), *loss),
-            tasks,
-        )
-        return [sum(losses) for losses in zip(*curves)]
-
 
 def vote(models: Sequence[TreeModel], examples: DataFrame) -> DataFrame:
     """Classify by the unweighted mean of the probabilities of models that share one signature."""
     signature = models[0].signature
     if any(model.signature != signature for model in models):
-        raise ValueError("models can only vote together if they have the same inputs and classes")
+        raise ValueError("models can only vote together if they have the same inputs, dictionaries and classes")
     names = [f"_probs{index}" for index in range(len(models))]
     for model, name in zip(models, names):
-        examples = model.with_probabilities(examples, name)
+        examples = model.trees.with_outputs(examples, name)
     total = reduce(lambda left, right: F.zip_with(left, right, lambda p, q: p + q), map(F.col, names))
     voted = examples.withColumn("probs", F.transform(total, lambda p: p / len(models))).drop(*names)
     voted = voted.withColumn("predicted", item_at(best_index(F.col("probs")), signature.classes))
@@ -160,30 +186,28 @@ def vote(models: Sequence[TreeModel], examples: DataFrame) -> DataFrame:
     return voted
 
 
+def boost_models(
+    sets: Sequence[tuple[DataFrame, DataFrame | None]], signature: Signature, params: TreeParams
+) -> list[TreeModel]:
+    """A boosted model per pair of training and validation examples, all cut at the round that is best on average."""
+    return [TreeModel(signature, params, BoostedTrees(*fit)) for fit in boost_together(sets, signature, params)]
+
+
 def fit_trees(
     examples: DataFrame, signature: Signature, params: TreeParams, stop_on: DataFrame | None = None
 ) -> TreeModel:
-    """Fit on ``Signature.examples``. Boosting ends early once it no longer helps on ``stop_on``."""
-    n_rows = len(examples.select(LABEL).take(MAX_BINS))
-    if n_rows == 0:
-        raise ValueError("there are no rows to train on")
-    if n_rows < MAX_BINS:
-        # MLlib refuses a category with more levels than there are rows, so treat levels as numbers.
-        examples = examples.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(signature.features.names)}})
-    weight = balanced_weight(examples, signature.target) if params.balanced else F.lit(1.0)
-    examples = examples.withColumn("_weight", weight)
-    stops_early = stop_on is not None and params.family == BOOSTED
-    if stops_early:
-        stop_on = stop_on.withColumns({"_weight": F.lit(1.0), "_stops": F.lit(True)})
-        examples = examples.withColumn("_stops", F.lit(False)).unionByName(stop_on)
-
-    def fit(task: DataFrame) -> Model:
-        estimator = _estimator(signature, params)
-        with _running_fits:
-            return (estimator.setValidationIndicatorCol("_stops") if stops_early else estimator).fit(task)
-
-    parts = concurrently(examples.sparkSession, fit, _tasks(examples, signature, params.family))
-    return TreeModel(signature, params, parts)
+    """Fit on ``Signature.examples``. The loss on ``stop_on`` decides the number of boosting rounds.
+
+    Without ``stop_on``, a second model decides it, which is boosted alongside without a fifth of the vectors.
+    """
+    if params.family == FOREST:
+        return TreeModel(signature, params, Forest.fit(examples, signature, params))
+    sets = [(examples, stop_on)]
+    if stop_on is None and params.patience is not None:
+        is_spared = F.pmod(F.xxhash64(F.lit(params.seed), VECTOR), F.lit(STOPPING_ONE_IN)) == 0
+        if not examples.where(~is_spared).isEmpty():
+            sets.append((examples.where(~is_spared), examples.where(is_spared)))
+    return boost_models(sets, signature, params)[0]
 
 
 def validation_score(scored: DataFrame, signature: Signature) -> float | None:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.ml.signature import Signature
-from tabloop.ml.trees import BOOSTED, TreeModel, TreeParams, fit_trees, validation_score
+from tabloop.ml.tree_params import BOOSTED, TreeParams
+from tabloop.ml.trees import TreeModel, boost_models, fit_trees, validation_score
 from tabloop.operators import metrics
 from tabloop.session import concurrently
 
@@ -35,14 +36,12 @@ class Range:
         return generator.uniform(self.low, self.high)
 
 
-HOLDOUT_SPACE = {
+SEARCH_SPACE = {
     "max_depth": Range(8, 15),
     "max_leaves": Range(10, 40),
     "subsample": Range(0.6, 0.9),
     "colsample": Range(0.6, 0.9),
 }
-# Cross-validation multiplies the fits by the folds, and every tree level is a pass over the data.
-FOLD_SPACE = {"max_depth": Range(3, 5), "subsample": Range(0.6, 0.9), "colsample": Range(0.4, 0.8)}
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,10 @@ def tune_on_holdout(train: DataFrame, valid: DataFrame, signature: Signature, se
 
 
 def tune_on_folds(examples: DataFrame, folds: Sequence[int], signature: Signature, search: Search) -> list[Trial]:
-    """Score each setting by its mean log-loss, or RMSE, over the folds. Other rows always train."""
+    """Score each setting by its mean log-loss, or RMSE, over the folds. Other rows always train.
+
+    The folds are boosted in step, and a setting's number of rounds is the one with the lowest such mean.
+    """
     spark, actual = examples.sparkSession, F.col(signature.target)
     if signature.classes is None:
         loss = metrics.rmse(actual, F.col("predicted"))
@@ -105,21 +107,16 @@ def tune_on_folds(examples: DataFrame, folds: Sequence[int], signature: Signatur
     def per_fold[R](work: Callable[[int], R]) -> dict[int, R]:
         return dict(zip(folds, concurrently(spark, work, folds)))
 
-    def valid(fold: int) -> DataFrame:
-        return examples.where(F.col("fold") == fold)
-
-    def fit(params: TreeParams) -> dict[int, TreeModel]:
-        return per_fold(lambda fold: fit_trees(examples.where(F.col("fold") != fold), signature, params))
+    sets = {fold: (examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)) for fold in folds}
 
     def attempt(number: int, params: TreeParams) -> Trial:
-        models = fit(params)
         if params.family == BOOSTED:
-            curves = per_fold(lambda fold: models[fold].loss_by_step(valid(fold)))
-            curve = [fmean(losses) for losses in zip(*curves.values())]
-            if (n_trees := curve.index(min(curve)) + 1) < params.n_trees:
-                params = replace(params, n_trees=n_trees)
-                models = fit(params)
-        scores = per_fold(lambda fold: models[fold].predict(valid(fold)).select(loss).collect()[0][0])
+            models = dict(zip(folds, boost_models(list(sets.values()), signature, params)))
+            params = replace(params, n_trees=models[folds[0]].n_trees)
+            scores = {fold: model.trees.curve[params.n_trees - 1] for fold, model in models.items()}
+        else:
+            models = per_fold(lambda fold: fit_trees(sets[fold][0], signature, params))
+            scores = per_fold(lambda fold: models[fold].predict(sets[fold][1]).select(loss).collect()[0][0])
         return Trial(number, params, fmean(scores.values()), models, scores)
 
     return search.run(spark, attempt)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH
+from tabloop.functions.columns import item_at
 from tabloop.operators.dictionary import category_counts
 from tabloop.operators.encoders import POOLED, category_shares
-from tabloop.operators.frames import checkpoint
+from tabloop.operators.frames import checkpoint, collect_bounded
 from tabloop.operators.joins import Lookup
 from tabloop.operators.ordering import positions
 
@@ -60,14 +61,31 @@ class Profile:
         return cls(Lookup.of(entries), tuple(columns), tuple(groups))
 
     def count(self, rows: DataFrame) -> DataFrame:
-        """``n_rows`` per batch, column and entry. Counts of pieces of a batch may simply be united."""
+        """``n_rows`` per batch, column and entry."""
+        return self.pool(category_counts(rows, self.columns, [*BATCH, *self.groups]))
+
+    def categories(self) -> dict[str, list[str]]:
+        """Per column, the categories that are an entry in any group."""
+        entries = collect_bounded(self.entries.frame.select("column_name", "entry").dropna(), "profile entries")
+        return {name: sorted({entry for column, entry in entries if column == name}) for name in self.columns}
+
+    def running_counts(self, rows: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
+        """Input for ``pool``, from a single aggregate per batch: a stream that updates one count emits them all."""
+        listed = [(name, category) for name, own in categories.items() for category in own]
+        tests = [F.col(name) == category for name, category in listed]
+        tests += [~F.col(name).isin(own) | F.col(name).isNull() for name, own in categories.items()]
+        names, values = zip(*listed, *((name, None) for name in categories))
+        totals = rows.groupBy(*BATCH, *self.groups).agg(F.array(*map(F.count_if, tests)).alias("counts"))
+        counts = totals.select(*BATCH, *self.groups, F.posexplode("counts").alias("slot", "n_rows")).where("n_rows > 0")
+        slot = F.col("slot")
+        return counts.withColumns({"column_name": item_at(slot, names), "category": item_at(slot, values)})
+
+    def pool(self, counts: DataFrame) -> DataFrame:
+        """Turn ``n_rows`` per batch, column and ``category`` into ``n_rows`` per entry."""
         column = [*self.groups, "column_name"]
         common = self.entries.narrowed(lambda frame: frame.selectExpr(*column, "entry as category", "entry"))
-        counts = common.join(category_counts(rows, self.columns, [*BATCH, *self.groups]), [*column, "category"])
-        return self.add_up(counts)
-
-    def add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*BATCH, *self.groups, "column_name", "entry").agg(F.sum("n_rows").alias("n_rows"))
+        counts = common.join(counts, [*column, "category"])
+        return counts.groupBy(*BATCH, *column, "entry").agg(F.sum("n_rows").alias("n_rows"))
 
     def distances(self, counts: DataFrame, threshold: float = DRIFT_DISTANCE) -> DataFrame:
         """Per batch and column: the summed absolute share differences, and ``drift`` from ``threshold`` up."""

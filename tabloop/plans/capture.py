@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH, FLOW, SERVED_PHASE
-from tabloop.operators.frames import null_non_finite, stack
+from tabloop.operators.frames import checkpoint, null_non_finite, stack
 from tabloop.operators.requests import accepted, captured_batches, parse_requests
+from tabloop.session import side_by_side
 from tabloop.sources import object_listing
 from tabloop.sources.batch_folder import read_batch_folder
 from tabloop.sources.capture_store import ENCODED_STORE, RAW_STORE, CaptureStore
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.object_listing import CAPTURED_ROOT, Selection
-from tabloop.sources.outputs import Table, Workspace
+from tabloop.sources.outputs import Workspace
 
 SERVED_CAPTURES = f"{CAPTURED_ROOT}/{SERVED_PHASE}"
 # What each of the usual downloads takes from the object store.
@@ -39,21 +40,22 @@ def scan_captured_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batch_folder(spark, data_dir)
 
 
-def refresh_working_copy(inputs: Inputs, copy: Table, prefix: str, version: str) -> DataFrame:
-    """Make ``copy`` hold exactly the batches whose objects have the prefix and the version tag."""
-    selection = Selection(prefix=prefix, version=version)
-    rows = object_listing.selected_rows(inputs.captured(), inputs.table("store_objects"), SERVED_PHASE, selection)
-    fresh = copy.store(null_non_finite(rows.select("object_name", *BATCH, "row_pos", *FLOW.names), FLOW.numeric))
-    copy.remove_superseded()
-    return fresh
-
-
 def sync_captured_version(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, version: str, prefix: str = SERVED_CAPTURES
 ) -> DataFrame:
-    """Replace the workspace's ``working_copy`` of captured rows with the stored batches of one version."""
-    copy = Workspace(spark, work_dir).table("working_copy")
-    return refresh_working_copy(Inputs(spark, data_dir), copy, prefix, version)
+    """Make the workspace's ``working_copy`` hold exactly the batches whose objects have a prefix and a version tag."""
+    inputs, selection = Inputs(spark, data_dir), Selection(prefix=prefix, version=version)
+    rows = object_listing.selected_rows(inputs.captured(), inputs.table("store_objects"), SERVED_PHASE, selection)
+    copy = null_non_finite(rows.select("object_name", *BATCH, "row_pos", *FLOW.names), FLOW.numeric)
+    return Workspace(spark, work_dir).table("working_copy").store(copy)
+
+
+def store_with_history(inputs: Inputs, workspace: Workspace) -> CaptureStore:
+    """The workspace's capture store, into which the plain table of captured rows is imported first, once."""
+    store = CaptureStore(workspace.table(RAW_STORE))
+    if not store.has_history() and not inputs.capture_store():
+        store.import_history(inputs.captured())
+    return store
 
 
 def upsert_captured_batches(
@@ -61,15 +63,17 @@ def upsert_captured_batches(
 ) -> DataFrame:
     """Merge the valid requests into the capture store, and say what became of every named batch.
 
-    The plain table of captured rows is imported first, once. ``compact`` also rewrites the store
-    without the replaced batches.
+    The plain table of captured rows is imported first, once. ``compact`` also merges the store's small files.
     """
-    captured = Inputs(spark, data_dir).captured()
-    store = CaptureStore(Workspace(spark, work_dir).table(RAW_STORE))
-    if not store.has_history() and "request_no" not in captured.columns:
-        store.import_history(captured)
+    inputs = Inputs(spark, data_dir)
+    before = checkpoint(inputs.captured().select(*BATCH, F.lit(True).alias("was_stored")).distinct())
     requests = Inputs(spark, data_dir, spread=True).table("requests")
-    store.merge(captured_batches(accepted(parse_requests(requests, FLOW)), FLOW))
+    store, arrived = side_by_side(
+        spark,
+        lambda: store_with_history(inputs, Workspace(spark, work_dir)),
+        lambda: checkpoint(captured_batches(accepted(parse_requests(requests, FLOW)), FLOW)),
+    )
+    store.merge(arrived)
     if compact:
         store.compact()
 
@@ -79,13 +83,12 @@ def upsert_captured_batches(
         F.count("*").alias("n_rows"),
         F.max("request_no").alias("request_no"),
     )
-    before = captured.select(*BATCH, F.lit(True).alias("was_stored")).distinct()
     outcome = F.expr("case when request_no is null then 'kept' when was_stored then 'replaced' else 'inserted' end")
     return batches.join(before, list(BATCH), "left").withColumn("outcome", outcome).drop("was_stored")
 
 
 def compact_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the capture stores in a folder without their replaced batches, and count what remains.
+    """Rewrite the capture stores in a folder as few large files, and count their rows.
 
     Run it now and then, while nothing is being captured.
     """

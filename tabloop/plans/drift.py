@@ -7,7 +7,9 @@ from tabloop import domain
 from tabloop.domain import BATCH, FLOW, MULTICLASS, SERVED_PHASE, STATE
 from tabloop.ml import batch_comparison
 from tabloop.ml.signature import Signature
-from tabloop.ml.trees import TreeParams, family_params, fit_trees
+from tabloop.ml.tree_params import TreeParams
+from tabloop.ml.trees import fit_trees
+from tabloop.ml.two_sample import MAX_FIT_ROWS
 from tabloop.operators import components, share_drift
 from tabloop.operators.batches import latest_version_rows
 from tabloop.operators.dictionary import Dictionary
@@ -17,7 +19,7 @@ from tabloop.operators.pairing import PARTNERS, SAMPLE_SIZE, sample_batches, sam
 from tabloop.operators.sampling import SEED, VALIDATION_SEED, random_split
 from tabloop.operators.share_drift import Profile
 from tabloop.sources.inputs import Inputs
-from tabloop.sources.outputs import Table, Workspace
+from tabloop.sources.outputs import Workspace
 
 VERSION = ("prob_id", "captured_version")
 INSPECTED_BATCHES = 20
@@ -30,14 +32,6 @@ def served_profile(inputs: Inputs) -> Profile:
     return Profile.fit(inputs.served_training(FLOW.categories), FLOW.categories, ["problem"])
 
 
-def replace_version_scores(table: Table, scores: DataFrame) -> None:
-    """Store pair scores in place of the earlier ones of their versions."""
-    if table.exists():
-        others = Lookup.of(scores.select(*VERSION).distinct()).join(table.read(), VERSION, "left_anti")
-        scores = others.unionByName(scores)
-    table.replace(scores)
-
-
 def drift_share_rule(spark: SparkSession, data_dir: str, *, watched_code: int = domain.IDLE_CODE) -> DataFrame:
     """Flag each captured batch in which the state with the watched dictionary code has become rare."""
     inputs = Inputs(spark, data_dir)
@@ -64,7 +58,7 @@ def drift_survey(spark: SparkSession, data_dir: str, *, phase: str = SERVED_PHAS
     inputs = Inputs(spark, data_dir)
     problem = inputs.problem(phase, prob)
     profile = Profile.fit(inputs.training(problem), problem.features.categories)
-    return share_drift.compare_drifted(inputs.traffic(prob), profile)
+    return share_drift.compare_drifted(inputs.problem_traffic(problem), profile)
 
 
 def batch_share_components(
@@ -96,19 +90,18 @@ def drift_monitor(
     prob: str | None = None,
     sample_size: int = SAMPLE_SIZE,
     partners: int = PARTNERS,
-    family: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
     seed: int = SEED,
 ) -> DataFrame:
     """How easily random pairs of batches of each problem's latest version can be told apart.
 
-    The scores replace that version's in the table ``drift_scores``. A tree ``family`` fits one
-    model per pair in place of the much cheaper naive Bayes.
+    The scores replace that version's in the table ``drift_scores``. A pair's boosted trees are
+    fitted on a random ``max_fit_rows`` of each batch at most, and judged on its whole holdout.
     """
     rows = latest_version_rows(Inputs(spark, data_dir).captured(prob))
     pairs = sample_pairs(rows, VERSION, sample_size, partners, seed).drop("partner_no")
-    trees = family_params(family, seed=seed) if family else None
-    scores = checkpoint(batch_comparison.pair_accuracies(rows, pairs, FLOW, VERSION, seed, trees))
-    replace_version_scores(Workspace(spark, work_dir).table("drift_scores"), scores)
+    scores = checkpoint(batch_comparison.pair_accuracies(rows, pairs, FLOW, VERSION, seed, max_fit_rows=max_fit_rows))
+    Workspace(spark, work_dir).table("drift_scores").swap(Lookup.stored(scores.select(*VERSION)), scores)
     return scores
 
 
@@ -143,17 +136,13 @@ def separate_distributions(
     scores = checkpoint(batch_comparison.pair_accuracies(traffic, pairs, FLOW, ["prob_id"], seed))
     links = scores.where(F.col("accuracy") < link_below).selectExpr("prob_id", "batch_a as src", "batch_b as dst")
 
-    test = F.when(F.col("batch_b").isNotNull(), F.struct("partner_no", "batch_b", "accuracy"))
-    tested = batches.join(scores.withColumnRenamed("batch_a", "batch_id").drop("n_rows"), list(BATCH), "left")
-    tested = tested.groupBy(*BATCH, "n_rows").agg(F.sort_array(F.collect_list(test)).alias("tests"))
+    tested = batch_comparison.with_partner_lists(batches, scores)
     marked = components.mark_main_component(components.connected_components(tested, links, *BATCH), "prob_id")
 
     workspace = Workspace(spark, work_dir)
     for name, is_listed in {"main": F.col("is_main"), "minority": ~F.col("is_main")}.items():
         workspace.table(f"distributions/{prob}/{name}").replace(marked.where(is_listed).select("batch_id", "component"))
-    return marked.selectExpr(
-        "batch_id", "n_rows", "tests.batch_b as partners", "tests.accuracy as accuracies", "component", "is_main"
-    )
+    return marked.select("batch_id", "n_rows", "partners", "accuracies", "component", "is_main")
 
 
 def support_overlap(
@@ -166,7 +155,7 @@ def support_overlap(
     return batch_comparison.support_overlap(train, traffic, batches, FLOW, seed=seed)
 
 
-def row_drift_model(spark: SparkSession, data_dir: str, *, n_trees: int = 10, seed: int = VALIDATION_SEED) -> DataFrame:
+def row_drift_model(spark: SparkSession, data_dir: str, *, seed: int = VALIDATION_SEED) -> DataFrame:
     """Learn what a single row of a drifted batch looks like, and count such rows everywhere.
 
     A fifth of the batches is held out whole. Drift-like rows in a training table mean that the
@@ -180,7 +169,7 @@ def row_drift_model(spark: SparkSession, data_dir: str, *, n_trees: int = 10, se
 
     train = rows.where("split = 'train'")
     signature = Signature.of(FLOW, "drift", (0, 1), Dictionary.fit(train, FLOW.categories))
-    model = fit_trees(signature.examples(train, encoded=False), signature, TreeParams(n_trees=n_trees, seed=seed))
+    model = fit_trees(signature.examples(train, encoded=False), signature, TreeParams(seed=seed))
 
     tables = stack({name: inputs.table(name).select(*FLOW.names) for name in ("train_multi", "train_external")}, "name")
     sources = {

@@ -9,7 +9,7 @@ from tabloop.domain import BINARY, MULTICLASS, NEAR_DISCRETE, SERVED_PHASE
 from tabloop.functions.numbers import truncated
 from tabloop.ml.datasets import STACKED_FEATURE, Recipe
 from tabloop.ml.training import Trainer
-from tabloop.ml.trees import TreeParams
+from tabloop.ml.tree_params import TreeParams
 from tabloop.operators.duplicates import RUNNER_UP, WINNER
 from tabloop.operators.missing_values import inject_independent, inject_patterns
 from tabloop.operators.sampling import FOLDS, SEED

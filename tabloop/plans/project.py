@@ -22,9 +22,14 @@ class Project:
         self.registry = Registry(self.workspace)
         self.problem = self.inputs.problem(phase, prob)
 
+    def _source(self) -> str:
+        """Changes with the problem's table and with the roles of its columns."""
+        return f"{self.inputs.stamp(self.problem.train_table)} {self.problem}"
+
     def prepare(self, variant: str, recipe: Recipe, external_table: str | None = None) -> PreparedSet:
         external = self.inputs.training(self.problem, external_table) if external_table else None
-        return prepare(self.workspace, self.problem, self.inputs.training(self.problem), variant, recipe, external)
+        source, raw = self._source(), self.inputs.training(self.problem)
+        return prepare(self.workspace, self.problem, raw, variant, recipe, external, source)
 
     def prepare_plain(self, folds: int | None = None) -> PreparedSet:
         """The table as it is now, only encoded and divided."""
@@ -32,13 +37,13 @@ class Project:
         return self.prepare(default_variant(folds), Recipe(only_labels, folds=folds))
 
     def training_set(self, variant: str | None = None, folds: int | None = None) -> PreparedSet:
-        """A stored variant. The default one is prepared first if the workspace lacks it."""
+        """A stored variant. The default one is prepared first if it is absent or its table has changed since."""
         stored = PreparedSet(self.workspace, self.problem, variant or default_variant(folds))
-        return stored if variant or stored.revision else self.prepare_plain(folds)
+        return stored if variant or stored.source == self._source() else self.prepare_plain(folds)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, file_format: str = "parquet") -> Table:
         """The problem's own table of this name."""
-        return self.workspace.table(f"{name}/{self.problem.name}")
+        return self.workspace.table(f"{name}/{self.problem.name}", file_format)
 
     @property
     def pseudo_labels(self) -> Table:

@@ -8,7 +8,7 @@ from tabloop.functions.envelopes import fingerprint
 from tabloop.ml.registry import StoredModel
 from tabloop.ml.serving import Responder, response_body, score_rows
 from tabloop.ml.training import Trainer
-from tabloop.ml.trees import FOREST, family_params
+from tabloop.ml.tree_params import FOREST, family_params
 from tabloop.operators import requests
 from tabloop.operators.frames import checkpoint
 from tabloop.operators.joins import with_group_values

@@ -31,7 +31,7 @@ class Features:
 
 @dataclass(frozen=True)
 class Problem:
-    """One prediction task. ``key`` is the column that identifies a row of its training table."""
+    """One prediction task. ``key`` identifies a row of its table; ``declared`` is its inputs as configured."""
 
     phase_id: str
     prob_id: str
@@ -41,6 +41,7 @@ class Problem:
     is_classification: bool = True
     key: str = "row_id"
     configured_name: str | None = None
+    declared: tuple[str, ...] = ()
 
     @classmethod
     def from_config(cls, problem: str, phase_id: str, prob_id: str, train_table: str, features_config: str) -> Self:
@@ -49,9 +50,13 @@ class Problem:
         if roles["ml_type"] not in ("classification", "regression"):
             raise ValueError(f"{problem} has the unknown ml_type {roles['ml_type']!r}")
         target = roles["target_column"]
-        inputs = (set(roles.get(role) or ()) - {target} for role in ("numeric_columns", "category_columns"))
-        features, is_classification = Features.of(*inputs), roles["ml_type"] == "classification"
-        return cls(phase_id, prob_id, train_table, features, target, is_classification, configured_name=problem)
+        numeric, categories = (
+            [name for name in roles.get(role) or () if name != target]
+            for role in ("numeric_columns", "category_columns")
+        )
+        features, is_classification = Features.of(numeric, categories), roles["ml_type"] == "classification"
+        names = {"configured_name": problem, "declared": tuple(dict.fromkeys(numeric + categories))}
+        return cls(phase_id, prob_id, train_table, features, target, is_classification, **names)
 
     @property
     def name(self) -> str:

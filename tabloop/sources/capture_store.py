@@ -1,52 +1,80 @@
 """The store of captured request rows, in which a batch is replaced whole by a later one of its id."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH
-from tabloop.operators.frames import union_all
+from tabloop.operators.frames import cached, collect_bounded
 from tabloop.operators.joins import Lookup
+from tabloop.operators.requests import captured_batches
+from tabloop.problems import Features, Problem
 from tabloop.session import side_by_side
-from tabloop.sources.outputs import WRITE_ID, Table
+from tabloop.sources.files import Location
+from tabloop.sources.outputs import Table
 
 RAW_STORE = "captured_rows"
 ENCODED_STORE = "captured_rows_encoded"
+MAX_COMMITS_PER_TRIGGER = 1_000
 _VERSION_FOLDER = "version_folder"
+_CHANGES = "prob_id string, batch_id string, versions array<string>"
 
 
-def _part() -> Column:
-    """The part of the table that a row was read from."""
-    return F.concat(F.lit(f"{WRITE_ID}="), F.col(WRITE_ID)).alias("part")
+@dataclass(frozen=True)
+class Change:
+    """The ``batches`` added or replaced, their present ``rows``, and the ``versions`` they entered or left."""
+
+    batches: Lookup
+    rows: DataFrame
+    versions: DataFrame
+
+
+def _heads(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*BATCH).agg(
+        F.max(F.struct("captured_at", "request_no")).alias("rank"), F.collect_set("captured_version").alias("versions")
+    )
 
 
 class CaptureStore:
     """Rows with ``prob_id``, ``batch_id``, ``captured_version``, ``captured_at`` and ``request_no``.
 
-    A merge only appends, so it costs as much as the new rows however large the store is. Reading
-    leaves out every replaced batch, and ``compact`` rewrites the store without them. Of the copies
-    of a batch the latest ``captured_at`` wins, then the highest ``request_no``, then the last write.
-
-    An index lists the stored copies, so that a reader finds the replaced ones without a pass over
-    all rows. It may lag behind; readers work out the rest from the parts that it lacks.
+    The table holds one copy of a batch: that with the latest ``captured_at``, then the highest ``request_no``.
+    A merge rewrites only the files that hold a replaced batch. It also lists the ids that it changed, so
+    that streams can follow the store without any replaced row being kept for them.
     """
 
     def __init__(self, table: Table):
         self.table = table
-        self.index = Table(table.folder / "index")
-
-    @staticmethod
-    def _foldered(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_VERSION_FOLDER, F.url_encode("captured_version"))
+        self._changes = Location(table.folder.spark, f"{table.folder.path}_changes")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        arriving = _heads(rows)
+        if not self.table.exists():
+            return arriving.selectExpr(*BATCH, "versions", "false as replaces")
+        arriving = Lookup.of(arriving)
+        stored = _heads(arriving.matching(self.read(), BATCH, prune_by="batch_id")).toDF(*BATCH, "rival", "left_behind")
+        winners = arriving.frame.join(stored, list(BATCH), "left").where("rival is null or rank > rival")
+        versions = "array_union(versions, nvl(left_behind, array())) as versions"
+        return winners.selectExpr(*BATCH, versions, "rival is not null as replaces")
 
     def merge(self, rows: DataFrame, **notes) -> None:
-        """Add whole batches, which is safe to repeat. Earlier merges are indexed meanwhile."""
-        earlier, notes = self.table.parts(), self.table.notes() | notes
-        side_by_side(
-            rows.sparkSession,
-            lambda: self.table.append(self._foldered(rows), [_VERSION_FOLDER], **notes),
-            lambda: self._extend_index(earlier),
+        """Store those of some whole batches that are new or newer. The rows are read twice; it is safe to repeat."""
+        name, winners = uuid.uuid4().hex, self._winners(rows)
+        winners.write.parquet((self._changes / name).path)
+        winners = Lookup.stored(rows.sparkSession.read.schema(winners.schema).parquet((self._changes / name).path))
+        if self.table.exists():
+            if not notes and winners.frame.isEmpty():
+                (self._changes / name).remove()
+                return
+            rows = winners.join(rows, BATCH, "left_semi")
+        self.table.swap(
+            winners.narrowed(lambda frame: frame.where("replaces").select(*BATCH)),
+            rows.withColumn(_VERSION_FOLDER, F.url_encode("captured_version")),
+            [_VERSION_FOLDER],
+            **self.table.notes() | notes | {"changes": name},
         )
 
     def import_history(self, rows: DataFrame) -> None:
@@ -57,42 +85,46 @@ class CaptureStore:
     def has_history(self) -> bool:
         return self.table.notes().get("has_history", False)
 
-    def _copies_in(self, parts: Sequence[str]) -> DataFrame:
-        rows = self.table.read(with_write_id=True, parts=parts)
-        return rows.groupBy(*BATCH, _part(), "request_no").agg(F.max("captured_at").alias("captured_at"))
-
-    def _extend_index(self, parts: Sequence[str]) -> None:
-        indexed = self.index.notes().get("up_to", "")
-        if lacking := [part for part in parts if part > indexed]:
-            self.index.append(self._copies_in(lacking), up_to=lacking[-1])
-
-    def _replaced_copies(self, parts: Sequence[str]) -> DataFrame:
-        """The copies of batches that lose to another one in these parts."""
-        revision = self.index.journal.latest()
-        indexed = self.index.notes(revision)["up_to"] if revision else ""
-        copies = [self.index.read(revision).where(F.col("part").between(parts[0], parts[-1]))] if revision else []
-        if lacking := [part for part in parts if part > indexed]:
-            copies.append(self._copies_in(lacking))
-        newest_first = Window.partitionBy(*BATCH).orderBy(
-            F.desc("captured_at"), F.desc_nulls_last("request_no"), F.desc("part")
-        )
-        return union_all(copies).withColumn("rank", F.row_number().over(newest_first)).where("rank > 1")
-
     def read(self, version: str | None = None) -> DataFrame:
-        """The rows of all current batches, or of those tagged with one version, as of this moment."""
-        parts = self.table.parts()
-        rows = self.table.read(with_write_id=True, parts=parts)
+        """The rows of all batches, or of those tagged with one version, until the next merge."""
+        rows = self.table.read()
         if version:
             rows = rows.where(F.col(_VERSION_FOLDER) == F.url_encode(F.lit(version)))
-        copy = F.struct(*BATCH, "part", "request_no").alias("_copy")
-        replaced = Lookup.of(self._replaced_copies(parts).select(copy))
-        marked = rows.select("*", F.struct(*BATCH, _part(), "request_no").alias("_copy"))
-        return replaced.join(marked, ["_copy"], "left_anti").drop("_copy", WRITE_ID, _VERSION_FOLDER)
+        return rows.drop(_VERSION_FOLDER)
 
     def compact(self) -> None:
-        rows = self._foldered(self.read()).hint("rebalance", _VERSION_FOLDER)
+        """Rewrite the many small files of single merges as a few large ones."""
+        rows = self.table.read().hint("rebalance", _VERSION_FOLDER)
         self.table.replace(rows, [_VERSION_FOLDER], **self.table.notes())
-        [part] = self.table.parts()
-        self.index.replace(self._copies_in([part]), up_to=part)
-        self.table.remove_superseded()
-        self.index.remove_superseded()
+
+    def commits(self) -> DataFrame:
+        """A stream with a row for every merge that has taken effect, from the first on."""
+        reader = self.table.folder.spark.readStream.schema("notes struct<changes: string>")
+        return reader.option("maxFilesPerTrigger", MAX_COMMITS_PER_TRIGGER).json(self.table.journal.folder.path)
+
+    def change(self, commits: DataFrame) -> Change:
+        """What a micro-batch of ``commits`` changed."""
+        names = collect_bounded(commits.select("notes.changes"), "commits")
+        changed = commits.sparkSession.read.schema(_CHANGES).parquet(*{(self._changes / name).path for [name] in names})
+        batches = Lookup.of(changed.select(*BATCH).distinct())
+        versions = changed.selectExpr("prob_id", "explode(versions) as captured_version").distinct()
+        return Change(batches, batches.matching(self.read(), BATCH, prune_by="batch_id"), versions)
+
+
+def problem_captures(folder: Location, problem: Problem) -> Location:
+    """Where a workspace keeps the capture stores of one phase and problem."""
+    return folder / "captures" / problem.phase_id / problem.prob_id
+
+
+class Recorder:
+    """Keeps every accepted request twice: ``raw``, and with its categories turned into codes by ``encode``."""
+
+    def __init__(self, folder: Location, features: Features, encode: Callable[[DataFrame], DataFrame]):
+        self.raw = CaptureStore(Table(folder / RAW_STORE))
+        self.encoded = CaptureStore(Table(folder / ENCODED_STORE))
+        self.features = features
+        self.encode = encode
+
+    def record(self, accepted: DataFrame) -> None:
+        with cached(captured_batches(accepted, self.features)) as rows:
+            side_by_side(rows.sparkSession, lambda: self.raw.merge(rows), lambda: self.encoded.merge(self.encode(rows)))

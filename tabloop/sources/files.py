@@ -40,8 +40,16 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def modified(self) -> int:
+        system, path = self._resolve()
+        return system.getFileStatus(path).getModificationTime()
+
+    def children(self) -> list[str]:
+        system, path = self._resolve()
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
+
     def remove(self) -> None:
-        """Delete a folder that this run created. Never call it on a path that came from outside."""
+        """Delete a file or folder that this run created. Never call it on a path that came from outside."""
         system, path = self._resolve()
         system.delete(path, True)
 

@@ -1,15 +1,19 @@
 """The input tables: one file or folder ``<name>.parquet``, or ``<name>.csv`` with a header, per table."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloop.domain import SMOKE_TEST_ID, TRAIN_TABLES
-from tabloop.operators.frames import align_columns, collect_bounded, stack
+from tabloop.domain import SERVED_PHASE, SMOKE_TEST_ID, TRAIN_TABLES
+from tabloop.functions.columns import quoted
+from tabloop.operators.frames import align_columns, collect_bounded, require_columns, stack
+from tabloop.operators.joins import Lookup
+from tabloop.operators.ordering import running_totals
 from tabloop.problems import Problem
 from tabloop.session import tune
-from tabloop.sources.capture_store import RAW_STORE, CaptureStore
+from tabloop.sources.capture_store import RAW_STORE, CaptureStore, problem_captures
 from tabloop.sources.files import Location
 from tabloop.sources.outputs import Table
 
@@ -17,18 +21,23 @@ CONFIG_COLUMNS = ("problem", "phase_id", "prob_id", "train_table", "features_con
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def read_paired_files(spark: SparkSession, features_file: str, labels_file: str, key: str = "row_id") -> DataFrame:
-    """One table from a feature file and a label file whose rows match by position, which becomes ``key``."""
+def read_paired_files(spark: SparkSession, features_path: str, labels_path: str, key: str = "row_id") -> DataFrame:
+    """One table from features and labels whose rows match only by position, which becomes ``key``.
+
+    Each side is a Parquet file, or a folder of them in name order. The two may be cut at different rows.
+    """
 
     def numbered(path: str) -> DataFrame:
-        if not Location(spark, path).is_file():
-            raise ValueError(f"{path} is not a single file, so its rows have no position")
-        return spark.read.parquet(path).select(F.col("_metadata.row_index").alias(key), "*")
+        rows = spark.read.parquet(path)
+        placed = rows.selectExpr("*", "_metadata.file_path as _file", "_metadata.row_index as _index")
+        name = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+        starts = running_totals(placed.groupBy("_file").agg(F.count("*").alias("_rows")), [], [name], ["_rows"])
+        placed = Lookup.of(starts).join(placed, ["_file"])
+        return placed.selectExpr(f"_rows_before + _index as {quoted(key)}", *map(quoted, rows.columns))
 
-    features, labels = numbered(features_file), numbered(labels_file)
-    if features.count() != labels.count():
-        raise ValueError(f"{features_file} and {labels_file} differ in length")
-    return features.join(labels, key)
+    if spark.read.parquet(features_path).count() != spark.read.parquet(labels_path).count():
+        raise ValueError(f"{features_path} and {labels_path} differ in length")
+    return numbered(features_path).join(numbered(labels_path), key)
 
 
 class Inputs:
@@ -44,10 +53,14 @@ class Inputs:
         self.folder = Location(spark, data_dir)
         self.spread = spread
 
-    def table(self, name: str) -> DataFrame:
+    def _location(self, name: str) -> Location:
         location, as_text = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
-        if not location.exists() and as_text.exists():
-            location, rows = as_text, self.spark.read.csv(as_text.path, header=True, inferSchema=True, escape='"')
+        return as_text if not location.exists() and as_text.exists() else location
+
+    def table(self, name: str) -> DataFrame:
+        location = self._location(name)
+        if location.path.endswith(".csv"):
+            rows = self.spark.read.csv(location.path, header=True, inferSchema=True, escape='"')
         else:
             rows = self.spark.read.parquet(location.path)
         cores = self.spark.sparkContext.defaultParallelism
@@ -87,16 +100,39 @@ class Inputs:
         tables = {prob_id: self.table(name).select(*columns) for prob_id, name in TRAIN_TABLES.items()}
         return stack(tables, "problem")
 
-    def captured(self, prob_id: str | None = None) -> DataFrame:
-        """All captured rows, of one problem or of all.
+    def stamp(self, name: str) -> str:
+        """A digest of a table's file names, size and time, which changes when the table does."""
+        location = self._location(name)
+        state = sorted(self.table(name).inputFiles()), location.size(), location.modified()
+        return hashlib.sha256(repr(state).encode()).hexdigest()
 
-        A capture store in the folder takes the place of the plain table once it has imported it.
-        """
+    def capture_store(self) -> CaptureStore | None:
+        """The folder's capture store, if it is the only source of captures or has imported the plain table."""
         store = CaptureStore(Table(self.folder / RAW_STORE))
-        is_only_source = store.table.exists() and not (self.folder / "captured_rows.parquet").exists()
-        rows = store.read() if is_only_source or store.has_history() else self.table("captured_rows")
+        is_only_source = store.table.exists() and not self._location(RAW_STORE).exists()
+        return store if is_only_source or store.has_history() else None
+
+    def captured(self, prob_id: str | None = None) -> DataFrame:
+        """The captured rows of the served phase, of one problem or of all."""
+        store = self.capture_store()
+        rows = store.read() if store else self.table(RAW_STORE)
         return rows if prob_id is None else rows.where(F.col("prob_id") == prob_id)
 
     def traffic(self, prob_id: str | None = None) -> DataFrame:
         """The captured rows of real requests, without the smoke test."""
         return self.captured(prob_id).where(F.col("batch_id") != SMOKE_TEST_ID)
+
+    def problem_traffic(self, problem: Problem) -> DataFrame:
+        """The traffic of one phase and problem: that of the served phase, or else the problem's own captures.
+
+        A problem without any is refused, as are captures that lack one of its columns.
+        """
+        own = CaptureStore(Table(problem_captures(self.folder, problem) / RAW_STORE))
+        if problem.phase_id == SERVED_PHASE and (self.capture_store() or self._location(RAW_STORE).exists()):
+            rows = self.traffic(problem.prob_id)
+        elif own.table.exists():
+            rows = own.read().where(F.col("batch_id") != SMOKE_TEST_ID)
+        else:
+            raise LookupError(f"{self.folder.path} has no captured traffic of {problem.name}")
+        require_columns(rows, problem.features.names)
+        return rows

@@ -2,77 +2,143 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloop.operators.frames import align_columns
+from tabloop.functions.columns import quoted
+from tabloop.operators.frames import collect_bounded
+from tabloop.operators.joins import Lookup
 from tabloop.session import shared_dir
 from tabloop.sources.files import Journal, Location
 
 WRITE_ID = "write_id"
+MAX_PARTS = 32
+_FILE = "_file"
+
+# The parts that this run wrote and nothing has pinned. They are all that the library ever deletes of a table.
+_own_parts: set[str] = set()
 
 
 class Table:
     """A stored DataFrame that a failed or repeated job cannot damage.
 
-    Spark's overwrite mode deletes first and writes second. Here every write goes to a new folder,
-    and only then does a journal entry name the folders that make up the table. Folders of earlier
-    runs are never deleted; expire them with the storage's retention rules.
+    Spark's overwrite mode deletes first and writes second. Here every write goes to a new folder, a *part*,
+    and only then does a journal entry name the parts that make up the table and their files that no longer
+    count. What this run wrote is deleted once it is superseded. What earlier runs wrote is only left out of
+    every read, and listed by ``expired``.
     """
 
     def __init__(self, folder: Location, file_format: str = "parquet"):
         self.folder = folder
         self.file_format = file_format
         self.journal = Journal(folder / "_journal")
-        self._written: set[str] = set()
 
     def exists(self) -> bool:
         return self.journal.latest() > 0
 
+    def _entry(self, revision: int | None = None) -> dict:
+        revision = revision or self.journal.latest()
+        entry = self.journal.read(revision) if revision else {"parts": [], "notes": {}}
+        return {"levels": [0] * len(entry["parts"]), "dropped": []} | entry
+
     def parts(self) -> list[str]:
         """The folders that the table now consists of."""
-        return self.journal.read()["parts"] if self.exists() else []
+        return self._entry()["parts"]
 
     def notes(self, revision: int | None = None) -> dict:
         """What the last write, or the given one, recorded along with its rows."""
-        return self.journal.read(revision)["notes"] if self.exists() else {}
+        return self._entry(revision)["notes"]
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> int:
-        """Make ``rows`` the table's whole content and return the new revision. They may read the old."""
-        return self._commit(rows, [], partition_by, notes)
+    def pin(self, revision: int | None = None) -> int:
+        """Keep a revision, by default the current one, readable when later writes supersede it. Returns its number."""
+        revision = revision or self.journal.latest()
+        _own_parts.difference_update((self.folder / part).path for part in self._entry(revision)["parts"])
+        return revision
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> int:
-        return self._commit(rows, self.parts(), partition_by, notes)
+    def expired(self) -> list[str]:
+        """The parts and files that are still stored but not in the current table: pinned, or left by earlier runs."""
+        entry = self._entry()
+        parts = (name for name in self.folder.children() if name.startswith(WRITE_ID) and name not in entry["parts"])
+        places = (self.folder / name for name in (*parts, *map(unquote, entry["dropped"])))
+        return [place.path for place in places if place.exists()]
 
-    def fold_newest(self, count: int, merge: Callable[[DataFrame], DataFrame], **notes) -> int:
-        """Replace the ``count`` newest parts by one that holds their merged rows. The others stay untouched."""
-        parts = self.parts()
-        return self._commit(merge(self.read(parts=parts[-count:])), parts[:-count], (), notes)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> int:
+        """Make ``rows`` the table's whole content and return the new revision. They may read the old."""
+        return self._commit(rows, partition_by, notes, n_kept=0)
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the content and return it as read back."""
         return self.read(self.replace(rows, partition_by))
 
-    def _commit(self, rows: DataFrame, kept: list[str], partition_by: Sequence[str], notes: dict) -> int:
-        part = f"{WRITE_ID}={self.journal.latest() + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> int:
+        return self._commit(rows, partition_by, notes)
+
+    def swap(self, stale: Lookup, fresh: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
+        """Put ``fresh`` in place of the rows whose keys are in ``stale``, rewriting only the files that hold any.
+
+        The last column of ``stale`` is used to skip files.
+        """
+        keys, files = stale.frame.columns, []
+        if self.exists():
+            holding = stale.matching(self._scan(), keys, prune_by=keys[-1]).select(_FILE).distinct()
+            files = [name for [name] in collect_bounded(holding, "files to rewrite")]
+        if files:
+            others = stale.join(self._scan().where(F.col(_FILE).isin(files)), keys, "left_anti")
+            fresh = others.drop(_FILE).unionByName(fresh, allowMissingColumns=True)
+        self._commit(fresh, partition_by, notes, dropped=files)
+        self.fold(lambda rows: rows.hint("rebalance", *partition_by), partition_by)
+
+    def fold(
+        self, merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = (), max_parts: int = MAX_PARTS
+    ) -> None:
+        """Merge every ``max_parts`` parts of one level into one of the next, so a row is rewritten once per level."""
+        while (count := (levels := self._entry()["levels"]).count(levels[-1])) >= max_parts:
+            rows = merge(self._scan(newest=count).drop(_FILE))
+            self._commit(rows, partition_by, self.notes(), n_kept=len(levels) - count, level=levels[-1] + 1)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        notes: dict,
+        n_kept: int | None = None,
+        dropped: Sequence[str] = (),
+        level: int = 0,
+    ) -> int:
+        before, part = self._entry(), f"{WRITE_ID}={self.journal.latest() + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.format(self.file_format).partitionBy(*partition_by).save((self.folder / part).path)
-        self._written.add(part)
-        return self.journal.add({"parts": [*kept, part], "schema": rows.schema.jsonValue(), "notes": notes})
-
-    def read(self, revision: int | None = None, with_write_id: bool = False, parts: Sequence[str] = ()) -> DataFrame:
-        """The current content, that of a revision, or some ``parts``. ``write_id`` sorts in the order of writing."""
+        _own_parts.add((self.folder / part).path)
+        kept = before["parts"][:n_kept]
+        revision = self.journal.add(
+            {
+                "parts": [*kept, part],
+                "levels": [*before["levels"][:n_kept], level],
+                "dropped": [name for name in (*before["dropped"], *dropped) if name.partition("/")[0] in kept],
+                "schema": rows.schema.jsonValue(),
+                "notes": notes,
+            }
+        )
+        for name in (*before["parts"][len(kept) :], *dropped):
+            if (self.folder / name.partition("/")[0]).path in _own_parts:
+                (self.folder / unquote(name)).remove()
+        return revision
+
+    def _scan(self, revision: int | None = None, newest: int = 0) -> DataFrame:
+        """The rows of all parts, or of the ``newest`` few, each with its ``_FILE`` as a path within the table."""
         entry = self.journal.read(revision)
-        schema = T.StructType.fromJson(entry["schema"]).add(WRITE_ID, "string")
+        schema = T.StructType.fromJson(entry["schema"])
         reader = self.folder.spark.read.format(self.file_format).schema(schema)
-        rows = reader.load([(self.folder / part).path for part in parts or entry["parts"]], basePath=self.folder.path)
-        return align_columns(rows, schema.names if with_write_id else schema.names[:-1])
-
-    def remove_superseded(self) -> None:
-        """Free the folders that this very object wrote and that are no longer part of the table."""
-        for part in self._written - set(self.parts()):
-            (self.folder / part).remove()
-            self._written.remove(part)
+        rows = reader.load([(self.folder / part).path for part in entry["parts"][-newest:]], basePath=self.folder.path)
+        file = f"concat('{WRITE_ID}=', substring_index(_metadata.file_path, '/{WRITE_ID}=', -1)) as {_FILE}"
+        rows = rows.selectExpr(*map(quoted, schema.names), file)
+        return rows.where(~F.col(_FILE).isin(entry["dropped"])) if entry.get("dropped") else rows
+
+    def read(self, revision: int | None = None) -> DataFrame:
+        """The current content, until the next write, or that of a pinned revision."""
+        return self._scan(revision).drop(_FILE)
 
 
 class Workspace:

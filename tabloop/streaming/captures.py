@@ -1,4 +1,9 @@
-"""Tables that are kept up to date as captured rows arrive, in any order and in any pieces."""
+"""Tables that are kept up to date as captured rows arrive.
+
+The jobs follow the capture store if the tables folder has one. There a batch arrives whole and may be
+replaced, so its results are swapped for new ones. Otherwise they follow the plain table ``captured_rows``,
+whose rows arrive in any order and in any pieces, and only ever add up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +16,25 @@ from tabloop.operators.frames import checkpoint
 from tabloop.operators.joins import Lookup
 from tabloop.operators.pairing import PARTNERS, SAMPLE_SIZE, sample_batches, sample_pairs
 from tabloop.operators.sampling import SEED
-from tabloop.plans.drift import VERSION, replace_version_scores, served_profile
+from tabloop.plans.drift import VERSION, served_profile
+from tabloop.sources.capture_store import Change
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Table, Workspace
 from tabloop.streaming.runner import POLL_SECONDS, Pace, read_stream
 from tabloop.streaming.sinks import Ledger
 
 
-def _traffic_stream(inputs: Inputs) -> DataFrame:
-    return read_stream(inputs, "captured_rows").where(F.col("batch_id") != SMOKE_TEST_ID)
+def _traffic(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("batch_id") != SMOKE_TEST_ID).withColumn("problem", domain.served_problem())
+
+
+def _sightings(rows: DataFrame) -> DataFrame:
+    return _traffic(rows).where(is_complete(FLOW)).selectExpr("*", "1L as n_rows", "captured_at as first_seen")
+
+
+def _vector_totals(sightings: DataFrame, *groups: str) -> DataFrame:
+    vectors = sightings.groupBy("prob_id", *groups, *FLOW.names)
+    return vectors.agg(F.sum("n_rows").alias("n_rows"), F.min("first_seen").alias("first_seen"))
 
 
 def stream_distinct_vectors(
@@ -31,23 +46,30 @@ def stream_distinct_vectors(
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
     """The distinct complete vectors that await pseudo-labels, with their rows and when they first came."""
+    inputs, pace = Inputs(spark, data_dir), Pace(follow, poll_seconds)
     folder = Workspace(spark, work_dir).folder / "streams" / "vectors"
+    if store := inputs.capture_store():
+
+        def recount(change: Change) -> tuple[Lookup, DataFrame]:
+            return change.batches, _vector_totals(_sightings(change.rows), "batch_id")
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        vectors = rows.groupBy("prob_id", *FLOW.names)
-        return vectors.agg(F.sum("n_rows").alias("n_rows"), F.min("first_seen").alias("first_seen"))
+        return _vector_totals(pace.mirror(store, folder / "of_store", recount))
 
-    vectors = Ledger(Table(folder / "vectors"), add_up)
+    vectors = Ledger(Table(folder / "vectors"), _vector_totals)
 
     def count(arrived: DataFrame, epoch: int) -> None:
-        vectors.add(add_up(arrived), epoch)
+        vectors.add(_vector_totals(arrived), epoch)
 
-    stream = _traffic_stream(Inputs(spark, data_dir)).where(is_complete(FLOW))
-    stream = stream.selectExpr("*", "1L as n_rows", "captured_at as first_seen")
-    Pace(follow, poll_seconds).run(stream, folder, count, fills=vectors.table)
+    pace.run(_sightings(read_stream(inputs, "captured_rows")), folder, count, fills=vectors.table)
     return vectors.read()
 
 
+def _fullest(measurements: DataFrame) -> DataFrame:
+    """In the plain table a batch only grows, so the measurement with most rows is the current one."""
+    current = (F.max_by(name, "n_rows").alias(name) for name in ("n_rows", "distance", "drift"))
+    return measurements.groupBy(*BATCH, "column_name").agg(*current)
+
+
 def stream_drift_l1(
     spark: SparkSession,
     data_dir: str,
@@ -56,26 +78,31 @@ def stream_drift_l1(
     follow: bool = False,
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
-    """Each batch's distance from the training shares per category column, and its drift flag."""
-    inputs = Inputs(spark, data_dir)
+    """Each batch's distance from the training shares per category column, and its drift flag.
+
+    The counts of a batch that arrives in pieces are one row of the stream's state, so no history is read.
+    """
+    inputs, pace = Inputs(spark, data_dir), Pace(follow, poll_seconds)
     folder = Workspace(spark, work_dir).folder / "streams" / "share_drift"
     profile = served_profile(inputs)
+    if store := inputs.capture_store():
 
-    def fullest(measurements: DataFrame) -> DataFrame:
-        """A batch only grows, so the measurement with most rows is the current one."""
-        current = (F.max_by(name, "n_rows").alias(name) for name in ("n_rows", "distance", "drift"))
-        return measurements.groupBy(*BATCH, "column_name").agg(*current)
+        def remeasure(change: Change) -> tuple[Lookup, DataFrame]:
+            return change.batches, profile.distances(profile.count(_traffic(change.rows)))
 
-    counts, distances = Ledger(Table(folder / "counts"), profile.add_up), Ledger(Table(folder / "distances"), fullest)
+        return pace.mirror(store, folder / "of_store", remeasure)
 
-    def update(arrived: DataFrame, epoch: int) -> None:
-        delta = checkpoint(profile.count(arrived))
-        counts.add(delta, epoch)
-        touched = Lookup.of(delta.select(*BATCH).distinct()).matching(counts.table.read(), BATCH, prune_by="batch_id")
-        distances.add(profile.distances(profile.add_up(touched)), epoch)
+    # The state has a counter per category, so a restarted stream must go on with the same ones.
+    counted = folder / "categories.json"
+    if not counted.exists():
+        counted.write_json(profile.categories())
+    distances = Ledger(Table(folder / "distances"), _fullest)
 
-    stream = _traffic_stream(inputs).select(*BATCH, *FLOW.categories, domain.served_problem().alias("problem"))
-    Pace(follow, poll_seconds).run(stream, folder, update, fills=distances.table)
+    def update(touched: DataFrame, epoch: int) -> None:
+        distances.add(profile.distances(profile.pool(checkpoint(touched))), epoch)
+
+    totals = profile.running_counts(_traffic(read_stream(inputs, "captured_rows")), counted.read_json())
+    pace.run(totals, folder, update, fills=distances.table)
     return distances.read()
 
 
@@ -90,14 +117,24 @@ def stream_drift_monitor(
     follow: bool = False,
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
-    """The drift monitor's pair scores of every version, refreshed whenever the version receives rows.
+    """The drift monitor's pair scores of every version, refreshed whenever the version gains or loses rows.
 
-    A batch that is outside its version's sample can never enter it later, so only the rows of
-    sampled batches are kept.
+    In the plain table a batch that is outside its version's sample can never enter it later, so only the
+    rows of sampled batches are kept.
     """
+    inputs, pace = Inputs(spark, data_dir), Pace(follow, poll_seconds)
     folder = Workspace(spark, work_dir).folder / "streams" / "drift_monitor"
     batch = [*VERSION, "batch_id"]
 
+    def rescore(versions: DataFrame, rows: DataFrame) -> tuple[Lookup, DataFrame]:
+        touched = Lookup.of(versions)
+        rows = touched.matching(rows, VERSION, prune_by="captured_version")
+        pairs = sample_pairs(rows, VERSION, sample_size, partners, seed).drop("partner_no")
+        return touched, pair_accuracies(rows, pairs, FLOW, VERSION, seed)
+
+    if store := inputs.capture_store():
+        return pace.mirror(store, folder / "of_store", lambda change: rescore(change.versions, store.read()))
+
     def in_sample(rows: DataFrame, candidates: DataFrame) -> DataFrame:
         sample = sample_batches(candidates, VERSION, sample_size, seed)
         return Lookup.of(sample.select(*batch)).join(rows, batch, "left_semi")
@@ -108,12 +145,7 @@ def stream_drift_monitor(
         new = checkpoint(arrived.select(*batch).distinct())
         known = new.unionByName(sampled.table.read().select(*batch)) if sampled.table.exists() else new
         sampled.add(in_sample(arrived, known), epoch)
-        versions = Lookup.of(new.select(*VERSION).distinct())
-        rows = versions.matching(sampled.table.read(), VERSION, prune_by="captured_version")
-        pairs = sample_pairs(rows, VERSION, sample_size, partners, seed).drop("partner_no")
-        replace_version_scores(scores, checkpoint(pair_accuracies(rows, pairs, FLOW, VERSION, seed)))
-        scores.remove_superseded()
+        scores.swap(*rescore(new.select(*VERSION).distinct(), sampled.table.read()))
 
-    stream = read_stream(Inputs(spark, data_dir), "captured_rows").dropna(subset="captured_version")
-    Pace(follow, poll_seconds).run(stream, folder, refresh, fills=scores)
+    pace.run(read_stream(inputs, "captured_rows").dropna(subset="captured_version"), folder, refresh, fills=scores)
     return scores.read()

@@ -15,8 +15,7 @@ from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.frames import cached, stack
 from tabloop.plans.encoding import encode_served, served_dictionary
 from tabloop.plans.requests import serving_models
-from tabloop.session import side_by_side
-from tabloop.sources.capture_store import ENCODED_STORE, RAW_STORE, CaptureStore
+from tabloop.sources.capture_store import Recorder
 from tabloop.sources.files import Location
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Workspace
@@ -24,19 +23,6 @@ from tabloop.streaming.runner import POLL_SECONDS, Pace, read_stream
 from tabloop.streaming.sinks import DailyFolders
 
 
-class Recorder:
-    """Keeps every accepted request twice: ``raw``, and with its categories turned into codes by ``encode``."""
-
-    def __init__(self, workspace: Workspace, encode: Callable[[DataFrame], DataFrame]):
-        self.raw = CaptureStore(workspace.table(RAW_STORE))
-        self.encoded = CaptureStore(workspace.table(ENCODED_STORE))
-        self.encode = encode
-
-    def record(self, accepted: DataFrame) -> None:
-        with cached(requests.captured_batches(accepted, FLOW)) as rows:
-            side_by_side(rows.sparkSession, lambda: self.raw.merge(rows), lambda: self.encoded.merge(self.encode(rows)))
-
-
 def _encoder(inputs: Inputs, models: dict[str, StoredModel]) -> Callable[[DataFrame], DataFrame]:
     """Encodes with the dictionaries saved with the models, or without any, with those of the training tables."""
     saved = {prob_id: stored.dictionary.table for prob_id, stored in models.items()}
@@ -81,7 +67,9 @@ def stream_score_requests(
     names = {BINARY: binary_model, MULTICLASS: multiclass_model}
     stored = {} if constant else serving_models(data_dir, workspace, names)
     responder = Responder({prob_id: entry.model for prob_id, entry in stored.items()} or None, detect_drift, encoded)
-    recorder = Recorder(workspace, with_integer_codes if encoded else _encoder(inputs, stored)) if capture else None
+    recorder = None
+    if capture:
+        recorder = Recorder(workspace.folder, FLOW, with_integer_codes if encoded else _encoder(inputs, stored))
 
     stream = read_stream(inputs, "requests")
     shape = _parsed(spark.createDataFrame([], stream.schema))
@@ -111,7 +99,7 @@ def stream_capture_requests(
     """Capture every valid request raw and encoded; the latest request of an id replaces the others whole."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     folder = workspace.folder / "streams" / "capture"
-    recorder = Recorder(workspace, _encoder(inputs, {}))
+    recorder = Recorder(workspace.folder, FLOW, _encoder(inputs, {}))
 
     def capture(arrived: DataFrame, epoch: int) -> None:
         recorder.record(requests.accepted(_parsed(arrived)))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tabloop.domain import FLOW
+from tabloop.operators.joins import Lookup
+from tabloop.sources.capture_store import CaptureStore, Change
 from tabloop.sources.files import Location
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Table
@@ -44,7 +46,7 @@ class Pace:
         nothing has ever arrived, it gets an empty one, so that the table it ``fills`` can be read.
         """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.follow else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", (folder / "progress").path)
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", (folder / "progress").path)
         query = writer.trigger(**trigger).foreachBatch(handle).start()
         try:
             query.awaitTermination()
@@ -52,3 +54,14 @@ class Pace:
             query.stop()
         if fills and not fills.exists():
             handle(stream.sparkSession.createDataFrame([], stream.schema).limit(0), BEFORE_FIRST_EPOCH)
+
+    def mirror(
+        self, store: CaptureStore, folder: Location, revise: Callable[[Change], tuple[Lookup, DataFrame]]
+    ) -> DataFrame:
+        """Keep a table under ``folder`` in step with a capture store, and return it.
+
+        ``revise`` says for a change which keys of the table are out of date, and which rows take their place.
+        """
+        table = Table(folder / "table")
+        self.run(store.commits(), folder, lambda commits, _: table.swap(*revise(store.change(commits))))
+        return table.read()

@@ -1,7 +1,7 @@
 """Sinks that give the same result however often a micro-batch is replayed.
 
 Rows may arrive weeks late and still count, which rules out watermarks. So what has been seen is
-remembered in the stored tables themselves, and no stream carries state that grows without end.
+remembered in the stored tables themselves, and no stream keeps state for every row.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,20 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloop.operators.frames import collect_bounded
+from tabloop.operators.frames import collect_bounded, union_all
 from tabloop.operators.joins import Lookup
 from tabloop.sources.files import Location
-from tabloop.sources.outputs import Table
-
-MAX_PARTS = 32
+from tabloop.sources.outputs import MAX_PARTS, Table
 
 
 class Ledger:
     """A table of totals that grows by small deltas, so an update costs as much as the new rows.
 
-    ``merge`` reduces any union of deltas and totals to totals, and reading applies it. Deltas are
-    parts of level 0, and ``max_parts`` parts of one level are folded into one of the next. A row is
-    therefore rewritten once per level, not every time that the table is tidied.
+    ``merge`` reduces any union of deltas and totals to totals, and reading applies it. So does
+    ``Table.fold``, which keeps the number of stored deltas small.
     """
 
     def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], max_parts: int = MAX_PARTS):
@@ -36,12 +33,8 @@ class Ledger:
         notes = self.table.notes()
         if notes and notes["epoch"] >= epoch:
             return
-        levels = [*notes.get("levels", []), 0]
-        self.table.append(delta, epoch=epoch, levels=levels)
-        while (count := levels.count(levels[-1])) >= self.max_parts:
-            levels = [*levels[:-count], levels[-1] + 1]
-            self.table.fold_newest(count, self.merge, epoch=epoch, levels=levels)
-            self.table.remove_superseded()
+        self.table.append(delta, epoch=epoch)
+        self.table.fold(self.merge, max_parts=self.max_parts)
 
     def read(self) -> DataFrame:
         """The totals. A delta must itself be merged, so a single part needs no more work."""
@@ -53,8 +46,9 @@ class DailyFolders:
     """Plain Parquet folders in which every ``key`` is stored once.
 
     Copies of a row fall into the same folder. New rows are therefore checked only against the keys
-    in the folders that they touch, which also heals a write that was cut short. The values of the
-    ``partition_by`` columns must be dates or plain words.
+    in the folders that they touch, which also heals a write that was cut short. Of those, only the files
+    within the new keys' range are read; where keys are given out in order, that is next to none. The
+    values of the ``partition_by`` columns must be dates or plain words.
     """
 
     def __init__(self, folder: Location, schema: T.StructType, key: str, partition_by: Sequence[str]):
@@ -69,12 +63,16 @@ class DailyFolders:
             return spark.read.schema(self.schema).load(paths, "parquet", basePath=self.folder.path)
         return spark.createDataFrame([], self.schema).limit(0)
 
-    def _already_stored(self, rows: DataFrame) -> Lookup:
-        """The keys that are repeats. The many stored keys stream past the few new ones, not the reverse."""
+    def keys_near(self, rows: DataFrame) -> DataFrame:
+        """The stored keys that the rows have to be checked against."""
         name = F.concat_ws("/", *(F.concat_ws("=", F.lit(part), part) for part in self.partition_by))
-        touched = collect_bounded(rows.select(name).distinct(), "folders in one micro-batch")
-        stored = self._read([self.folder / row[0] for row in touched]).select(self.key)
-        return Lookup.of(Lookup.stored(rows.select(self.key)).join(stored, [self.key], "left_semi"))
+        ranges = collect_bounded(rows.groupBy(name).agg(F.min(self.key), F.max(self.key)), "folders in one micro-batch")
+        scans = [self._read([self.folder / name]).where(F.col(self.key).between(*ends)) for name, *ends in ranges]
+        return union_all(scan.select(self.key) for scan in scans or [self._read([])])
+
+    def _already_stored(self, rows: DataFrame) -> Lookup:
+        """The keys that are repeats. The stored keys stream past the new ones, not the reverse."""
+        return Lookup.of(Lookup.stored(rows.select(self.key)).join(self.keys_near(rows), [self.key], "left_semi"))
 
     def add(self, rows: DataFrame) -> None:
         """Store the rows whose keys are new. They should be cached, and must not repeat a key."""

@@ -7,13 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloop.ml import batch_comparison
-from tabloop.ml.trees import TreeParams
 from tabloop.operators import components, share_drift
 from tabloop.operators.pairing import sample_batches, sample_pairs
 from tabloop.plans import drift
 from tabloop.problems import Features
 from tabloop.sources.outputs import Workspace
-from tests.support import frame, pandas_of, setting, tuples
+from tests.support import frame, pandas_of, tuples
 
 PLANTED = Features.of(["noise", "x"], ["c"])
 
@@ -64,8 +63,7 @@ def test_components_of_long_chains_and_hubs_are_found_across_tasks(spark):
     links = [*zip(nodes[:80], nodes[1:81]), *((nodes[90], node) for node in nodes[90:140])]
     linked = frame(spark, [("g", *link) for link in links] + [("h", nodes[0], nodes[-1])], "g string, src int, dst int")
     members = frame(spark, [("g", node) for node in nodes], "g string, id int")
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
-        found = components.connected_components(members, linked, "g", "id")
+    found = components.connected_components(members, linked.repartition(4), "g", "id")
     assert dict(tuples(found, "id", "component")) == reachable_minimum(nodes, links)
     # An estimate that compounds from step to step soon takes the planner longer than the work itself.
     assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**128
@@ -82,10 +80,9 @@ def test_every_sampled_batch_gets_distinct_partners_from_its_own_group(spark, si
     assert all(set(own.batch_b) <= set(own.batch_a) for _, own in pairs.groupby("g"))
 
 
-@pytest.mark.parametrize("trees", [None, TreeParams(n_trees=2, colsample=1.0)], ids=["naive_bayes", "trees"])
-def test_a_classifier_tells_only_the_shifted_batch_apart(spark, planted, trees):
+def test_a_classifier_tells_only_the_shifted_batch_apart(spark, planted):
     pairs = frame(spark, [("p", "a", "b"), ("p", "a", "shifted")], "prob_id string, batch_a string, batch_b string")
-    scores = batch_comparison.pair_accuracies(planted, pairs, PLANTED, ["prob_id"], trees=trees)
+    scores = batch_comparison.pair_accuracies(planted, pairs, PLANTED, ["prob_id"])
     alike, shifted = tuples(scores, "batch_b", "n_rows", "n_valid", "majority_share", "accuracy")
     assert alike == ("b", 600, 180, 0.5, pytest.approx(0.5, abs=0.1))
     assert shifted == ("shifted", 600, 180, 0.5, pytest.approx(1.0, abs=0.03))

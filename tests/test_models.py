@@ -7,11 +7,12 @@ import pytest
 from tabloop.ml.datasets import PreparedSet, Recipe, prepare
 from tabloop.ml.registry import Registry
 from tabloop.ml.training import Trainer
-from tabloop.ml.trees import BOOSTED, FOREST, TreeParams, fit_trees
+from tabloop.ml.tree_params import BOOSTED, FOREST, TreeParams
+from tabloop.ml.trees import fit_trees
 from tabloop.ml.tuning import Range, Search, Trial, best_trial
 from tabloop.problems import Features, Problem
 from tabloop.sources.outputs import Workspace
-from tests.support import frame, tuples
+from tests.support import frame, rows_in_files, tuples
 
 SCHEMA = "row_id long, c string, noise double, x double, label int, amount double"
 PROBLEM = Problem("phase", "planted", "unused", Features.of(["noise", "x"], ["c"]))
@@ -58,9 +59,11 @@ def test_a_reloaded_model_scores_raw_rows_as_it_learnt_encoded_ones(workspace, p
 def test_versions_pointers_and_the_choice_of_the_best_run(spark, work_dir, prepared):
     registry = Registry(Workspace(spark, work_dir))
     model = fit_trees(prepared.signature.examples(prepared.train()), prepared.signature, replace(SMALL, n_trees=1))
-    first, second = (registry.register(PROBLEM, f"{PROBLEM.name}_m", model, prepared.dictionary, s) for s in (0.9, 0.8))
+    first, second = (registry.register(PROBLEM, f"{PROBLEM.name}_m", model, s) for s in (0.9, 0.8))
     assert (first.version, second.version, registry.load(first.name).version) == (1, 2, 2)
-    assert registry.best(PROBLEM).version == 1
+    other = f"{PROBLEM.name}_fold0"
+    registry.add_version(PROBLEM, other, model, registry.save(other, model), 0.99, scored_on="other rows")
+    assert (registry.best(PROBLEM).name, registry.best(PROBLEM).version) == (first.name, 1)
     assert registry.best(replace(PROBLEM, is_classification=False)).version == 2
     assert registry.promoted(PROBLEM) is None
     registry.promote(PROBLEM, second)
@@ -92,10 +95,13 @@ def test_a_numeric_target_is_cross_validated_by_rmse(workspace, raw):
     assert tuned.stored.validation_score < 1
 
 
-def test_preparing_again_replaces_the_set_but_keeps_the_revision_loadable(workspace, raw):
+def test_preparing_again_frees_the_set_but_keeps_a_pinned_revision_loadable(workspace, raw):
     first = prepare(workspace, PROBLEM, raw, "again", Recipe(folds=3))
+    first.pin()
+    prepare(workspace, PROBLEM, raw, "again")
     prepare(workspace, PROBLEM, raw.where("row_id < 100"), "again", Recipe(duplicates="drop_conflicts"))
-    assert PreparedSet(workspace, PROBLEM, "again").rows().count() < 100
+    n_rows = PreparedSet(workspace, PROBLEM, "again").rows().count()
+    assert n_rows < 100 and rows_in_files(workspace.folder.path, f"prepared/{PROBLEM.name}/again/rows") == 600 + n_rows
     assert (first.train(fold=2).count(), first.test(fold=2).count()) == (400, 200)
 
 

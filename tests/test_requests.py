@@ -12,7 +12,7 @@ from tabloop.domain import FLOW
 from tabloop.functions.envelopes import fingerprint
 from tabloop.ml.serving import Responder
 from tabloop.ml.training import Trainer
-from tabloop.ml.trees import FOREST, family_params
+from tabloop.ml.tree_params import FOREST, family_params
 from tabloop.operators import requests
 from tabloop.plans import requests as jobs
 from tabloop.plans.project import Project

@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabloop.plans import capture, drift
+from tabloop.sources import outputs
 from tabloop.sources.batch_folder import read_batch_folder, write_batch_folder
 from tabloop.sources.capture_store import CaptureStore
 from tabloop.sources.files import Journal, Location
 from tabloop.sources.inputs import Inputs, read_paired_files
 from tabloop.sources.outputs import Workspace
 from tests.odd_tables import ODD_IDS
-from tests.support import frame, tuples
+from tests.support import frame, rows_in_files, tuples
 
 
 @pytest.fixture
@@ -33,8 +34,10 @@ def test_a_table_may_be_a_csv_file(spark, tmp_path):
 
 
 def test_feature_and_label_files_are_matched_by_position(spark, tmp_path):
-    for name, values, group_size in [("x", range(50), 7), ("y", range(0, -50, -1), 20), ("short", range(3), 3)]:
-        pq.write_table(pa.table({name: values}), tmp_path / name, row_group_size=group_size)
+    (tmp_path / "x").mkdir()
+    files = {"x/a": range(9), "x/a+b": range(9, 30), "x/é": range(30, 50), "y": range(0, -50, -1), "short": range(3)}
+    for name, values in files.items():
+        pq.write_table(pa.table({name[0]: values}), tmp_path / name, row_group_size=7)
     assert tuples(read_paired_files(spark, f"{tmp_path}/x", f"{tmp_path}/y")) == [(n, n, -n) for n in range(50)]
     with pytest.raises(ValueError, match="differ in length"):
         read_paired_files(spark, f"{tmp_path}/x", f"{tmp_path}/short")
@@ -71,14 +74,14 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, table):
     assert table.store(rows, ["part"]).dtypes == rows.dtypes
 
 
-def test_only_folders_of_the_same_run_are_removed(spark, work_dir, table):
-    earlier = Workspace(spark, work_dir).table("things").replace(spark.range(1))
+def test_only_what_the_same_run_wrote_is_deleted(spark, table, monkeypatch):
+    earlier = table.replace(spark.range(1))
+    [of_earlier_run] = table.parts()
+    monkeypatch.setattr(outputs, "_own_parts", set())
     table.replace(spark.range(2))
-    [superseded] = table.parts()
     table.replace(spark.range(3))
-    table.remove_superseded()
-    assert not (table.folder / superseded).exists()
-    assert (table.read(earlier).count(), table.read().count()) == (1, 3)
+    assert (table.read(earlier).count(), table.read().count(), rows_in_files(table.folder.path)) == (1, 3, 4)
+    assert table.expired() == [(table.folder / of_earlier_run).path]
 
 
 def test_a_batch_is_replaced_whole_whatever_the_order_of_arrival(spark, table):
@@ -91,25 +94,36 @@ def test_a_batch_is_replaced_whole_whatever_the_order_of_arrival(spark, table):
     expected = [("a", 0, "new tag"), ("a", 1, "new tag"), ("b", 0, None)]
     assert tuples(store.read(), "batch_id", "row_pos", "captured_version") == expected
     assert (store.read("old").count(), store.read("new tag").count()) == (0, 2)
+    assert rows_in_files(table.folder.path) == 3
     store.compact()
     assert tuples(table.read(), "batch_id", "row_pos", "captured_version") == expected
+    assert rows_in_files(table.folder.path) == 3
 
 
-def test_a_store_reads_the_same_when_its_index_was_left_behind(spark, table, monkeypatch):
+def test_a_merge_rewrites_only_the_files_of_replaced_batches_and_survives_a_crash(spark, table, monkeypatch):
     store = CaptureStore(table)
-    store.merge(batch(spark, "a", 3, "v", 1, 1).union(batch(spark, "b", 1, "v", 5, 2)))
-    store.merge(batch(spark, "a", 2, "v", 2, 3))
+    store.merge(batch(spark, "a", 3, "v 1%", 1, 1).union(batch(spark, "b", 1, "v 1%", 5, 2)).coalesce(1))
+    store.merge(batch(spark, "c", 1, "v", 1, 3))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(store.index, "replace", lambda *_, **__: 1 / 0)
-        store.compact()
-    assert tuples(store.read(), "batch_id", "request_no") == [("a", 3), ("a", 3), ("b", 2)]
-    store.merge(batch(spark, "a", 1, "v", 3, 4).union(batch(spark, "b", 4, "v", 4, 5)))
-    assert tuples(store.read(), "batch_id", "request_no") == [("a", 4), ("b", 2)]
+        patch.setattr(table.journal, "add", lambda _: 1 / 0)
+        store.merge(batch(spark, "a", 2, "v", 2, 4))
+    assert tuples(store.read(), "batch_id", "request_no") == [("a", 1)] * 3 + [("b", 2), ("c", 3)]
+    [unfinished] = table.expired()
+
+    monkeypatch.setattr(outputs, "_own_parts", set())
+    store.merge(batch(spark, "a", 2, "v", 2, 4))
+    assert tuples(table.read(), "batch_id", "request_no") == [("a", 4)] * 2 + [("b", 2), ("c", 3)]
+    [left_by_earlier_run] = set(table.expired()) - {unfinished}
+    assert pq.read_metadata(left_by_earlier_run).num_rows == 4
 
 
 def test_merging_the_same_requests_again_changes_nothing(spark, odd_dir, work_dir):
     first = tuples(capture.upsert_captured_batches(spark, odd_dir, work_dir))
-    assert tuples(capture.upsert_captured_batches(spark, odd_dir, work_dir, compact=True)) == first
+    n_live = Inputs(spark, work_dir).captured().count()
+    for compact in (False, True):
+        assert rows_in_files(work_dir, "captured_rows") == n_live
+        assert tuples(capture.upsert_captured_batches(spark, odd_dir, work_dir, compact=compact)) == first
+    assert rows_in_files(work_dir, "captured_rows") == n_live
 
 
 def test_jobs_read_a_capture_store_among_their_tables(spark, odd_dir, work_dir):
@@ -131,6 +145,7 @@ def test_a_synchronised_copy_holds_the_new_version_only(spark, data_dir, duck, w
         WHERE listed.captured_version = '17-21' ORDER BY ALL"""
     )
     assert tuples(copy, "object_name", "row_pos") == expected.fetchall()
+    assert rows_in_files(work_dir) == len(expected)
 
 
 def test_single_batch_files_are_matched_by_column_name(spark, tmp_path):

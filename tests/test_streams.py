@@ -16,10 +16,10 @@ from tabloop.domain import FLOW
 from tabloop.ml.batch_comparison import pair_accuracies
 from tabloop.plans import drift
 from tabloop.plans import requests as batch_requests
-from tabloop.sources.outputs import Workspace
+from tabloop.sources.outputs import Table, Workspace
 from tabloop.streaming import captures, logs, requests
 from tabloop.streaming.runner import Pace
-from tabloop.streaming.sinks import Ledger
+from tabloop.streaming.sinks import DailyFolders, Ledger
 from tests.support import assert_matches_sql, assert_same_rows, pandas_of, tuples
 
 
@@ -116,6 +116,24 @@ def test_log_lines_are_stored_once_by_type_and_day(spark, in_pieces, odd_duck, w
     assert access.where("parsed and response_code is not null and log_day = date(time_local)").count() > 100
 
 
+def test_new_keys_are_checked_only_against_stored_keys_in_their_range(spark, work_dir):
+    def lines(first, last):
+        return spark.range(first, last).selectExpr("id", "'day' as folder")
+
+    store = DailyFolders(Workspace(spark, work_dir).folder, lines(0, 0).schema, "id", ["folder"])
+    for end in (100, 200, 300):
+        store.add(lines(end - 105, end))
+        assert store.keys_near(lines(end - 5, end + 100)).count() == 5
+    assert store.read().count() == 305
+
+
+def test_measuring_new_pieces_reads_no_stored_history(spark, in_pieces, monkeypatch):
+    reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table: reads.append(bool(spark.streams.active)) or read(table))
+    assert in_pieces(captures.stream_drift_l1, "captured_rows").count() > 0
+    assert reads and not any(reads)
+
+
 def test_vectors_are_counted_once(in_pieces, odd_duck):
     job = captures.stream_distinct_vectors
     assert_matches_sql(in_pieces(job, "captured_rows"), odd_duck, duckdb_sql(job))

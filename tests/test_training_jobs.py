@@ -39,6 +39,30 @@ def test_a_multiclass_model_is_registered_with_its_reports_and_answers_lookup_mi
     assert answered.predicted.isin(CLASSES).all() and 0 < (answered.n_scores == 0).mean() < 1
 
 
+def test_a_binary_model_stops_by_itself_and_reports_its_test_auc(spark, data_dir, work_dir):
+    rows = pandas_of(training.train_binary_model(spark, data_dir, work_dir))
+    assert_reports_auc(rows[rows.split == "test"], "validation_score")
+    project = Project(spark, data_dir, work_dir, "phase-3", "prob-1")
+    model = project.registry.promoted(project.problem).model
+    assert np.argmin(model.trees.curve) + 1 == model.n_trees == len(model.trees.curve) - model.params.patience
+
+
+def test_the_learning_curve_is_lowest_at_the_round_that_scores_the_test_rows(spark, data_dir):
+    rows = pandas_of(training.boost_with_patience(spark, data_dir, patience=5))
+    curve, test = rows[rows.source == "round"].set_index("row_no"), rows[rows.source == "test"]
+    assert list(curve.index[curve.is_best.astype(bool)]) == [curve.loss.idxmin()] == [len(curve) - 5]
+    assert test.loss.mean() == pytest.approx(curve.loss.min(), rel=1e-12)
+
+
+def test_the_default_set_is_prepared_again_only_when_its_table_has_changed(spark, tiny_dir, tmp_path, work_dir):
+    shutil.copyfile(f"{tiny_dir}/problem_configs.parquet", tmp_path / "problem_configs.parquet")
+    payments = spark.read.parquet(f"{tiny_dir}/train_payments.parquet").dropna(subset="label")
+    project = Project(spark, str(tmp_path), work_dir, "phase-1", "prob-1")
+    for revision, n_rows in [(1, 20), (2, 30)]:
+        payments.limit(n_rows).write.mode("overwrite").parquet(f"{tmp_path}/train_payments.parquet")
+        assert (project.training_set().rows().count(), project.training_set().revision) == (n_rows, revision)
+
+
 def test_balanced_weights_give_both_classes_the_same_total(spark, data_dir):
     rows = pandas_of(training.train_weighted_forest(spark, data_dir))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -89,8 +113,8 @@ def test_holdout_tuning_records_every_trial_and_promotes_the_best(spark, data_di
 
 
 def test_pseudo_labelled_rows_train_in_every_fold_and_validate_in_none(spark, data_dir, duck):
-    folds = pandas_of(training.tune_cv_with_captured(spark, data_dir, prob="prob-1", n_trees=2, budget_seconds=0))
-    [(n_labelled,)] = duck.sql("SELECT count(label) FROM train_binary").fetchall()
+    folds = pandas_of(training.tune_cv_with_captured(spark, data_dir, n_trees=2, budget_seconds=0))
+    [(n_labelled,)] = duck.sql("SELECT count(label) FROM train_multi").fetchall()
     assert list(folds.groupby("trial").n_valid.sum()) == [n_labelled] * 2
     assert set(folds.n_real + folds.n_valid) == {n_labelled} and folds.n_pseudo.min() > 1_000
     assert set(folds.trial[folds.is_best]) == {folds.groupby("trial").log_loss.mean().idxmin()}

@@ -1,24 +1,39 @@
-"""The chunked naive Bayes test against the same classifier worked out row by row."""
+"""Batch comparisons must see any plain difference, and nothing where there is none."""
 
 import math
 import random
-from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from tabloop.ml import two_sample
 from tabloop.ml.batch_comparison import pair_accuracies
 from tabloop.problems import Features
 from tests.support import frame, tuples
 
 FEATURES = Features.of(["x"], ["c"])
+ROWS = "prob_id string, batch_id string, row_pos long, c string, x double"
+PAIRS = "prob_id string, batch_a string, batch_b string"
 SIZES = {"huge": 4_500, "usual": 333, "single": 1}
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
-    """Batches that differ a little, with gaps in their positions and every kind of odd number."""
+def test_any_shift_in_one_column_or_in_how_two_go_together_is_seen(spark):
+    draw = random.Random(2)
+    cases = {
+        "close_constants": lambda side: ("u", (220.0, 254.0)[side]),
+        "two_categories": lambda side: (("udg", "hail")[side], draw.random()),
+        "sign": lambda side: ("u", draw.uniform(-646, -215) if side else draw.uniform(1, 3)),
+        "scale": lambda side: ("u", draw.uniform(46_000, 139_000) if side else draw.uniform(1, 3)),
+        "interaction": lambda side: ((c := draw.choice("uv")), float((c == "u") == side) + draw.randint(0, 1) / 4),
+        "alike": lambda side: (str(draw.randrange(100)), draw.gauss()),
+    }
+    rows = [(case, "ab"[side], n, *make(side)) for case, make in cases.items() for side in (0, 1) for n in range(500)]
+    pairs = frame(spark, [(case, "a", "b") for case in cases], PAIRS)
+    found = dict(tuples(pair_accuracies(frame(spark, rows, ROWS), pairs, FEATURES, ["prob_id"]), "prob_id", "accuracy"))
+    assert found.pop("alike") == pytest.approx(0.5, abs=0.08)
+    assert found == pytest.approx(dict.fromkeys(found, 1.0), abs=0.05)
+
+
+def test_holdouts_are_exact_across_chunks_and_the_same_under_any_plan(spark, request):
+    """The batches differ a little, and have gaps in their positions and every kind of odd number."""
     generator = random.Random(3)
     numbers = [None, math.nan, math.inf, 0.0, -0.0, -7.5, 1e300, 1e-300, 2.0]
     values = [
@@ -26,48 +41,10 @@ def rows(spark):
         for index, (batch_id, size) in enumerate(SIZES.items())
         for n in range(size)
     ]
-    return frame(spark, values, "prob_id string, batch_id string, row_pos long, c string, x double")
-
-
-def row_by_row_accuracy(train, valid):
-    sides = Counter(side for side, _ in train)
-    rate = (sides[1] + 0.5) / (len(train) + 1)
-    prior, weights = math.log(rate / (1 - rate)), {}
-    for feature in range(len(FEATURES.names)):
-        cells = Counter((bins[feature], side) for side, bins in train)
-        totals = Counter(bins[feature] for _, bins in train)
-        expected = {(value, side): totals[value] * sides[side] / len(train) for value in totals for side in sides}
-        chi_square = sum((cells[cell] - count) ** 2 / count for cell, count in expected.items())
-        association = math.sqrt(max(chi_square - len(totals) + 1, 0) / len(train))
-        for value in totals:
-            odds = (cells[value, 1] + 4 * rate) / (cells[value, 0] + 4 * (1 - rate))
-            weights[feature, value] = association * (math.log(odds) - prior)
-    hits = [(prior + sum(weights.get(cell, 0) for cell in enumerate(bins)) > 0) == side for side, bins in valid]
-    return sum(hits) / len(hits)
-
-
-def test_tallies_released_early_add_up_to_the_row_by_row_classifier(rows, monkeypatch):
-    monkeypatch.setattr(two_sample, "TALLIES_IN_MEMORY", 1)
-    sided = rows.selectExpr("*", "0L as test_id", "int(x > 0 and row_pos % 4 > 0 or c = 'u') <=> 1 as is_one")
-    sided = sided.withColumn("side", F.col("is_one").cast("int"))
-    chunks = two_sample.chunked(sided, FEATURES, ["test_id", "side"], F.expr("row_pos div 900"), F.col("row_pos"))
-    samples = two_sample.hold_out(chunks, F.expr("n_rows div 3"), FEATURES)
-    found = samples.collect()
-    train, valid = (
-        [(chunk.side, chunk[part][at : at + 2]) for chunk in found for at in range(0, len(chunk[part]), 2)]
-        for part in ("train", "valid")
-    )
-    [test] = two_sample.accuracies(samples, FEATURES).collect()
-    assert (test.n_rows, test.n_valid) == (sum(SIZES.values()), len(valid))
-    assert test.accuracy == pytest.approx(row_by_row_accuracy(train, valid))
-    assert test.majority_share < test.accuracy < 1
-
-
-def test_holdouts_are_exact_across_chunks_and_the_same_under_any_plan(spark, rows, request):
     names = [("huge", "usual"), ("single", "huge"), ("usual", "single")]
-    pairs = frame(spark, [("p", *pair) for pair in names], "prob_id string, batch_a string, batch_b string")
-    scores = tuples(pair_accuracies(rows, pairs, FEATURES, ["prob_id"]))
+    rows, pairs = frame(spark, values, ROWS), frame(spark, [("p", *pair) for pair in names], PAIRS)
+    scores = tuples(pair_accuracies(rows, pairs, FEATURES, ["prob_id"], max_fit_rows=1_000))
     sizes = [SIZES[a] + SIZES[b] for a, b in names]
     assert [score[3:5] for score in scores] == [(n, math.ceil(3 * n / 10)) for n in sizes]
     request.getfixturevalue("no_broadcasts")
-    assert tuples(pair_accuracies(rows.repartition(7), pairs, FEATURES, ["prob_id"])) == scores
+    assert tuples(pair_accuracies(rows.repartition(7), pairs, FEATURES, ["prob_id"], max_fit_rows=1_000)) == scores
