@@ -61,25 +61,6 @@ def map_texts(work: Callable[[pa.Array], pa.Array | Sequence], kind: pa.DataType
     return F.arrow_udf(mapped, from_arrow_type(kind))(F.make_valid_utf8(text_of(text_col)))
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """The groups of a stream that is sorted by integer ``keys``.
-
-    For many tiny groups this is far cheaper than ``applyInArrow``, which exchanges each with the JVM.
-    """
-    held, current = [], None
-    for batch in filter(len, batches):
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
-            if held and values[start].tolist() != current:
-                yield pa.Table.from_batches(held)
-                held = []
-            current = values[start].tolist()
-            held.append(batch[start:stop])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows as dictionaries, converted a few at a time."""
     for batch in batches:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import quoted
-from tabloop.llm.batches import map_to_rows, sorted_groups, text_of
+from tabloop.llm.batches import map_to_rows, text_of
 from tabloop.llm.cells import TILE, tile_sides, unsettled_members, with_component
 from tabloop.llm.shingle_profiles import shingle_profiles
 from tabloop.llm.signature_tree import Traversal, build_tree, make_leaves
 from tabloop.llm.thresholds import exact_threshold
+from tabloop.operators.arrow import sorted_groups
 from tabloop.operators.components import find_roots
 from tabloop.operators.frames import Keep, checkpoint_as_table, scratch_tables
 from tabloop.operators.joins import Lookup, with_group_values
