@@ -1,5 +1,6 @@
 """Log-odds of tokens in toxic against clean text, under Dirichlet priors (Monroe et al., 2008)."""
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,9 @@ from tabloop.llm.shingles import counted
 # A token is also known by its first letters, so that unseen inflections of a known word score too.
 STEM_LENGTHS = (4, 5, 6)
 MIN_LOG_ODDS = 1.5
-MIN_LOG_LIKELIHOOD_RATIO = 9.0
+# A form's likelihood ratio must be at least this, and so high that no more than CHANCE_FORMS pass by luck.
+MIN_LIKELIHOOD_RATIO = 150
+CHANCE_FORMS = 300
 
 
 class Tokens(NamedTuple):
@@ -107,14 +110,15 @@ def toxic_forms(counts: DataFrame, prior: float, max_forms: int) -> tuple[pa.Arr
     The two classes' Dirichlet priors give each form ``prior`` observations, shared out as the classes
     share all text. So a rare form's log-odds shrink to 0, however unequal the classes are.
     """
-    [[all_toxic, all_clean]] = counts.selectExpr("nvl(sum(n_toxic), 0) + 1", "nvl(sum(n_clean), 0) + 1").collect()
-    share = all_toxic / (all_toxic + all_clean)
+    totals = counts.selectExpr("count(*)", "nvl(sum(n_toxic), 0) + 1", "nvl(sum(n_clean), 0) + 1")
+    [[n_forms, all_toxic, all_clean]] = totals.collect()
+    share, least_ratio = all_toxic / (all_toxic + all_clean), max(MIN_LIKELIHOOD_RATIO, n_forms / CHANCE_FORMS)
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
-    ratio = sum(
+    log_ratio = sum(
         F.when(n > 0, n * F.log(n / ((toxic + clean) * expected))).otherwise(0.0)
         for n, expected in ((toxic, share), (clean, 1 - share))
     )
-    telling = counts.where((log_odds >= MIN_LOG_ODDS) & (ratio >= MIN_LOG_LIKELIHOOD_RATIO))
-    best = telling.orderBy(ratio.desc(), "form").limit(max_forms).select("form", log_odds.alias("odds")).toArrow()
+    telling = counts.where((log_odds >= MIN_LOG_ODDS) & (log_ratio >= math.log(least_ratio)))
+    best = telling.orderBy(log_ratio.desc(), "form").limit(max_forms).select("form", log_odds.alias("odds")).toArrow()
     return best["form"].combine_chunks(), best["odds"].to_numpy()
