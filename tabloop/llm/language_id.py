@@ -2,6 +2,7 @@
 
 Spark draws a bounded sample of windows from the labelled texts, on which the network's few thousand
 weights are fitted in one process. Prediction needs no shuffle: tasks classify every window of every text.
+A to Z are lower-cased, so that text in capitals needs no examples of its own.
 """
 
 import math
@@ -34,7 +35,7 @@ def _windows(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarra
     filled = np.full(firsts[-1], length)
     filled[firsts[1:] - 1] = sizes - (counts - 1) * length
     joined = b"".join(text.ljust(count * length) for text, count in zip(texts, counts.tolist()))
-    windows = np.frombuffer(joined, np.uint8).reshape(-1, length).astype(np.int16)
+    windows = np.frombuffer(joined.lower(), np.uint8).reshape(-1, length).astype(np.int16)
     windows[np.arange(length) >= filled[:, None]] = PADDING
     return windows, filled, firsts[:-1]
 
