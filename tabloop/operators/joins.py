@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,11 @@ def _bytes_held(value: str, kind: T.DataType) -> str:
     return "8L"
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    row_bytes = " + ".join(_bytes_held(quoted(f.name), f.dataType) for f in frame.schema)
+    return F.expr(f"coalesce(sum({ENTRY_BYTES} + {row_bytes}), 0) as size")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A measured join side: broadcast if it is small, and joined with salting if it is not."""
@@ -45,16 +50,21 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Self:
-        """Compute a frame once and measure it."""
-        return cls.stored(checkpoint(frame))
+        """Compute a frame once, measuring it on the way."""
+        measured = Observation()
+        stored = checkpoint(frame.observe(measured, _total_bytes(frame)))
+        # Spark may report nothing for a frame that it can prove to be empty.
+        return cls._sized(stored, measured.get["size"]) if measured.get else cls.stored(stored)
 
     @classmethod
     def stored(cls, frame: DataFrame) -> Self:
         """Measure a frame that is cheap to read again."""
-        row_bytes = " + ".join(_bytes_held(quoted(f.name), f.dataType) for f in frame.schema)
-        [[size]] = frame.selectExpr(f"coalesce(sum({ENTRY_BYTES} + {row_bytes}), 0)").collect()
-        limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        return cls(frame, size <= limit)
+        [[size]] = frame.select(_total_bytes(frame)).collect()
+        return cls._sized(frame, size)
+
+    @classmethod
+    def _sized(cls, frame: DataFrame, size: int) -> Self:
+        return cls(frame, size <= int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))))
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """The lookup after a step that cannot make it larger, such as a filter or a rename."""
