@@ -6,7 +6,7 @@ import logging
 import typing
 from collections.abc import Sequence
 
-from tabloop.catalog import all_jobs
+from tabloop.catalog import Job, all_jobs
 from tabloop.session import build_session
 
 
@@ -20,10 +20,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabloop", description="Spark jobs around tabular machine learning.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -34,8 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig()
     logging.getLogger("tabloop").setLevel(logging.INFO)

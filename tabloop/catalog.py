@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,21 @@ from tabloop import plans, streaming
 type Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that starts with ``(spark, data_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and not name.startswith("_")
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``plans`` and ``streaming`` that starts with ``(spark, data_dir)``."""
+    """The jobs of ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 

@@ -99,7 +99,8 @@ class _Fit:
             sample = sample_rows(examples.where("trains > 0"), ["ticket"], QUANTILE_SAMPLE_ROWS, params.seed)
             sample = as_matrix(sample.select(VECTOR).toArrow()[VECTOR], len(signature.features.names))
             known = {slot: np.arange(1.0, count + 1) for slot, count in signature.category_slots().items()}
-            self.growth = Growth(Binning.of(sample, known), np.array(class_sizes), float(np.float32(mean)), params)
+            # The last digits of a sum depend on the order of the rows.
+            self.growth = Growth(Binning.of(sample, known), np.array(class_sizes), float(f"{mean:.10g}"), params)
 
             n_blocks, start = math.ceil(n_examples / BLOCK_ROWS), self.growth.model
             dealt = examples.withColumn("block", F.pmod("ticket", F.lit(n_blocks)))
