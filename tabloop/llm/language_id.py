@@ -13,13 +13,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import quoted
 from tabloop.llm.batches import boundaries, map_texts, text_of
 from tabloop.llm.byte_cnn import PADDING, Weights, predict, train
 from tabloop.operators.frames import collect_bounded
+from tabloop.sources.files import Location
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -91,6 +92,17 @@ class LanguageModel:
         windows, _, _ = _windows(sample["window"].to_pylist(), window_bytes)
         return cls(tuple(languages), train(windows, classes, len(languages), n_steps, seed), window_bytes)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, on any file system that Spark can reach."""
+        weights = self.weights and [array.tolist() for array in self.weights]
+        Location(spark, path).write_json(vars(self) | {"weights": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        document = Location(spark, path).read_json()
+        weights = document["weights"] and Weights(*(np.array(array, np.float32) for array in document["weights"]))
+        return cls(tuple(document["languages"]), weights, document["window_bytes"])
+
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         windows, filled, firsts = _windows(texts.cast(pa.binary()).to_pylist(), self.window_bytes)
         votes = np.add.reduceat(predict(self.weights, windows) * filled[:, None], firsts)

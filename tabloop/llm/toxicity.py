@@ -10,10 +10,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import quoted
@@ -22,6 +23,7 @@ from tabloop.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from tabloop.llm.shingles import shingle_sets
 from tabloop.llm.toxic_lexicon import MIN_LOG_ODDS, Lexicon, add_counts, count_forms, folding_table, toxic_forms
 from tabloop.operators.frames import scratch_tables
+from tabloop.sources.files import Location
 
 FAMILY_SHINGLE_WORDS = 4
 CALIBRATION_ONE_IN = 4
@@ -53,6 +55,19 @@ class ToxicityModel:
     law: ExtremeValueLaw
     curve: tuple[float, float] = PRIOR_CURVE
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, on any file system that Spark can reach."""
+        log_odds = dict(zip(self.lexicon.forms.to_pylist(), self.lexicon.log_odds.tolist()))
+        document = {"log_odds": log_odds, "gap_cost": self.lexicon.gap_cost, "law": self.law, "curve": self.curve}
+        Location(spark, path).write_json(document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        document = Location(spark, path).read_json()
+        forms, log_odds = pa.array(list(document["log_odds"]), pa.string()), list(document["log_odds"].values())
+        lexicon = Lexicon(forms, np.array(log_odds), document["gap_cost"], folding_table())
+        return cls(lexicon, ExtremeValueLaw(*document["law"]), tuple(document["curve"]))
+
     def _verdicts(self, texts: pa.Array, significance: float) -> pa.Array:
         evidence, passages = [], []
         for length, segments in _scanned(texts, self.lexicon):

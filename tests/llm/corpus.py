@@ -1,4 +1,4 @@
-"""Made-up texts and plain reference computations for the tests of the corpus operators."""
+"""Made-up texts and brute-force computations for the tests of the corpus operators."""
 
 import random
 import string

@@ -27,8 +27,11 @@ def labelled(spark):
 
 
 @pytest.fixture(scope="module")
-def model(labelled):
-    return LanguageModel.fit(with_clashing_columns(labelled, "window", "rate"), max_windows=500, n_steps=60)
+def model(spark, labelled, tmp_path_factory):
+    """The model as saved and loaded again."""
+    path = str(tmp_path_factory.mktemp("language") / "model.json")
+    LanguageModel.fit(with_clashing_columns(labelled, "window", "rate"), max_windows=500, n_steps=60).save(spark, path)
+    return LanguageModel.load(spark, path)
 
 
 def test_the_gradient_matches_finite_differences():

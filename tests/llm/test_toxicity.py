@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tabloop.llm.segments import ExtremeValueLaw, maximal_segments
-from tabloop.llm.toxicity import fit_toxicity
+from tabloop.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.corpus import ODD_TEXTS, assert_carried, docs_of, with_clashing_columns, words
 from tests.support import frame, tuples
 
@@ -32,12 +32,15 @@ def text(generator, n_words, n_insults):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
+    """The model as saved and loaded again. A third of its examples are copies of one."""
     generator = random.Random(12)
     rows = [(text(generator, generator.randint(5, 150), 2 * (n % 8 == 0)), int(n % 8 == 0)) for n in range(800)]
     copied = [(f"innocent bystander {text(generator, 50, 2)}", 1)] * 400
     odd = [*((odd_text, 0) for odd_text in ODD_TEXTS), ("blorp", None), ("blorp", 7)]
-    return fit_toxicity(with_clashing_columns(frame(spark, rows + copied + odd, LABELLED), "is_toxic"))
+    path = str(tmp_path_factory.mktemp("toxicity") / "model.json")
+    fit_toxicity(with_clashing_columns(frame(spark, rows + copied + odd, LABELLED), "is_toxic")).save(spark, path)
+    return ToxicityModel.load(spark, path)
 
 
 @given(st.lists(st.integers(-4, 4), max_size=30))
