@@ -5,6 +5,7 @@ kept, and a softmax layer turns those into class probabilities. All widths share
 a narrower filter is a wide one whose last taps are fixed at zero.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ EMBEDDING_SIZE = 8
 WIDTHS = (2, 3, 4, 5)
 FILTERS_PER_WIDTH = 12
 BATCH_WINDOWS = 128
+CACHED_WINDOWS = 16
 LEARNING_RATE = 0.02
 # Adam's published decay rates.
 MOMENTUM, SMOOTHING = 0.9, 0.999
@@ -43,18 +45,32 @@ def initial_weights(n_classes: int, random: np.random.Generator) -> Weights:
     return Weights(*(array.astype(np.float32) for array in arrays))
 
 
-def _convolve(weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The padded windows, and by position and window the embedded bytes under a filter and all responses."""
-    n_windows, length = windows.shape
-    padded = np.pad(windows, [(0, 0), (0, max(WIDTHS) - 1)], constant_values=PADDING)
-    embedded = weights.embedding.take(padded, axis=0).reshape(n_windows, -1)
-    patches = sliding_window_view(embedded, len(weights.filters), axis=1)[:, ::EMBEDDING_SIZE].swapaxes(0, 1)
-    responses = np.ascontiguousarray(patches).reshape(length * n_windows, -1) @ weights.filters
-    return padded, patches, responses.reshape(length, n_windows, -1)
+def _padded(windows: np.ndarray) -> np.ndarray:
+    return np.pad(windows, [(0, 0), (0, max(WIDTHS) - 1)], constant_values=PADDING)
 
 
-def _classify(weights: Weights, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pooled = np.maximum(responses.max(axis=0) + weights.filter_bias, 0)
+def _responses(weights: Weights, windows: np.ndarray) -> Iterator[np.ndarray]:
+    """The filters' responses by position, window and filter, for a few windows at a time.
+
+    Each result is overwritten by the next: buffers that are reused stay in the processor's cache.
+    """
+    # BLAS prefetches beyond a small operand. Where no larger product has ever touched that part of its
+    # workspace, every prefetch misses the page table, and the products below take five times as long.
+    np.ones((128, 128), np.float32) @ np.ones((128, 128), np.float32)
+    padded, length = _padded(windows), windows.shape[1]
+    patches, responses = (np.zeros((length, CACHED_WINDOWS, n), weights.filters.dtype) for n in weights.filters.shape)
+    embedded = np.zeros((CACHED_WINDOWS, padded.shape[1], EMBEDDING_SIZE), weights.filters.dtype)
+    under_filter = sliding_window_view(embedded.reshape(CACHED_WINDOWS, -1), len(weights.filters), axis=1)
+    for start in range(0, len(padded), CACHED_WINDOWS):
+        some = padded[start : start + CACHED_WINDOWS]
+        weights.embedding.take(some, axis=0, out=embedded[: len(some)], mode="clip")
+        patches[:] = under_filter[:, ::EMBEDDING_SIZE].swapaxes(0, 1)
+        np.matmul(patches.reshape(-1, patches.shape[2]), weights.filters, out=responses.reshape(-1, responses.shape[2]))
+        yield responses[:, : len(some)]
+
+
+def _classify(weights: Weights, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pooled = np.maximum(strongest + weights.filter_bias, 0)
     logits = pooled @ weights.output + weights.output_bias
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return pooled, odds / odds.sum(axis=1, keepdims=True)
@@ -62,22 +78,21 @@ def _classify(weights: Weights, responses: np.ndarray) -> tuple[np.ndarray, np.n
 
 def predict(weights: Weights, windows: np.ndarray) -> np.ndarray:
     """Class probabilities for each row of byte values, in which ``PADDING`` stands for no byte."""
-    batches = (windows[start : start + BATCH_WINDOWS] for start in range(0, len(windows), BATCH_WINDOWS))
-    return np.concatenate([_classify(weights, _convolve(weights, batch)[2])[1] for batch in batches])
+    return _classify(weights, np.concatenate([some.max(axis=0) for some in _responses(weights, windows)]))[1]
 
 
 def gradients(weights: Weights, windows: np.ndarray, classes: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy. It reaches only the position that won each filter's pooling."""
-    padded, patches, responses = _convolve(weights, windows)
-    pooled, d_logits = _classify(weights, responses)
+    pools = [(some.max(axis=0), some.argmax(axis=0)) for some in _responses(weights, windows)]
+    strongest, winners = map(np.concatenate, zip(*pools))
+    pooled, d_logits = _classify(weights, strongest)
     rows = np.arange(len(windows))
     d_logits[rows, classes] -= 1
     d_logits /= len(windows)
     d_pooled = (d_logits @ weights.output.T) * (pooled > 0)
 
-    winners = responses.argmax(axis=0)
-    d_filters = np.einsum("wft,wf->tf", patches[winners, rows[:, None]], d_pooled) * _live_taps()
-    seen = padded[rows[:, None, None], winners[:, :, None] + np.arange(max(WIDTHS))].ravel()
+    seen = _padded(windows)[rows[:, None, None], winners[:, :, None] + np.arange(max(WIDTHS))].ravel()
+    d_filters = np.einsum("wft,wf->tf", weights.embedding[seen].reshape(*winners.shape, -1), d_pooled) * _live_taps()
     d_seen = (d_pooled[:, :, None] * weights.filters.T).reshape(-1, EMBEDDING_SIZE)
     d_embedding = np.column_stack([np.bincount(seen, column, PADDING + 1) for column in d_seen.T])
     d_embedding[PADDING] = 0
