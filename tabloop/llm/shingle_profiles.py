@@ -6,10 +6,10 @@ that a third of the corpus has thus costs one entry per block, and no task sees
 """
 
 import math
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,15 @@ def _block_sets(block: pa.Table, width: int) -> tuple[list[np.ndarray], np.ndarr
     return sets, *counted(np.concatenate(sets))
 
 
-def _packed(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:
-    return pa.array([values[start:stop].tobytes() for start, stop in pairwise(boundaries(lengths))], pa.binary())
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of the values as binary rows. With many lanes these are very many, so Python never loops over them."""
+    offsets = (boundaries(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
+    as_one_list = pa.ListArray.from_arrays([0, len(rows)], rows.combine_chunks().cast(pa.binary()))
+    return np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_py(), kind)
 
 
 def _lane_rows(block: pa.Table, width: int, n_lanes: int) -> pa.Table:
@@ -55,9 +62,7 @@ def _lane_rows(block: pa.Table, width: int, n_lanes: int) -> pa.Table:
 
 def _lane_answers(lane: pa.Table) -> pa.Table:
     """A byte per shingle asked about: 0 if it occurs once, and growing with the logarithm of its count."""
-    asked = lane["counts"].to_pylist()
-    counts = np.frombuffer(b"".join(asked), np.uint8)
-    hashes = np.frombuffer(b"".join(lane["hashes"].to_pylist()), np.uint32)
+    hashes, counts = _unpacked(lane["hashes"], np.uint32), _unpacked(lane["counts"], np.uint8)
     # Sorting hashes with their places in the low bits is several times faster than argsort.
     ordered = np.sort(hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64))
     places = ordered.astype(np.uint32)
@@ -65,12 +70,13 @@ def _lane_answers(lane: pa.Table) -> pa.Table:
     totals = np.add.reduceat(counts[places].astype(np.int64), boundaries(lengths)[:-1])
     levels = np.empty(len(hashes), np.uint8)
     levels[places] = np.repeat(np.minimum(LEVELS_PER_DOUBLING * np.log2(totals), 255).astype(np.uint8), lengths)
-    return lane.select(["block", "lane"]).append_column("levels", _packed(levels, list(map(len, asked))))
+    answers = _packed(levels, pc.binary_length(lane["counts"]).to_numpy())
+    return lane.select(["block", "lane"]).append_column("levels", answers)
 
 
 def _profiles(block: pa.Table, answers: pa.Table, width: int, share: int, whole: int) -> pa.Table:
     sets, hashes, _ = _block_sets(block, width)
-    levels = np.frombuffer(b"".join(answers.sort_by("lane")["levels"].to_pylist()), np.uint8)
+    levels = _unpacked(answers.sort_by("lane")["levels"], np.uint8)
     # The largest possible hash ends the list, so that every search lands inside it.
     hashes, levels = np.append(hashes[levels > 0], ~np.uint64(0)), np.append(levels[levels > 0], np.uint8(255))
     rows, seen = [], set()
