@@ -23,6 +23,7 @@ from tabloop.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from tabloop.llm.shingles import shingle_sets
 from tabloop.llm.toxic_lexicon import MIN_LOG_ODDS, Lexicon, add_counts, count_forms, folding_table, toxic_forms
 from tabloop.operators.frames import scratch_tables
+from tabloop.operators.sampling import sample_rows
 from tabloop.sources.files import Location
 
 FAMILY_SHINGLE_WORDS = 4
@@ -165,5 +166,5 @@ def fit_toxicity(
         if not len(trial.forms):
             return ToxicityModel(lexicon, law)
         scored = ToxicityModel(trial, law).score(unseen).select("family", "is_toxic", "evidence")
-        sample = keep(scored).orderBy(F.xxhash64("family"), "is_toxic").limit(max_calibration_rows).toArrow()
+        sample = sample_rows(keep(scored), ["family", "is_toxic"], max_calibration_rows).toArrow()
     return ToxicityModel(lexicon, law, _fit_curve(sample["evidence"].to_numpy(), sample["is_toxic"].to_numpy()))
