@@ -1,7 +1,8 @@
 """Removing repeated and nearly repeated lines across a corpus, in DataFrame operations only.
 
 1. Every line gets a MinHash signature of its character shingles, cut into bands.
-2. Distinct lines that agree on a band share a cell. Each is compared with the cell's pivot by exact Jaccard.
+2. Distinct lines that agree on a band share a cell. Each is compared with the cell's pivot: by whole
+   signature first, and then by exact Jaccard.
 3. A distributed union-find joins the links. Where a cell still spans several components, its outsiders
    are compared with all its members, in tiles. So no link within a cell that matters is missed, and a
    million variants of one line cost about a million comparisons.
@@ -15,89 +16,94 @@ from pyspark.sql import functions as F
 
 from tabloop.functions.columns import quoted
 from tabloop.llm.cells import TILE, tile_sides, unsettled_members, with_component
-from tabloop.llm.line_similarity import UNIT_BYTES, UNIT_ENCODING, LineSimilarity
+from tabloop.llm.line_similarity import LineSimilarity
 from tabloop.operators.components import find_roots
 from tabloop.operators.frames import Keep, checkpoint_as_table, scratch_tables
-from tabloop.operators.joins import Lookup
+from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.session import shuffle_partitions
 
 TILE_CHARS = 100_000
 DEFAULT_SIMILARITY = LineSimilarity()
+NOT_BLANK = r"(?U)\S"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank, lower-cased and trimmed. Equal ones are the same ``node``."""
-    lines = docs.selectExpr("doc_id", "version", r"posexplode(split(text, '\n')) as (position, line)")
-    lines = lines.where(F.col("line").rlike(r"(?U)\S")).withColumn("line", F.expr(r"lower(btrim(line, ' \t\r'))"))
-    return lines.selectExpr(
-        "doc_id", "version", "position", "xxhash64(line) as node", f"encode(line, '{UNIT_ENCODING}') as units"
-    )
+    """Each document's lines, lower-cased and trimmed. Equal ones are the same ``node``."""
+    lines = docs.selectExpr("doc", r"posexplode(split(text, '\n')) as (position, line)")
+    lines = lines.withColumn("line", F.expr(r"lower(btrim(line, ' \t\r'))"))
+    return lines.withColumn("node", F.xxhash64("line"))
 
 
 def _cell_members(signed: DataFrame, keep: Keep) -> DataFrame:
-    """``cell``, ``node`` and the cell's ``pivot``, for each band value that two distinct lines have."""
-    entries = signed.selectExpr("doc_id", "position", "node", "explode(bands) as cell")
-    cells = entries.groupBy("cell").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = Lookup.stored(keep(cells.where("pivot != last").drop("last")))
-    return keep(shared.join(entries, ["cell"], "inner").select("cell", "node", "pivot").distinct())
-
-
-def _pivot_links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
-    pairs = keep(members.where("node != pivot").select("node", "pivot").distinct())
-    pairs = Lookup.stored(texts.selectExpr("node as pivot", "units as pivot_units")).join(pairs, ["pivot"], "inner")
-    pairs = pairs.repartition(shuffle_partitions(members.sparkSession), "node").join(texts, "node")
-    # The generator keeps the optimiser from building the sets anew wherever the test names them.
-    sets = f"inline(array(struct({similarity.shingles('units')}, {similarity.shingles('pivot_units')}))) as (a, b)"
-    compared = pairs.selectExpr("node as src", "pivot as dst", sets)
-    return compared.where(similarity.are_alike("a", "b")).select("src", "dst")
-
-
-def _outsider_links(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The links between components. A pair is tested only in the first of the cells that it shares."""
-    a, b = (
-        side.repartition(shuffle_partitions(unsettled.sparkSession), *TILE)
-        .withColumn("shingles", F.expr(similarity.shingles("units")))
-        .alias(name)
-        for name, side in zip("ab", tile_sides(unsettled))
-    )
-    agreeing = (f"if(a.bands[{n}] = b.bands[{n}], a.bands[{n}], null)" for n in range(similarity.n_bands))
-    is_open = "a.component != b.component and (not b.is_outsider or a.node < b.node)"
-    is_first = f"coalesce({', '.join(agreeing)}) = a.cell"
-    is_link = f"if({is_open} and {is_first}, {similarity.are_alike('a.shingles', 'b.shingles')}, false)"
-    same_tile = " and ".join(f"a.{key} = b.{key}" for key in TILE)
-    return a.join(b, F.expr(f"{same_tile} and {is_link}")).selectExpr("a.component as src", "b.component as dst")
+    """``node``, ``bands``, ``cell`` and the cell's ``pivot``, for each band value that two distinct lines have."""
+    entries = signed.selectExpr("node", "bands", "explode(bands) as cell")
+    cells = entries.groupBy("cell").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
+    return keep(Lookup.stored(keep(cells.where("n_members > 1"))).join(entries, ["cell"], "inner"))
+
+
+def _occurrences(lines: DataFrame, signed: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
+    """Where the lines stand that have a copy or share a cell, and are not blank. The latter keep their text."""
+    copied = signed.where("copies > 1").selectExpr("node", "false as in_cell")
+    wanted = members.selectExpr("node", "true as in_cell").union(copied).groupBy("node")
+    wanted = Lookup.stored(keep(wanted.agg(F.max("in_cell").alias("in_cell"))))
+    found = wanted.join(lines, ["node"], "inner").withColumn("has_text", F.col("line").rlike(NOT_BLANK))
+    return keep(found.withColumn("line", F.when(F.col("in_cell"), F.col("line")))).where("has_text")
 
 
-def _line_roots(lines: DataFrame, signed: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
-    members = _cell_members(signed, keep)
-    wanted = Lookup.stored(keep(members.select("node").distinct()))
-    texts = wanted.join(lines, ["node"], "left_semi").select("node", "units").distinct()
-    bands = wanted.join(signed, ["node"], "left_semi").select("node", "bands").distinct()
-    texts = keep(texts.join(bands, "node"))
-    roots = find_roots(_pivot_links(members, texts, similarity, keep))
+def _pivot_pairs(members: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    """Each pivot ``src`` with the members ``dst`` that may be like it, in as many tiles as those need."""
+    pivots = Lookup.of(members.where("node = pivot").selectExpr("pivot", "bands as pivot_bands").distinct())
+    pairs = pivots.join(members.where("node != pivot"), ["pivot"], "inner")
+    pairs = pairs.where(similarity.may_be_alike("bands", "pivot_bands")).select("pivot", "node", "weight").distinct()
+    pairs = with_group_values(keep(pairs), ["pivot"], F.ceil(F.sum("weight") / TILE_CHARS).alias("n_tiles"))
+    return pairs.selectExpr("xxhash64(pivot, pmod(node, n_tiles)) as tile", "pivot as src", "node as dst")
 
+
+def _outsider_pairs(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs across components that may be alike, each in a tile of the first cell that it shares."""
+    a, b = (side.alias(name) for name, side in zip("ab", tile_sides(unsettled)))
+    agreeing = (f"if(a.bands[{n}] = b.bands[{n}], a.bands[{n}], null)" for n in range(similarity.n_bands))
+    conditions = [
+        *(f"a.{key} = b.{key}" for key in TILE),
+        "a.component != b.component and (not b.is_outsider or a.node < b.node)",
+        f"coalesce({', '.join(agreeing)}) = a.cell",
+        similarity.may_be_alike("a.bands", "b.bands"),
+    ]
+    tile = F.xxhash64(*(f"a.{key}" for key in TILE))
+    return a.join(b, F.expr(" and ".join(conditions))).select(tile, "a.node", "b.node").toDF("tile", "src", "dst")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs that are alike. A line's set is built once per ``tile``, however many pairs it is in there."""
+    n_tasks = shuffle_partitions(pairs.sparkSession)
+    lines = pairs.selectExpr("tile", "explode(array(src, dst)) as node").distinct().join(texts, "node")
+    sets = similarity.shingle_sets(lines.select("tile", "node", "line").repartition(n_tasks, "tile"))
+    tiles = sets.groupBy("tile").agg(F.map_from_entries(F.collect_list(F.struct("node", "shingles"))).alias("sets"))
+    compared = tiles.join(pairs.repartition(n_tasks, "tile"), "tile")
+    return compared.where(similarity.are_alike("sets[src]", "sets[dst]")).select("src", "dst")
+
+
+def _line_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    members = Lookup.stored(texts.select("node", "weight")).join(members, ["node"], "inner")
+    roots = find_roots(_verified(_pivot_pairs(members, similarity, keep), texts, similarity))
     # The pivot has met every member already.
-    others = with_component(members.where("node != pivot").drop("pivot"), roots)
-    others = keep(others.join(texts.selectExpr("node", f"length(units) div {UNIT_BYTES} as weight"), "node"))
-    unsettled = keep(unsettled_members(others, TILE_CHARS).join(texts, "node"))
-    further = keep(_outsider_links(unsettled, similarity).distinct())
-    return roots if further.isEmpty() else find_roots(further.union(roots))
+    others = with_component(members.where("node != pivot and n_members > 2"), roots)
+    pairs = keep(_outsider_pairs(unsettled_members(others, TILE_CHARS), similarity))
+    return roots if pairs.isEmpty() else find_roots(_verified(pairs, texts, similarity).union(roots))
 
 
 def _losses(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per document that loses lines, their ``positions`` and whether it ``is_emptied``."""
+    """Per ``doc`` that loses lines, their ``positions``."""
     lines = _lines(docs)
     with scratch_tables(docs.sparkSession) as keep:
-        signed = keep(similarity.with_bands(lines))
-        placed = with_component(signed.drop("bands"), _line_roots(lines, signed, similarity, keep))
-        placed = placed.selectExpr("component", "struct(doc_id is null as unnamed, doc_id, version, position) as place")
-        firsts = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-        judged = Lookup.stored(keep(firsts.where("n > 1").drop("n"))).join(placed, ["component"])
-        losses = judged.groupBy("place.doc_id", "place.version").agg(
-            F.expr("collect_list(if(place != first, place.position, null)) as positions"),
-            F.expr("every((place != first) is true) as is_emptied"),
-        )
-        return checkpoint_as_table(losses.where("size(positions) > 0"))
+        signed = keep(similarity.signatures(lines))
+        members = _cell_members(signed, keep)
+        occurrences = _occurrences(lines, signed, members, keep)
+        texts = occurrences.select("node", "line").dropna().distinct().withColumn("weight", F.octet_length("line"))
+        placed = with_component(occurrences.drop("line"), _line_roots(members, keep(texts), similarity, keep))
+        placed = placed.selectExpr("component", "struct(doc.id is null as is_unnamed, doc, position) as place")
+        judged = with_group_values(placed, ["component"], F.min("place").alias("first")).where("place != first")
+        return checkpoint_as_table(judged.groupBy("place.doc").agg(F.collect_set("place.position").alias("positions")))
 
 
 def dedup_lines(
@@ -121,19 +127,17 @@ def dedup_lines(
     docs = docs.drop(count_col)
     text = F.col(quoted(text_col))
     keyed = docs.select(
-        F.col(quoted(id_col)).alias("doc_id"),
-        F.hash(text).alias("version"),
+        F.struct(F.col(quoted(id_col)).alias("id"), F.hash(text).alias("version")).alias("doc"),
         text.alias("text"),
         F.struct(*map(quoted, docs.drop(text_col).columns)).alias("row"),
     )
-    losses = _losses(keyed, similarity).toDF("loser_id", "loser_version", "positions", "is_emptied")
-    marked = keyed.join(losses, F.expr("version = loser_version and doc_id <=> loser_id"), "left")
-    if drop_emptied:
-        marked = marked.where("is_emptied is not true")
+    marked = Lookup.stored(_losses(keyed, similarity)).join(keyed, ["doc"])
     staying = "transform(array_except(sequence(0, size(lines) - 1), positions), position -> lines[position])"
-    rewritten = rf"transform(array(split(text, '\n')), lines -> array_join({staying}, '\n'))[0]"
-    columns = {name: F.col("row")[name] for name in docs.columns} | {
-        text_col: F.expr(f"if(positions is null, text, {rewritten})"),
-        count_col: F.expr("coalesce(array_size(positions), 0)"),
-    }
+    rewritten = rf"transform(array(split(text, '\n')), lines -> array_join({staying}, '\n'))"
+    # Passing the new text through a generator keeps a filter on it from building it a second time.
+    marked = marked.selectExpr("row", "positions", f"explode(if(positions is null, array(text), {rewritten})) as text")
+    if drop_emptied:
+        marked = marked.where(F.col("positions").isNull() | F.col("text").rlike(NOT_BLANK))
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns |= {text_col: F.col("text"), count_col: F.expr("coalesce(array_size(positions), 0)")}
     return marked.select(*(column.alias(name) for name, column in columns.items()))

@@ -1,17 +1,23 @@
 """Character shingles of lines, their MinHash bands and their exact Jaccard test, as Spark SQL."""
 
+import math
 import random
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.llm.thresholds import exact_threshold
 
-# Generated code hashes this many shingles per row, which spreads the cost of finding the row's group.
-SHINGLES_PER_ROW = 16
+# Spark interprets lambdas over arrays but compiles plain columns, so shingles are hashed as this many
+# columns of exploded rows. Many more would make a method too long for the JVM to compile.
+SHINGLES_PER_ROW = 32
 # In units of one width, cutting a shingle out of a line takes constant time; in UTF-8 it does not.
 UNIT_ENCODING, UNIT_BYTES = "UTF-16LE", 2
+SCREENING_LOSS = 0.001
+
+_HASHES = [f"h{n}" for n in range(SHINGLES_PER_ROW)]
 
 
 @dataclass(frozen=True)
@@ -29,19 +35,56 @@ class LineSimilarity:
 
     def __post_init__(self):
         exact_threshold(self.threshold)
-        if min(self.shingle_chars, self.n_bands, self.band_rows) < 1:
-            raise ValueError("shingle size, bands and rows per band must be positive")
+        if min(self.shingle_chars, self.n_bands, self.band_rows) < 1 or self.band_rows > 16:
+            raise ValueError("shingle size and bands must be positive, and a band has 1 to 16 rows")
+
+    @property
+    def _minimum_bits(self) -> int:
+        return min(63 // self.band_rows, 31)
+
+    def _hashed(self, lines: DataFrame, kind: str) -> DataFrame:
+        """Rows of ``_HASHES`` that together hold every shingle of each ``line``. Its first row has ``first`` 1."""
+        width = UNIT_BYTES * self.shingle_chars
+        rows = lines.withColumn("line", F.encode("line", UNIT_ENCODING))
+        rows = rows.selectExpr("*", f"greatest(length(line) - {width - 1}, 1) as last")
+        rows = rows.selectExpr("*", f"explode(sequence(1, last, {UNIT_BYTES * SHINGLES_PER_ROW})) as first")
+        starts = (f"least(first + {UNIT_BYTES * n}, last)" for n in range(SHINGLES_PER_ROW))
+        hashes = (f"xxhash64(substring(line, {start}, {width}))" for start in starts)
+        if kind == "int":
+            hashes = (f"int(shiftright({sql}, 32))" for sql in hashes)
+        return rows.selectExpr("*", *(f"{sql} as {name}" for sql, name in zip(hashes, _HASHES)))
 
-    def _last_start(self, units: str) -> str:
-        return f"greatest(length({units}) - {UNIT_BYTES * self.shingle_chars - 1}, 1)"
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """For each ``node``, which stands for one ``line``: its number of ``copies`` and its ``bands``.
+
+        A band is the low bits of its minima side by side, so the bands still hold the whole signature.
+        """
+        # Each permutation of the hash space is an XOR with a mask. Masks from separate stretches of the
+        # space keep two permutations from favouring the same shingle.
+        n_minima, bits, draw = self.n_bands * self.band_rows, self._minimum_bits, random.Random(0)
+        stretch = 2**32 // n_minima
+        masks = [k * stretch + draw.randrange(1, stretch // 4) - 2**31 for k in range(n_minima)]
+        minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in _HASHES)}))" for mask in masks]
+        fields = [f"shiftleft({sql} & {2**bits - 1}L, {k // self.n_bands * bits})" for k, sql in enumerate(minima)]
+        bands = ", ".join(" | ".join(fields[band :: self.n_bands]) for band in range(self.n_bands))
+        nodes = self._hashed(lines.select("node", "line"), "int").groupBy("node")
+        return nodes.agg(F.expr("count_if(first = 1) as copies"), F.expr(f"array({bands}) as bands"))
 
-    def _shingle(self, units: str, start: str) -> str:
-        return f"xxhash64(substring({units}, {start}, {UNIT_BYTES * self.shingle_chars}))"
+    def may_be_alike(self, left: str, right: str) -> str:
+        """SQL that compares two lines' whole signatures. It fails under ``SCREENING_LOSS`` of the alike pairs."""
+        n, p, bits = self.n_bands * self.band_rows, self.threshold, self._minimum_bits
+        at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
+        agreeing = (
+            f"int(({left}[{band}] ^ {right}[{band}]) & {2**bits - 1 << row * bits}L = 0)"
+            for band in range(self.n_bands)
+            for row in range(self.band_rows)
+        )
+        return f"{' + '.join(agreeing)} >= {sum(chance <= SCREENING_LOSS for chance in at_most)}"
 
-    def shingles(self, units: str) -> str:
-        """SQL for the distinct shingles of a line."""
-        starts = f"sequence(1, {self._last_start(units)}, {UNIT_BYTES})"
-        return f"array_distinct(transform({starts}, start -> {self._shingle(units, 'start')}))"
+    def shingle_sets(self, lines: DataFrame) -> DataFrame:
+        """Replace each row's ``line`` by its distinct ``shingles``. The other columns must identify the row."""
+        shingles = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES)))).alias("shingles")
+        return self._hashed(lines, "long").groupBy(*lines.drop("line").columns).agg(shingles)
 
     def are_alike(self, left: str, right: str) -> str:
         """SQL for the exact test of two sets of shingles, in integers."""
@@ -50,23 +93,3 @@ class LineSimilarity:
         overlap = f"({a} - size(array_except({left}, {right})))"
         sizes_allow = f"{whole}L * least({a}, {b}) >= {share}L * greatest({a}, {b})"
         return f"if({sizes_allow}, {share + whole}L * {overlap} >= {share}L * ({a} + {b}), false)"
-
-    def with_bands(self, lines: DataFrame) -> DataFrame:
-        """Replace the lines' ``units`` by ``bands``. The other columns must identify a line."""
-        keys = [name for name in lines.columns if name != "units"]
-        rows = lines.selectExpr("*", f"{self._last_start('units')} as last")
-        rows = rows.selectExpr("*", f"explode(sequence(1, last, {UNIT_BYTES * SHINGLES_PER_ROW})) as first")
-        starts = (f"first + {UNIT_BYTES * n}" for n in range(SHINGLES_PER_ROW))
-        hashes = (self._shingle("units", f"if({start} < last, {start}, last)") for start in starts)
-        rows = rows.selectExpr(*keys, *(f"int(shiftright({sql}, 32)) as h{n}" for n, sql in enumerate(hashes)))
-
-        # Each permutation of the hash space is an XOR with a mask. Masks from separate stretches of the
-        # space keep two permutations from favouring the same shingle.
-        n_minima, draw = self.n_bands * self.band_rows, random.Random(0)
-        stretch = 2**32 // n_minima
-        masks = [k * stretch + draw.randrange(1, stretch // 4) - 2**31 for k in range(n_minima)]
-        permuted = (", ".join(f"h{n} ^ {mask}" for n in range(SHINGLES_PER_ROW)) for mask in masks)
-        minima = rows.groupBy(*keys).agg(*(F.expr(f"min(least({sql})) as m{k}") for k, sql in enumerate(permuted)))
-        members = (", ".join(f"m{k}" for k in range(band, n_minima, self.n_bands)) for band in range(self.n_bands))
-        bands = ", ".join(f"xxhash64({band}, {sql})" for band, sql in enumerate(members))
-        return minima.selectExpr(*keys, f"array({bands}) as bands")
