@@ -97,9 +97,10 @@ def _verified(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFra
         .selectExpr("*", "explode(if(size(words) >= width, sequence(0, size(words) - width), null)) as start")
         .selectExpr("doc_key", "doc_id", f"concat_ws(' ', {_window('words', shingle_words)}) as shingle")
     )
-    found = Lookup.stored(wanted.drop("width")).join(present, ["doc_key", "shingle"], "inner")
+    present = Lookup.of(wanted.select("shingle").distinct()).join(present, ["shingle"], "left_semi").distinct()
+    found = wanted.join(present, ["doc_key", "shingle"])
     pairs = found.groupBy("doc_key", "doc_id", "item_key", "item_id", "n_shingles", "min_shared")
-    return pairs.agg(F.count_distinct("shingle").alias("n_shared")).where("n_shared >= min_shared")
+    return pairs.agg(F.count("*").alias("n_shared")).where("n_shared >= min_shared")
 
 
 def find_contamination(
