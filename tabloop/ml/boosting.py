@@ -3,12 +3,13 @@
 MLlib's boosting knows only two classes, no leaf limit and no patience, and takes a job per tree level.
 Here equal examples are merged, binned and stored in blocks along with their current margins. In each pass
 tasks sum gradient histograms over their blocks, a tree of shuffles adds them up, and splits are chosen
-from the total, whose size depends on the model alone.
+from the total, whose size depends on the model alone. Several models, such as those of the folds, share
+their passes: block n belongs to model n modulo their number.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from itertools import starmap
 from statistics import fmean
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 
 from tabloop.ml.ensemble import Binning, Ensemble, Tree, add_trees
 from tabloop.ml.signature import LABEL, VECTOR, Signature
-from tabloop.ml.tree_growth import Block, Growth, Pass, until_stalled
+from tabloop.ml.tree_growth import Block, Growth, Pass, grow, until_stalled
 from tabloop.ml.tree_params import TreeParams
 from tabloop.operators.arrow import as_matrix, sorted_groups
-from tabloop.operators.frames import n_partitions, scratch_tables, stack
+from tabloop.operators.frames import n_partitions, scratch_tables, union_all
 from tabloop.operators.sampling import sample_rows
-from tabloop.session import concurrently, shuffle_partitions
+from tabloop.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,28 @@ ROUNDS_PER_REWRITE = 16
 FAN_IN = 16
 
 _BLOCKS = "block long, bins binary, labels binary, trains binary, validates binary, margins binary"
-_SUMS = "block long, loss double, sums binary"
+_SUMS = "model long, task long, loss double, sums binary"
+
+type Sets = Sequence[tuple[DataFrame, DataFrame | None]]
+type Batches = Iterable[pa.RecordBatch]
+
+
+def _distinct_examples(sets: Sets) -> DataFrame:
+    """Per ``model``, each example once with the number of times that it ``trains`` and ``validates``."""
+    examples = union_all(
+        rows.selectExpr(f"{model} as model", VECTOR, LABEL, f"{side} = 0 as is_train")
+        for model, pair in enumerate(sets)
+        for side, rows in enumerate(pair)
+        if rows is not None
+    )
+    counts = F.expr("count_if(is_train) as trains"), F.expr("count_if(not is_train) as validates")
+    return examples.groupBy("model", VECTOR, LABEL).agg(*counts).withColumn("ticket", F.xxhash64(VECTOR, LABEL))
+
+
+def _binning(examples: DataFrame, signature: Signature, seed: int) -> Binning:
+    sample = sample_rows(examples.where("trains > 0"), ["model", "ticket"], QUANTILE_SAMPLE_ROWS, seed)
+    known = {slot: np.arange(1.0, count + 1) for slot, count in signature.category_slots().items()}
+    return Binning.of(as_matrix(sample.select(VECTOR).toArrow()[VECTOR], len(signature.features.names)), known)
 
 
 def _record(block: Block, margins: np.ndarray) -> pa.RecordBatch:
@@ -44,119 +66,108 @@ def _record(block: Block, margins: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": [block.number]} | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
-def _binned(batches: Iterator[pa.RecordBatch], start: Ensemble) -> Iterator[pa.RecordBatch]:
+def _binned(batches: Batches, starts: list[Ensemble]) -> Batches:
     for rows in sorted_groups(batches, ["block"]):
+        start = starts[rows["model"][0].as_py()]
         bins = start.binning.apply(as_matrix(rows[VECTOR], len(start.binning.edges)))
         columns = (rows[name].to_numpy() for name in (LABEL, "trains", "validates"))
         yield _record(Block(rows["block"][0].as_py(), bins, *columns), start.margins(bins))
 
 
-def _opened(
-    batches: Iterator[pa.RecordBatch], kind: np.dtype, newest: list[Tree]
-) -> Iterator[tuple[Block, np.ndarray]]:
-    """Each stored block, whose bins are of this ``kind``, and its margins with the ``newest`` trees added."""
+def _opened(batches: Batches, kind: np.dtype, newest: list[list[Tree]]) -> Iterator[tuple[Block, np.ndarray]]:
+    """Each stored block, whose bins are of this ``kind``, and its margins with its model's ``newest`` trees added."""
+    kinds = kind, float, np.int64, np.int64, float
     for batch in batches:
         for number, *stored in zip(*batch.columns):
-            kinds = kind, float, np.int64, np.int64, float
             bins, labels, trains, validates, margins = (np.frombuffer(a.as_py(), k) for a, k in zip(stored, kinds))
             block = Block(number.as_py(), bins.reshape(-1, len(labels)), labels, trains, validates)
-            yield block, add_trees(margins.reshape(-1, len(labels)), newest, block.bins)
+            yield block, add_trees(margins.reshape(-1, len(labels)), newest[block.number % len(newest)], block.bins)
 
 
-def _added(parts: Iterator[tuple[int, float, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """One row of ``_SUMS`` for all the parts, named after the last."""
-    number, loss, sums = None, 0.0, np.float64(0)
-    for number, own_loss, own_sums in parts:
-        loss, sums = loss + own_loss, sums + own_sums
-    if number is not None:
-        yield pa.record_batch({"block": [number], "loss": [loss], "sums": [sums.astype(np.float32).tobytes()]})
+def _added(parts: Iterable[tuple[int, int, float, np.ndarray]]) -> Batches:
+    """One row of ``_SUMS`` per model. ``task`` only keeps the order of later additions fixed."""
+    totals = {}
+    for model, task, loss, sums in parts:
+        _, loss_before, sums_before = totals.get(model, (None, 0.0, np.float64(0)))
+        totals[model] = task, loss_before + loss, sums_before + sums
+    for model, (task, loss, sums) in sorted(totals.items()):
+        yield pa.record_batch({"model": [model], "task": [task], "loss": [loss], "sums": [np.float32(sums).tobytes()]})
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, float, np.ndarray]]:
+def _parts(batches: Batches) -> Iterator[tuple[int, int, float, np.ndarray]]:
     for batch in batches:
-        for number, loss, sums in zip(*batch.columns):
-            yield number.as_py(), loss.as_py(), np.frombuffer(sums.as_buffer(), np.float32)
+        for model, task, loss, sums in zip(*batch.columns):
+            yield model.as_py(), task.as_py(), loss.as_py(), np.frombuffer(sums.as_buffer(), np.float32)
 
 
-class _Fit:
-    """One model being boosted on its stored blocks."""
+class _Blocks:
+    """The stored blocks of some models, whose trees keep growing in number."""
 
-    def __init__(self, train: DataFrame, valid: DataFrame | None, signature: Signature, params: TreeParams):
-        self.spark = train.sparkSession
+    def __init__(self, examples: DataFrame, models: list[Ensemble], blocks_per_model: int):
+        self._models = models
         self._storage = ExitStack()
-        sides = {True: train} if valid is None else {True: train, False: valid}
-        examples = stack({trains: rows.select(VECTOR, LABEL) for trains, rows in sides.items()}, "is_train")
-        examples = examples.groupBy(VECTOR, LABEL).agg(
-            F.count_if("is_train").alias("trains"), F.count_if(~F.col("is_train")).alias("validates")
-        )
-        with scratch_tables(self.spark) as keep:
-            examples = keep(examples.withColumn("ticket", F.xxhash64(VECTOR, LABEL)))
-            sizes = (f"sum(if({LABEL} = {index}, trains, 0))" for index in range(len(signature.classes or ())))
-            totals = "count(*)", "sum(validates)", f"try_divide(sum({LABEL} * trains), sum(trains))", *sizes
-            [[n_examples, self.n_valid, mean, *class_sizes]] = examples.selectExpr(*totals).collect()
-            if mean is None:
-                raise ValueError("there are no rows to train on")
-            sample = sample_rows(examples.where("trains > 0"), ["ticket"], QUANTILE_SAMPLE_ROWS, params.seed)
-            sample = as_matrix(sample.select(VECTOR).toArrow()[VECTOR], len(signature.features.names))
-            known = {slot: np.arange(1.0, count + 1) for slot, count in signature.category_slots().items()}
-            # The last digits of a sum depend on the order of the rows.
-            self.growth = Growth(Binning.of(sample, known), np.array(class_sizes), float(f"{mean:.10g}"), params)
-
-            n_blocks, start = math.ceil(n_examples / BLOCK_ROWS), self.growth.model
-            dealt = examples.withColumn("block", F.pmod("ticket", F.lit(n_blocks)))
-            dealt = dealt.repartitionById(min(n_blocks, shuffle_partitions(self.spark)), F.col("block").cast("int"))
-            ordered = dealt.sortWithinPartitions("block", "ticket")
-            self._store(ordered.mapInArrow(lambda batches: _binned(batches, start), _BLOCKS))
+        n_tasks = min(blocks_per_model * len(models), shuffle_partitions(examples.sparkSession))
+        dealt = examples.withColumn("block", F.expr(f"model + {len(models)} * pmod(ticket, {blocks_per_model})"))
+        ordered = dealt.repartitionById(n_tasks, F.col("block").cast("int")).sortWithinPartitions("block", "ticket")
+        self._store(ordered.mapInArrow(lambda batches: _binned(batches, models), _BLOCKS))
 
     def _store(self, blocks: DataFrame) -> None:
         with self._storage.pop_all():
-            self._blocks = self._storage.enter_context(scratch_tables(self.spark))(blocks)
-        self._n_tasks, self._n_stored_trees = n_partitions(self._blocks), len(self.growth.model.trees)
-
-    def _run(self, work: Pass) -> tuple[float, np.ndarray]:
-        model = self.growth.model
-        kind, newest = model.binning.dtype, model.trees[self._n_stored_trees :]
-        if len(newest) >= ROUNDS_PER_REWRITE * len(model.base):
-            self._store(self._blocks.mapInArrow(lambda rows: starmap(_record, _opened(rows, kind, newest)), _BLOCKS))
-            return self._run(work)
-
-        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added((own.number, *work.sums(own, margins)) for own, margins in _opened(batches, kind, newest))
-
-        partial, n_parts = self._blocks.mapInArrow(summed, _SUMS), self._n_tasks
-        while n_parts > FAN_IN:
-            n_parts = math.ceil(n_parts / FAN_IN)
-            gathered = partial.repartition(n_parts, "block").sortWithinPartitions("block")
-            partial = gathered.mapInArrow(lambda batches: _added(_parts(batches)), _SUMS)
-        _, losses, sums = zip(*_parts(partial.toArrow().sort_by("block").to_batches()))
-        loss = sum(losses) / max(self.n_valid, 1)
-        return loss if model.n_classes else math.sqrt(loss), np.sum(sums, axis=0, dtype=float)
-
-    def losses(self) -> Iterator[float]:
-        """The log-loss or RMSE of the validation rows after each further round; 0 if there are none."""
-        return self.growth.losses(self._run)
+            self._table = self._storage.enter_context(scratch_tables(blocks.sparkSession))(blocks)
+        self._n_tasks, self._n_stored_trees = n_partitions(self._table), len(self._models[0].trees)
+
+    def run(self, passes: list[Pass]) -> list[tuple[float, np.ndarray]]:
+        """Each model's ``Pass.sums`` over all its blocks."""
+        kind, newest = self._models[0].binning.dtype, [model.trees[self._n_stored_trees :] for model in self._models]
+        if len(newest[0]) >= ROUNDS_PER_REWRITE * len(self._models[0].base):
+            self._store(self._table.mapInArrow(lambda rows: starmap(_record, _opened(rows, kind, newest)), _BLOCKS))
+            return self.run(passes)
+
+        def summed(block: Block, margins: np.ndarray) -> tuple[int, int, float, np.ndarray]:
+            model = block.number % len(passes)
+            return model, block.number, *passes[model].sums(block, margins)
+
+        partial = self._table.mapInArrow(lambda rows: _added(starmap(summed, _opened(rows, kind, newest))), _SUMS)
+        n_tasks = self._n_tasks
+        while n_tasks > FAN_IN:
+            n_tasks = math.ceil(n_tasks / FAN_IN)
+            gathered = partial.repartition(n_tasks, "task").sortWithinPartitions("task")
+            partial = gathered.mapInArrow(lambda rows: _added(_parts(rows)), _SUMS)
+        totals = _added(_parts(partial.toArrow().sort_by("task").to_batches()))
+        return [(loss, sums.astype(float)) for *_, loss, sums in _parts(totals)]
 
     def close(self) -> None:
         self._storage.close()
 
 
-def boost_together(
-    sets: Sequence[tuple[DataFrame, DataFrame | None]], signature: Signature, params: TreeParams
-) -> list[tuple[Ensemble, list[float]]]:
+def boost_together(sets: Sets, signature: Signature, params: TreeParams) -> list[tuple[Ensemble, list[float]]]:
     """Boost a model per pair of training and validation examples, in step, until their mean loss has stalled.
 
-    Returns each model as of the round with the lowest mean loss, and its own loss in every round taken.
+    Returns each model as of the round with the lowest mean loss, and its own log-loss or RMSE in every round.
     """
-    spark, history = sets[0][0].sparkSession, []
-    with ExitStack() as open_fits:
-        fits = concurrently(spark, lambda pair: open_fits.enter_context(closing(_Fit(*pair, signature, params))), sets)
-        running = [fit.losses() for fit in fits]
-
-        def next_round(_: int) -> float:
-            history.append(concurrently(spark, next, running))
-            return fmean(history[-1])
-
-        curve, best = until_stalled(map(next_round, range(params.n_trees)), params.patience)
+    with scratch_tables(sets[0][0].sparkSession) as keep:
+        examples = keep(_distinct_examples(sets))
+        sizes = ", ".join(f"sum(if({LABEL} = {index}, trains, 0))" for index in range(len(signature.classes or ())))
+        mean = f"try_divide(sum({LABEL} * trains), sum(trains)) as mean"
+        totals = "count(*) as n_examples", "sum(validates) as n_valid", f"array({sizes}) as class_sizes", mean
+        totals = sorted(examples.groupBy("model").agg(*map(F.expr, totals)).dropna().collect())
+        if len(totals) < len(sets):
+            raise ValueError("there are no rows to train on")
+        binning = _binning(examples, signature, params.seed)
+        # The last digits of a mean depend on the order of the rows.
+        growths = [Growth(binning, np.array(own.class_sizes), float(f"{own.mean:.10g}"), params) for own in totals]
+        blocks_per_model = math.ceil(max(own.n_examples for own in totals) / BLOCK_ROWS)
+        blocks = _Blocks(examples, [growth.model for growth in growths], blocks_per_model)
+
+    history = []
+
+    def mean_loss(summed: list[float]) -> float:
+        losses = [loss / max(own.n_valid, 1) for loss, own in zip(summed, totals)]
+        history.append(losses if signature.classes else list(map(math.sqrt, losses)))
+        return fmean(history[-1])
+
+    with closing(blocks):
+        curve, best = until_stalled(map(mean_loss, grow(growths, blocks.run)), params.patience)
     if params.patience and len(curve) - best < params.patience:
         log.warning("boosting reached its ceiling of %d rounds before the validation loss stalled", params.n_trees)
-    return [(fit.growth.model.first_rounds(best), list(losses)) for fit, losses in zip(fits, zip(*history))]
+    return [(growth.model.first_rounds(best), list(losses)) for growth, losses in zip(growths, zip(*history))]

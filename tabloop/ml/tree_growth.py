@@ -100,22 +100,21 @@ class Growth:
         base = (np.diff(priors) if len(priors) == 2 else priors).tolist() or [mean]
         self.model = Ensemble(binning, len(class_sizes), base, [])
         self._widths = binning.widths
+        self._saplings: list[Sapling] = []
         self._waiting: dict[tuple[int, int], list[tuple[float, Split]]] = {}
 
-    def losses(self, run: Callable[[Pass], tuple[float, np.ndarray]]) -> Iterator[float]:
-        """Grow ``model`` by passes that ``run`` takes over all blocks, and yield the loss after each round."""
-        params, saplings, n_features = self.params, [], len(self._widths)
-        for number in range(params.n_trees + params.max_depth + 1):
-            random = np.random.default_rng([params.seed, number])
-            for output in range(len(self.model.base) if number < params.n_trees else 0):
-                features = random.permutation(n_features)[: math.ceil(params.colsample * n_features)]
-                saplings.append(Sapling(number, output, sorted(features.tolist()), [], [0]))
-            loss, sums = run(Pass(number, saplings, self._widths, self.class_weights, params))
-            if self.model.trees:
-                yield loss
-            saplings = list(self._advanced(saplings, sums, number))
-
-    def _advanced(self, saplings: list[Sapling], sums: np.ndarray, number: int) -> Iterator[Sapling]:
+    def plan(self, number: int) -> Pass:
+        """The pass of this number, in which that round's trees start to grow."""
+        params, n_features = self.params, len(self._widths)
+        random = np.random.default_rng([params.seed, number])
+        for output in range(len(self.model.base) if number < params.n_trees else 0):
+            features = random.permutation(n_features)[: math.ceil(params.colsample * n_features)]
+            self._saplings.append(Sapling(number, output, sorted(features.tolist()), [], [0]))
+        return Pass(number, self._saplings, self._widths, self.class_weights, params)
+
+    def advance(self, number: int, sums: np.ndarray) -> None:
+        """Use the sums of a pass to add a level to each sapling, and the oldest round to ``model``."""
+        saplings, self._saplings = self._saplings, []
         for sapling in saplings:
             n_totals, width = 4 * (len(sapling.splits) + 1), self._widths[sapling.features].sum()
             totals, histograms, sums = np.split(sums, [n_totals, n_totals + 2 * len(sapling.fresh) * width])
@@ -123,7 +122,7 @@ class Growth:
             if levels_left := sapling.round + self.params.max_depth - number:
                 if sapling.fresh:
                     waiting += self._best_splits(sapling, totals, histograms.reshape(2, -1, width))
-                yield self._grown(sapling, sorted(waiting, reverse=True), levels_left)
+                self._saplings.append(self._grown(sapling, sorted(waiting, reverse=True), levels_left))
             else:
                 values = -self.params.learning_rate * totals[0] / (totals[1] + L2_PENALTY)
                 self.model.trees.append(Tree(sapling.output, sapling.splits, values.tolist()))
@@ -176,6 +175,17 @@ class Growth:
         return found
 
 
+def grow(growths: list[Growth], run: Callable[[list[Pass]], list[tuple[float, np.ndarray]]]) -> Iterator[list[float]]:
+    """Grow models in step by passes that ``run`` takes over their blocks, and yield their losses after each round."""
+    params = growths[0].params
+    for number in range(params.n_trees + params.max_depth + 1):
+        results = run([growth.plan(number) for growth in growths])
+        if number > params.max_depth:
+            yield [loss for loss, _ in results]
+        for growth, (_, sums) in zip(growths, results):
+            growth.advance(number, sums)
+
+
 def until_stalled(losses: Iterable[float], patience: int | None) -> tuple[list[float], int]:
     """The losses up to ``patience`` after the lowest, and the round of the first lowest; without patience, the last."""
     curve, best = [], 0

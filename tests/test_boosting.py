@@ -10,7 +10,7 @@ from tabloop.ml import boosting
 from tabloop.ml.ensemble import MISSING, Binning, Ensemble
 from tabloop.ml.registry import Registry
 from tabloop.ml.signature import Signature
-from tabloop.ml.tree_growth import Block, Growth, until_stalled
+from tabloop.ml.tree_growth import Block, Growth, grow, until_stalled
 from tabloop.ml.tree_params import BOOSTED, FOREST, TreeParams, family_params
 from tabloop.ml.trees import boost_models, fit_trees, validation_score
 from tabloop.operators import metrics
@@ -43,20 +43,20 @@ def test_bins_keep_order_and_set_missing_and_unknown_values_apart():
     assert binning.apply(vectors).tolist() == [[0, 1, 2, 3], [0, 1, 2, 0]]
 
 
-def test_a_stump_takes_the_split_that_an_exhaustive_search_finds():
+@pytest.mark.parametrize("slope", [0.2, 2.0])
+def test_a_stump_takes_the_split_that_an_exhaustive_search_finds(slope):
     generator = np.random.default_rng(1)
     vectors = generator.integers(6, size=(300, 2)).astype(float)
-    for slope in (0.2, 2.0):
-        labels = slope * vectors[:, 0] + 3 * np.isin(vectors[:, 1], [1, 4]) + generator.normal(size=300)
-        params = TreeParams(n_trees=1, max_depth=1, colsample=1.0)
-        growth = Growth(Binning.of(vectors, {1: np.arange(6.0)}), np.array([]), labels.mean(), params)
-        block = Block(0, growth.model.binning.apply(vectors), labels, np.ones(300, int), np.zeros(300, int))
-        list(growth.losses(lambda work, block=block, growth=growth: work.sums(block, growth.model.margins(block.bins))))
-        subsets = (np.flatnonzero([bits >> n & 1 for n in range(6)]) for bits in range(64))
-        sides = [*(vectors[:, 0] > cut for cut in range(6)), *(np.isin(vectors[:, 1], own) for own in subsets)]
-        errors = labels - labels.mean()
-        gains = [sum(errors[own].sum() ** 2 / (own.sum() + 1) for own in (side, ~side)) for side in sides]
-        assert growth.model.trees[0].splits[0].gain == pytest.approx(max(gains))
+    labels = slope * vectors[:, 0] + 3 * np.isin(vectors[:, 1], [1, 4]) + generator.normal(size=300)
+    params = TreeParams(n_trees=1, max_depth=1, colsample=1.0)
+    growth = Growth(Binning.of(vectors, {1: np.arange(6.0)}), np.array([]), labels.mean(), params)
+    block = Block(0, growth.model.binning.apply(vectors), labels, np.ones(300, int), np.zeros(300, int))
+    list(grow([growth], lambda passes: [passes[0].sums(block, growth.model.margins(block.bins))]))
+    subsets = (np.flatnonzero([bits >> n & 1 for n in range(6)]) for bits in range(64))
+    sides = [*(vectors[:, 0] > cut for cut in range(6)), *(np.isin(vectors[:, 1], own) for own in subsets)]
+    errors = labels - labels.mean()
+    gains = [sum(errors[own].sum() ** 2 / (own.sum() + 1) for own in (side, ~side)) for side in sides]
+    assert growth.model.trees[0].splits[0].gain == pytest.approx(max(gains))
 
 
 def test_patience_counts_from_the_first_lowest_loss():
