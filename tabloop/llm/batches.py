@@ -35,10 +35,10 @@ def boundaries(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``SLICE_BYTES``. No text is cut."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``slice_bytes``. No text is cut."""
     ends = boundaries(pc.binary_length(texts).to_numpy() + ROW_BYTES)[1:]
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:stop]
 
@@ -52,11 +52,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(boundaries(is_word)[lists.offsets.to_numpy()], encoded.indices.to_numpy()[is_word], encoded.dictionary)
 
 
-def map_texts(work: Callable[[pa.Array], pa.Array | Sequence], kind: pa.DataType, text_col: str) -> Column:
+def map_texts(
+    work: Callable[[pa.Array], pa.Array | Sequence], kind: pa.DataType, text_col: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed by ``work`` from slices of the texts. It sees neither nulls nor broken UTF-8."""
 
     def mapped(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(work(part), kind) for part in text_slices(texts)])
+        return pa.concat_arrays([pa.array(work(part), kind) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(mapped, from_arrow_type(kind))(F.make_valid_utf8(text_of(text_col)))
 

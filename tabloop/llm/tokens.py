@@ -1,10 +1,7 @@
 """Documents as pieces of token ids, ready for packing."""
 
 import os
-import re
-import struct
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,12 +11,11 @@ from tokenizers import Tokenizer
 
 from tabloop.functions.columns import quoted
 from tabloop.llm.batches import map_texts
+from tabloop.llm.word_encoder import WordEncoder, encode_text, packed_ids
 
 ID_BYTES = 4
-CACHED_WORDS = 1_000_000
-MAX_CACHED_BYTES = 64
-END_OF_LATIN = 0x250
-CLOSING_MARKS = ".,:;!?"
+# The word cache is consulted once per slice, so slices are large.
+SLICE_BYTES = 40 * 1024 * 1024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,66 +23,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-
-class _WordIds(dict):
-    """The ids of words, remembered. A full cache drops its newest words, since common ones come early.
-
-    Most of a tokenizer's time goes into normalising and splitting. So it is asked once how it spells each
-    Latin letter and which closing marks it splits off, and words made of those go straight to its model.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-        self.tokenize = tokenizer.model.tokenize
-        self.spellings = {}
-        for letter in filter(str.isalpha, map(chr, range(END_OF_LATIN))):
-            own = "".join(self._pieces(letter))
-            if own and self._pieces(f"{letter}a{letter}{letter}") == [f"{own}a{own}{own}"]:
-                self.spellings[ord(letter)] = own
-        letters = "".join(map(chr, self.spellings))
-        marks = "".join(mark for mark in CLOSING_MARKS if self._pieces(f"a{mark}") == ["a", mark])
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        is_safe = letters and marks and all(content.strip(letters + marks) for content in added)
-        self.match_plain = re.compile(f"([{letters}]+)([{marks}]?)" if is_safe else "(?!)").fullmatch
-
-    def _pieces(self, text: str) -> list[str]:
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        text = normalizer.normalize_str(text) if normalizer is not None else text
-        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 4):
-                self.popitem()
-        if not (plain := self.match_plain(word.decode())):
-            ids = _encode(self.tokenizer, word)
-        elif plain[2]:
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = _packed([token.id for token in self.tokenize(plain[1].translate(self.spellings))])
-        if len(word) <= MAX_CACHED_BYTES:
-            self[word] = ids
-        return ids
-
-
-def _encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
+def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Iterator[bytes]]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not by_word:
-        return partial(_encode, tokenizer)
-    word_ids, sample = _WordIds(tokenizer).__getitem__, b" It's 12  Words,\tor\r\n(fewer) . "
-    if _encode(tokenizer, sample) != b"".join(map(word_ids, sample.split())):
-        raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
-    return lambda text: b"".join(map(word_ids, text.split()))
+    if by_word:
+        return WordEncoder(tokenizer).encode
+    return lambda texts: (encode_text(tokenizer, text.as_py()) for text in texts)
 
 
 def token_pieces(
@@ -114,16 +57,16 @@ def token_pieces(
     _encoder(definition, by_word)
     # A worker keeps a broadcast value between tasks, and with it the encoder and its cache.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    end, step = _packed([end_id]), ID_BYTES * max_tokens
+    end, step = packed_ids([end_id]), ID_BYTES * max_tokens
 
     def cut(texts: pa.Array) -> list[list[bytes]]:
         state = shared.value
         if "encode" not in state:
             state["encode"] = _encoder(state["definition"], by_word)
-        encoded = (state["encode"](text) + end for text in texts.cast(pa.binary()).to_pylist())
+        encoded = (ids + end for ids in state["encode"](texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
 
-    pieces = F.posexplode(map_texts(cut, pa.list_(pa.binary()), text_col)).alias("piece", "ids")
+    pieces = F.posexplode(map_texts(cut, pa.list_(pa.binary()), text_col, SLICE_BYTES)).alias("piece", "ids")
     return docs.select(F.col(quoted(id_col)).alias("doc_id"), pieces).selectExpr(
         "doc_id", "piece", f"piece * {max_tokens}L as start", f"length(ids) div {ID_BYTES} as length", "ids"
     )

@@ -3,6 +3,7 @@ import random
 import struct
 from itertools import accumulate, groupby
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,7 +54,8 @@ def test_the_bitset_chooses_as_a_scan_of_the_open_bins_does(lengths, max_open):
 @given(st.lists(st.sampled_from([*"aJSİßǅ .,!'s1\nΣé̌\x1c\x85", "<|endoftext|>"]) | st.text(max_size=2)))
 def test_encoding_word_by_word_changes_no_id(word_encoders, parts):
     by_word, whole = word_encoders
-    assert by_word("".join(parts).encode()) == whole("".join(parts).encode())
+    texts = pa.array(["".join(parts), *parts])
+    assert list(by_word(texts)) == list(whole(texts))
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
