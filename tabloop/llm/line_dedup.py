@@ -4,8 +4,8 @@
 2. Distinct lines that agree on a band share a cell. Each is compared with the cell's pivot: by whole
    signature first, and then by exact Jaccard.
 3. A distributed union-find joins the links. Where a cell still spans several components, its outsiders
-   are compared with all its members, in tiles. So no link within a cell that matters is missed, and a
-   million variants of one line cost about a million comparisons.
+   are compared with all its members, in tiles. So no link within a cell that matters is missed. A variant
+   that is like a pivot costs one comparison, and only an outsider costs one per member.
 4. The first line of each component stays.
 
 Lines and shingles are identified by 64-bit hashes; among 10^11 lines, one in 10^8 is taken for another.
@@ -35,9 +35,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _cell_members(signed: DataFrame, keep: Keep) -> DataFrame:
-    """``node``, ``bands``, ``cell`` and the cell's ``pivot``, for each band value that two distinct lines have."""
-    entries = signed.selectExpr("node", "bands", "explode(bands) as cell")
-    cells = entries.groupBy("cell").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
+    """The lines that share a band value, their ``cell``, with another. Its ``pivot`` is the highest ``rank`` there.
+
+    Lines rank by their number of copies, because the original of many variants is usually the most copied.
+    """
+    rank = "shiftleft(bigint(log2(copies)), 57) | shiftrightunsigned(node, 7) as rank"
+    entries = signed.selectExpr("node", rank, "weight", "bands").withColumn("cell", F.explode("bands"))
+    cells = entries.groupBy("cell").agg(F.max("rank").alias("pivot"), F.count("*").alias("n_members"))
     return keep(Lookup.stored(keep(cells.where("n_members > 1"))).join(entries, ["cell"], "inner"))
 
 
@@ -50,46 +54,50 @@ def _occurrences(lines: DataFrame, signed: DataFrame, members: DataFrame, keep:
     return keep(found.withColumn("line", F.when(F.col("in_cell"), F.col("line")))).where("has_text")
 
 
-def _pivot_pairs(members: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
-    """Each pivot ``src`` with the members ``dst`` that may be like it, in as many tiles as those need."""
-    pivots = Lookup.of(members.where("node = pivot").selectExpr("pivot", "bands as pivot_bands").distinct())
-    pairs = pivots.join(members.where("node != pivot"), ["pivot"], "inner")
-    pairs = pairs.where(similarity.may_be_alike("bands", "pivot_bands")).select("pivot", "node", "weight").distinct()
-    pairs = with_group_values(keep(pairs), ["pivot"], F.ceil(F.sum("weight") / TILE_CHARS).alias("n_tiles"))
-    return pairs.selectExpr("xxhash64(pivot, pmod(node, n_tiles)) as tile", "pivot as src", "node as dst")
+def _links(a: DataFrame, b: DataFrame, is_open: str, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The lines of ``a`` and ``b`` that share a ``tile``, meet a condition and are alike.
+
+    A line's set is built once per tile, and pairs are tested inside the join, so only links come out of it.
+    """
+
+    def with_sets(side: DataFrame) -> DataFrame:
+        lines = side.join(texts, "node").repartition(shuffle_partitions(side.sparkSession), "tile")
+        return similarity.shingle_sets(lines)
+
+    is_link = f"a.tile = b.tile and if({is_open}, {similarity.are_alike('a.shingles', 'b.shingles')}, false)"
+    return with_sets(a).alias("a").join(with_sets(b).alias("b"), F.expr(is_link)).selectExpr("a.node src", "b.node dst")
 
 
-def _outsider_pairs(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs across components that may be alike, each in a tile of the first cell that it shares."""
-    a, b = (side.alias(name) for name, side in zip("ab", tile_sides(unsettled)))
-    agreeing = (f"if(a.bands[{n}] = b.bands[{n}], a.bands[{n}], null)" for n in range(similarity.n_bands))
-    conditions = [
-        *(f"a.{key} = b.{key}" for key in TILE),
-        "a.component != b.component and (not b.is_outsider or a.node < b.node)",
-        f"coalesce({', '.join(agreeing)}) = a.cell",
-        similarity.may_be_alike("a.bands", "b.bands"),
-    ]
-    tile = F.xxhash64(*(f"a.{key}" for key in TILE))
-    return a.join(b, F.expr(" and ".join(conditions))).select(tile, "a.node", "b.node").toDF("tile", "src", "dst")
+def _pivot_links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    """Each pivot against the members that may be like it, in as many tiles as those need."""
+    pivots = members.where("rank = pivot").selectExpr("pivot", "node as src", "bands as src_bands").distinct()
+    pairs = Lookup.of(pivots).join(members, ["pivot"], "inner").where("node != src")
+    pairs = keep(pairs.where(similarity.may_be_alike("bands", "src_bands")).select("src", "node", "weight").distinct())
+    pairs = with_group_values(pairs, ["src"], F.ceil(F.sum("weight") / TILE_CHARS).alias("n_tiles"))
+    pairs = pairs.withColumn("tile", F.expr("xxhash64(src, pmod(node, n_tiles))"))
+    sources = pairs.selectExpr("tile", "src as node").distinct()
+    return _links(pairs.select("tile", "node"), sources, "true", texts, similarity)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs that are alike. A line's set is built once per ``tile``, however many pairs it is in there."""
-    n_tasks = shuffle_partitions(pairs.sparkSession)
-    lines = pairs.selectExpr("tile", "explode(array(src, dst)) as node").distinct().join(texts, "node")
-    sets = similarity.shingle_sets(lines.select("tile", "node", "line").repartition(n_tasks, "tile"))
-    tiles = sets.groupBy("tile").agg(F.map_from_entries(F.collect_list(F.struct("node", "shingles"))).alias("sets"))
-    compared = tiles.join(pairs.repartition(n_tasks, "tile"), "tile")
-    return compared.where(similarity.are_alike("sets[src]", "sets[dst]")).select("src", "dst")
+def _outsider_links(unsettled: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    """The links across components. A pair is tested only in the first of the cells that it shares."""
+    columns = F.xxhash64(*TILE).alias("tile"), "cell", "node", "component", "is_outsider", "bands"
+    a, b = (side.select(*columns).alias(name) for name, side in zip("ab", tile_sides(unsettled)))
+    agreeing = ", ".join(f"if(a.bands[{n}] = b.bands[{n}], a.bands[{n}], null)" for n in range(similarity.n_bands))
+    is_open = f"""a.component != b.component and (not b.is_outsider or a.node < b.node)
+        and coalesce({agreeing}) = a.cell and {similarity.may_be_alike("a.bands", "b.bands")}"""
+    # Most lines are in a cell by chance. Only those whose signature is like another's there are shingled.
+    has_partner = F.expr(f"a.tile = b.tile and {is_open}")
+    a = keep(a.join(b, has_partner, "left_semi")).alias("a")
+    return _links(a, b.join(a, has_partner, "left_semi"), is_open, texts, similarity)
 
 
 def _line_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
-    members = Lookup.stored(texts.select("node", "weight")).join(members, ["node"], "inner")
-    roots = find_roots(_verified(_pivot_pairs(members, similarity, keep), texts, similarity))
+    roots = find_roots(_pivot_links(members, texts, similarity, keep))
     # The pivot has met every member already.
-    others = with_component(members.where("node != pivot and n_members > 2"), roots)
-    pairs = keep(_outsider_pairs(unsettled_members(others, TILE_CHARS), similarity))
-    return roots if pairs.isEmpty() else find_roots(_verified(pairs, texts, similarity).union(roots))
+    others = with_component(members.where("rank != pivot and n_members > 2"), roots)
+    further = keep(_outsider_links(keep(unsettled_members(others, TILE_CHARS)), texts, similarity, keep))
+    return roots if further.isEmpty() else find_roots(further.union(roots))
 
 
 def _losses(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -99,7 +107,7 @@ def _losses(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         signed = keep(similarity.signatures(lines))
         members = _cell_members(signed, keep)
         occurrences = _occurrences(lines, signed, members, keep)
-        texts = occurrences.select("node", "line").dropna().distinct().withColumn("weight", F.octet_length("line"))
+        texts = occurrences.select("node", "line").dropna().distinct()
         placed = with_component(occurrences.drop("line"), _line_roots(members, keep(texts), similarity, keep))
         placed = placed.selectExpr("component", "struct(doc.id is null as is_unnamed, doc, position) as place")
         judged = with_group_values(placed, ["component"], F.min("place").alias("first")).where("place != first")

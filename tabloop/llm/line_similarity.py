@@ -55,7 +55,7 @@ class LineSimilarity:
         return rows.selectExpr("*", *(f"{sql} as {name}" for sql, name in zip(hashes, _HASHES)))
 
     def signatures(self, lines: DataFrame) -> DataFrame:
-        """For each ``node``, which stands for one ``line``: its number of ``copies`` and its ``bands``.
+        """For each ``node``, which stands for a ``line``: its ``copies``, its length as ``weight``, and ``bands``.
 
         A band is the low bits of its minima side by side, so the bands still hold the whole signature.
         """
@@ -68,7 +68,8 @@ class LineSimilarity:
         fields = [f"shiftleft({sql} & {2**bits - 1}L, {k // self.n_bands * bits})" for k, sql in enumerate(minima)]
         bands = ", ".join(" | ".join(fields[band :: self.n_bands]) for band in range(self.n_bands))
         nodes = self._hashed(lines.select("node", "line"), "int").groupBy("node")
-        return nodes.agg(F.expr("count_if(first = 1) as copies"), F.expr(f"array({bands}) as bands"))
+        columns = "count_if(first = 1) copies", f"max(last) div {UNIT_BYTES} + 1 weight", f"array({bands}) bands"
+        return nodes.agg(*map(F.expr, columns))
 
     def may_be_alike(self, left: str, right: str) -> str:
         """SQL that compares two lines' whole signatures. It fails under ``SCREENING_LOSS`` of the alike pairs."""
