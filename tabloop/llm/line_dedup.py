@@ -22,7 +22,8 @@ from tabloop.operators.frames import Keep, checkpoint_as_table, scratch_tables
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.session import shuffle_partitions
 
-TILE_CHARS = 100_000
+# A line is shingled once per tile that it is in, so tiles are as large as is comfortable: 8 MB of sets a side.
+TILE_CHARS = 1_000_000
 DEFAULT_SIMILARITY = LineSimilarity()
 NOT_BLANK = r"(?U)\S"
 
