@@ -40,7 +40,8 @@ _BLOCKS = "block long, bins binary, labels binary, trains binary, validates bina
 _SUMS = "model long, task long, loss double, sums binary"
 
 type Sets = Sequence[tuple[DataFrame, DataFrame | None]]
-type Batches = Iterable[pa.RecordBatch]
+# Not a ``type`` statement: that would be pickled by name, and executors would need this package installed.
+Batches = Iterable[pa.RecordBatch]
 
 
 def _distinct_examples(sets: Sets) -> DataFrame:
