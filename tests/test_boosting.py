@@ -1,9 +1,12 @@
 """Distributed boosting against plain recomputation, and what it must be able to learn."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tabloop.ml import boosting
@@ -59,6 +62,12 @@ def test_a_stump_takes_the_split_that_an_exhaustive_search_finds(slope):
     assert growth.model.trees[0].splits[0].gain == pytest.approx(max(gains))
 
 
+def test_the_task_code_loads_where_the_package_is_not_installed():
+    tasks = cloudpickle.dumps([boosting._binned, boosting._opened, boosting._added, boosting._parts, Growth])
+    program = "import pickle, sys; sys.modules['tabloop'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=tasks, check=True)
+
+
 def test_patience_counts_from_the_first_lowest_loss():
     assert until_stalled([3, 2, 4, 1, 5, 1, 0], patience=2) == ([3, 2, 4, 1, 5, 1], 4)
     assert until_stalled([1, 2, 3], patience=None) == ([1, 2, 3], 3)
