@@ -26,12 +26,15 @@ from tabloop.session import shuffle_partitions
 TILE_CHARS = 1_000_000
 DEFAULT_SIMILARITY = LineSimilarity()
 NOT_BLANK = r"(?U)\S"
+PADDING = " \t\r"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each document's lines, lower-cased and trimmed. Equal ones are the same ``node``."""
+    """Each document's lines, trimmed. Equal ones are the same ``node``."""
     lines = docs.selectExpr("doc", r"posexplode(split(text, '\n')) as (position, line)")
-    lines = lines.withColumn("line", F.expr(r"lower(btrim(line, ' \t\r'))"))
+    # Trimming walks the whole line, even if there is nothing to trim.
+    is_padded = " or ".join(f"startswith(line, '{space}') or endswith(line, '{space}')" for space in PADDING)
+    lines = lines.withColumn("line", F.expr(f"if({is_padded}, btrim(line, '{PADDING}'), line)"))
     return lines.withColumn("node", F.xxhash64("line"))
 
 
@@ -84,9 +87,9 @@ def _outsider_links(unsettled: DataFrame, texts: DataFrame, similarity: LineSimi
     """The links across components. A pair is tested only in the first of the cells that it shares."""
     columns = F.xxhash64(*TILE).alias("tile"), "cell", "node", "component", "is_outsider", "bands"
     a, b = (side.select(*columns).alias(name) for name, side in zip("ab", tile_sides(unsettled)))
-    agreeing = ", ".join(f"if(a.bands[{n}] = b.bands[{n}], a.bands[{n}], null)" for n in range(similarity.n_bands))
+    agreeing = " ".join(f"when a.bands[{n}] = b.bands[{n}] then {n}" for n in range(similarity.n_bands))
     is_open = f"""a.component != b.component and (not b.is_outsider or a.node < b.node)
-        and coalesce({agreeing}) = a.cell and {similarity.may_be_alike("a.bands", "b.bands")}"""
+        and a.bands[case {agreeing} end] = a.cell and {similarity.may_be_alike("a.bands", "b.bands")}"""
     # Most lines are in a cell by chance. Only those whose signature is like another's there are shingled.
     has_partner = F.expr(f"a.tile = b.tile and {is_open}")
     a = keep(a.join(b, has_partner, "left_semi")).alias("a")

@@ -24,8 +24,8 @@ _HASHES = [f"h{n}" for n in range(SHINGLES_PER_ROW)]
 class LineSimilarity:
     """Two lines are alike if their sets of ``shingle_chars`` characters have a Jaccard of ``threshold`` or more.
 
-    Characters are UTF-16 units, and a shorter line is one shingle. A pair of similarity s shares a band
-    with probability ``1 - (1 - s ** band_rows) ** n_bands``: by default 0.997 at the threshold.
+    Characters are lower-cased UTF-16 units, and a shorter line is one shingle. A pair of similarity s
+    shares a band with probability ``1 - (1 - s ** band_rows) ** n_bands``: by default 0.997 at the threshold.
     """
 
     threshold: float = 0.8
@@ -39,16 +39,18 @@ class LineSimilarity:
             raise ValueError("shingle size and bands must be positive, and a band has 1 to 16 rows")
 
     @property
-    def _minimum_bits(self) -> int:
-        return min(63 // self.band_rows, 31)
+    def _field_bits(self) -> int:
+        """The room of one minimum in a band. The top bit of each field stays clear."""
+        return min(63 // self.band_rows, 32)
 
     def _hashed(self, lines: DataFrame, kind: str) -> DataFrame:
         """Rows of ``_HASHES`` that together hold every shingle of each ``line``. Its first row has ``first`` 1."""
         width = UNIT_BYTES * self.shingle_chars
-        rows = lines.withColumn("line", F.encode("line", UNIT_ENCODING))
+        rows = lines.withColumn("line", F.coalesce(F.encode(F.lower("line"), UNIT_ENCODING), F.lit(b"")))
         rows = rows.selectExpr("*", f"greatest(length(line) - {width - 1}, 1) as last")
         rows = rows.selectExpr("*", f"explode(sequence(1, last, {UNIT_BYTES * SHINGLES_PER_ROW})) as first")
-        starts = (f"least(first + {UNIT_BYTES * n}, last)" for n in range(SHINGLES_PER_ROW))
+        # Rows are a power of two apart, so OR adds the offset, without the overflow check of an addition.
+        starts = (f"least(first | {UNIT_BYTES * n}, last)" for n in range(SHINGLES_PER_ROW))
         hashes = (f"xxhash64(substring(line, {start}, {width}))" for start in starts)
         if kind == "int":
             hashes = (f"int(shiftright({sql}, 32))" for sql in hashes)
@@ -61,11 +63,12 @@ class LineSimilarity:
         """
         # Each permutation of the hash space is an XOR with a mask. Masks from separate stretches of the
         # space keep two permutations from favouring the same shingle.
-        n_minima, bits, draw = self.n_bands * self.band_rows, self._minimum_bits, random.Random(0)
+        n_minima, bits, draw = self.n_bands * self.band_rows, self._field_bits, random.Random(0)
         stretch = 2**32 // n_minima
         masks = [k * stretch + draw.randrange(1, stretch // 4) - 2**31 for k in range(n_minima)]
         minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in _HASHES)}))" for mask in masks]
-        fields = [f"shiftleft({sql} & {2**bits - 1}L, {k // self.n_bands * bits})" for k, sql in enumerate(minima)]
+        low_bits = 2 ** (bits - 1) - 1
+        fields = [f"shiftleft({sql} & {low_bits}L, {k // self.n_bands * bits})" for k, sql in enumerate(minima)]
         bands = ", ".join(" | ".join(fields[band :: self.n_bands]) for band in range(self.n_bands))
         nodes = self._hashed(lines.select("node", "line"), "int").groupBy("node")
         columns = "count_if(first = 1) copies", f"max(last) div {UNIT_BYTES} + 1 weight", f"array({bands}) bands"
@@ -73,19 +76,24 @@ class LineSimilarity:
 
     def may_be_alike(self, left: str, right: str) -> str:
         """SQL that compares two lines' whole signatures. It fails under ``SCREENING_LOSS`` of the alike pairs."""
-        n, p, bits = self.n_bands * self.band_rows, self.threshold, self._minimum_bits
+        n, p, bits = self.n_bands * self.band_rows, self.threshold, self._field_bits
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        agreeing = (
-            f"int(({left}[{band}] ^ {right}[{band}]) & {2**bits - 1 << row * bits}L = 0)"
+        # Adding all ones to a field carries into its top bit unless the field is zero. With a term per
+        # minimum instead of one per band, a join's method would be too long for the JVM to compile.
+        units = sum(1 << row * bits for row in range(self.band_rows))
+        tops = units << bits - 1
+        differing = (
+            f"bit_count((({left}[{band}] ^ {right}[{band}]) + {tops - units}L) & {tops}L)"
             for band in range(self.n_bands)
-            for row in range(self.band_rows)
         )
-        return f"{' + '.join(agreeing)} >= {sum(chance <= SCREENING_LOSS for chance in at_most)}"
+        return f"{' + '.join(differing)} <= {n - sum(chance <= SCREENING_LOSS for chance in at_most)}"
 
     def shingle_sets(self, lines: DataFrame) -> DataFrame:
         """Replace each row's ``line`` by its distinct ``shingles``. The other columns must identify the row."""
-        shingles = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES)))).alias("shingles")
-        return self._hashed(lines, "long").groupBy(*lines.drop("line").columns).agg(shingles)
+        # A generator builds each block in compiled code. The aggregate would box every hash.
+        blocks = self._hashed(lines, "long").withColumn("block", F.explode(F.array(F.array(*_HASHES))))
+        shingles = F.array_distinct(F.flatten(F.collect_list("block"))).alias("shingles")
+        return blocks.groupBy(*lines.drop("line").columns).agg(shingles)
 
     def are_alike(self, left: str, right: str) -> str:
         """SQL for the exact test of two sets of shingles, in integers."""

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tabloop.llm import line_dedup
 from tabloop.llm.line_dedup import dedup_lines
 from tabloop.llm.line_similarity import LineSimilarity
@@ -60,6 +62,25 @@ def test_nearly_all_pairs_just_above_the_threshold_become_candidates(spark):
     assert signed.where(f"arrays_overlap(a, b) and {similarity.may_be_alike('a', 'b')}").count() >= 0.99 * len(pairs)
 
 
+@pytest.mark.parametrize(("n_bands", "band_rows", "field_bits"), [(24, 1, 32), (8, 3, 21), (2, 12, 5)])
+def test_signatures_pass_the_screen_if_13_of_their_24_minima_agree(spark, n_bands, band_rows, field_bits):
+    """At a similarity of 0.8, twelve or fewer agree with probability 0.00098."""
+    generator, rows, largest = random.Random(6), [], 2 ** (field_bits - 1) - 1
+    for n_differing in list(range(25)) * 4:
+        bands = [0] * n_bands
+        for k in generator.sample(range(24), n_differing):
+            bands[k % n_bands] |= generator.choice([1, largest // 2 + 1, largest]) << k // n_bands * field_bits
+        rows.append((n_differing, bands, [0] * n_bands))
+    passes = LineSimilarity(n_bands=n_bands, band_rows=band_rows).may_be_alike("a", "b")
+    screened = frame(spark, rows, "n int, a array<long>, b array<long>").selectExpr("n", f"{passes} as passes")
+    assert set(tuples(screened)) == {(n, 24 - n >= 13) for n in range(25)}
+
+
+def test_lines_that_differ_only_in_case_or_padding_are_copies(spark):
+    texts = ["Über uns\nÉ", "\tÜBER UNS\nfirst", "über uns \r\né\t\nsecond"]
+    assert tuples(dedup_lines(docs_of(spark, texts))) == [(0, texts[0], 0), (1, "first", 1), (2, "second", 2)]
+
+
 def test_odd_rows_have_defined_results_when_nothing_is_broadcast(spark, no_broadcasts):
     long_line = " ".join(words(random.Random(5), 30_000))
     rows = [
