@@ -1,6 +1,7 @@
 """The corpus operators applied to a folder of tables, each returning a compact account of its output."""
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -13,13 +14,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tabloop.llm.batches import map_to_rows, rows_of, text_of
 from tabloop.llm.chat import format_chats, joined_text
 from tabloop.llm.chat_template import INSTRUCT, ChatTemplate
+from tabloop.llm.conversation_repair import plan_repairs
 from tabloop.llm.decontamination import find_contamination, mark_contaminated
 from tabloop.llm.embedding_dedup import dedup_embeddings
 from tabloop.llm.jaccard_join import jaccard_components
 from tabloop.llm.language_id import LanguageModel
+from tabloop.llm.lexical_search import build_index, search
 from tabloop.llm.line_dedup import dedup_lines
 from tabloop.llm.packing import pack_best_fit
 from tabloop.llm.sharding import assign_shards, shard_of
+from tabloop.llm.token_files import write_token_files
 from tabloop.llm.tokens import token_pieces, tokenizer_path
 from tabloop.llm.toxicity import ToxicityModel, fit_toxicity
 from tabloop.llm.warc_reader import index_packages, read_records, resolve_revisits
@@ -30,6 +34,9 @@ from tabloop.sources.files import temporary_folder
 from tabloop.sources.inputs import Inputs
 
 TOXIC_SCORE = 0.5
+TOKENIZER = "word_bpe_49k.json"
+# The initials of the roles that may follow each other.
+LEGAL_NEIGHBOURS = ("su", "ua", "au")
 # Base 32 as Spark's conv writes it, and as RFC 4648 does.
 CONV_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -131,7 +138,7 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens: int = 4096) -> DataFrame:
     """Where each piece of the tokenized documents goes in the training sequences, with a checksum for its ids."""
-    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), max_tokens, end_id=1, by_word=True)
+    pieces = token_pieces(docs, tokenizer_path(TOKENIZER, tokenizer_dir), max_tokens, end_id=1, by_word=True)
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
 
 
@@ -182,3 +189,72 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that are chained by a cosine of 0.9 or more, and keep the first of each group."""
     return dedup_embeddings(Inputs(spark, data_dir).table("embeddings"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k documents that match each benchmark item best by BM25."""
+    inputs = Inputs(spark, data_dir)
+    return search(build_index(inputs.table("documents")), inputs.table("benchmark"), k)
+
+
+def _id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        lists = [ids.values.to_numpy().astype("<i4", copy=False) for ids in batch["ids"]]
+        measures = {"n_tokens": list(map(len, lists)), "ids_crc32": list(map(zlib.crc32, lists))}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"]} | measures)
+
+
+def export_token_ids(
+    spark: SparkSession, data_dir: str, tokens_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and list each one's place and checksum as read back from them.
+
+    Without ``tokens_dir``, which must be new, the files last only as long as the application.
+    """
+    docs, folder = Inputs(spark, data_dir).table("documents"), tokens_dir or temporary_folder(spark, "tokens").path
+    files = write_token_files(docs, folder, tokenizer_path(TOKENIZER, tokenizer_dir), end_id=2, by_word=True)
+    read_back = files.documents().select("doc_id", "start", "ids")
+    return read_back.mapInArrow(_id_checksums, f"{read_back.drop('ids').schema.toDDL()}, n_tokens long, ids_crc32 long")
+
+
+def _repair_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for conv_id, rows in groupby(rows_of(batches), itemgetter("conv_id")):
+        totals = dict.fromkeys(["gaps", "blank", "duplicate", "truncated", "illegal", "cost"], 0)
+        audit, repaired, separator, before = bytearray(), hashlib.sha256(), b"", None
+        for row in filter(itemgetter("edit"), rows):
+            audit += row["edit"].encode()
+            totals["cost"] += row["cost"]
+            if row["fault"]:
+                totals[row["fault"]] += 1
+            if row["line"] is not None:
+                repaired.update(separator + row["line"])
+                separator = b"\n"
+            if row["edit"] != "I":
+                if before:
+                    totals["illegal"] += before["initial"] + row["initial"] not in LEGAL_NEIGHBOURS
+                    totals["gaps"] += 0 if before["turn"] is None else max(row["turn"] - before["turn"] - 1, 0)
+                before = row
+        yield totals | {"conv_id": conv_id, "audit": audit.decode(), "repaired_sha256": repaired.hexdigest()}
+
+
+def audit_repairs(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Repair conversations, and give each one's faults, the ``cost`` and ``audit`` of its edits, and a digest.
+
+    ``gaps`` counts the turn numbers that are skipped, and ``illegal`` the neighbouring roles that may not follow
+    each other. A ``conv_id`` of ``expected`` that has no turns is listed too, with nothing to repair. The digest
+    is sequential, so a conversation's edits stream through one task here, though its texts are never held together.
+    """
+    line = "binary(concat(new_role, ':', text)) as line"
+    columns = "conv_id", "place", "turn", "make_valid_utf8(left(role, 1)) as initial", "fault", "edit", "cost", line
+    edits = plan_repairs(turns).selectExpr(*columns)
+    if expected is not None:
+        edits = edits.unionByName(expected.select("conv_id").distinct(), allowMissingColumns=True)
+    counts = dict.fromkeys(["gaps", "blank", "duplicate", "truncated", "illegal", "cost"], pa.int64())
+    key, texts = to_arrow_type(edits.schema["conv_id"].dataType), {"audit": pa.string(), "repaired_sha256": pa.string()}
+    in_order = edits.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    return map_to_rows(in_order, _repair_accounts, pa.schema({"conv_id": key} | counts | texts))
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what is wrong with every conversation, and which edits mend it most cheaply."""
+    return audit_repairs(Inputs(spark, data_dir).table("conversations"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -17,13 +17,15 @@ ID_BYTES = 4
 # The word cache is consulted once per slice, so slices are large.
 SLICE_BYTES = 40 * 1024 * 1024
 
+Encode = Callable[[pa.Array], Iterator[bytes]]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Iterator[bytes]]:
+def _encoder(definition: str, by_word: bool) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -32,6 +34,23 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Iterator[by
     return lambda texts: (encode_text(tokenizer, text.as_py()) for text in texts)
 
 
+def task_encoder(spark: SparkSession, tokenizer_file: str, by_word: bool) -> Encode:
+    """A function for tasks that gives each text's ids as little-endian uint32. Executors need no copy of the file."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # An unsuitable tokenizer is refused here, not in the first task.
+    _encoder(definition, by_word)
+    # A worker keeps a broadcast value between tasks, and with it the encoder and its cache.
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(texts: pa.Array) -> Iterator[bytes]:
+        state = shared.value
+        if "encode" not in state:
+            state["encode"] = _encoder(state["definition"], by_word)
+        return state["encode"](texts)
+
+    return encode
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -44,26 +63,19 @@ def token_pieces(
     """One row per piece: ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` (little-endian uint32).
 
     A document is its ids followed by ``end_id``. Only one of more than ``max_tokens`` is cut, into full
-    pieces and a rest. Executors need no copy of the file. ``by_word`` is for tokenizers that split at
-    white space and drop it: each worker then encodes a word only once, which is several times faster.
+    pieces and a rest. ``by_word`` is for tokenizers that split at white space and drop it: each worker
+    then encodes a word only once, which is several times faster.
 
     A null or empty text is the end id alone. Every row is a document, also with a null or repeated id.
     Other columns are ignored, and no rows give no rows.
     """
     if max_tokens < 1:
         raise ValueError("a piece holds at least one token")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    # An unsuitable tokenizer is refused here, not in the first task.
-    _encoder(definition, by_word)
-    # A worker keeps a broadcast value between tasks, and with it the encoder and its cache.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    encode = task_encoder(docs.sparkSession, tokenizer_file, by_word)
     end, step = packed_ids([end_id]), ID_BYTES * max_tokens
 
     def cut(texts: pa.Array) -> list[list[bytes]]:
-        state = shared.value
-        if "encode" not in state:
-            state["encode"] = _encoder(state["definition"], by_word)
-        encoded = (ids + end for ids in state["encode"](texts))
+        encoded = (ids + end for ids in encode(texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
 
     pieces = F.posexplode(map_texts(cut, pa.list_(pa.binary()), text_col, SLICE_BYTES)).alias("piece", "ids")

@@ -36,6 +36,7 @@ def awkward_dir(duck, tmp_path_factory):
         jobs.flag_benchmark_leaks,
         jobs.group_near_duplicates,
         jobs.group_similar_embeddings,
+        jobs.rank_documents,
     ],
 )
 def test_the_job_matches_its_sql(spark, awkward_dir, job):
