@@ -1,24 +1,20 @@
-"""A boosted model as plain data: the bins of its features, its trees, and how they add up to a prediction."""
+"""A tree model as plain data: the bins of its features, its trees, and how they add up to a prediction."""
 
 import sys
-from collections.abc import Mapping
 from typing import NamedTuple, Self
 
 import numpy as np
 
-NUMERIC_BINS = 64
-# Trees take no NaN. A value below all others lets one split set the missing rows apart.
+# Trees take no NaN. A value below all others stands in for it, and has bin 0 to itself.
 MISSING = -sys.float_info.max / 4
 
 
-def _quantile_edges(values: np.ndarray) -> np.ndarray:
-    """Edges halfway between neighbouring values: all of them if there are few, else those at the quantiles."""
-    values = np.sort(values[values != MISSING])
-    ends = np.flatnonzero(values[:-1] < values[1:])
-    if len(ends) > NUMERIC_BINS - 2:
-        ranks = np.arange(1, NUMERIC_BINS - 2) * len(values) // (NUMERIC_BINS - 2) - 1
-        ends = np.unique(ends.take(ends.searchsorted(ranks), mode="clip"))
-    return np.append(MISSING, values[ends] / 2 + values[ends + 1] / 2)
+class Shape(NamedTuple):
+    """Vectors of ``width`` numbers, of which the slots ``categories`` are codes. A numeric target has no classes."""
+
+    width: int
+    categories: frozenset[int]
+    n_classes: int
 
 
 class Binning(NamedTuple):
@@ -27,12 +23,6 @@ class Binning(NamedTuple):
     edges: list[np.ndarray]
     categories: frozenset[int]
 
-    @classmethod
-    def of(cls, sample: np.ndarray, known: Mapping[int, np.ndarray]) -> Self:
-        """Numeric bins from the quantiles of a sample, and a bin for each ``known`` value of a category."""
-        edges = [known[slot] if slot in known else _quantile_edges(column) for slot, column in enumerate(sample.T)]
-        return cls(edges, frozenset(known))
-
     @property
     def widths(self) -> np.ndarray:
         return np.fromiter(map(len, self.edges), np.int64) + 1
@@ -41,97 +31,131 @@ class Binning(NamedTuple):
     def dtype(self) -> np.dtype:
         return np.min_scalar_type(self.widths.max())
 
+    def bins_of(self, slot: int, values: np.ndarray) -> np.ndarray:
+        edges = self.edges[slot]
+        place = edges.searchsorted(values)
+        if slot in self.categories and len(edges):
+            return (place + 1) * (edges.take(place, mode="clip") == values)
+        return place
+
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         """The bins of some vectors, by feature and row."""
-        bins = np.zeros(vectors.shape[::-1], self.dtype)
-        for slot, (edges, column) in enumerate(zip(self.edges, vectors.T)):
-            place = edges.searchsorted(column)
-            if slot in self.categories and len(edges):
-                place = (place + 1) * (edges.take(place, mode="clip") == column)
-            bins[slot] = place
-        return bins
+        return np.array([self.bins_of(slot, column) for slot, column in enumerate(vectors.T)], self.dtype)
 
 
 class Split(NamedTuple):
-    """Rows of ``leaf`` go to a new leaf if the byte of ``moves`` for their bin of ``feature`` is set."""
+    """Some rows of ``leaf`` go to a new leaf, by their bin of ``feature``.
+
+    For a category ``moves`` has a byte per bin. For a number the bins above ``cut`` move, and the one byte of
+    ``moves`` says whether the missing values do.
+    """
 
     leaf: int
     feature: int
     gain: float
     moves: bytes
+    cut: int | None = None
+
 
+def is_moved(bins: np.ndarray, moves: bytes, cut: int | None) -> np.ndarray:
+    if cut is None:
+        return np.frombuffer(moves, bool).take(bins)
+    return (bins > cut) | (bins == 0) if moves[0] else bins > cut
 
-def leaves_of(splits: list[Split], bins: np.ndarray) -> np.ndarray:
-    """Each row's leaf. All start in leaf 0, and the n-th split makes leaf n."""
+
+def leaves_of(splits: list[tuple], bins: np.ndarray) -> np.ndarray:
+    """Each row's leaf. All start in leaf 0, and the n-th split makes leaf n.
+
+    Splits travel to tasks as plain tuples, which are pickled many times faster.
+    """
     leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(splits)))
-    for new, (leaf, feature, _, moves) in enumerate(splits, 1):
-        is_moved = (leaves == leaf) & np.frombuffer(moves, bool).take(bins[feature])
-        leaves += is_moved * leaves.dtype.type(new - leaf)
-    return leaves
+    for new, (leaf, feature, _, moves, cut) in enumerate(splits, 1):
+        moving = (leaves == leaf) & is_moved(bins[feature], moves, cut)
+        leaves += moving.view(np.uint8) * leaves.dtype.type(new - leaf)
+    return leaves.astype(np.intp)
 
 
 class Tree(NamedTuple):
-    """Adds the value of a row's leaf to its margin for one ``output``."""
+    """Adds the value of a row's leaf to its margin for one ``output``; without one, ``values`` has a row for each.
 
-    output: int
+    ``n_rows`` are the training rows behind each leaf's value.
+    """
+
+    output: int | None
     splits: list[Split]
-    values: list[float]
+    values: list
+    n_rows: tuple[int, ...] = ()
 
 
 def add_trees(margins: np.ndarray, trees: list[Tree], bins: np.ndarray) -> np.ndarray:
     margins = margins.copy()
-    for output, splits, values in trees:
-        if splits:
-            margins[output] += np.take(values, leaves_of(splits, bins))
+    for output, splits, values, _ in trees:
+        margins[... if output is None else output] += np.take(values, leaves_of(splits, bins), axis=-1)
     return margins
 
 
-def probabilities(margins: np.ndarray, n_classes: int) -> np.ndarray:
-    """The softmax by class and row. Of two classes only the second has a margin; that of the first is 0."""
+def outputs(margins: np.ndarray, n_classes: int, n_averaged: int = 0) -> np.ndarray:
+    """Class probabilities, or the predicted number, by row. A forest's are the mean of its ``n_averaged`` trees.
+
+    Boosted classes take the softmax. Of two only the second has a margin; that of the first is 0.
+    """
+    if n_averaged or not n_classes:
+        return margins / max(n_averaged, 1)
     logits = np.vstack([np.zeros_like(margins), margins]) if n_classes == 2 else margins
     odds = np.exp(logits - logits.max(axis=0))
     return odds / sum(odds)
 
 
 class Ensemble(NamedTuple):
-    """``n_classes`` is 0 for a numeric target. The ``trees`` come round by round, one for each margin in ``base``."""
+    """``n_classes`` is 0 for a numeric target. Boosted ``trees`` come round by round, one per margin in ``base``."""
 
     binning: Binning
     n_classes: int
     base: list[float]
     trees: list[Tree]
+    is_forest: bool = False
+
+    @property
+    def trees_per_round(self) -> int:
+        return 1 if self.is_forest else len(self.base)
 
     @property
     def n_rounds(self) -> int:
-        return len(self.trees) // len(self.base)
+        return len(self.trees) // self.trees_per_round
 
     def first_rounds(self, count: int) -> Self:
-        return self._replace(trees=self.trees[: count * len(self.base)])
+        return self._replace(trees=self.trees[: count * self.trees_per_round])
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
         return add_trees(np.outer(self.base, np.ones(bins.shape[1])), self.trees, bins)
 
     def predict(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector, its class probabilities or its one predicted number."""
-        margins = self.margins(self.binning.apply(vectors))
-        return (probabilities(margins, self.n_classes) if self.n_classes else margins).T
+        return outputs(self.margins(self.binning.apply(vectors)), self.n_classes, self.is_forest * len(self.trees)).T
+
+    def used_features(self) -> set[int]:
+        return {split.feature for tree in self.trees for split in tree.splits}
 
     def to_json(self) -> dict:
         """The model without the bins of features that no tree uses."""
-        used = {split.feature for tree in self.trees for split in tree.splits}
+        used = self.used_features()
         return {
             "edges": [edges.tolist() if slot in used else [] for slot, edges in enumerate(self.binning.edges)],
             "categories": sorted(self.binning.categories),
             "n_classes": self.n_classes,
             "base": self.base,
-            "trees": [(n, [(*split[:3], split.moves.hex()) for split in splits], v) for n, splits, v in self.trees],
+            "trees": [
+                (output, [split._replace(moves=split.moves.hex()) for split in splits], *leaves)
+                for output, splits, *leaves in self.trees
+            ],
+            "is_forest": self.is_forest,
         }
 
     @classmethod
     def from_json(cls, document: dict) -> Self:
         binning = Binning([np.array(edges) for edges in document["edges"]], frozenset(document["categories"]))
         trees = [
-            Tree(output, [Split(*place, bytes.fromhex(moves)) for *place, moves in splits], values)
-            for output, splits, values in document["trees"]
+            Tree(output, [Split(*split[:3], bytes.fromhex(split[3]), *split[4:]) for split in splits], *leaves)
+            for output, splits, *leaves in document["trees"]
         ]
-        return cls(binning, document["n_classes"], document["base"], trees)
+        return cls(binning, document["n_classes"], document["base"], trees, document["is_forest"])

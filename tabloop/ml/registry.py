@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tabloop.functions.columns import literal_array
 from tabloop.ml.signature import Signature
 from tabloop.ml.tree_params import TreeParams
-from tabloop.ml.trees import FAMILIES, TreeModel
+from tabloop.ml.tree_tables import split_gains
+from tabloop.ml.trees import FittedTrees, TreeModel
 from tabloop.operators.dictionary import Dictionary
 from tabloop.operators.metrics import best_runs
 from tabloop.problems import Problem
@@ -21,7 +22,8 @@ from tabloop.sources.outputs import Table, Workspace
 
 RUN_SCHEMA = """
     run_id string, experiment string, run_name string, started_at timestamp, params map<string, string>,
-    metric string, scored_on string, validation_score double, trial_score double, best_n_trees int, model_version int
+    metric string, scored_on string, validation_score double, trial_score double, best_n_trees int, model_version int,
+    n_rounds int
 """
 
 
@@ -44,8 +46,7 @@ class StoredModel:
 
     @cached_property
     def model(self) -> TreeModel:
-        params = TreeParams(**self.card["params"])
-        return TreeModel(self.signature, params, FAMILIES[params.family].load(self.folder, self.signature))
+        return TreeModel(self.signature, TreeParams(**self.card["params"]), FittedTrees.load(self.folder))
 
     @cached_property
     def dictionary(self) -> Dictionary:
@@ -57,7 +58,7 @@ class StoredModel:
 
     def importances(self) -> DataFrame:
         """Every input's number of splits and share of the total gain."""
-        splits = self.model.trees.splits(self.folder)
+        splits = split_gains(self.folder.spark, self.model)
         names = literal_array(self.signature.features.names)
         inputs = self.folder.spark.sql(f"select posexplode({names}) as (slot, column_name)")
         totals = splits.groupBy("slot").agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import finite, index_in, literal, quoted
-from tabloop.ml.ensemble import MISSING
+from tabloop.ml.ensemble import MISSING, Shape
 from tabloop.operators.dictionary import Dictionary
-from tabloop.operators.frames import checkpoint_for_passes, require_columns
+from tabloop.operators.frames import checkpoint, require_columns
 from tabloop.problems import Features
 
 VECTOR = "_features"
 LABEL = "_label"
-MIN_ROWS_PER_TASK = 10_000
 _CODE = "_as_code"
 
 
@@ -59,9 +58,10 @@ class Signature:
         """What the model's validation score measures."""
         return "rmse" if self.classes is None else "auc" if self.is_binary else "accuracy"
 
-    def category_slots(self) -> dict[int, int]:
-        """The number of categories at each place of the vector that holds one."""
-        return {self.features.names.index(name): count for name, (count, _) in self.levels.items()}
+    @property
+    def shape(self) -> Shape:
+        names = self.features.names
+        return Shape(len(names), frozenset(map(names.index, self.levels)), len(self.classes or ()))
 
     def with_vector(self, rows: DataFrame, encoded: bool) -> DataFrame:
         """Add the feature vector to rows whose categories are dictionary codes, or else raw values to look up."""
@@ -82,11 +82,7 @@ class Signature:
         label = F.col(self.target) if self.classes is None else index_in(F.col(self.target), self.classes)
         return label.cast("double").alias(LABEL)
 
-    def examples(self, rows: DataFrame, keep: Sequence[str] = (), encoded: bool = True, n_fits: int = 1) -> DataFrame:
-        """Training input, assembled once for all the fits that will read it.
-
-        ``n_fits`` that run side by side keep the cores busy anyway, and do better with larger tasks.
-        """
+    def examples(self, rows: DataFrame, keep: Sequence[str] = (), encoded: bool = True) -> DataFrame:
+        """Training input, assembled once for all the steps that will read it."""
         require_columns(rows, [self.target])
-        examples = self.with_vector(rows, encoded).select(VECTOR, self._label(), self.target, *keep)
-        return checkpoint_for_passes(examples, MIN_ROWS_PER_TASK * n_fits)
+        return checkpoint(self.with_vector(rows, encoded).select(VECTOR, self._label(), self.target, *keep))

@@ -1,7 +1,7 @@
 """Training from a prepared set to a registered model with its reports."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from tabloop.ml.datasets import PreparedSet, assign_folds
 from tabloop.ml.registry import Registry, StoredModel
 from tabloop.ml.signature import LABEL, VECTOR
 from tabloop.ml.tree_params import TreeParams
-from tabloop.ml.trees import TreeModel, fit_trees, validation_score
-from tabloop.ml.tuning import Search, Trial, best_trial, tune_on_folds, tune_on_holdout
+from tabloop.ml.trees import TreeModel, fit_together, fit_trees, fold_views, validation_score
+from tabloop.ml.tuning import Search, Trial, tune_on_folds, tune_on_holdout
 from tabloop.operators.frames import checkpoint, union_all
 from tabloop.operators.metrics import confusion_matrix
 from tabloop.operators.sampling import ALWAYS_TRAINS, FOLDS, VALIDATION_SEED, class_sizes
@@ -51,12 +51,8 @@ class Trainer:
         self.signature = prepared.signature
         self.pseudo = pseudo
 
-    def _examples(self, rows: DataFrame, *keep: str, n_fits: int = 1) -> DataFrame:
-        return self.signature.examples(self.prepared.with_pseudo_rows(rows, self.pseudo), keep, n_fits=n_fits)
-
-    def _holdout(self, fold: int | None) -> tuple[DataFrame, DataFrame]:
-        examples = self._examples(self.prepared.rows(fold), "split")
-        return examples.where("split = 'train'"), examples.where("split = 'test'")
+    def _examples(self, rows: DataFrame, *keep: str) -> DataFrame:
+        return self.signature.examples(self.prepared.with_pseudo_rows(rows, self.pseudo), keep)
 
     def scored_on(self, part: str | int | None = None) -> str:
         """The name under which runs that were scored on the test set, or on another ``part``, are recorded."""
@@ -72,45 +68,48 @@ class Trainer:
 
     def _record(self, name: str, trials: Sequence[Trial], metric: str) -> None:
         for trial in trials:
-            results = {"metric": metric, "trial_score": trial.score, "best_n_trees": trial.params.n_trees}
-            self.registry.record_run(self.problem, name, f"{name}_trial{trial.number}", trial.params, **results)
+            results = {"trial_score": trial.score, "best_n_trees": trial.params.n_trees, "n_rounds": trial.n_rounds}
+            run_name = f"{name}_trial{trial.number}"
+            self.registry.record_run(self.problem, name, run_name, trial.params, metric=metric, **results)
 
     def on_holdout(self, params: TreeParams, name: str | None = None, fold: int | None = None) -> StoredModel:
         """Fit on the train set. The test set, or ``fold``, decides when boosting stops and gives the score."""
-        train, test = self._holdout(fold)
+        examples = self._examples(self.prepared.rows(fold), "split")
+        train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
         model = fit_trees(train, self.signature, params, stop_on=test)
         return self._register(name or model_name(self.problem, params), model, model.predict(test), fold)
 
-    def on_all_rows(self, params: TreeParams) -> StoredModel:
+    def on_all_rows(self, params: TreeParams, *tags: str) -> StoredModel:
         """Fit on every row, which leaves none to give the model a validation score."""
         model = fit_trees(self._examples(self.prepared.rows()), self.signature, params)
-        name = model_name(self.problem, params, "all_rows")
+        name = model_name(self.problem, params, "all_rows", *tags)
         return self.registry.register(self.problem, name, model, score=None)
 
     def on_folds(self, settings: Sequence[TreeParams], folds: int = FOLDS) -> dict[tuple[str, int], StoredModel]:
-        """One model per family and fold of a folded set, scored on the fold that it never saw."""
-        examples = self._examples(self.prepared.rows(), "fold", n_fits=folds)
+        """One model per family and fold of a folded set, scored on the fold that it was not fitted on.
+
+        All grow in the same passes. The boosted ones share one number of rounds: the best, over all folds, for
+        the left-out examples that have no copy in training.
+        """
+        examples = self._examples(self.prepared.rows(), "fold")
+        fitted = fit_together(examples, self.signature, settings, fold_views(range(folds), only_unseen=True))
+        models = {(model.params.family, fold): model for own in fitted for fold, model in enumerate(own)}
 
-        def train(task: tuple[TreeParams, int]) -> StoredModel:
-            params, fold = task
-            model = fit_trees(examples.where(F.col("fold") != fold), self.signature, params)
+        def register(key: tuple[str, int]) -> StoredModel:
+            model, fold = models[key], key[1]
             validated = model.predict(examples.where(F.col("fold") == fold))
-            return self._register(model_name(self.problem, params, f"fold{fold}"), model, validated, fold)
+            return self._register(model_name(self.problem, model.params, f"fold{fold}"), model, validated, fold)
 
-        tasks = [(params, fold) for params in settings for fold in range(folds)]
-        stored = concurrently(self.registry.spark, train, tasks)
-        return {(params.family, fold): model for (params, fold), model in zip(tasks, stored)}
+        return dict(zip(models, concurrently(self.registry.spark, register, models)))
 
     def tuned_on_holdout(self, search: Search, name: str | None = None, fold: int | None = None) -> Tuned:
-        """Search on the test set, then train and register the best setting."""
+        """Search on the test set, train the best setting until it stalls, and register that model."""
         name = name or model_name(self.problem, search.base, "tuned")
-        train, test = self._holdout(fold)
-        trials = tune_on_holdout(train, test, self.signature, search)
+        examples, is_test = self._examples(self.prepared.rows(fold), "split"), F.col("split") == "test"
+        trials, best, model = tune_on_holdout(examples, is_test, self.signature, search)
         self._record(name, trials, self.signature.metric)
-        best = best_trial(trials, higher_is_better=self.problem.is_classification)
-        model = fit_trees(train, self.signature, best.params, stop_on=test)
-        stored = self._register(name, model, model.predict(test), fold)
-        return Tuned(stored, trials, best, {"train": train.count(), "test": test.count()})
+        stored = self._register(name, model, model.predict(examples.where(is_test)), fold)
+        return Tuned(stored, trials, best, {"train": 0, "test": 0} | class_sizes(examples, "split"))
 
     def tuned_on_folds(self, search: Search, name: str | None = None, folds: int = FOLDS) -> Tuned:
         """Cross-validate on all real rows, then refit the best setting on everything.
@@ -122,17 +121,12 @@ class Trainer:
         rows, keys = self.prepared.rows(), self.prepared.keys
         if "fold" not in rows.columns:
             rows = assign_folds(rows, self.problem, keys, folds, VALIDATION_SEED)
-        examples = self._examples(rows, "fold", *keys, n_fits=folds)
+        examples = self._examples(rows, "fold", *keys)
         sizes = class_sizes(examples, "fold")
-        trials = tune_on_folds(examples, [fold for fold in sizes if fold != ALWAYS_TRAINS], self.signature, search)
+        validating = [fold for fold in sizes if fold != ALWAYS_TRAINS]
+        trials, best, refitted = tune_on_folds(examples, validating, self.signature, search)
         self._record(name, trials, "log_loss" if self.problem.is_classification else "rmse")
-
-        best = best_trial(trials, higher_is_better=False)
-        refitted, out_of_fold = side_by_side(
-            self.registry.spark,
-            partial(fit_trees, examples, self.signature, replace(best.params, patience=None)),
-            partial(_out_of_fold, examples, best.fold_models),
-        )
+        out_of_fold = _out_of_fold(examples, best.fold_models)
         stored = self._register(name, refitted, out_of_fold, "out_of_fold")
         stored.table("out_of_fold").replace(out_of_fold)
         return Tuned(stored, trials, best, sizes)

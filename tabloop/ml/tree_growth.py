@@ -1,198 +1,193 @@
-"""The two halves of a boosting pass: summing gradients over a block of rows, and growing trees from the sums.
+"""Models in the making: what to ask of the next pass over the rows, and how trees grow from its answers.
 
-Sums of different blocks simply add up, so a pass is an aggregation. Growing one tree after another would
-take a pass per tree level. Here a new round starts in every pass, so that each pass adds a level to several
-trees and finishes one round. A tree's leaf values come from its last pass and so allow for all earlier trees.
+A tree grows best first. Each pass finds the best split of every leaf that could still end up in the tree, so a
+tree takes a pass per level rather than per leaf. All trees of a forest grow at once. Boosting starts a new
+round in every pass and finishes the oldest. Its splits are thus chosen while a few earlier trees are still
+growing, but a tree's leaf values come from its last pass, and allow for all trees before it.
 """
 
+import heapq
+import logging
 import math
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from statistics import fmean
 
 import numpy as np
 
-from tabloop.ml.ensemble import Binning, Ensemble, Split, Tree, leaves_of, probabilities
-from tabloop.ml.tree_params import TreeParams
-from tabloop.operators.metrics import MIN_PROBABILITY
-
-L2_PENALTY = 1.0
-# Classes that can be told apart perfectly would otherwise be split, ever more slightly, for ever.
-MIN_CLASS_GAIN = 0.1
-CATEGORY_SMOOTHING_ROWS = 10
-
-
-class Block(NamedTuple):
-    """Binned examples, and how many times each one ``trains`` and ``validates``."""
-
-    number: int
-    bins: np.ndarray
-    labels: np.ndarray
-    trains: np.ndarray
-    validates: np.ndarray
-
-
-class Sapling(NamedTuple):
-    """A tree that is still growing on its ``features``. The next pass takes histograms of its ``fresh`` leaves."""
-
-    round: int
-    output: int
-    features: list[int]
-    splits: list[Split]
-    fresh: list[int]
-
-
-class Pass(NamedTuple):
-    """All that a task needs to know to take its part in a pass."""
-
-    number: int
-    saplings: list[Sapling]
-    widths: np.ndarray
-    class_weights: np.ndarray
-    params: TreeParams
-
-    def _derivatives(self, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log-loss or squared error per row, and its gradient and Hessian by output and row."""
-        n_classes = len(self.class_weights)
-        if not n_classes:
-            return (margins[0] - labels) ** 2, margins - labels, np.ones_like(margins)
-        probs, is_actual = probabilities(margins, n_classes), np.arange(n_classes)[:, None] == labels
-        losses = -np.log(np.maximum((probs * is_actual).sum(axis=0), MIN_PROBABILITY))
-        probs, weights = probs[-len(margins) :], self.class_weights[labels.astype(int)]
-        return losses, weights * (probs - is_actual[-len(margins) :]), weights * probs * (1 - probs)
-
-    def sums(self, block: Block, margins: np.ndarray) -> tuple[float, np.ndarray]:
-        """The summed validation loss, and per sapling the totals of all leaves and the histograms of the fresh."""
-        losses, gradients, hessians = self._derivatives(block.labels, margins)
-        copies = block.trains
-        if self.params.subsample < 1:
-            random = np.random.default_rng([self.params.seed, self.number, block.number])
-            copies = random.binomial(copies, self.params.subsample)
-        drawn = np.flatnonzero(copies)
-        copies, bins, gradients = copies[drawn], block.bins.take(drawn, axis=1), gradients[:, drawn]
-        weighted = [(copies * g, copies * h, copies, copies * g * g) for g, h in zip(gradients, hessians[:, drawn])]
-
-        parts = [np.zeros(0)]
-        for _, output, features, splits, fresh in self.saplings:
-            leaves = leaves_of(splits, bins).astype(np.intp)
-            parts += [np.bincount(leaves, amounts, len(splits) + 1) for amounts in weighted[output]]
-            if fresh:
-                widths = self.widths[features]
-                slots = np.full(len(splits) + 1, -1)
-                slots[fresh] = np.arange(len(fresh)) * widths.sum()
-                rows = np.flatnonzero(slots[leaves] >= 0)
-                cells = bins[features].take(rows, axis=1) + slots[leaves[rows]]
-                cells += (widths.cumsum() - widths)[:, None]
-                for amounts in weighted[output][:2]:
-                    spread = np.tile(amounts[rows], len(features))
-                    parts.append(np.bincount(cells.ravel(), spread, len(fresh) * widths.sum()))
-        return float((losses * block.validates).sum()), np.concatenate(parts)
+from tabloop.ml.ensemble import Binning, Ensemble, Split, Tree
+from tabloop.ml.split_search import TINY
+from tabloop.ml.tree_params import FOREST, TreeParams
+from tabloop.ml.tree_pass import Pass, Probe
+
+log = logging.getLogger(__name__)
+
+# A model's probes are divided into passes whose histograms hold about this many numbers.
+NUMBERS_PER_PASS = 1_000_000
+
+
+class Sapling:
+    """A growing tree. Its root is node 1, and the children of node n are 2n and 2n + 1."""
+
+    def __init__(self, number: int, output: int | None, n_features: int, params: TreeParams):
+        self.number, self.output, self.params = number, output, params
+        self.splits: list[tuple] = []
+        self.fresh, self._nodes, self._candidates = [0], [1], {}
+        self._random = np.random.default_rng([params.seed, number, output or 0])
+        self._lots = self._random.random((1, n_features))
+
+    def probe(self, draw: int) -> Probe:
+        shape = len(self.fresh), self._lots.shape[1]
+        lots = self._random.random(shape) if self.params.family == FOREST else self._lots
+        features = np.sort(lots.argsort()[:, : math.ceil(self.params.colsample * shape[1])])
+        return Probe(draw, self.output, self.splits, self.fresh, np.resize(features, (shape[0], features.shape[1])))
+
+    def learn(self, candidates: list[tuple | None]) -> bool:
+        """Take the best splits of the fresh leaves and choose the tree anew. Returns whether it is unchanged."""
+        self._candidates |= zip((self._nodes[leaf] for leaf in self.fresh), candidates)
+        before, self.fresh = self.splits, []
+        if any(candidates):
+            self._choose()
+        return self.splits == before
+
+    def _choose(self) -> None:
+        """Split the best leaf again and again, as far as is known. Leaves of unknown merit are ``fresh``."""
+        self.splits, self._nodes, waiting, newest = [], [1], [], [0]
+        while len(self._nodes) < (self.params.max_leaves or math.inf):
+            for leaf in newest:
+                if (node := self._nodes[leaf]).bit_length() > (self.params.max_depth or math.inf):
+                    continue
+                if node not in self._candidates:
+                    self.fresh.append(leaf)
+                elif self._candidates[node]:
+                    heapq.heappush(waiting, (-self._candidates[node][0], node, leaf))
+            if not waiting:
+                break
+            _, node, leaf = heapq.heappop(waiting)
+            self.splits.append((leaf, *self._candidates[node][1:]))
+            newest, self._nodes[leaf] = [leaf, len(self._nodes)], 2 * node
+            self._nodes.append(2 * node + 1)
 
 
 class Growth:
-    """A model in the making. ``class_sizes`` is empty for a numeric target, which starts from its ``mean``."""
+    """One model. ``class_sizes`` is empty for a numeric target, which starts from its ``mean``.
+
+    ``curve`` is the validation log-loss or RMSE after each round; a forest has one, once it is whole.
+    """
 
     def __init__(self, binning: Binning, class_sizes: np.ndarray, mean: float, params: TreeParams):
-        self.params = params
-        self.class_weights = np.ones(len(class_sizes))
-        if params.balanced and len(class_sizes):
-            self.class_weights = class_sizes.sum() / np.count_nonzero(class_sizes) / np.maximum(class_sizes, 1)
-        priors = np.log(class_sizes * self.class_weights + 0.5)
-        base = (np.diff(priors) if len(priors) == 2 else priors).tolist() or [mean]
-        self.model = Ensemble(binning, len(class_sizes), base, [])
-        self._widths = binning.widths
-        self._saplings: list[Sapling] = []
-        self._waiting: dict[tuple[int, int], list[tuple[float, Split]]] = {}
-
-    def plan(self, number: int) -> Pass:
-        """The pass of this number, in which that round's trees start to grow."""
-        params, n_features = self.params, len(self._widths)
-        random = np.random.default_rng([params.seed, number])
-        for output in range(len(self.model.base) if number < params.n_trees else 0):
-            features = random.permutation(n_features)[: math.ceil(params.colsample * n_features)]
-            self._saplings.append(Sapling(number, output, sorted(features.tolist()), [], [0]))
-        return Pass(number, self._saplings, self._widths, self.class_weights, params)
-
-    def advance(self, number: int, sums: np.ndarray) -> None:
-        """Use the sums of a pass to add a level to each sapling, and the oldest round to ``model``."""
-        saplings, self._saplings = self._saplings, []
-        for sapling in saplings:
-            n_totals, width = 4 * (len(sapling.splits) + 1), self._widths[sapling.features].sum()
-            totals, histograms, sums = np.split(sums, [n_totals, n_totals + 2 * len(sapling.fresh) * width])
-            totals, waiting = totals.reshape(4, -1), self._waiting.pop(sapling[:2], [])
-            if levels_left := sapling.round + self.params.max_depth - number:
-                if sapling.fresh:
-                    waiting += self._best_splits(sapling, totals, histograms.reshape(2, -1, width))
-                self._saplings.append(self._grown(sapling, sorted(waiting, reverse=True), levels_left))
-            else:
-                values = -self.params.learning_rate * totals[0] / (totals[1] + L2_PENALTY)
-                self.model.trees.append(Tree(sapling.output, sapling.splits, values.tolist()))
-
-    def _grown(self, sapling: Sapling, waiting: list[tuple[float, Split]], levels_left: int) -> Sapling:
-        """Make the best of the waiting splits, spreading what remains of ``max_leaves`` over the levels left."""
-        room = (self.params.max_leaves or 2**self.params.max_depth) - len(sapling.splits) - 1
-        chosen = [split for _, split in waiting[: math.ceil(room / levels_left)]]
-        self._waiting[sapling[:2]] = waiting[len(chosen) :]
-        splits = sapling.splits + chosen
-        fresh = [*(split.leaf for split in chosen), *range(len(sapling.splits) + 1, len(splits) + 1)]
-        return sapling._replace(splits=splits, fresh=fresh if levels_left > 1 and room > len(chosen) else [])
-
-    def _best_splits(self, sapling: Sapling, totals: np.ndarray, histograms: np.ndarray) -> list[tuple[float, Split]]:
-        """The best split of each fresh leaf that has one, with its gain beyond what noise would give.
-
-        Categories are cut in the order of their mean gradient. Noise then gains about one dispersion per
-        category, which keeps a column of hundreds from crowding out the others.
-        """
-        gradient, hessian, n_rows, squares = totals[:, sapling.fresh, None]
-        hessian, n_rows = np.maximum(hessian, 1e-12), np.maximum(n_rows, 1)
-        widths = self._widths[sapling.features]
-        starts, freedom, orders = widths.cumsum() - widths, np.ones((len(sapling.fresh), len(widths))), {}
-        for slot, feature in enumerate(sapling.features):
-            if feature in self.model.binning.categories:
-                g, h = own = histograms[:, :, starts[slot] : starts[slot] + widths[slot]]
-                freedom[:, slot] = np.count_nonzero(h, axis=1) - 1
-                shrunk = (g - h * gradient / hessian) / (h + CATEGORY_SMOOTHING_ROWS * hessian / n_rows)
-                orders[slot] = shrunk.argsort(axis=1, kind="stable")
-                own[:] = np.take_along_axis(own, orders[slot][None], axis=2)
-
-        running = histograms.cumsum(axis=2)
-        after = running[:, :, starts + widths - 1]
-        right = after.repeat(widths, axis=2) - running
-        left = np.diff(after, prepend=0).repeat(widths, axis=2) - right
-        gains = left[0] ** 2 / (left[1] + L2_PENALTY) + right[0] ** 2 / (right[1] + L2_PENALTY)
-        gains -= gradient**2 / (hessian + L2_PENALTY)
-        least = max(self.params.min_leaf_rows - 0.5, 0.5) * hessian / n_rows
-        dispersion = np.maximum(squares - gradient**2 / n_rows, 1e-6 * squares) / hessian
-        merits = (gains - (dispersion * freedom).repeat(widths, axis=1)) * (np.minimum(left[1], right[1]) >= least)
-
-        found = []
-        for row, cell in enumerate(merits.argmax(axis=1).tolist()):
-            if merits[row, cell] > (MIN_CLASS_GAIN if self.model.n_classes else 0):
-                slot = starts.searchsorted(cell, "right") - 1
-                places = orders[slot][row].argsort() if slot in orders else np.arange(widths[slot])
-                moves = (places > cell - starts[slot]).tobytes()
-                split = Split(sapling.fresh[row], sapling.features[slot], float(gains[row, cell]), moves)
-                found.append((merits[row, cell], split))
-        return found
-
-
-def grow(growths: list[Growth], run: Callable[[list[Pass]], list[tuple[float, np.ndarray]]]) -> Iterator[list[float]]:
-    """Grow models in step by passes that ``run`` takes over their blocks, and yield their losses after each round."""
-    params = growths[0].params
-    for number in range(params.n_trees + params.max_depth + 1):
-        results = run([growth.plan(number) for growth in growths])
-        if number > params.max_depth:
-            yield [loss for loss, _ in results]
-        for growth, (_, sums) in zip(growths, results):
-            growth.advance(number, sums)
-
-
-def until_stalled(losses: Iterable[float], patience: int | None) -> tuple[list[float], int]:
-    """The losses up to ``patience`` after the lowest, and the round of the first lowest; without patience, the last."""
-    curve, best = [], 0
-    for loss in losses:
-        curve.append(loss)
-        if not best or patience is None or loss < curve[best - 1]:
-            best = len(curve)
-        if patience is not None and len(curve) - best >= patience:
-            break
-    return curve, best
+        self.params, self.curve = params, []
+        weights = np.ones(len(class_sizes))
+        if params.balanced and class_sizes.any():
+            weights = class_sizes.sum() / np.count_nonzero(class_sizes) / np.maximum(class_sizes, 1)
+        self._masses = np.maximum(class_sizes * weights, 0.5)
+        base = (np.diff(np.log(self._masses)) if len(weights) == 2 else np.log(self._masses)).tolist() or [mean]
+        if params.family == FOREST:
+            base = [0.0] * max(len(weights), 1)
+        self.model = Ensemble(binning, len(weights), base, [], params.family == FOREST)
+        self._pass = Pass([], binning.widths, binning.categories, weights, mean, 0, params)
+        self._rounds: list[list[Sapling]] = []
+        self._probed: list[Sapling] = []
+        self._n_finished = 0
+
+    @property
+    def max_rounds(self) -> int:
+        return 1 if self.model.is_forest else self.params.n_trees
+
+    def _start_round(self) -> None:
+        params, number = self.params, self._n_finished + len(self._rounds)
+        if number < self.max_rounds and len(self._rounds) < (params.rounds_at_once or math.inf):
+            trees = ((number, output) for output in range(len(self.model.base)))
+            if self.model.is_forest:
+                trees = ((tree, None) for tree in range(params.n_trees))
+            self._rounds.append([Sapling(*tree, len(self._pass.widths), params) for tree in trees])
+
+    def plan(self) -> list[Pass]:
+        """What the next pass over the rows is to find out. There is always one ``Pass``, which measures the loss."""
+        self._start_round()
+        is_forest = self.model.is_forest
+        self._probed = [tree for age, own in enumerate(self._rounds) for tree in own if tree.fresh or not age]
+        parts, size = [[]], 0
+        for sapling in self._probed:
+            if size > NUMBERS_PER_PASS:
+                parts, size = [*parts, []], 0
+            parts[-1].append(sapling.probe(sapling.number if is_forest else self._n_finished))
+            size += self.histogram_size(parts[-1][-1])
+        return [self._pass._replace(probes=probes, n_averaged=is_forest * len(self.model.trees)) for probes in parts]
+
+    def histogram_size(self, probe: Probe) -> int:
+        return int(self._pass.widths[probe.features].sum()) * (len(self.model.base) + 1 if self.model.is_forest else 2)
+
+    def advance(self, answers: list[tuple]) -> None:
+        """Use the ``Pass.finish`` of each planned pass. The oldest round is done once none of its trees changes."""
+        if len(self.curve) < self._n_finished:
+            loss = answers[0][0]
+            self.curve.append(loss if self.model.n_classes else math.sqrt(loss))
+        totals = [own for _, part, _ in answers for own in part]
+        candidates = (own for *_, part in answers for own in part)
+        unchanged = [sapling.learn([next(candidates) for _ in sapling.fresh]) for sapling in self._probed]
+        if self._rounds and all(unchanged[: len(self._rounds[0])]):
+            self.model.trees.extend(map(self._tree, self._rounds.pop(0), totals))
+            self._n_finished += 1
+
+    def _tree(self, sapling: Sapling, totals: np.ndarray) -> Tree:
+        pulls, (weights, n_rows, _), params = totals[:-3], totals[-3:], self.params
+        if not self.model.is_forest:
+            # A tree that found nothing to split stays out, or the loss would creep down without ever stalling.
+            is_idle = not sapling.splits and params.patience is not None
+            values = (not is_idle) * params.learning_rate * pulls[0] / np.maximum(weights + params.l2_penalty, TINY)
+        elif self.model.n_classes:
+            masses = np.where(weights > 0, pulls, self._masses[:, None])
+            values = masses / masses.sum(axis=0)
+        else:
+            values = self._pass.mean + pulls / np.maximum(weights, TINY)
+        return Tree(sapling.output, list(map(Split._make, sapling.splits)), values.tolist(), tuple(map(int, n_rows)))
+
+
+class Cohort:
+    """Models with the same parameters, such as those of the folds, that stop together by their mean ``losses``."""
+
+    def __init__(self, growths: Sequence[Growth]):
+        self.growths, self.params = growths, growths[0].params
+        self.losses: list[float] = []
+        self.best_round = 0
+
+    @property
+    def has_stalled(self) -> bool:
+        return bool(self.params.patience) and len(self.losses) - self.best_round >= self.params.patience
+
+    @property
+    def is_done(self) -> bool:
+        return self.has_stalled or len(self.losses) == self.growths[0].max_rounds
+
+    def update(self) -> None:
+        """Note the rounds that all models have finished. The best is the first lowest; without patience, the last."""
+        while not self.is_done and all(len(growth.curve) > len(self.losses) for growth in self.growths):
+            self.losses.append(fmean(growth.curve[len(self.losses)] for growth in self.growths))
+            if not (self.best_round and self.params.patience) or self.losses[-1] < self.losses[self.best_round - 1]:
+                self.best_round = len(self.losses)
+            if self.is_done and self.params.patience and self.params.family != FOREST and not self.has_stalled:
+                log.warning("boosting reached its ceiling of %d rounds before the loss stalled", len(self.losses))
+
+    def fits(self, rounds: int | None = None) -> list[tuple[Ensemble, list[float]]]:
+        """Each model as of the best round, or of the given one, with its own curve."""
+        count = self.params.n_trees if self.params.family == FOREST else rounds or self.best_round
+        return [(growth.model.first_rounds(count), growth.curve[: len(self.losses)]) for growth in self.growths]
+
+
+def grow(
+    cohorts: Sequence[Cohort],
+    run: Callable[[dict[Growth, list[Pass]]], dict[Growth, list[tuple]]],
+    rounds: float = math.inf,
+    along: Sequence[Cohort] = (),
+) -> None:
+    """Grow cohorts in shared passes, which ``run`` answers, until each is done or has had so many ``rounds``.
+
+    Those ``along`` take part in the passes, but cause none.
+    """
+    while unfinished := [cohort for cohort in cohorts if not cohort.is_done and len(cohort.losses) < rounds]:
+        unfinished += along
+        growths = [growth for cohort in unfinished for growth in cohort.growths]
+        for growth, answers in run({own: own.plan() for own in growths if len(own.curve) < own.max_rounds}).items():
+            growth.advance(answers)
+        for cohort in unfinished:
+            cohort.update()

@@ -8,35 +8,51 @@ BOOSTED = "boosted"
 FOREST = "forest"
 MAX_ROUNDS = 10_000
 PATIENCE = 20
+MAX_BINS = 255
 
 
 @dataclass(frozen=True)
 class TreeParams:
     """``n_trees`` is the size of a forest, or the ceiling on boosting rounds.
 
-    Boosting ends once ``patience`` rounds have followed the one with the lowest validation loss, and the
-    model is cut back to that one. Without ``patience`` it takes exactly ``n_trees`` rounds. ``max_leaves``
-    and ``learning_rate`` apply to boosting only.
+    A tree splits whichever leaf gains most, within ``max_depth`` and ``max_leaves``, of which one may be None.
+    A split must gain ``noise_margin`` times what random labels would; 0 takes any gain. A number has up to
+    ``max_bins`` bins. Boosting draws its share ``colsample`` of the columns per tree, and a forest per split.
+
+    The others apply to boosting only. It ends once ``patience`` rounds have followed the one with the lowest
+    validation loss, and the model is cut back to that one; without ``patience`` it takes exactly ``n_trees``
+    rounds. Up to ``rounds_at_once`` rounds grow together, by default as many as it takes to finish one per pass
+    over the rows. With 1, every split sees the gradients left by all earlier trees, at a pass per tree level.
     """
 
     family: str = BOOSTED
     n_trees: int = MAX_ROUNDS
     patience: int | None = PATIENCE
-    max_depth: int = 4
+    max_depth: int | None = 4
     learning_rate: float = 0.3
     subsample: float = 1.0
     colsample: float = 0.6
     min_leaf_rows: int = 5
     max_leaves: int | None = None
+    l2_penalty: float = 1.0
+    noise_margin: float = 1.0
+    max_bins: int = MAX_BINS
+    rounds_at_once: int | None = None
     balanced: bool = False
     seed: int = SEED
 
     def __post_init__(self):
         if self.family not in (BOOSTED, FOREST):
             raise ValueError(f"family must be {BOOSTED!r} or {FOREST!r}, not {self.family!r}")
+        if self.max_depth is None and self.max_leaves is None:
+            raise ValueError("a tree needs a limit on its depth or on its leaves")
+        if self.n_trees < 1 or self.max_bins < 4:
+            raise ValueError("a model needs at least one tree and four bins")
 
 
 def family_params(family: str, **changes) -> TreeParams:
-    """A family's default parameters, with the changes that are not None."""
+    """A family's default parameters, with the changes that are not None. ``max_leaves`` lifts the default depth."""
     defaults = {"n_trees": 20, "patience": None, "max_depth": 8, "colsample": 0.3} if family == FOREST else {}
+    if changes.get("max_leaves"):
+        defaults["max_depth"] = None
     return TreeParams(family, **defaults | {name: value for name, value in changes.items() if value is not None})

@@ -1,38 +1,29 @@
-"""Boosted trees and MLlib's random forests, for two classes, many classes or a numeric target."""
+"""Boosted trees and random forests, for two classes, many classes or a numeric target."""
 
-import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import index_in, item_at
 from tabloop.functions.probabilities import best_index, probability_of
-from tabloop.ml.boosting import boost_together
+from tabloop.ml.binned_table import BinnedTable, View
 from tabloop.ml.ensemble import Ensemble
 from tabloop.ml.signature import LABEL, VECTOR, Signature
-from tabloop.ml.tree_params import BOOSTED, FOREST, TreeParams
+from tabloop.ml.tree_growth import Cohort
+from tabloop.ml.tree_params import FOREST, TreeParams
 from tabloop.operators import metrics
-from tabloop.operators.arrow import as_matrix
+from tabloop.operators.arrow import as_lists, as_matrix
+from tabloop.operators.frames import stack
 from tabloop.operators.sampling import class_sizes
-from tabloop.session import CONCURRENT_JOBS
 from tabloop.sources.files import Location
 
-FOREST_NUMERIC_BINS = 32
 STOPPING_ONE_IN = 5
 
-# Every running forest caches its own binned copy of the examples, so only so many run at a time.
-_running_forests = threading.BoundedSemaphore(CONCURRENT_JOBS)
-
 
 def balanced_weight(train: DataFrame, label: str) -> Column:
     """Row weights that give every class of ``train`` the same total: ``n / (classes * n_class)``."""
@@ -42,108 +33,30 @@ def balanced_weight(train: DataFrame, label: str) -> Column:
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    """A boosted model and its ``curve``, the validation loss of every round that was tried."""
+class FittedTrees:
+    """A model and its ``curve``, the validation loss of every boosting round that was tried."""
 
     ensemble: Ensemble
     curve: list[float]
 
-    @property
-    def n_trees(self) -> int:
-        return self.ensemble.n_rounds
-
-    def with_outputs(self, examples: DataFrame, name: str) -> DataFrame:
-        """Add an array of the class probabilities, or of the one predicted number."""
-        ensemble = self.ensemble
-
-        @F.arrow_udf("array<double>")
-        def outputs(vectors: pa.Array) -> pa.Array:
-            found = ensemble.predict(as_matrix(vectors, len(ensemble.binning.edges)))
-            return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
-
-        return examples.withColumn(name, outputs(VECTOR))
-
     def save(self, folder: Location) -> None:
-        (folder / "boosted.json").write_json({"ensemble": self.ensemble.to_json(), "curve": self.curve})
+        (folder / "trees.json").write_json({"ensemble": self.ensemble.to_json(), "curve": self.curve})
 
     @classmethod
-    def load(cls, folder: Location, signature: Signature) -> Self:
-        document = (folder / "boosted.json").read_json()
+    def load(cls, folder: Location) -> Self:
+        document = (folder / "trees.json").read_json()
         return cls(Ensemble.from_json(document["ensemble"]), document["curve"])
 
-    def splits(self, folder: Location) -> DataFrame:
-        """The feature ``slot`` and the ``gain`` of every split of the model that is saved in ``folder``."""
-        found = [{"slot": split.feature, "gain": split.gain} for tree in self.ensemble.trees for split in tree.splits]
-        schema = pa.schema({"slot": pa.int32(), "gain": pa.float64()})
-        return folder.spark.createDataFrame(pa.Table.from_pylist(found, schema))
 
+def _mean_outputs(ensembles: list[Ensemble]) -> Column:
+    """An array of the models' mean class probabilities, or of their one mean predicted number."""
 
-@dataclass(frozen=True)
-class Forest:
-    """An MLlib forest, with the same methods as ``BoostedTrees``."""
+    @F.arrow_udf("array<double>")
+    def outputs(vectors: pa.Array) -> pa.Array:
+        matrix = np.asfortranarray(as_matrix(vectors, len(ensembles[0].binning.edges)))
+        return as_lists(sum(ensemble.predict(matrix) for ensemble in ensembles) / len(ensembles))
 
-    model: Model
-    n_classes: int
-
-    @classmethod
-    def fit(cls, examples: DataFrame, signature: Signature, params: TreeParams) -> Self:
-        n_classes = len(signature.classes or ())
-        arities = {slot: max(count + 1, 2) for slot, count in signature.category_slots().items()}
-        n_bins = max([FOREST_NUMERIC_BINS, *arities.values()])
-        weight = balanced_weight(examples, signature.target) if params.balanced else F.lit(1.0)
-        rows = examples.select(VECTOR, LABEL, weight.alias("weight"))
-        n_rows = len(rows.select(LABEL).take(n_bins))
-        if n_rows == 0:
-            raise ValueError("there are no rows to train on")
-        if (lacking := max(arities.values(), default=0) - n_rows) > 0:
-            # MLlib refuses a category with more levels than there are rows. Weightless copies satisfy it.
-            rows = rows.union(rows.limit(1).withColumn("weight", F.explode(F.array_repeat(F.lit(0.0), lacking))))
-
-        nominal = [{"idx": slot, "num_vals": arity} for slot, arity in arities.items()]
-        roles = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(signature.features.names)}
-        target = {"type": "nominal", "num_vals": max(n_classes, 2)} if n_classes else {"type": "numeric"}
-        forest = (RandomForestClassifier if n_classes else RandomForestRegressor)(
-            weightCol="weight",
-            numTrees=params.n_trees,
-            maxBins=n_bins,
-            maxDepth=params.max_depth,
-            minInstancesPerNode=params.min_leaf_rows,
-            subsamplingRate=params.subsample,
-            featureSubsetStrategy=str(float(params.colsample)),
-            seed=params.seed,
-        )
-        features = array_to_vector(F.col(VECTOR)).alias("features", metadata={"ml_attr": roles})
-        rows = rows.select(features, F.col(LABEL).alias("label", metadata={"ml_attr": target}), "weight")
-        with _running_forests:
-            return cls(forest.fit(rows), n_classes)
-
-    @property
-    def n_trees(self) -> int:
-        return self.model.getNumTrees
-
-    def with_outputs(self, examples: DataFrame, name: str) -> DataFrame:
-        model, vector = self.model, f"{name}_input"
-        columns = {model.featuresCol: vector, model.predictionCol: name}
-        if self.n_classes:
-            columns |= {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(examples.withColumn(vector, array_to_vector(F.col(VECTOR))), columns).drop(vector)
-        outputs = F.slice(vector_to_array(F.col(name)), 1, self.n_classes) if self.n_classes else F.array(name)
-        return scored.withColumn(name, outputs)
-
-    def save(self, folder: Location) -> None:
-        self.model.save((folder / "forest").path)
-
-    @classmethod
-    def load(cls, folder: Location, signature: Signature) -> Self:
-        kind = RandomForestClassificationModel if signature.classes else RandomForestRegressionModel
-        return cls(kind.load((folder / "forest").path), len(signature.classes or ()))
-
-    def splits(self, folder: Location) -> DataFrame:
-        nodes = folder.spark.read.parquet((folder / "forest/data").path).select("nodeData.*")
-        return nodes.where("leftChild >= 0").selectExpr("split.featureIndex as slot", "gain * rawCount as gain")
-
-
-FAMILIES = {BOOSTED: BoostedTrees, FOREST: Forest}
+    return outputs(VECTOR)
 
 
 @dataclass(frozen=True)
@@ -152,12 +65,12 @@ class TreeModel:
 
     signature: Signature
     params: TreeParams
-    trees: BoostedTrees | Forest
+    trees: FittedTrees
 
     @property
     def n_trees(self) -> int:
         """The number of the best boosting round, or the size of the forest."""
-        return self.trees.n_trees
+        return self.trees.ensemble.n_rounds
 
     def score(self, rows: DataFrame, encoded: bool = False) -> DataFrame:
         """Add ``predicted``, for classes also ``probs``, and for labels 0 and 1 also ``score``, P(1)."""
@@ -166,7 +79,7 @@ class TreeModel:
     def predict(self, examples: DataFrame) -> DataFrame:
         """``score`` for rows whose feature vector is already assembled."""
         if self.signature.classes is None:
-            return self.trees.with_outputs(examples, "predicted").withColumn("predicted", F.get("predicted", 0))
+            return examples.withColumn("predicted", F.get(_mean_outputs([self.trees.ensemble]), 0))
         return vote([self], examples)
 
 
@@ -175,39 +88,54 @@ def vote(models: Sequence[TreeModel], examples: DataFrame) -> DataFrame:
     signature = models[0].signature
     if any(model.signature != signature for model in models):
         raise ValueError("models can only vote together if they have the same inputs, dictionaries and classes")
-    names = [f"_probs{index}" for index in range(len(models))]
-    for model, name in zip(models, names):
-        examples = model.trees.with_outputs(examples, name)
-    total = reduce(lambda left, right: F.zip_with(left, right, lambda p, q: p + q), map(F.col, names))
-    voted = examples.withColumn("probs", F.transform(total, lambda p: p / len(models))).drop(*names)
+    voted = examples.withColumn("probs", _mean_outputs([model.trees.ensemble for model in models]))
     voted = voted.withColumn("predicted", item_at(best_index(F.col("probs")), signature.classes))
     if signature.is_binary:
         return voted.withColumn("score", probability_of(F.col("probs"), F.lit(1), signature.classes))
     return voted
 
 
-def boost_models(
-    sets: Sequence[tuple[DataFrame, DataFrame | None]], signature: Signature, params: TreeParams
-) -> list[TreeModel]:
-    """A boosted model per pair of training and validation examples, all cut at the round that is best on average."""
-    return [TreeModel(signature, params, BoostedTrees(*fit)) for fit in boost_together(sets, signature, params)]
+def models_of(cohort: Cohort, signature: Signature, rounds: int | None = None) -> list[TreeModel]:
+    return [TreeModel(signature, cohort.params, FittedTrees(*fit)) for fit in cohort.fits(rounds)]
+
+
+def fold_views(folds: Sequence[int], only_unseen: bool = False) -> list[View]:
+    """For each value of the column ``fold``, the view in which it validates and all other examples train."""
+    return [View(F.col("fold") != fold, F.col("fold") == fold, only_unseen) for fold in folds]
+
+
+def fit_together(
+    examples: DataFrame, signature: Signature, settings: Sequence[TreeParams], views: Sequence[View]
+) -> list[list[TreeModel]]:
+    """Per setting, a model on every view of ``Signature.examples``. All of them share their passes over the rows.
+
+    A setting's boosted models are all cut at the round with the lowest mean validation loss.
+    """
+    with BinnedTable(examples, signature.shape, views, settings[0].max_bins) as table:
+        cohorts = [table.cohort(params, range(len(views))) for params in settings]
+        table.grow(cohorts)
+    return [models_of(cohort, signature) for cohort in cohorts]
+
+
+def is_spared(seed: int) -> Column:
+    """True for a fifth of the vectors, which decide when boosting stops if no validation rows are given."""
+    return F.pmod(F.xxhash64(F.lit(seed), VECTOR), F.lit(STOPPING_ONE_IN)) == 0
 
 
 def fit_trees(
     examples: DataFrame, signature: Signature, params: TreeParams, stop_on: DataFrame | None = None
 ) -> TreeModel:
-    """Fit on ``Signature.examples``. The loss on ``stop_on`` decides the number of boosting rounds.
+    """Fit on ``Signature.examples``. The loss on ``stop_on`` decides the number of boosting rounds, and nothing else.
 
     Without ``stop_on``, a second model decides it, which is boosted alongside without a fifth of the vectors.
     """
-    if params.family == FOREST:
-        return TreeModel(signature, params, Forest.fit(examples, signature, params))
-    sets = [(examples, stop_on)]
-    if stop_on is None and params.patience is not None:
-        is_spared = F.pmod(F.xxhash64(F.lit(params.seed), VECTOR), F.lit(STOPPING_ONE_IN)) == 0
-        if not examples.where(~is_spared).isEmpty():
-            sets.append((examples.where(~is_spared), examples.where(is_spared)))
-    return boost_models(sets, signature, params)[0]
+    views = [View(F.lit(True), F.lit(False))]
+    if params.family != FOREST and stop_on is not None:
+        examples = stack({False: examples.select(VECTOR, LABEL), True: stop_on.select(VECTOR, LABEL)}, "stops")
+        views = [View(~F.col("stops"), F.col("stops"))]
+    elif params.family != FOREST and params.patience is not None:
+        views.append(View(~is_spared(params.seed), is_spared(params.seed)))
+    return fit_together(examples, signature, [params], views)[0][0]
 
 
 def validation_score(scored: DataFrame, signature: Signature) -> float | None:

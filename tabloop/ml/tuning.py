@@ -1,19 +1,25 @@
-"""Seeded random search over tree parameters, on a holdout or by cross-validation."""
+"""Seeded random search over tree parameters by successive halving (Jamieson and Talwalkar, 2016).
+
+All trials grow on one binned table and share their passes, so more trials cost no more Spark jobs. After a few
+rounds the worse half stops, the others get twice as many, and so on. The last one runs until it stalls.
+"""
 
 import math
 import random
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloop.ml.binned_table import BinnedTable, View
 from tabloop.ml.signature import Signature
-from tabloop.ml.tree_params import BOOSTED, TreeParams
-from tabloop.ml.trees import TreeModel, boost_models, fit_trees, validation_score
-from tabloop.operators import metrics
+from tabloop.ml.tree_growth import Cohort
+from tabloop.ml.tree_params import TreeParams
+from tabloop.ml.trees import TreeModel, fold_views, models_of, validation_score
 from tabloop.session import concurrently
 
 BUDGET_SECONDS = 20.0
@@ -46,34 +52,49 @@ SEARCH_SPACE = {
 
 @dataclass(frozen=True)
 class Trial:
-    """One tried setting. ``params.n_trees`` is the best number of trees that the trial found."""
+    """One tried setting, which got ``n_rounds``. ``params.n_trees`` is the best number of trees among those."""
 
     number: int
     params: TreeParams
     score: float | None
+    n_rounds: int
     fold_models: dict[int, TreeModel] | None = None
     fold_scores: dict[int, float] | None = None
 
 
 @dataclass(frozen=True)
 class Search:
-    """Two trials are always run, and further ones are started for as long as the budget lasts."""
+    """Trials start ``at_once`` for as long as the budget lasts; without any budget, two are run.
+
+    They are first compared after ``first_rounds``. Later trials compete with the earlier ones at every rung.
+    """
 
     base: TreeParams
     space: dict[str, Range]
     budget_seconds: float = BUDGET_SECONDS
+    at_once: int = 8
+    first_rounds: int = 4
 
     def params(self, number: int) -> TreeParams:
         generator = random.Random(f"{self.base.seed}:{number}")
         return replace(self.base, **{name: bounds.draw(generator) for name, bounds in self.space.items()})
 
-    def run(self, spark: SparkSession, attempt: Callable[[int, TreeParams], Trial]) -> list[Trial]:
-        deadline = time.monotonic() + self.budget_seconds
-        trials = []
-        while not trials or time.monotonic() < deadline:
-            numbers = range(len(trials), max(len(trials) + 1, MIN_TRIALS))
-            trials += concurrently(spark, lambda number: attempt(number, self.params(number)), numbers)
-        return trials
+    def _survivor(self, table: BinnedTable, cohorts: list[Cohort]) -> Cohort:
+        rounds = self.first_rounds
+        while len(cohorts) > 1:
+            table.grow(cohorts, rounds)
+            cohorts = sorted(cohorts, key=lambda cohort: min(cohort.losses[:rounds]))[: math.ceil(len(cohorts) / 2)]
+            rounds *= 2
+        return cohorts[0]
+
+    def run(self, table: BinnedTable, views: Sequence[int], finish: Callable[[Cohort], None]) -> list[Cohort]:
+        """A cohort on these views for every trial. ``finish`` is to grow each halving's survivor to its end."""
+        deadline, cohorts = time.monotonic() + self.budget_seconds, []
+        count = max(self.at_once * (self.budget_seconds > 0), MIN_TRIALS)
+        while not cohorts or time.monotonic() < deadline:
+            cohorts += [table.cohort(self.params(len(cohorts) + n), views) for n in range(count)]
+            finish(self._survivor(table, cohorts))
+        return cohorts
 
 
 def best_trial(trials: Sequence[Trial], higher_is_better: bool) -> Trial:
@@ -82,41 +103,52 @@ def best_trial(trials: Sequence[Trial], higher_is_better: bool) -> Trial:
     return min(trials, key=lambda trial: math.inf if trial.score is None else sign * trial.score)
 
 
-def tune_on_holdout(train: DataFrame, valid: DataFrame, signature: Signature, search: Search) -> list[Trial]:
-    """Score each setting by the signature's metric on the validation examples."""
+def tune_on_holdout(
+    examples: DataFrame, is_held_out: Column, signature: Signature, search: Search
+) -> tuple[list[Trial], Trial, TreeModel]:
+    """All trials, scored by the signature's metric on the held-out examples; the best; and its fully trained model.
 
-    def attempt(number: int, params: TreeParams) -> Trial:
-        model = fit_trees(train, signature, params, stop_on=valid)
+    Halving goes by the loss. If the metric prefers a trial that was stopped, that one is trained to its end too.
+    """
+    valid = examples.where(is_held_out)
+
+    def judged(number: int) -> Trial:
+        [model] = models_of(cohorts[number], signature)
         score = validation_score(model.predict(valid), signature)
-        return Trial(number, replace(params, n_trees=model.n_trees), score)
+        return Trial(number, replace(model.params, n_trees=model.n_trees), score, len(cohorts[number].losses))
 
-    return search.run(train.sparkSession, attempt)
+    with BinnedTable(examples, signature.shape, [View(~is_held_out, is_held_out)], search.base.max_bins) as table:
+        cohorts = search.run(table, [0], lambda survivor: table.grow([survivor]))
+        trials = concurrently(examples.sparkSession, judged, range(len(cohorts)))
+        while not cohorts[(best := best_trial(trials, signature.classes is not None)).number].is_done:
+            table.grow([cohorts[best.number]])
+            trials[best.number] = judged(best.number)
+    return trials, best, models_of(cohorts[best.number], signature)[0]
 
 
-def tune_on_folds(examples: DataFrame, folds: Sequence[int], signature: Signature, search: Search) -> list[Trial]:
-    """Score each setting by its mean log-loss, or RMSE, over the folds. Other rows always train.
+def tune_on_folds(
+    examples: DataFrame, folds: Sequence[int], signature: Signature, search: Search
+) -> tuple[list[Trial], Trial, TreeModel]:
+    """All trials, scored by their mean log-loss or RMSE over the folds; the best; and its refit on all examples.
 
-    The folds are boosted in step, and a setting's number of rounds is the one with the lowest such mean.
+    Examples outside the ``folds`` always train. A setting's number of rounds is the one with the lowest mean.
+    The refit grows in the same passes as the surviving trial's folds.
     """
-    spark, actual = examples.sparkSession, F.col(signature.target)
-    if signature.classes is None:
-        loss = metrics.rmse(actual, F.col("predicted"))
-    else:
-        loss = metrics.log_loss(actual, F.col("probs"), signature.classes)
-
-    def per_fold[R](work: Callable[[int], R]) -> dict[int, R]:
-        return dict(zip(folds, concurrently(spark, work, folds)))
-
-    sets = {fold: (examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)) for fold in folds}
-
-    def attempt(number: int, params: TreeParams) -> Trial:
-        if params.family == BOOSTED:
-            models = dict(zip(folds, boost_models(list(sets.values()), signature, params)))
-            params = replace(params, n_trees=models[folds[0]].n_trees)
-            scores = {fold: model.trees.curve[params.n_trees - 1] for fold, model in models.items()}
-        else:
-            models = per_fold(lambda fold: fit_trees(sets[fold][0], signature, params))
-            scores = per_fold(lambda fold: models[fold].predict(sets[fold][1]).select(loss).collect()[0][0])
-        return Trial(number, params, fmean(scores.values()), models, scores)
-
-    return search.run(spark, attempt)
+
+    def judged(number: int) -> Trial:
+        cohort = cohorts[number]
+        models = dict(zip(folds, models_of(cohort, signature)))
+        scores = {fold: model.trees.curve[cohort.best_round - 1] for fold, model in models.items()}
+        params = replace(cohort.params, n_trees=models[folds[0]].n_trees)
+        return Trial(number, params, fmean(scores.values()), len(cohort.losses), models, scores)
+
+    views = [*fold_views(folds), View(F.lit(True), F.lit(False))]
+    with BinnedTable(examples, signature.shape, views, search.base.max_bins) as table:
+        refit_of = cache(lambda cohort: table.cohort(replace(cohort.params, patience=None), [len(folds)]))
+        cohorts = search.run(table, range(len(folds)), lambda own: table.grow([own], along=[refit_of(own)]))
+        winner = min(cohorts, key=lambda cohort: cohort.losses[cohort.best_round - 1])
+        table.grow([winner], along=[refit_of(winner)])
+        table.grow([refit_of(winner)], winner.best_round)
+    trials = list(map(judged, range(len(cohorts))))
+    best, [refit] = trials[cohorts.index(winner)], models_of(refit_of(winner), signature, winner.best_round)
+    return trials, best, replace(refit, params=replace(best.params, patience=None))

@@ -13,6 +13,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as Arrow lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """The groups of a stream that is sorted by integer ``keys``.
 

@@ -23,7 +23,9 @@ def start_session():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

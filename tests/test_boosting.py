@@ -9,13 +9,14 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tabloop.ml import boosting
-from tabloop.ml.ensemble import MISSING, Binning, Ensemble
+from tabloop.ml import binned_table, block_table
+from tabloop.ml.binned_table import BinnedTable
+from tabloop.ml.ensemble import Ensemble
 from tabloop.ml.registry import Registry
-from tabloop.ml.signature import Signature
-from tabloop.ml.tree_growth import Block, Growth, grow, until_stalled
+from tabloop.ml.signature import LABEL, Signature
+from tabloop.ml.tree_growth import Growth
 from tabloop.ml.tree_params import BOOSTED, FOREST, TreeParams, family_params
-from tabloop.ml.trees import boost_models, fit_trees, validation_score
+from tabloop.ml.trees import fit_together, fit_trees, fold_views, validation_score
 from tabloop.operators import metrics
 from tabloop.operators.dictionary import Dictionary
 from tabloop.problems import Features, Problem
@@ -40,48 +41,22 @@ def noisy(spark):
     return examples_of(spark, rows + rows[:2] * 50, (0, 1, 2))
 
 
-def test_bins_keep_order_and_set_missing_and_unknown_values_apart():
-    binning = Binning.of(np.array([[-5.0, 7], [220, 9], [254, 9], [MISSING, 7]]), {1: np.array([7.0, 9.0])})
-    vectors = np.array([[MISSING, 8], [-1e300, 7], [221, 9], [253, 10]])
-    assert binning.apply(vectors).tolist() == [[0, 1, 2, 3], [0, 1, 2, 0]]
-
-
-@pytest.mark.parametrize("slope", [0.2, 2.0])
-def test_a_stump_takes_the_split_that_an_exhaustive_search_finds(slope):
-    generator = np.random.default_rng(1)
-    vectors = generator.integers(6, size=(300, 2)).astype(float)
-    labels = slope * vectors[:, 0] + 3 * np.isin(vectors[:, 1], [1, 4]) + generator.normal(size=300)
-    params = TreeParams(n_trees=1, max_depth=1, colsample=1.0)
-    growth = Growth(Binning.of(vectors, {1: np.arange(6.0)}), np.array([]), labels.mean(), params)
-    block = Block(0, growth.model.binning.apply(vectors), labels, np.ones(300, int), np.zeros(300, int))
-    list(grow([growth], lambda passes: [passes[0].sums(block, growth.model.margins(block.bins))]))
-    subsets = (np.flatnonzero([bits >> n & 1 for n in range(6)]) for bits in range(64))
-    sides = [*(vectors[:, 0] > cut for cut in range(6)), *(np.isin(vectors[:, 1], own) for own in subsets)]
-    errors = labels - labels.mean()
-    gains = [sum(errors[own].sum() ** 2 / (own.sum() + 1) for own in (side, ~side)) for side in sides]
-    assert growth.model.trees[0].splits[0].gain == pytest.approx(max(gains))
-
-
 def test_the_task_code_loads_where_the_package_is_not_installed():
-    tasks = cloudpickle.dumps([boosting._binned, boosting._opened, boosting._added, boosting._parts, Growth])
+    tasks = cloudpickle.dumps([binned_table._raw_blocks, binned_table._as_seen, binned_table.summaries, Growth])
     program = "import pickle, sys; sys.modules['tabloop'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", program], input=tasks, check=True)
 
 
-def test_patience_counts_from_the_first_lowest_loss():
-    assert until_stalled([3, 2, 4, 1, 5, 1, 0], patience=2) == ([3, 2, 4, 1, 5, 1], 4)
-    assert until_stalled([1, 2, 3], patience=None) == ([1, 2, 3], 3)
-
-
 def test_folds_stop_together_at_the_lowest_mean_of_their_true_log_losses(noisy, monkeypatch):
-    monkeypatch.setattr(boosting, "ROUNDS_PER_REWRITE", 3)
+    monkeypatch.setattr(binned_table, "ROUNDS_PER_REWRITE", 3)
     _, signature, examples = noisy
-    sets = [(examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")) for fold in range(2)]
-    models = boost_models(sets, signature, TreeParams(patience=4, max_depth=6, max_leaves=7, subsample=0.8))
+    params = TreeParams(patience=4, max_depth=6, max_leaves=7, subsample=0.8)
+    [models] = fit_together(examples, signature, [params], fold_views([0, 1]))
     curve = np.mean([model.trees.curve for model in models], axis=0)
     assert {model.n_trees for model in models} == {curve.argmin() + 1} == {len(curve) - 4}
     loss = metrics.log_loss(F.col("label"), F.col("probs"), signature.classes)
-    for model, (_, valid) in zip(models, sets):
+    for fold, model in enumerate(models):
+        valid = examples.where(f"fold = {fold}")
         assert model.predict(valid).select(loss).first()[0] == pytest.approx(model.trees.curve[model.n_trees - 1])
         assert max(len(tree.values) for tree in model.trees.ensemble.trees) == 7
 
@@ -90,8 +65,8 @@ def test_many_blocks_summed_in_stages_give_the_model_of_one_block(noisy, monkeyp
     _, signature, examples = noisy
     params, vectors = TreeParams(n_trees=2, patience=None, max_depth=2), np.random.default_rng(2).normal(size=(99, 3))
     whole = fit_trees(examples, signature, params).trees.ensemble
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 50)
-    monkeypatch.setattr(boosting, "FAN_IN", 2)
+    monkeypatch.setattr(binned_table, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(block_table, "FAN_IN", 2)
     staged = Ensemble.from_json(fit_trees(examples.repartition(3), signature, params).trees.ensemble.to_json())
     assert np.allclose(staged.predict(vectors), whole.predict(vectors), atol=1e-5)
 
@@ -114,3 +89,30 @@ def test_a_pattern_in_a_few_rows_gets_a_leaf_and_a_perfect_fit_stops(spark):
     params = TreeParams(max_leaves=10, max_depth=2, learning_rate=1.0, colsample=1.0, patience=2)
     model = fit_trees(examples.where("fold = 0"), signature, params, examples.where("fold = 1"))
     assert model.predict(examples).where("predicted != label").isEmpty() and len(model.trees.curve) < 40
+
+
+@pytest.mark.parametrize("family", [BOOSTED, FOREST])
+def test_a_reloaded_model_finds_a_label_in_the_far_tail_of_a_number(spark, work_dir, family):
+    rows = spark.range(100_000).selectExpr("'u' c", "exp(id / 1e4) x", "rand(1) y", "int(id >= 99500) label")
+    signature = Signature.of(FEATURES, "label", (0, 1), Dictionary.fit(rows, ["c"]))
+    params = replace(family_params(family, n_trees=4, max_depth=2, colsample=1.0, max_bins=16), patience=None)
+    model = fit_trees(signature.examples(rows, encoded=False), signature, params)
+    stored = Registry(Workspace(spark, work_dir)).register(Problem("a", "b", "unused", FEATURES), "tail", model, None)
+    assert stored.model.score(rows).where("predicted != label").count() <= 10
+    assert model.trees.ensemble.binning.widths.max() <= 16
+
+
+def test_a_folds_forest_depends_neither_on_partitions_nor_on_company_nor_on_the_left_out_rows(noisy, monkeypatch):
+    monkeypatch.setattr(binned_table, "BLOCK_ROWS", 200)
+    _, signature, examples = noisy
+    forest, vectors = family_params(FOREST, n_trees=4, max_depth=3), np.random.default_rng(2).normal(size=(99, 3))
+    [[_, together], _] = fit_together(examples, signature, [forest, TreeParams(n_trees=1)], fold_views([0, 1]))
+    alone = fit_trees(examples.where("fold = 0").repartition(7, LABEL), signature, forest)
+    assert (alone.trees.ensemble.predict(vectors) == together.trees.ensemble.predict(vectors)).all()
+    assert len({str(tree.splits) for tree in alone.trees.ensemble.trees}) == 4
+
+
+def test_models_that_share_a_table_share_its_number_of_bins(noisy):
+    _, signature, examples = noisy
+    with BinnedTable(examples, signature.shape, fold_views([0]), 8) as table, pytest.raises(ValueError, match="bins"):
+        table.cohort(TreeParams(), [0])

@@ -1,15 +1,18 @@
 import math
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabloop.ml.block_table import BlockTable
 from tabloop.ml.datasets import PreparedSet, Recipe, prepare
 from tabloop.ml.registry import Registry
 from tabloop.ml.training import Trainer
 from tabloop.ml.tree_params import BOOSTED, FOREST, TreeParams
 from tabloop.ml.trees import fit_trees
-from tabloop.ml.tuning import Range, Search, Trial, best_trial
+from tabloop.ml.tuning import Range, Search, Trial, best_trial, tune_on_folds, tune_on_holdout
 from tabloop.problems import Features, Problem
 from tabloop.sources.outputs import Workspace
 from tests.support import frame, rows_in_files, tuples
@@ -108,13 +111,39 @@ def test_preparing_again_frees_the_set_but_keeps_a_pinned_revision_loadable(work
 def test_a_search_draws_within_its_ranges_until_the_budget_is_spent(spark):
     space = {"max_depth": Range(8, 15), "learning_rate": Range(0.01, 1.0, log=True), "subsample": Range(0.7, 0.7)}
 
-    def attempt(number, params):
-        return Trial(number, params, None if number == 0 else 0.5)
-
-    assert len(Search(SMALL, space, budget_seconds=0).run(spark, attempt)) == 2
-    trials = Search(SMALL, space, budget_seconds=1).run(spark, attempt)
-    assert [trial.number for trial in trials] == list(range(len(trials))) and len(trials) > 2
-    assert len({trial.params for trial in trials}) == len(trials)
-    assert all(8 <= t.params.max_depth <= 15 and 0.01 <= t.params.learning_rate <= 1 for t in trials)
-    assert {trial.params.subsample for trial in trials} == {0.7}
+    table = SimpleNamespace(cohort=lambda params, _: SimpleNamespace(params=params, losses=[1]), grow=lambda *_: None)
+    assert len(Search(SMALL, space, budget_seconds=0).run(table, [0], id)) == 2
+    tried = [cohort.params for cohort in Search(SMALL, space, budget_seconds=0.1).run(table, [0], id)]
+    assert len(set(tried)) == len(tried) > 8
+    assert all(8 <= params.max_depth <= 15 and 0.01 <= params.learning_rate <= 1 for params in tried)
+    assert {params.subsample for params in tried} == {0.7}
+    trials = [Trial(number, SMALL, score, 1) for number, score in enumerate([None, 0.5, 0.5])]
     assert best_trial(trials, True).number == best_trial(trials, False).number == 1
+
+
+@pytest.fixture(scope="module")
+def noisy(workspace, raw):
+    """Examples in two folds, a fifth of them with the wrong label, so that boosting soon stalls."""
+    flipped = raw.withColumn("label", F.expr("if(pmod(xxhash64(row_id), 5) = 0, 1 - label, label)"))
+    prepared = prepare(workspace, PROBLEM, flipped, "noisy", Recipe(folds=2))
+    return prepared.signature.examples(prepared.rows(), ["fold"]), prepared.signature
+
+
+HALVING = Search(TreeParams(patience=3, max_depth=2), {"colsample": Range(0.1, 1.0)}, 1e-9, first_rounds=1)
+
+
+def test_eight_settings_take_the_passes_of_one_and_the_winner_runs_until_it_stalls(noisy, monkeypatch):
+    aggregate, passes = BlockTable.aggregate, []
+    monkeypatch.setattr(BlockTable, "aggregate", lambda *call: passes.append(call) or aggregate(*call))
+    trials, best, refit = tune_on_folds(noisy[0], [0, 1], noisy[1], HALVING)
+    assert sorted(trial.n_rounds for trial in trials) == [1, 1, 1, 1, 2, 2, 4, best.params.n_trees + 3]
+    assert best is best_trial(trials, False) and refit.n_trees == best.params.n_trees > 4
+    assert len(passes) <= best.n_rounds + 12
+
+
+def test_the_tuned_model_is_the_one_that_its_setting_gives_alone(noisy):
+    (examples, signature), is_held_out = noisy, F.col("fold") == 0
+    trials, best, model = tune_on_holdout(examples, is_held_out, signature, replace(HALVING, at_once=3))
+    alone = fit_trees(examples.where(~is_held_out), signature, HALVING.params(best.number), examples.where(is_held_out))
+    assert best.score == max(trial.score for trial in trials) and best.n_rounds == model.n_trees + 3
+    assert model.trees.ensemble.to_json() == alone.trees.ensemble.to_json()
