@@ -3,24 +3,32 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH
 from tabloop.functions.columns import item_at
 from tabloop.functions.numbers import equal_width_bin, portion_ceiled
 from tabloop.ml import two_sample
+from tabloop.ml.ensemble import Ensemble
+from tabloop.ml.signature import LABEL, VECTOR
 from tabloop.ml.tree_params import TreeParams
-from tabloop.operators.frames import checkpoint
+from tabloop.operators.arrow import as_lists, as_matrix
+from tabloop.operators.frames import checkpoint, collect_bounded
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.operators.ordering import running_totals
-from tabloop.operators.sampling import SEED, TEST_SHARE, ticket
+from tabloop.operators.sampling import SEED, TEST_SHARE, random_split, ticket
 from tabloop.problems import Features
 
 OVERLAP_BELOW = 0.98
 # The accuracy histogram: its range and bins, and where alike batches end and drifted ones begin.
 HISTOGRAM_LOW, HISTOGRAM_HIGH, HISTOGRAM_BINS = 0.6, 1.0, 20
 DRIFTED_FROM = 0.92
+# A reported error is this many standard errors, enough to cover dozens of columns at once.
+ERROR_WIDTH = 3.5
+_TRAINING = -1
 
 
 def _tests(pairs: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, Lookup]:
@@ -43,6 +51,21 @@ def _batch_chunks(rows: DataFrame, wanted: Lookup, batch: Sequence[str], feature
     return checkpoint(two_sample.chunked(rows, features, batch, chunk, order))
 
 
+def _pair_samples(
+    rows: DataFrame, pairs: DataFrame, features: Features, groups: Sequence[str], seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The tests and their samples. Every chunk holds out its share, rounded so that the pair's total is exact."""
+    tests, members = _tests(pairs, groups)
+    batch = [*groups, "batch_id"]
+    chunks = _batch_chunks(rows, members, batch, features, seed)
+    uses = members.join(chunks.drop("cells"), batch, "inner")
+    uses = running_totals(uses, ["test_id"], ["side", "chunk"], ["n_rows"])
+    before, share = F.col("n_rows_before"), two_sample.HOLDOUT_SHARE
+    n_valid = portion_ceiled(before + F.col("n_rows"), share) - portion_ceiled(before, share)
+    quotas = Lookup.of(uses.select(*batch, "chunk", "test_id", "side", n_valid.alias("n_valid")))
+    return tests, two_sample.hold_out(quotas.join(chunks, [*batch, "chunk"], "inner"), F.col("n_valid"), features)
+
+
 def pair_accuracies(
     rows: DataFrame,
     pairs: DataFrame,
@@ -50,23 +73,14 @@ def pair_accuracies(
     groups: Sequence[str],
     seed: int = SEED,
     trees: TreeParams = two_sample.PAIR_TREES,
-    max_fit_rows: int = two_sample.MAX_FIT_ROWS,
+    max_fit_rows: int | None = two_sample.MAX_FIT_ROWS,
 ) -> DataFrame:
     """Add to each pair its ``n_rows``, ``n_valid``, ``majority_share`` and the holdout ``accuracy`` of its trees.
 
     Higher means less alike; for alike batches it is about the majority share. All pairs are fitted in
-    one plan, each on ``max_fit_rows`` of a side at most. Every chunk holds out its share, rounded so that
-    the pair's total is exact.
+    one plan, each on ``max_fit_rows`` of a side at most, or on all rows if that is None.
     """
-    tests, members = _tests(pairs, groups)
-    batch = [*groups, "batch_id"]
-    chunks = _batch_chunks(rows, members, batch, features, seed)
-    uses = members.join(chunks.drop("cells"), batch, "inner")
-    uses = running_totals(uses, ["test_id"], ["side", "chunk"], ["n_rows"])
-    before, share = F.col("n_rows_before"), two_sample.HOLDOUT_SHARE
-    n_valid = portion_ceiled(before + F.col("n_rows"), share) - portion_ceiled(before, share)
-    quotas = Lookup.of(uses.select(*batch, "chunk", "test_id", "side", n_valid.alias("n_valid")))
-    samples = two_sample.hold_out(quotas.join(chunks, [*batch, "chunk"], "inner"), F.col("n_valid"), features)
+    tests, samples = _pair_samples(rows, pairs, features, groups, seed)
     results = two_sample.accuracies(samples, features, trees, max_fit_rows)
     return tests.join(results, "test_id").select(*pairs.columns, "n_rows", "n_valid", "majority_share", "accuracy")
 
@@ -80,24 +94,62 @@ def with_partner_lists(batches: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def separating_features(rows: DataFrame, pairs: DataFrame, features: Features, groups: Sequence[str]) -> DataFrame:
-    """Per group and column: its importance in the pairs' classifiers, as the gain per row of its splits."""
-    tests, members = _tests(pairs, groups)
-    batch = [*groups, "batch_id"]
-    chunks = members.join(_batch_chunks(rows, members, batch, features, SEED), batch, "inner")
-    classifiers = two_sample.fit(two_sample.hold_out(chunks, F.lit(0), features), features)
-    weights = classifiers.select("test_id", F.posexplode("gains").alias("feature", "weight"))
+def separating_features(
+    rows: DataFrame,
+    pairs: DataFrame,
+    features: Features,
+    groups: Sequence[str],
+    seed: int = SEED,
+    max_fit_rows: int | None = two_sample.MAX_FIT_ROWS,
+) -> DataFrame:
+    """Per group and column, its importance in the pairs' classifiers, by two measures.
+
+    ``permutation_importance`` is how much shuffling the column raises the squared error of held-out rows, on
+    average over the pairs. A column only ``separates`` batches if that exceeds its ``permutation_error``. The other
+    importances are the training gain per row of its splits, which even noise earns.
+    """
+    tests, samples = _pair_samples(rows, pairs, features, groups, seed)
+    fitted = Lookup.of(two_sample.fit(samples, features, max_fit_rows=max_fit_rows))
+    losses = two_sample.permutation_losses(samples, fitted.narrowed(lambda frame: frame.drop("gains")), features)
+    gains = fitted.frame.select("test_id", F.posexplode("gains").alias("slot", "gain"))
     pooled = checkpoint(
-        weights.join(tests, "test_id")
-        .groupBy(*groups, item_at(F.col("feature"), features.names).alias("column_name"))
+        gains.join(losses, ["test_id", "slot"])
+        .join(tests, "test_id")
+        .groupBy(*groups, item_at(F.col("slot"), features.names).alias("column_name"))
         .agg(
             F.count("*").alias("n_pairs"),
-            F.avg("weight").alias("mean_importance"),
-            F.max("weight").alias("max_importance"),
+            F.avg("increase").alias("permutation_importance"),
+            (ERROR_WIDTH * F.sqrt(F.sum("variance")) / F.count("*")).alias("permutation_error"),
+            F.avg("gain").alias("mean_importance"),
+            F.max("gain").alias("max_importance"),
         )
     )
     totals = with_group_values(pooled, groups, F.sum("mean_importance").alias("total"))
-    return totals.withColumn("importance_share", F.try_divide("mean_importance", "total")).drop("total")
+    share = "try_divide(mean_importance, total) as importance_share"
+    return totals.selectExpr(*pooled.columns, share, "permutation_importance > permutation_error as separates")
+
+
+def _chances(models: list[Ensemble]) -> Column:
+    """Each model's probability that an example is from its batch."""
+
+    @F.arrow_udf("array<double>")
+    def chances(vectors: pa.Array) -> pa.Array:
+        matrix = np.asfortranarray(as_matrix(vectors, len(models[0].binning.edges)))
+        return as_lists(np.column_stack([model.predict(matrix)[:, 1] for model in models]))
+
+    return chances(VECTOR)
+
+
+def _boost_against_training(
+    examples: DataFrame, n_tests: int, features: Features, params: TreeParams, max_fit_rows: int | None
+) -> list[Ensemble]:
+    """Per test, a classifier of its batch against the training examples that ``joins`` it."""
+    sides = [(f"test = {_TRAINING} and joins[{test}]", f"test = {test}") for test in range(n_tests)]
+    examples = examples.where("split = 'train'")
+    if max_fit_rows:
+        sizes = iter(examples.selectExpr(*(f"count_if({side})" for pair in sides for side in pair)).first())
+        sides = [[f"{side} and lot * {next(sizes)} < {max_fit_rows}" for side in pair] for pair in sides]
+    return two_sample.boost_apart(examples, [F.expr(" or ".join(pair)) for pair in sides], features, params)
 
 
 def support_overlap(
@@ -108,6 +160,7 @@ def support_overlap(
     key: str = "row_id",
     overlap_below: float = OVERLAP_BELOW,
     seed: int = SEED,
+    max_fit_rows: int | None = two_sample.MAX_FIT_ROWS,
 ) -> DataFrame:
     """Does a batch lie where training has rows, or where it has none?
 
@@ -115,32 +168,42 @@ def support_overlap(
     ``n_overlap`` training rows that are not clearly unlike the batch. If a second one can still
     tell those from the batch (``accuracy`` well above ``majority_share``), the batch is new ground.
     The first weighs both sides equally; otherwise a large training table would never overlap.
+
+    Training is stored once: all batches' classifiers share their passes over it, and one pass applies them all.
+    Each is fitted on about ``max_fit_rows`` of a side at most, or on all rows if that is None.
     """
-    tests = Lookup.of(batches.select("batch_id", F.col("position").alias("test_id")))
-    n_valid = portion_ceiled(F.col("n_rows"), TEST_SHARE)
-    captured = tests.join(_batch_chunks(rows, tests, ["batch_id"], features, seed), ["batch_id"], "inner")
-    captured = two_sample.hold_out(captured.withColumn("side", F.lit(1)), n_valid, features)
-
-    order = F.expr(ticket([key], "holdout", seed))
-    chunk = F.pmod(order, F.lit(train.count() // two_sample.CHUNK_ROWS + 1))
-    training = checkpoint(two_sample.chunked(train, features, [], chunk, order))
-    training = two_sample.hold_out(training.selectExpr("*", "0L as test_id", "0 as side"), n_valid, features)
-    every_test = F.explode(F.lit(list(range(tests.frame.count()))).cast("array<long>"))
-
-    training = training.withColumn("test_id", every_test)
-    first = two_sample.fit(training.unionByName(captured), features, replace(two_sample.PAIR_TREES, balanced=True))
-    judged = Lookup.of(first.drop("gains")).join(training, ["test_id"], "inner")
-    unclear = {part: two_sample.rows_above(part, 1 - overlap_below, features) for part in ("train", "valid")}
-    overlap = judged.withColumns(unclear).drop("classifier")
-
-    report = tests.frame.join(two_sample.accuracies(overlap.unionByName(captured), features), "test_id")
-    n_overlap = F.col("n_rows") - F.col("n_side_1")
-    return report.select(
-        "batch_id",
-        F.col("n_side_1").alias("n_rows"),
-        n_overlap.alias("n_overlap"),
-        *(F.when(n_overlap > 0, F.col(name)).alias(name) for name in ("n_valid", "majority_share", "accuracy")),
+    tests = Lookup.of(batches.select("batch_id", F.col("position").cast("int").alias("test")))
+    vector, n_tests = two_sample.row_cells(features).alias(VECTOR), len(collect_bounded(tests.frame, "batches"))
+    captured = tests.join(rows, ["batch_id"], "inner").select("test", F.col("row_pos").alias("row"), vector)
+    examples = checkpoint(captured.union(train.select(F.lit(_TRAINING), F.xxhash64(key), vector)))
+    draw = F.expr(ticket(["test", "row"], "fit", seed))
+    examples = random_split(examples, ["test", "row"], TEST_SHARE, seed, within=["test"]).withColumns(
+        {
+            LABEL: (F.col("test") != _TRAINING).cast("double"),
+            "lot": draw / 2.0**64 + 0.5,
+            "stops": draw % two_sample.STOPPING_ONE_IN == 0,
+            "joins": F.array_repeat(F.lit(True), n_tests),
+            "chances": F.array_repeat(F.lit(1.0), n_tests),
+        }
+    )
+    if not examples.where(f"test != {_TRAINING} and split = 'train' and not stops").isEmpty():
+        trees = two_sample.PAIR_TREES
+        first = _boost_against_training(examples, n_tests, features, replace(trees, balanced=True), max_fit_rows)
+        joins = F.transform(_chances(first), lambda chance: chance > 1 - overlap_below)
+        examples = checkpoint(examples.withColumn("joins", joins))
+        second = _boost_against_training(examples, n_tests, features, trees, max_fit_rows)
+        examples = examples.withColumn("chances", _chances(second))
+
+    uses = examples.selectExpr("*", "posexplode(chances) as (use, chance)")
+    totals = uses.where(f"test = use or test = {_TRAINING} and joins[use]").groupBy(F.col("use").alias("test")).agg(
+        F.expr(f"count_if({LABEL} = 1) as n_rows"),
+        F.expr(f"count_if({LABEL} = 0) as n_overlap"),
+        F.expr("count_if(split = 'test') as n_valid"),
+        F.expr(f"greatest(avg({LABEL}), 1 - avg({LABEL})) as majority_share"),
+        F.expr(f"avg(if(split = 'test', int(int(chance > 0.5) = {LABEL}), null)) as accuracy"),
     )
+    refit = (F.when(F.col("n_overlap") > 0, F.col(name)).alias(name) for name in totals.columns[3:])
+    return tests.frame.join(totals, "test").select("batch_id", "n_rows", "n_overlap", *refit)
 
 
 def accuracy_histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabloop import domain
 from tabloop.domain import BATCH, FLOW, MULTICLASS, SERVED_PHASE, STATE
 from tabloop.ml import batch_comparison
+from tabloop.ml.communities import find_communities
 from tabloop.ml.signature import Signature
 from tabloop.ml.tree_params import TreeParams
 from tabloop.ml.trees import fit_trees
@@ -90,13 +91,14 @@ def drift_monitor(
     prob: str | None = None,
     sample_size: int = SAMPLE_SIZE,
     partners: int = PARTNERS,
-    max_fit_rows: int = MAX_FIT_ROWS,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
     seed: int = SEED,
 ) -> DataFrame:
     """How easily random pairs of batches of each problem's latest version can be told apart.
 
     The scores replace that version's in the table ``drift_scores``. A pair's boosted trees are
-    fitted on a random ``max_fit_rows`` of each batch at most, and judged on its whole holdout.
+    fitted on a random ``max_fit_rows`` of each batch at most, or on all for None or 0, and judged on its whole
+    holdout. The other jobs that compare batches take the same option.
     """
     rows = latest_version_rows(Inputs(spark, data_dir).captured(prob))
     pairs = sample_pairs(rows, VERSION, sample_size, partners, seed).drop("partner_no")
@@ -105,18 +107,26 @@ def drift_monitor(
     return scores
 
 
-def dissimilarity_histogram(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dissimilarity_histogram(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, max_fit_rows: int | None = MAX_FIT_ROWS
+) -> DataFrame:
     """The drift monitor's accuracies in bins of 0.02. Two humps mean two distributions."""
-    return batch_comparison.accuracy_histogram(drift_monitor(spark, data_dir, work_dir), VERSION)
+    scores = drift_monitor(spark, data_dir, work_dir, max_fit_rows=max_fit_rows)
+    return batch_comparison.accuracy_histogram(scores, VERSION)
 
 
 def drift_attribution(
-    spark: SparkSession, data_dir: str, *, n_pairs: int = INSPECTED_BATCHES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_pairs: int = INSPECTED_BATCHES,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Which columns separate each problem's batches, pooled over the classifiers of random pairs."""
+    """Which columns separate each problem's batches, by permutation and by gain, in classifiers of random pairs."""
     traffic = Inputs(spark, data_dir).traffic()
     pairs = sample_pairs(traffic, ["prob_id"], n_pairs, 1, seed)
-    return batch_comparison.separating_features(traffic, pairs, FLOW, ["prob_id"])
+    return batch_comparison.separating_features(traffic, pairs, FLOW, ["prob_id"], seed, max_fit_rows)
 
 
 def separate_distributions(
@@ -127,13 +137,15 @@ def separate_distributions(
     prob: str = MULTICLASS,
     partners: int = LINK_PARTNERS,
     link_below: float = LINK_BELOW_ACCURACY,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
     seed: int = SEED,
 ) -> DataFrame:
     """Link the batches that a classifier cannot tell apart, and store the main and the minority batches."""
     traffic = Inputs(spark, data_dir, spread=True).traffic(prob)
     batches = checkpoint(traffic.groupBy(*BATCH).agg(F.count("*").alias("n_rows")))
     pairs = sample_pairs(batches, ["prob_id"], None, partners, seed)
-    scores = checkpoint(batch_comparison.pair_accuracies(traffic, pairs, FLOW, ["prob_id"], seed))
+    scores = batch_comparison.pair_accuracies(traffic, pairs, FLOW, ["prob_id"], seed, max_fit_rows=max_fit_rows)
+    scores = checkpoint(scores)
     links = scores.where(F.col("accuracy") < link_below).selectExpr("prob_id", "batch_a as src", "batch_b as dst")
 
     tested = batch_comparison.with_partner_lists(batches, scores)
@@ -145,14 +157,34 @@ def separate_distributions(
     return marked.select("batch_id", "n_rows", "partners", "accuracies", "component", "is_main")
 
 
+def batch_communities(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Sort each problem's batches into their kinds of traffic, so that small or mixed ones cannot chain them together.
+
+    A ``community`` is named after its smallest batch, and the one with most batches is the main one. The main
+    batches, and the others with their communities, are stored under ``communities``.
+    """
+    batches = find_communities(Inputs(spark, data_dir, spread=True).traffic(), FLOW, *BATCH)
+    marked = components.mark_main_component(batches.withColumnRenamed("community", "component"), "prob_id")
+    marked = marked.withColumnsRenamed({"component": "community", "component_size": "community_size"})
+    workspace = Workspace(spark, work_dir)
+    for name, is_listed in {"main": F.col("is_main"), "minority": ~F.col("is_main")}.items():
+        workspace.table(f"communities/{name}").replace(marked.where(is_listed).select(*BATCH, "community"), ["prob_id"])
+    return marked
+
+
 def support_overlap(
-    spark: SparkSession, data_dir: str, *, n_batches: int = INSPECTED_BATCHES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_batches: int = INSPECTED_BATCHES,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+    seed: int = SEED,
 ) -> DataFrame:
     """For random batches: how many training flows resemble them, and whether even those can be told apart."""
     train = Inputs(spark, data_dir, spread=True).table("train_multi")
     traffic = Inputs(spark, data_dir).traffic(MULTICLASS)
     batches = sample_batches(traffic, ["prob_id"], n_batches, seed)
-    return batch_comparison.support_overlap(train, traffic, batches, FLOW, seed=seed)
+    return batch_comparison.support_overlap(train, traffic, batches, FLOW, seed=seed, max_fit_rows=max_fit_rows)
 
 
 def row_drift_model(spark: SparkSession, data_dir: str, *, seed: int = VALIDATION_SEED) -> DataFrame:

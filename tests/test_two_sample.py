@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from tabloop.ml.batch_comparison import pair_accuracies
+from tabloop.ml import binned_table, two_sample
+from tabloop.ml.batch_comparison import pair_accuracies, separating_features
 from tabloop.problems import Features
 from tests.support import frame, tuples
 
@@ -48,3 +49,31 @@ def test_holdouts_are_exact_across_chunks_and_the_same_under_any_plan(spark, req
     assert [score[3:5] for score in scores] == [(n, math.ceil(3 * n / 10)) for n in sizes]
     request.getfixturevalue("no_broadcasts")
     assert tuples(pair_accuracies(rows.repartition(7), pairs, FEATURES, ["prob_id"], max_fit_rows=1_000)) == scores
+
+
+def test_pairs_too_large_for_a_task_are_fitted_on_all_their_rows_by_many(spark, monkeypatch):
+    monkeypatch.setattr(two_sample, "TASK_ROWS", 1_000)
+    monkeypatch.setattr(binned_table, "BLOCK_ROWS", 4_000)
+    boost, n_fitted, draw = two_sample.boost_apart, [], random.Random(4)
+    monkeypatch.setattr(two_sample, "boost_apart", lambda *call: n_fitted.append(call[0].count()) or boost(*call))
+    batches = {"a": (3_000, 0), "alike": (3_000, 0), "shifted": (3_000, 2), "s": (100, 0), "t": (100, 9)}
+    rows = [("p", name, n, "u", draw.gauss(mean)) for name, (size, mean) in batches.items() for n in range(size)]
+    pairs = frame(spark, [("p", "a", "alike"), ("p", "a", "shifted"), ("p", "s", "t")], PAIRS)
+    found = pair_accuracies(frame(spark, rows, ROWS), pairs, FEATURES, ["prob_id"], max_fit_rows=None)
+    expected = {"alike": 0.5, "shifted": 0.84, "t": 1.0}
+    assert dict(tuples(found, "batch_b", "accuracy")) == pytest.approx(expected, abs=0.03) and n_fitted == [8_400]
+
+
+def test_shuffling_blames_only_a_planted_column_although_noise_earns_gain(spark):
+    draw, shifts = random.Random(5), {"alike": 0, "planted": 1}
+    rows = [
+        (case, name, n, str(draw.randrange(30)), draw.gauss(shift * (name in "bd")))
+        for case, shift in shifts.items()
+        for name in "abcd"
+        for n in range(4_000 if name in "ab" else 200)
+    ]
+    pairs = frame(spark, [(case, *pair) for case in shifts for pair in ("ab", "cd", "da")], PAIRS)
+    blame = separating_features(frame(spark, rows, ROWS), pairs, FEATURES, ["prob_id"]).collect()
+    assert [(row.prob_id, row.column_name) for row in blame if row.separates] == [("planted", "x")]
+    assert all(abs(row.permutation_importance) <= row.permutation_error for row in blame if not row.separates)
+    assert any(row.mean_importance > 0 for row in blame if row.prob_id == "alike")
