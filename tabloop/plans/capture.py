@@ -51,9 +51,10 @@ def sync_captured_version(
 
 
 def store_with_history(inputs: Inputs, workspace: Workspace) -> CaptureStore:
-    """The workspace's capture store, into which the plain table of captured rows is imported first, once."""
-    store = CaptureStore(workspace.table(RAW_STORE))
-    if not store.has_history() and not inputs.capture_store():
+    """The workspace's capture store. Unless it is where the inputs' captured rows lie, those are imported, once."""
+    store, source = CaptureStore(workspace.table(RAW_STORE)), inputs.capture_store()
+    is_source = source is not None and source.table.folder.qualified() == store.table.folder.qualified()
+    if not store.has_history() and not is_source:
         store.import_history(inputs.captured())
     return store
 
@@ -63,7 +64,7 @@ def upsert_captured_batches(
 ) -> DataFrame:
     """Merge the valid requests into the capture store, and say what became of every named batch.
 
-    The plain table of captured rows is imported first, once. ``compact`` also merges the store's small files.
+    The rows captured so far are imported first, once. ``compact`` also merges the store's small files.
     """
     inputs = Inputs(spark, data_dir)
     before = checkpoint(inputs.captured().select(*BATCH, F.lit(True).alias("was_stored")).distinct())

@@ -1,10 +1,14 @@
 """The store of captured request rows, in which a batch is replaced whole by a later one of its id."""
 
+import math
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.domain import BATCH
@@ -19,7 +23,13 @@ from tabloop.sources.outputs import Table
 RAW_STORE = "captured_rows"
 ENCODED_STORE = "captured_rows_encoded"
 MAX_COMMITS_PER_TRIGGER = 1_000
-_VERSION_FOLDER = "version_folder"
+BUCKET = "id_bucket"
+MIN_BUCKETS = 32
+ROWS_PER_BUCKET = 2_000_000
+GRACE_SETTING = "spark.tabloop.graceSeconds"
+GRACE_SECONDS = 3_600
+READ_ATTEMPTS = 5
+_LOST_FILE = "FILE_NOT_EXIST|PATH_NOT_FOUND|FileNotFoundException"
 _CHANGES = "prob_id string, batch_id string, versions array<string>"
 
 
@@ -32,70 +42,109 @@ class Change:
     versions: DataFrame
 
 
+def bucket_of(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*BATCH), F.lit(n_buckets)).cast("int")
+
+
+def _bucket_count(n_rows: int) -> int:
+    """The power of two that keeps buckets within ``ROWS_PER_BUCKET``."""
+    return 2 ** math.ceil(math.log2(max(n_rows / ROWS_PER_BUCKET, MIN_BUCKETS)))
+
+
+def _in_buckets_of(batches: DataFrame, n_buckets: int) -> Column:
+    """A partition filter for some batches. However many they are, it lists no more than the buckets."""
+    touched = collect_bounded(batches.select(bucket_of(n_buckets)).distinct(), "buckets", n_buckets)
+    return F.expr(f"{BUCKET} in ({', '.join(str(bucket) for [bucket] in touched) or 'null'})")
+
+
+def _arranged(rows: DataFrame) -> DataFrame:
+    """A file per bucket, or several for a huge batch, sorted so that filters on version and id skip pages."""
+    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "captured_version", "batch_id")
+
+
 def _heads(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BATCH).agg(
-        F.max(F.struct("captured_at", "request_no")).alias("rank"), F.collect_set("captured_version").alias("versions")
+        F.max(F.struct("captured_at", "request_no")).alias("rank"),
+        F.collect_set("captured_version").alias("versions"),
+        F.count("*").alias("n_rows"),
     )
 
 
+def batch_stamp() -> Column:
+    """An aggregate of a stored batch's rows that changes whenever the batch is replaced."""
+    return F.xxhash64(F.max("captured_at"), F.max("request_no"), F.count("*")).alias("stamp")
+
+
 class CaptureStore:
     """Rows with ``prob_id``, ``batch_id``, ``captured_version``, ``captured_at`` and ``request_no``.
 
     The table holds one copy of a batch: that with the latest ``captured_at``, then the highest ``request_no``.
-    A merge rewrites only the files that hold a replaced batch. It also lists the ids that it changed, so
-    that streams can follow the store without any replaced row being kept for them.
+    It is partitioned by a hash of the batch, so a merge reads only the buckets of the arriving ids, and of those
+    rewrites only the files that hold a replaced batch. The buckets are doubled as the store grows. Superseded
+    files stay for a grace period, so running readers are not disturbed. A merge also lists the ids that it
+    changed, so that streams can follow the store without any replaced row being kept for them.
     """
 
     def __init__(self, table: Table):
         self.table = table
+        self.table.grace_seconds = float(table.folder.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
         self._changes = Location(table.folder.spark, f"{table.folder.path}_changes")
 
+    def rows_of(self, batches: Lookup) -> DataFrame:
+        """The rows of some batches, read from their buckets alone."""
+        revision = self.table.journal.latest()
+        rows = self.table.read(revision).where(_in_buckets_of(batches.frame, self.table.notes(revision)["n_buckets"]))
+        return batches.matching(rows.drop(BUCKET), BATCH, prune_by="batch_id")
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         arriving = _heads(rows)
         if not self.table.exists():
-            return arriving.selectExpr(*BATCH, "versions", "false as replaces")
+            return arriving.selectExpr(*BATCH, "versions", "false as replaces", "n_rows as growth")
         arriving = Lookup.of(arriving)
-        stored = _heads(arriving.matching(self.read(), BATCH, prune_by="batch_id")).toDF(*BATCH, "rival", "left_behind")
+        stored = _heads(self.rows_of(arriving)).toDF(*BATCH, "rival", "left_behind", "n_lost")
         winners = arriving.frame.join(stored, list(BATCH), "left").where("rival is null or rank > rival")
         versions = "array_union(versions, nvl(left_behind, array())) as versions"
-        return winners.selectExpr(*BATCH, versions, "rival is not null as replaces")
+        return winners.selectExpr(*BATCH, versions, "rival is not null replaces", "n_rows - nvl(n_lost, 0) growth")
 
     def merge(self, rows: DataFrame, **notes) -> None:
         """Store those of some whole batches that are new or newer. The rows are read twice; it is safe to repeat."""
-        name, winners = uuid.uuid4().hex, self._winners(rows)
+        name, winners, before = uuid.uuid4().hex, self._winners(rows), self.table.notes()
         winners.write.parquet((self._changes / name).path)
         winners = Lookup.stored(rows.sparkSession.read.schema(winners.schema).parquet((self._changes / name).path))
+        [[n_winners, growth]] = winners.frame.selectExpr("count(*)", "nvl(sum(growth), 0)").collect()
         if self.table.exists():
-            if not notes and winners.frame.isEmpty():
+            if not notes and not n_winners:
                 (self._changes / name).remove()
                 return
             rows = winners.join(rows, BATCH, "left_semi")
-        self.table.swap(
-            winners.narrowed(lambda frame: frame.where("replaces").select(*BATCH)),
-            rows.withColumn(_VERSION_FOLDER, F.url_encode("captured_version")),
-            [_VERSION_FOLDER],
-            **self.table.notes() | notes | {"changes": name},
-        )
+        n_rows = before.get("n_rows", 0) + growth
+        n_buckets = before.get("n_buckets", _bucket_count(n_rows))
+        replaced = winners.narrowed(lambda frame: frame.where("replaces").select(*BATCH))
+        within = _in_buckets_of(replaced.frame, n_buckets) if before else "false"
+        notes = before | notes | {"changes": name, "n_rows": n_rows, "n_buckets": n_buckets}
+        self.table.swap(replaced, rows.withColumn(BUCKET, bucket_of(n_buckets)), [BUCKET], within, _arranged, **notes)
+        if _bucket_count(n_rows) > 2 * n_buckets:
+            self.compact()
 
     def import_history(self, rows: DataFrame) -> None:
-        """Add the batches that were captured before the store existed. They lose every tie."""
+        """Add the batches that were captured before the store existed. Without request numbers they lose every tie."""
         origin = {"request_no": F.lit(None).cast("long"), "is_anonymous": F.lit(False)}
-        self.merge(rows.withColumns(origin), has_history=True)
+        lacking = {name: value for name, value in origin.items() if name not in rows.columns}
+        self.merge(rows.withColumns(lacking), has_history=True)
 
     def has_history(self) -> bool:
         return self.table.notes().get("has_history", False)
 
     def read(self, version: str | None = None) -> DataFrame:
-        """The rows of all batches, or of those tagged with one version, until the next merge."""
-        rows = self.table.read()
-        if version:
-            rows = rows.where(F.col(_VERSION_FOLDER) == F.url_encode(F.lit(version)))
-        return rows.drop(_VERSION_FOLDER)
+        """The rows of all batches, or of those tagged with one version, as of now. Later merges do not show."""
+        rows = self.table.read().drop(BUCKET)
+        return rows.where(F.col("captured_version") == version) if version else rows
 
     def compact(self) -> None:
-        """Rewrite the many small files of single merges as a few large ones."""
-        rows = self.table.read().hint("rebalance", _VERSION_FOLDER)
-        self.table.replace(rows, [_VERSION_FOLDER], **self.table.notes())
+        """Rewrite the many small files of single merges as a few large ones, in as many buckets as they call for."""
+        notes = self.table.notes()
+        notes["n_buckets"] = _bucket_count(notes["n_rows"])
+        self.table.replace(_arranged(self.read().withColumn(BUCKET, bucket_of(notes["n_buckets"]))), [BUCKET], **notes)
 
     def commits(self) -> DataFrame:
         """A stream with a row for every merge that has taken effect, from the first on."""
@@ -108,7 +157,20 @@ class CaptureStore:
         changed = commits.sparkSession.read.schema(_CHANGES).parquet(*{(self._changes / name).path for [name] in names})
         batches = Lookup.of(changed.select(*BATCH).distinct())
         versions = changed.selectExpr("prob_id", "explode(versions) as captured_version").distinct()
-        return Change(batches, batches.matching(self.read(), BATCH, prune_by="batch_id"), versions)
+        return Change(batches, self.rows_of(batches), versions)
+
+    def react(self, commits: DataFrame, handle: Callable[[Change], None]) -> None:
+        """Let ``handle``, which must be safe to repeat, deal with a ``change``.
+
+        If it outlasts the grace period and loses a file to a later merge, it starts again on the new revision.
+        """
+        for attempts_left in reversed(range(READ_ATTEMPTS)):
+            revision = self.table.journal.latest()
+            try:
+                return handle(self.change(commits))
+            except (PySparkException, Py4JJavaError) as error:
+                if not (attempts_left and self.table.journal.latest() > revision and re.search(_LOST_FILE, str(error))):
+                    raise
 
 
 def problem_captures(folder: Location, problem: Problem) -> Location:

@@ -1,10 +1,11 @@
 """Where jobs put their results, and how a result is replaced without ever being half written."""
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +21,8 @@ _FILE = "_file"
 
 # The parts that this run wrote and nothing has pinned. They are all that the library ever deletes of a table.
 _own_parts: set[str] = set()
+# Per table, the parts and files that this run has superseded but not yet deleted, and since when.
+_superseded: dict[str, dict[str, float]] = {}
 
 
 class Table:
@@ -27,14 +30,15 @@ class Table:
 
     Spark's overwrite mode deletes first and writes second. Here every write goes to a new folder, a *part*,
     and only then does a journal entry name the parts that make up the table and their files that no longer
-    count. What this run wrote is deleted once it is superseded. What earlier runs wrote is only left out of
-    every read, and listed by ``expired``.
+    count. What this run wrote is deleted once it has been superseded for ``grace_seconds``, in which readers can
+    finish. What earlier runs wrote is only left out of every read, and listed by ``expired``.
     """
 
     def __init__(self, folder: Location, file_format: str = "parquet"):
         self.folder = folder
         self.file_format = file_format
         self.journal = Journal(folder / "_journal")
+        self.grace_seconds = 0.0
 
     def exists(self) -> bool:
         return self.journal.latest() > 0
@@ -59,7 +63,7 @@ class Table:
         return revision
 
     def expired(self) -> list[str]:
-        """The parts and files that are still stored but not in the current table: pinned, or left by earlier runs."""
+        """The stored parts and files that are not in the current table: in grace, pinned, or left by earlier runs."""
         entry = self._entry()
         parts = (name for name in self.folder.children() if name.startswith(WRITE_ID) and name not in entry["parts"])
         places = (self.folder / name for name in (*parts, *map(unquote, entry["dropped"])))
@@ -76,20 +80,30 @@ class Table:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> int:
         return self._commit(rows, partition_by, notes)
 
-    def swap(self, stale: Lookup, fresh: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
+    def swap(
+        self,
+        stale: Lookup,
+        fresh: DataFrame,
+        partition_by: Sequence[str] = (),
+        within: Column | str = "true",
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        **notes,
+    ) -> None:
         """Put ``fresh`` in place of the rows whose keys are in ``stale``, rewriting only the files that hold any.
 
-        The last column of ``stale`` is used to skip files.
+        Only the partitions ``within`` a condition are searched, and the last column of ``stale`` is used to skip
+        files. ``arrange`` lays out the rows that are written.
         """
         keys, files = stale.frame.columns, []
         if self.exists():
-            holding = stale.matching(self._scan(), keys, prune_by=keys[-1]).select(_FILE).distinct()
+            stored = self._scan().where(within)
+            holding = stale.matching(stored, keys, prune_by=keys[-1]).select(_FILE).distinct()
             files = [name for [name] in collect_bounded(holding, "files to rewrite")]
         if files:
-            others = stale.join(self._scan().where(F.col(_FILE).isin(files)), keys, "left_anti")
+            others = stale.join(stored.where(F.col(_FILE).isin(files)), keys, "left_anti")
             fresh = others.drop(_FILE).unionByName(fresh, allowMissingColumns=True)
-        self._commit(fresh, partition_by, notes, dropped=files)
-        self.fold(lambda rows: rows.hint("rebalance", *partition_by), partition_by)
+        self._commit(arrange(fresh) if arrange else fresh, partition_by, notes, dropped=files)
+        self.fold(arrange or (lambda rows: rows.hint("rebalance", *partition_by)), partition_by)
 
     def fold(
         self, merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = (), max_parts: int = MAX_PARTS
@@ -121,10 +135,18 @@ class Table:
                 "notes": notes,
             }
         )
-        for name in (*before["parts"][len(kept) :], *dropped):
+        gone = dict.fromkeys([*before["parts"][len(kept) :], *dropped], time.monotonic())
+        _superseded.setdefault(self.folder.path, {}).update(gone)
+        self.purge(self.grace_seconds)
+        return revision
+
+    def purge(self, older_than: float = 0.0) -> None:
+        """Delete what this run wrote, and superseded at least so many seconds ago. Every write does this by itself."""
+        waiting = _superseded.get(self.folder.path, {})
+        for name in [name for name, since in waiting.items() if time.monotonic() - since >= older_than]:
             if (self.folder / name.partition("/")[0]).path in _own_parts:
                 (self.folder / unquote(name)).remove()
-        return revision
+            del waiting[name]
 
     def _scan(self, revision: int | None = None, newest: int = 0) -> DataFrame:
         """The rows of all parts, or of the ``newest`` few, each with its ``_FILE`` as a path within the table."""

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tabloop.domain import FLOW
 from tabloop.operators.joins import Lookup
@@ -19,6 +20,9 @@ MAX_BYTES_PER_TRIGGER = 256 * 1024**3
 _FLOW_FIELDS = ", ".join(f"{name} {'string' if name in FLOW.categories else 'double'}" for name in FLOW.names)
 SCHEMAS = {
     "requests": "request_no long, prob_id string, received_at timestamp, captured_version string, body string",
+    "problem_requests": (
+        "request_no long, phase_id string, prob_id string, received_at timestamp, captured_version string, body string"
+    ),
     "captured_rows": (
         f"batch_id string, prob_id string, row_pos long, captured_version string, captured_at timestamp, {_FLOW_FIELDS}"
     ),
@@ -37,6 +41,12 @@ class Pace:
     follow: bool = False
     poll_seconds: int = POLL_SECONDS
 
+    def start(self, stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """``run`` without waiting."""
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.follow else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", (folder / "progress").path)
+        return writer.trigger(**trigger).foreachBatch(handle).start()
+
     def run(
         self, stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None], fills: Table | None = None
     ) -> None:
@@ -45,9 +55,7 @@ class Pace:
         After a failure the last one is handed over again, so ``handle`` must be safe to repeat. If
         nothing has ever arrived, it gets an empty one, so that the table it ``fills`` can be read.
         """
-        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.follow else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", (folder / "progress").path)
-        query = writer.trigger(**trigger).foreachBatch(handle).start()
+        query = self.start(stream, folder, handle)
         try:
             query.awaitTermination()
         finally:
@@ -55,6 +63,10 @@ class Pace:
         if fills and not fills.exists():
             handle(stream.sparkSession.createDataFrame([], stream.schema).limit(0), BEFORE_FIRST_EPOCH)
 
+    def watch(self, store: CaptureStore, folder: Location, handle: Callable[[Change], None]) -> None:
+        """Feed the changes of a capture store to ``handle``, which must be safe to repeat."""
+        self.run(store.commits(), folder, lambda commits, _: store.react(commits, handle))
+
     def mirror(
         self, store: CaptureStore, folder: Location, revise: Callable[[Change], tuple[Lookup, DataFrame]]
     ) -> DataFrame:
@@ -63,5 +75,5 @@ class Pace:
         ``revise`` says for a change which keys of the table are out of date, and which rows take their place.
         """
         table = Table(folder / "table")
-        self.run(store.commits(), folder, lambda commits, _: table.swap(*revise(store.change(commits))))
+        self.watch(store, folder, lambda change: table.swap(*revise(change)))
         return table.read()

@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabloop.plans import capture, drift
-from tabloop.sources import outputs
+from tabloop.sources import capture_store, outputs
 from tabloop.sources.batch_folder import read_batch_folder, write_batch_folder
-from tabloop.sources.capture_store import CaptureStore
+from tabloop.sources.capture_store import GRACE_SETTING, CaptureStore
 from tabloop.sources.files import Journal, Location
 from tabloop.sources.inputs import Inputs, read_paired_files
 from tabloop.sources.outputs import Workspace
 from tests.odd_tables import ODD_IDS
-from tests.support import frame, rows_in_files, tuples
+from tests.support import frame, rows_in_files, setting, tuples
 
 
 @pytest.fixture
@@ -21,6 +21,12 @@ def table(spark, work_dir):
     return Workspace(spark, work_dir).table("things")
 
 
+@pytest.fixture
+def no_grace(spark):
+    with setting(spark, GRACE_SETTING, "0"):
+        yield
+
+
 def batch(spark, batch_id, size, version, day, request_no):
     at = datetime(2025, 3, day, tzinfo=UTC)
     schema = """prob_id string, batch_id string, row_pos long, captured_version string, captured_at timestamp,
@@ -84,7 +90,7 @@ def test_only_what_the_same_run_wrote_is_deleted(spark, table, monkeypatch):
     assert table.expired() == [(table.folder / of_earlier_run).path]
 
 
-def test_a_batch_is_replaced_whole_whatever_the_order_of_arrival(spark, table):
+def test_a_batch_is_replaced_whole_whatever_the_order_of_arrival(spark, table, no_grace):
     store = CaptureStore(table)
     store.import_history(batch(spark, "a", 5, "old", 2, None).union(batch(spark, "b", 1, None, 9, None)))
     newer = batch(spark, "a", 2, "new tag", 2, 7).union(batch(spark, "b", 3, "old", 8, 8))
@@ -101,6 +107,7 @@ def test_a_batch_is_replaced_whole_whatever_the_order_of_arrival(spark, table):
 
 
 def test_a_merge_rewrites_only_the_files_of_replaced_batches_and_survives_a_crash(spark, table, monkeypatch):
+    monkeypatch.setattr(capture_store, "MIN_BUCKETS", 1)
     store = CaptureStore(table)
     store.merge(batch(spark, "a", 3, "v 1%", 1, 1).union(batch(spark, "b", 1, "v 1%", 5, 2)).coalesce(1))
     store.merge(batch(spark, "c", 1, "v", 1, 3))
@@ -117,7 +124,7 @@ def test_a_merge_rewrites_only_the_files_of_replaced_batches_and_survives_a_cras
     assert pq.read_metadata(left_by_earlier_run).num_rows == 4
 
 
-def test_merging_the_same_requests_again_changes_nothing(spark, odd_dir, work_dir):
+def test_merging_the_same_requests_again_changes_nothing(spark, odd_dir, work_dir, no_grace):
     first = tuples(capture.upsert_captured_batches(spark, odd_dir, work_dir))
     n_live = Inputs(spark, work_dir).captured().count()
     for compact in (False, True):
