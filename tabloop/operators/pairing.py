@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloop.operators.frames import checkpoint
@@ -15,13 +15,18 @@ PARTNERS = 3
 MAX_TOP_K = 1_000
 
 
+def batch_ticket(groups: Sequence[str], seed: int) -> Column:
+    """A batch's place in the random order that samples are taken from."""
+    return F.expr(ticket([*groups, "batch_id"], "batches", seed))
+
+
 def sample_batches(rows: DataFrame, groups: Sequence[str], size: int | None, seed: int = SEED) -> DataFrame:
     """``size`` random batches of each group, or all, with a random ``position`` and the ``group_size``.
 
     The sample is the batches with the lowest tickets, so one that is left out stays out when more arrive.
     """
     batch, order = [*groups, "batch_id"], ["_ticket", "batch_id"]
-    batches = rows.select(*batch).distinct().withColumn("_ticket", F.expr(ticket(batch, "batches", seed)))
+    batches = rows.select(*batch).distinct().withColumn("_ticket", batch_ticket(groups, seed))
     if size is not None and size <= MAX_TOP_K:
         group = Window.partitionBy(*groups)
         top = batches.withColumn("_rank", F.row_number().over(group.orderBy(*order))).where(F.col("_rank") <= size)

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from tabloop import domain
 from tabloop.domain import BATCH, FLOW, SMOKE_TEST_ID
 from tabloop.functions.columns import is_complete
-from tabloop.ml.batch_comparison import pair_accuracies
-from tabloop.operators.frames import checkpoint
+from tabloop.ml.two_sample import MAX_FIT_ROWS
+from tabloop.operators.frames import checkpoint, collect_bounded
 from tabloop.operators.joins import Lookup
-from tabloop.operators.pairing import PARTNERS, SAMPLE_SIZE, sample_batches, sample_pairs
+from tabloop.operators.pairing import PARTNERS, SAMPLE_SIZE, sample_batches
 from tabloop.operators.sampling import SEED
 from tabloop.plans.drift import VERSION, served_profile
-from tabloop.sources.capture_store import Change
+from tabloop.sources.capture_store import Change, batch_stamp
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Table, Workspace
-from tabloop.streaming.runner import POLL_SECONDS, Pace, read_stream
+from tabloop.streaming.pair_scores import PairScores, sample_changes
+from tabloop.streaming.runner import POLL_SECONDS, SCHEMAS, Pace, read_stream
 from tabloop.streaming.sinks import Ledger
 
 
@@ -113,39 +114,44 @@ def stream_drift_monitor(
     *,
     sample_size: int = SAMPLE_SIZE,
     partners: int = PARTNERS,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
     seed: int = SEED,
     follow: bool = False,
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
     """The drift monitor's pair scores of every version, refreshed whenever the version gains or loses rows.
 
-    In the plain table a batch that is outside its version's sample can never enter it later, so only the
-    rows of sampled batches are kept.
+    Only pairs that are new, or one of whose batches has changed, are fitted, so a batch outside its version's
+    sample causes no fit. Of the plain table only the rows of sampled batches are read in full and kept.
     """
     inputs, pace = Inputs(spark, data_dir), Pace(follow, poll_seconds)
-    folder = Workspace(spark, work_dir).folder / "streams" / "drift_monitor"
-    batch = [*VERSION, "batch_id"]
-
-    def rescore(versions: DataFrame, rows: DataFrame) -> tuple[Lookup, DataFrame]:
-        touched = Lookup.of(versions)
-        rows = touched.matching(rows, VERSION, prune_by="captured_version")
-        pairs = sample_pairs(rows, VERSION, sample_size, partners, seed).drop("partner_no")
-        return touched, pair_accuracies(rows, pairs, FLOW, VERSION, seed)
-
-    if store := inputs.capture_store():
-        return pace.mirror(store, folder / "of_store", lambda change: rescore(change.versions, store.read()))
-
-    def in_sample(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-        sample = sample_batches(candidates, VERSION, sample_size, seed)
-        return Lookup.of(sample.select(*batch)).join(rows, batch, "left_semi")
-
-    sampled, scores = Ledger(Table(folder / "sampled"), lambda rows: in_sample(rows, rows)), Table(folder / "scores")
-
-    def refresh(arrived: DataFrame, epoch: int) -> None:
-        new = checkpoint(arrived.select(*batch).distinct())
-        known = new.unionByName(sampled.table.read().select(*batch)) if sampled.table.exists() else new
-        sampled.add(in_sample(arrived, known), epoch)
-        scores.swap(*rescore(new.select(*VERSION).distinct(), sampled.table.read()))
-
-    pace.run(read_stream(inputs, "captured_rows").dropna(subset="captured_version"), folder, refresh, fills=scores)
-    return scores.read()
+    store, batch = inputs.capture_store(), [*VERSION, "batch_id"]
+    folder = Workspace(spark, work_dir).folder / "streams" / "drift_monitor" / ("of_store" if store else "of_table")
+    scores = PairScores(Table(folder / "scores"), sample_size, partners, seed, max_fit_rows)
+    if store:
+        members = Table(folder / "members")
+
+        def rescore(change: Change) -> None:
+            members.swap(change.batches, change.rows.groupBy(*batch).agg(batch_stamp()))
+            scores.refresh(Lookup.of(change.versions), members.read(), store.rows_of)
+
+        pace.watch(store, folder, rescore)
+        return scores.read().drop("partner_no")
+
+    def still_sampled(rows: DataFrame) -> DataFrame:
+        return Lookup.of(sample_batches(rows, VERSION, sample_size, seed).select(*batch)).join(rows, batch, "left_semi")
+
+    sampled = Ledger(Table(folder / "sampled"), still_sampled)
+
+    def refresh(samples: DataFrame, epoch: int) -> None:
+        samples = checkpoint(samples)
+        files = [name for [name] in collect_bounded(samples.select(F.explode("files")).distinct(), "new files")]
+        if files or not scores.table.exists():
+            table = spark.read.schema(SCHEMAS["captured_rows"]).parquet((inputs.folder / "captured_rows.parquet").path)
+            members = Lookup.stored(samples.drop("files"))
+            sampled.add(members.join(table.where(F.col("_metadata.file_path").isin(files)), batch, "left_semi"), epoch)
+            versions = members.narrowed(lambda frame: frame.select(*VERSION))
+            scores.refresh(versions, samples, lambda _: sampled.table.read())
+
+    pace.run(sample_changes(read_stream(inputs, "captured_rows"), sample_size, seed), folder, refresh, scores.table)
+    return scores.read().drop("partner_no")

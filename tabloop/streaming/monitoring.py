@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from tabloop import domain
 from tabloop.domain import BATCH, FLOW
-from tabloop.ml.batch_comparison import pair_accuracies, with_partner_lists
+from tabloop.ml.batch_comparison import with_partner_lists
+from tabloop.ml.two_sample import MAX_FIT_ROWS
 from tabloop.operators.frames import cached
 from tabloop.operators.joins import Lookup
-from tabloop.operators.pairing import PARTNERS, SAMPLE_SIZE, sample_pairs
+from tabloop.operators.pairing import PARTNERS, SAMPLE_SIZE
 from tabloop.operators.requests import accepted, captured_batches, delivered_once, parse_requests
+from tabloop.operators.sampling import SEED
 from tabloop.plans.capture import store_with_history
-from tabloop.plans.drift import VERSION
+from tabloop.sources.capture_store import Change, batch_stamp
 from tabloop.sources.inputs import Inputs
 from tabloop.sources.outputs import Table, Workspace
+from tabloop.streaming.pair_scores import PairScores
 from tabloop.streaming.runner import POLL_SECONDS, Pace, read_stream
 
 
@@ -26,6 +29,7 @@ def _summaries(rows: DataFrame) -> DataFrame:
             F.max("captured_version").alias("captured_version"),
             F.count("*").alias("n_rows"),
             (idle_share < domain.per_problem(domain.IDLE_FLOORS)).cast("int").alias("drift"),
+            batch_stamp(),
         )
     )
 
@@ -37,29 +41,28 @@ def stream_capture_and_monitor(
     *,
     sample_size: int = SAMPLE_SIZE,
     partners: int = PARTNERS,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
     follow: bool = False,
     poll_seconds: int = POLL_SECONDS,
 ) -> DataFrame:
     """Capture the valid requests as they arrive, and keep every named batch's drift flag and pair scores current.
 
-    The store starts from the plain table of captured rows. The monitor is a stream of its own that reads
+    The store starts from the rows captured so far. The monitor is a stream of its own that reads
     only the store, and catches up after every merge. A replaced batch's flag is replaced with it, and the
-    versions that it left and entered are sampled and scored anew. Batches without an id are not monitored.
+    versions that it left and entered are sampled anew; only the pairs that this changes are fitted. Batches
+    without an id are not monitored.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     folder, store = workspace.folder / "streams" / "capture_and_monitor", store_with_history(inputs, workspace)
-    batches, scores = Table(folder / "batches"), Table(folder / "scores")
+    batches = Table(folder / "batches")
+    scores = PairScores(Table(folder / "scores"), sample_size, partners, SEED, max_fit_rows, groups=["prob_id"])
 
-    def update(commits: DataFrame, epoch: int) -> None:
-        change = store.change(commits)
+    def update(change: Change) -> None:
         batches.swap(change.batches, _summaries(change.rows))
-        versions = Lookup.of(change.versions)
-        members = versions.matching(batches.read(), VERSION, prune_by="captured_version")
-        pairs = sample_pairs(members, VERSION, sample_size, partners)
-        scores.swap(versions, pair_accuracies(store.read(), pairs, FLOW, ["prob_id"]))
+        scores.refresh(Lookup.of(change.versions), batches.read(), store.rows_of)
 
     def monitor() -> None:
-        Pace().run(store.commits(), folder / "monitor", update)
+        Pace().watch(store, folder / "monitor", update)
 
     def capture(arrived: DataFrame, epoch: int) -> None:
         with cached(captured_batches(accepted(parse_requests(delivered_once(arrived), FLOW)), FLOW)) as rows:
@@ -68,4 +71,4 @@ def stream_capture_and_monitor(
 
     monitor()
     Pace(follow, poll_seconds).run(read_stream(inputs, "requests"), folder, capture)
-    return with_partner_lists(batches.read(), scores.read())
+    return with_partner_lists(batches.read().drop("stamp"), scores.read())

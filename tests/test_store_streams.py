@@ -10,7 +10,7 @@ from tabloop.domain import BATCH, FLOW
 from tabloop.ml.batch_comparison import pair_accuracies
 from tabloop.plans import capture, drift, duplicates
 from tabloop.sources.inputs import Inputs
-from tabloop.streaming import captures, monitoring, requests
+from tabloop.streaming import captures, monitoring, pair_scores, requests
 from tabloop.streaming.runner import SCHEMAS
 from tests.support import assert_same_rows, flow, frame, request_body, tuples
 
@@ -53,7 +53,7 @@ def test_the_monitor_follows_the_store_that_it_fills(spark, folder, odd_dir, wor
     usual, odd = [flow()] * 20, [flow(feature4="x")] * 20
     deliver(spark, folder, 1, ("a/b", "new", usual), ("other", "new", odd), (" ", "new", usual))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
-        patch.setattr(monitoring, "pair_accuracies", lambda *_: 1 / 0)
+        patch.setattr(pair_scores, "pair_accuracies", lambda *_, **__: 1 / 0)
         monitoring.stream_capture_and_monitor(spark, folder, work_dir)
     monitored = monitoring.stream_capture_and_monitor(spark, folder, work_dir)
 
