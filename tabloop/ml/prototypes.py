@@ -5,6 +5,7 @@ its members' means and commonest categories. Every step is one pass over the dis
 only the k centres are collected.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import as_text, is_complete, quoted
+from tabloop.ml.density_seeds import combinations, density_centres
 from tabloop.ml.kmeans import MIN_POINTS_PER_TASK
 from tabloop.operators.arrow import as_matrix
 from tabloop.operators.frames import checkpoint_for_passes, per_column
@@ -22,6 +24,9 @@ from tabloop.operators.sampling import SEED, sample_rows
 from tabloop.problems import Features
 from tabloop.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
+STARTS = ("random", "cao")
 CLUSTERS = 100
 MAX_STEPS = 100
 SETTLED_SHARE = 0.02
@@ -133,8 +138,9 @@ def _settle(vectors: DataFrame, start: Centres, max_steps: int, settled_share: f
     for _ in range(max_steps - 1):
         following, moved = _step(vectors, own, forming)
         if moved <= settled_share:
-            break
+            return forming, own
         forming, own = own, following
+    log.warning("k-prototypes had not settled after %d steps", max_steps)
     return forming, own
 
 
@@ -146,12 +152,16 @@ def k_prototypes(
     max_steps: int = MAX_STEPS,
     settled_share: float = SETTLED_SHARE,
     seed: int = SEED,
+    init: str = "random",
 ) -> DataFrame:
     """``cluster``, ``distance`` to its centre and ``gamma`` for every row whose numbers are all finite.
 
-    ``gamma`` is half the mean deviation of the numeric features. The search starts from k random
-    vectors and ends once at most ``settled_share`` of the vectors have a nearer centre than their own.
+    ``gamma`` is half the mean deviation of the numeric features. The search starts from k random vectors or,
+    if ``init`` is 'cao', from the rows that ``density_centres`` picks, with random ones added if those are fewer.
+    It ends once at most ``settled_share`` of the vectors have a nearer centre than their own.
     """
+    if init not in STARTS or (init == "cao" and not features.categories):
+        raise ValueError(f"init must be one of {STARTS}, and 'cao' needs categories")
     if features.numeric:
         rows = rows.where(is_complete(Features(features.numeric)))
         deviations = per_column(rows, features.numeric, deviation="stddev_pop(value)")
@@ -163,10 +173,16 @@ def k_prototypes(
     vectors = vectors.repartition(shuffle_partitions(rows.sparkSession), "numbers", "hashes")
     vectors = checkpoint_for_passes(vectors, MIN_POINTS_PER_TASK)
     schema = f"{points.select(key).schema.toDDL()}, cluster int, distance double"
-    seeds = sample_rows(vectors, ["numbers", "hashes"], k, seed).collect()
+    seeds = sample_rows(vectors, ["numbers", "hashes"], k, seed).drop("copies").collect()
+    if init == "cao":
+        keys = [centre.key for centre in density_centres(combinations(rows, features.categories, key), k)]
+        chosen = points.where(F.col(key).isin(keys)).dropDuplicates([key]).collect()
+        dense = [row[1:] for row in sorted(chosen, key=lambda row: keys.index(row[0]))]
+        seeds = [*dense, *(row for row in seeds if tuple(row) not in dense)][:k]
     if not seeds:
         return rows.sparkSession.createDataFrame([], f"{schema}, gamma double")
-    start = Centres(np.array([row.numbers for row in seeds]), np.array([row.hashes for row in seeds]), gamma)
+    numbers, _, hashes = zip(*seeds)
+    start = Centres(np.array(numbers), np.array(hashes), gamma)
     forming, own = _settle(vectors, start, max_steps, settled_share)
 
     def place(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

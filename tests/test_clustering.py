@@ -1,8 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tabloop.ml.cluster_labels import ClusterLabeller
+from tabloop.ml.density_seeds import combinations, density_centres, density_report
 from tabloop.ml.kmeans import CentreCells, Clusters
 from tabloop.ml.prototypes import Centres, k_prototypes
 from tabloop.problems import Features, Problem
@@ -30,7 +33,7 @@ def test_a_tie_goes_to_the_first_centre_for_every_copy():
 def test_k_means_goes_on_until_it_has_settled_and_warns_if_it_may_not(spark, caplog):
     values = np.linspace(0, 1, 200) ** 3
     points = frame(spark, [([value],) for value in values], "point array<double>")
-    Clusters.fit(points, k=6, width=1, max_steps=10)
+    Clusters.fit(points, k=6, width=1, max_steps=10, init="random")
     assert "not settled after 10 steps" in caplog.text
     centres = CentreCells(*Clusters.fit(points, k=6, width=1).cells.value).centres.ravel()
     nearest = np.abs(values[:, None] - centres).argmin(axis=1)
@@ -86,3 +89,43 @@ def test_fewer_vectors_than_clusters_each_get_their_own(spark):
     rows = frame(spark, [(0, "u", 1.0, 1.0), (1, None, 3.0, 1.0), (2, "u", 1.0, 1.0)], SCHEMA)
     found = pandas_of(k_prototypes(rows, MIXED))
     assert (set(found.cluster), set(found.distance)) == ({0, 1}, {0.0})
+
+
+def test_parallel_seeding_finds_rare_clusters_that_even_draws_miss(spark):
+    generator = np.random.default_rng(2)
+    planted = 100 * np.vstack([np.eye(6), -np.eye(6)])
+    values = np.vstack([np.zeros((3_000, 6)), planted.repeat(3, axis=0)]) + generator.normal(size=(3_036, 6)) / 10
+    points = frame(spark, [(point,) for point in values.tolist()], "point array<double>")
+
+    def n_found(init):
+        centres = CentreCells(*Clusters.fit(points, k=14, width=6, max_steps=2, init=init).cells.value).centres
+        return (np.linalg.norm(planted[:, None] - centres, axis=2).min(axis=1) < 1).sum()
+
+    assert n_found("random") < n_found("k-means||") == 12
+
+
+def densest_by_definition(vectors, k):
+    sharing = [Counter(column) for column in zip(*vectors)]
+    chosen, gaps = [], [len(sharing)] * len(vectors)
+    while len(chosen) < k and any(gaps):
+        scores = [gap * sum(own[value] for own, value in zip(sharing, row)) for gap, row in zip(gaps, vectors)]
+        chosen.append(best := scores.index(max(scores)))
+        gaps = [min(gap, sum(a != b for a, b in zip(row, vectors[best]))) for gap, row in zip(gaps, vectors)]
+    return chosen
+
+
+@pytest.mark.parametrize(("k", "shortlist"), [(12, 6), (500, 2_000)])
+def test_density_centres_equal_those_of_the_definition(spark, k, shortlist):
+    generator = np.random.default_rng(3)
+    vectors = generator.choice([None, "", "it's", "U", "u"], (300, 3), p=[0.4, 0.3, 0.1, 0.1, 0.1]).tolist()
+    rows = frame(spark, [(n, *row) for n, row in enumerate(vectors)], "id long, a string, b string, c string")
+    found = density_centres(combinations(rows.repartition(3), "abc", "id"), k, shortlist)
+    assert [centre.key for centre in found] == densest_by_definition(vectors, k)
+
+
+def test_prototypes_can_start_from_the_density_centres(spark):
+    rows = frame(spark, [(n, c, n % 2 * 1.0, 0.0) for n, c in enumerate("u" * 97 + "vvw")], SCHEMA)
+    found = k_prototypes(rows, Features.of([], ["c"]), k=2, init="cao").join(rows, "row_id")
+    assert tuples(found.select("c", "cluster").distinct()) == [("u", 0), ("v", 1), ("w", 0)]
+    assert k_prototypes(rows, MIXED, k=5, init="cao").select("cluster").distinct().count() == 5
+    assert density_report(rows.limit(0), ["c"], "row_id", 3).collect() == []
