@@ -28,7 +28,9 @@ SETTINGS = TUNING | {
 }
 CONCURRENT_JOBS = 8
 
-_shared_dir_lock = threading.Lock()
+_shared_dir_lock, _override_lock = threading.Lock(), threading.Lock()
+# Per session and setting, its value before each block that is overriding it now.
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -46,16 +48,20 @@ def tune(spark: SparkSession) -> None:
 
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Give a setting another value for the length of a ``with`` block, or of the last of several that overlap."""
+    with _override_lock:
+        _overridden.setdefault((spark, name), []).append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        elif before != value:
-            spark.conf.set(name, before)
+        with _override_lock:
+            if (before := _overridden[spark, name].pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+            if not _overridden[spark, name]:
+                del _overridden[spark, name]
 
 
 def _local_folder() -> str:
