@@ -9,6 +9,7 @@ signature value of the partitions that it is long enough to contain. The share o
 the sketch estimates containment, and the pairs that pass are verified on the shingles themselves.
 """
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,13 +21,23 @@ from tabloop.llm.thresholds import exact_threshold
 from tabloop.operators.frames import checkpoint_as_table, collect_bounded, scratch_tables
 from tabloop.operators.joins import Lookup
 
+log = logging.getLogger(__name__)
+
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that put no spaces between words: Thai to Myanmar, Khmer, kana, and the blocks of Han characters.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}]"
+MIN_ITEM_WORDS = 3
 MAX_SIGNATURE = 128
 MISS_PROBABILITY = 1e-9
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), UNSPACED, " $0 "), F.lit(WORD), 0)
+
+
+def short_items(items: DataFrame, min_item_words: int = MIN_ITEM_WORDS, text_col: str = "text") -> DataFrame:
+    """The items that ``find_contamination`` does not look for, because so few words are no evidence of a leak."""
+    return items.where(F.size(_words(text_of(text_col))) < min_item_words)
 
 
 def _window(array: str, max_width: int) -> str:
@@ -108,7 +119,7 @@ def find_contamination(
     items: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
-    min_item_words: int = 3,
+    min_item_words: int = MIN_ITEM_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -116,13 +127,16 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment``, wherever a document has ``threshold`` of an item's shingles.
 
-    Words are runs of letters and digits, compared without case. An item shorter than a shingle is sought
-    whole. One of under ``min_item_words``, a null or empty one included, is no evidence and matches nothing;
-    nor does a null or empty document. Texts of any length are searched whole. Rows equal in id and text
-    count once, null ids are reported as they are, other columns are ignored, and an empty table gives no rows.
+    Words are runs of letters and digits, compared without case; in a script without spaces each character is
+    one. An item shorter than a shingle is sought whole. One of under ``min_item_words``, a null or empty one
+    included, is no evidence: it matches nothing, and a warning says so. Nor does a null or empty document match.
+    Texts of any length are searched whole. Rows equal in id and text count once, null ids are reported as they
+    are, other columns are ignored, and an empty table gives no rows.
     """
     if min(shingle_words, min_item_words) < 1:
         raise ValueError("shingles and items have at least one word")
+    if n_short := short_items(items, min_item_words, item_text_col).count():
+        log.warning("%d items have under %d words and are not sought; see short_items", n_short, min_item_words)
     docs = docs.select(F.col(quoted(id_col)).alias("doc_id"), text_of(text_col).alias("text"))
     docs = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
     items = items.select(F.col(quoted(item_id_col)).alias("item_id"), _words(text_of(item_text_col)).alias("words"))

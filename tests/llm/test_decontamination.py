@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tabloop.llm.decontamination import drop_contaminated, find_contamination, mark_contaminated
+from tabloop.llm.decontamination import drop_contaminated, find_contamination, mark_contaminated, short_items
 from tests.llm.corpus import DOCS, ODD_TEXTS, assert_carried, docs_of, edited, shingles, with_clashing_columns, words
 from tests.support import frame, tuples
 
@@ -54,3 +54,12 @@ def test_an_empty_table_on_either_side_finds_nothing(spark):
     docs, items = docs_of(spark, ["a b c d e"]), frame(spark, [(0, "a b c d e")], ITEMS)
     assert find_contamination(docs.limit(0), items).collect() == []
     assert tuples(mark_contaminated(docs, find_contamination(docs, items.limit(0))), "contaminated") == [(False,)]
+
+
+def test_leaks_in_scripts_without_spaces_are_found_and_short_items_reported(spark, only_native_steps, caplog):
+    # Made-up quiz questions in Chinese, Thai and Japanese.
+    asked = ["地球上最高的山峰叫什么名字？", "ภูเขาที่สูงที่สุดในโลกชื่ออะไร", "世界で一番高いヤマはどこですか"]
+    texts = [f"老师问我们{asked[0]}大家都不知道", f"ครูถามว่า{asked[1]}แต่ไม่มีใครรู้", f"では{asked[2]}と聞いた", "地球上最长的河流"]
+    items = frame(spark, [*enumerate(asked), (9, "Why not?")], ITEMS)
+    assert tuples(find_contamination(docs_of(spark, texts), items)) == [(n, n, 1.0) for n in range(3)]
+    assert tuples(short_items(items), "item_id") == [(9,)] and "1 items have under 3 words" in caplog.text
