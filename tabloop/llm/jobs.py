@@ -172,7 +172,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the documents that ``labels`` marks as ``toxic`` or not."""
+    """Learn from the documents that ``labels`` marks as ``toxic`` or not.
+
+    A repeated label counts once, and a document with conflicting labels is an example of both classes.
+    """
     labels = Lookup.stored(labels.select("doc_id", "toxic"))
     return fit_toxicity(labels.join(docs.select("doc_id", "text"), ["doc_id"], "inner"))
 

@@ -18,8 +18,9 @@ from tabloop.llm.shingles import counted
 # A token is also known by its first letters, so that unseen inflections of a known word score too.
 STEM_LENGTHS = (4, 5, 6)
 MIN_LOG_ODDS = 1.5
-# A form's likelihood ratio must be at least this, and so high that no more than CHANCE_FORMS pass by luck.
-MIN_LIKELIHOOD_RATIO = 150
+# Of n forms, one is significant at a likelihood ratio of BASE_RATIO + n / CHANCE_FORMS, so that at any size
+# fewer than CHANCE_FORMS pass by luck.
+BASE_RATIO = 20
 CHANCE_FORMS = 300
 
 
@@ -88,7 +89,7 @@ def _slice_counts(texts: pa.Array, is_toxic: np.ndarray, folding: np.ndarray) ->
 
 
 def count_forms(examples: DataFrame, folding: np.ndarray) -> DataFrame:
-    """For every word and stem (``form``), in how many examples of ``text`` and ``is_toxic`` it occurs, by class."""
+    """Per word and stem (``form``), partial counts of the examples of ``text`` and ``is_toxic`` that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -97,22 +98,18 @@ def count_forms(examples: DataFrame, folding: np.ndarray) -> DataFrame:
                 yield _slice_counts(texts, is_toxic[done : done + len(texts)], folding)
                 done += len(texts)
 
-    return add_counts(examples.select("text", "is_toxic").mapInArrow(count, "form string, n_toxic long, n_clean long"))
-
-
-def add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("form").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+    return examples.select("text", "is_toxic").mapInArrow(count, "form string, n_toxic long, n_clean long")
 
 
 def toxic_forms(counts: DataFrame, prior: float, max_forms: int) -> tuple[pa.Array, np.ndarray]:
-    """The forms that are both markedly and significantly toxic, with their log-odds; the ``max_forms`` surest.
+    """The forms that are both markedly and significantly toxic, with their log-odds. Over ``max_forms`` fail.
 
     The two classes' Dirichlet priors give each form ``prior`` observations, shared out as the classes
     share all text. So a rare form's log-odds shrink to 0, however unequal the classes are.
     """
     totals = counts.selectExpr("count(*)", "nvl(sum(n_toxic), 0) + 1", "nvl(sum(n_clean), 0) + 1")
     [[n_forms, all_toxic, all_clean]] = totals.collect()
-    share, least_ratio = all_toxic / (all_toxic + all_clean), max(MIN_LIKELIHOOD_RATIO, n_forms / CHANCE_FORMS)
+    share, least_ratio = all_toxic / (all_toxic + all_clean), BASE_RATIO + n_forms / CHANCE_FORMS
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
     log_ratio = sum(
@@ -120,5 +117,7 @@ def toxic_forms(counts: DataFrame, prior: float, max_forms: int) -> tuple[pa.Arr
         for n, expected in ((toxic, share), (clean, 1 - share))
     )
     telling = counts.where((log_odds >= MIN_LOG_ODDS) & (log_ratio >= math.log(least_ratio)))
-    best = telling.orderBy(log_ratio.desc(), "form").limit(max_forms).select("form", log_odds.alias("odds")).toArrow()
-    return best["form"].combine_chunks(), best["odds"].to_numpy()
+    found = telling.select("form", log_odds.alias("odds")).limit(max_forms + 1).toArrow().sort_by("form")
+    if len(found) > max_forms:
+        raise ValueError(f"over {max_forms} forms are toxic; raise max_forms if every task has room for them")
+    return found["form"].combine_chunks(), found["odds"].to_numpy()

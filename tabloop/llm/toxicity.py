@@ -21,13 +21,15 @@ from tabloop.functions.columns import quoted
 from tabloop.llm.batches import map_texts, text_of
 from tabloop.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from tabloop.llm.shingles import shingle_sets
-from tabloop.llm.toxic_lexicon import MIN_LOG_ODDS, Lexicon, add_counts, count_forms, folding_table, toxic_forms
-from tabloop.operators.frames import scratch_tables
+from tabloop.llm.toxic_lexicon import MIN_LOG_ODDS, Lexicon, count_forms, folding_table, toxic_forms
+from tabloop.operators.frames import Keep, scratch_tables, stack, union_all
+from tabloop.operators.joins import Lookup
 from tabloop.operators.sampling import sample_rows
 from tabloop.sources.files import Location
 
-FAMILY_SHINGLE_WORDS = 4
-CALIBRATION_ONE_IN = 4
+SKETCH_SHINGLE_WORDS = 4
+SKETCH_SIZE = 15
+CALIBRATION_PARTS = 4
 # Without labels to say otherwise, the score passes a half where chance has a probability of 1 in 1,000.
 PRIOR_SLOPE = 4.0
 PRIOR_CURVE = (PRIOR_SLOPE, -PRIOR_SLOPE * math.log1p(math.log(1000)))
@@ -96,32 +98,53 @@ class ToxicityModel:
         return docs.withColumns({name: verdict[name] for name in VERDICT.names})
 
 
-def _one_per_family(examples: DataFrame) -> DataFrame:
-    """One example per label and MinHash, lest the harmless words of a much copied text look toxic."""
+def _without_copies(examples: DataFrame, keep: Keep) -> DataFrame:
+    """The examples with a ``key``, but only one of those that are alike, lest a much copied text's words look toxic.
+
+    An example is a near copy if more than half of its smallest shingle hashes lead to one and the same
+    earlier example of its label. Sharing a line or a passage is not enough.
+    """
+
+    def sketch(texts: pa.Array) -> list[np.ndarray]:
+        return [own[:SKETCH_SIZE].astype(np.int64) for own in shingle_sets(texts, SKETCH_SHINGLE_WORDS)]
+
+    examples = examples.withColumn("key", F.xxhash64("text", "is_toxic"))
+    sketches = examples.select("key", "is_toxic", map_texts(sketch, pa.list_(pa.int64()), "text").alias("sketch"))
+    hashes = keep(sketches.distinct()).selectExpr("key", "is_toxic", "size(sketch) as size", "explode(sketch) as hash")
+    holders = hashes.groupBy("is_toxic", "hash").agg(F.min("key").alias("earliest"), F.count("*").alias("n"))
+    shared = Lookup.of(holders.where("n > 1").drop("n")).join(hashes, ["is_toxic", "hash"], "inner")
+    copies = shared.where("earliest < key").groupBy("key", "earliest", "size").count().where("2 * count > size")
+    originals = Lookup.of(copies.select("key")).join(examples, ["key"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("is_toxic"))
+    return originals.withColumn("rank", rank).where("rank = 1").drop("rank")
 
-    def min_hashes(texts: pa.Array) -> list[int]:
-        return [int(own[0]) >> 1 if len(own) else 0 for own in shingle_sets(texts, FAMILY_SHINGLE_WORDS)]
 
-    examples = examples.withColumn("family", map_texts(min_hashes, pa.int64(), "text"))
-    rank = F.row_number().over(Window.partitionBy("family", "is_toxic").orderBy(F.xxhash64("text")))
-    return examples.withColumn("rank", rank).where("rank = 1").drop("rank")
+def _scans(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each example's ``length`` in tokens, and the ``scores`` of its maximal segments."""
 
+    def scan(texts: pa.Array) -> list[tuple]:
+        return [(length, [segment.score for segment in segments]) for length, segments in _scanned(texts, lexicon)]
 
-def _fit_law(clean: DataFrame, lexicon: Lexicon) -> ExtremeValueLaw:
-    """Maximum likelihood on the segments of clean texts, plus one imagined segment in case there are none."""
+    kind = pa.struct({"length": pa.int64(), "scores": pa.list_(pa.float64())})
+    return examples.withColumn("scan", map_texts(scan, kind, "text")).select("key", "is_toxic", "scan.*")
 
-    def totals(texts: pa.Array) -> list[list[float]]:
-        return [
-            [length, len(segments), sum(segment.score - MIN_LOG_ODDS for segment in segments)]
-            for length, segments in _scanned(texts, lexicon)
-        ]
 
-    found = clean.select(map_texts(totals, pa.list_(pa.float64()), "text").alias("totals"))
-    sums = (f"double(coalesce(sum(cast(totals[{n}] as decimal(28, 6))), 0)) + 1" for n in range(3))
-    [[n_tokens, n_segments, excess]] = found.selectExpr(*sums).collect()
+def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
+    """Maximum likelihood on the scans of clean texts, plus one imagined segment in case there are none."""
+    totals = "length", "size(scores)", f"aggregate(scores, 0D, (total, score) -> total + score - {MIN_LOG_ODDS})"
+    sums = (f"double(coalesce(sum(cast({total} as decimal(28, 6))), 0)) + 1" for total in totals)
+    [[n_tokens, n_segments, excess]] = clean.selectExpr(*sums).collect()
     return ExtremeValueLaw(n_segments / n_tokens, n_segments / excess, MIN_LOG_ODDS)
 
 
+def _evidence(law: ExtremeValueLaw) -> Column:
+    @F.arrow_udf("double")
+    def evidence(scores: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(map(law.evidence, scores.to_pylist(), lengths.to_pylist()), pa.float64())
+
+    return evidence("scores", "length")
+
+
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
     """Platt scaling by damped Newton steps, drawn towards ``PRIOR_CURVE``. The slope stays positive."""
     inputs, curve = np.column_stack([np.log1p(evidence), np.ones(len(evidence))]), np.zeros(2)
@@ -139,14 +162,15 @@ def fit_toxicity(
     label_col: str = "toxic",
     prior: float = 2.0,
     gap_cost: float = 0.2,
-    max_forms: int = 200_000,
+    max_forms: int = 2_000_000,
     max_calibration_rows: int = 100_000,
 ) -> ToxicityModel:
     """Learn from all rows labelled 1 or 0 (or true or false); any other label is ignored.
 
-    Tokens are counted over all examples, copies once. The lexicon that tasks receive has at most
-    ``max_forms`` entries. The law and the curve are fitted on a quarter of the examples, scored by a
-    lexicon that has not seen them; at most ``max_calibration_rows`` of those scores are collected.
+    Tokens are counted over all examples, copies and near copies once. Every significant form is kept, and
+    more than ``max_forms``, which each task would have to hold, are an error. The law and the curve are fitted
+    on all examples, each quarter scored by a lexicon that has not seen it; at most ``max_calibration_rows``
+    of those scores are collected. A text with both labels counts once for each.
     A null text is empty. Without examples of both classes nothing is toxic.
     """
     label, folding = F.col(quoted(label_col)).try_cast("double"), folding_table()
@@ -154,17 +178,23 @@ def fit_toxicity(
         F.make_valid_utf8(text_of(text_col)).alias("text"), (label == 1).alias("is_toxic")
     )
     with scratch_tables(labelled.sparkSession) as keep:
-        examples = keep(_one_per_family(examples))
-        is_unseen = F.pmod(F.xxhash64("family"), F.lit(CALIBRATION_ONE_IN)) == 0
-        unseen = examples.where(is_unseen)
-        seen_counts = keep(count_forms(examples.where(~is_unseen), folding))
-        all_counts = keep(add_counts(seen_counts.union(count_forms(unseen, folding))))
-        trial, lexicon = (
-            Lexicon(*toxic_forms(counts, prior, max_forms), gap_cost, folding) for counts in (seen_counts, all_counts)
-        )
-        law = _fit_law(unseen.where("not is_toxic"), trial)
-        if not len(trial.forms):
+        examples = keep(_without_copies(examples, keep))
+        parts = [examples.where(f"pmod(key, {CALIBRATION_PARTS}) = {n}") for n in range(CALIBRATION_PARTS)]
+        by_part = stack({n: count_forms(part, folding) for n, part in enumerate(parts)}, "part")
+        # The last number is that of no part, so the counts without it are those of all examples.
+        left_out, sides = range(len(parts) + 1), ("n_toxic", "n_clean")
+        sums = (F.expr(f"sum(if(part = {n}, 0, {side})) as {side}_without_{n}") for n in left_out for side in sides)
+        counts = keep(by_part.groupBy("form").agg(*sums))
+
+        def lexicon_without(n: int) -> Lexicon:
+            own = counts.selectExpr("form", *(f"{side}_without_{n} as {side}" for side in sides))
+            return Lexicon(*toxic_forms(own.where("n_toxic + n_clean > 0"), prior, max_forms), gap_cost, folding)
+
+        *trials, lexicon = map(lexicon_without, left_out)
+        scans = keep(union_all(map(_scans, parts, trials)))
+        law = _fit_law(scans.where("not is_toxic"))
+        if not any(len(trial.forms) for trial in trials):
             return ToxicityModel(lexicon, law)
-        scored = ToxicityModel(trial, law).score(unseen).select("family", "is_toxic", "evidence")
-        sample = sample_rows(keep(scored), ["family", "is_toxic"], max_calibration_rows).toArrow()
+        scored = keep(scans.select("key", "is_toxic", _evidence(law).alias("evidence")))
+        sample = sample_rows(scored, ["key"], max_calibration_rows).toArrow()
     return ToxicityModel(lexicon, law, _fit_curve(sample["evidence"].to_numpy(), sample["is_toxic"].to_numpy()))

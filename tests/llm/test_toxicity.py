@@ -1,15 +1,19 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabloop.llm import toxicity
 from tabloop.llm.segments import ExtremeValueLaw, maximal_segments
 from tabloop.llm.toxicity import ToxicityModel, fit_toxicity
-from tests.llm.corpus import ODD_TEXTS, assert_carried, docs_of, with_clashing_columns, words
+from tabloop.operators.frames import checkpoint
+from tests.llm.corpus import ODD_TEXTS, assert_carried, docs_of, edited, with_clashing_columns, words
 from tests.support import frame, tuples
 
 LABELLED = "text string, toxic int"
@@ -80,3 +84,35 @@ def test_odd_texts_and_the_harmless_words_of_a_much_copied_insult_are_clean(spar
 def test_examples_of_one_class_make_nothing_toxic(spark):
     model = fit_toxicity(frame(spark, [(f"blorp {n}", 1) for n in range(30)], LABELLED))
     assert model.score(docs_of(spark, ["blorp"])).first().score < 0.5
+
+
+def test_near_copies_count_once_but_texts_that_share_a_passage_all_count(spark):
+    generator = random.Random(16)
+    passage, original = words(generator, 20), words(generator, 200)
+    texts = [passage + words(generator, 150) for _ in range(60)] + [edited(generator, original, 1) for _ in range(30)]
+    examples = frame(spark, [(" ".join(own), False) for own in texts * 2], "text string, is_toxic boolean")
+    assert toxicity._without_copies(examples, checkpoint).count() == 61
+
+
+def test_log_odds_and_scores_equal_those_of_plain_counting(spark):
+    def forms(word):
+        return {word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) >= n)}
+
+    generator = random.Random(17)
+    rows = [(text(generator, 40, 2 * (n % 6 == 0)), int(n % 6 == 0)) for n in range(300)]
+    model = fit_toxicity(frame(spark, rows, LABELLED))
+    clean, toxic = counts = Counter(), Counter()
+    for own, label in rows:
+        counts[label].update(set().union(*map(forms, own.split())))
+    share = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
+    telling = set().union(*map(forms, INSULTS))
+    odds = {form: math.log((toxic[form] / share + 2) / (clean[form] / (1 - share) + 2)) for form in telling}
+    assert dict(zip(model.lexicon.forms.to_pylist(), model.lexicon.log_odds)) == pytest.approx(odds)
+
+    for row in model.score(docs_of(spark, [text(generator, 60, n % 4) for n in range(8)])).collect():
+        scores = [max(odds.get(form, -0.2) for form in forms(word)) for word in row.text.split()]
+        found = [score for *_, score in best_segments_by_recursion(scores, 0, len(scores))]
+        margin = model.curve[0] * math.log1p(model.law.evidence(found, len(scores))) + model.curve[1]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
+    with pytest.raises(ValueError, match="max_forms"):
+        fit_toxicity(frame(spark, rows, LABELLED), max_forms=3)
