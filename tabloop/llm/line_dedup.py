@@ -5,7 +5,8 @@
    signature first, and then by exact Jaccard.
 3. A distributed union-find joins the links. Where a cell still spans several components, its outsiders
    are compared with all its members, in tiles. So no link within a cell that matters is missed. A variant
-   that is like a pivot costs one comparison, and only an outsider costs one per member.
+   that is like a pivot costs one comparison, and only an outsider costs one per member. Lines that merely
+   share a template would all be outsiders; an exact bound rules them out first.
 4. The first line of each component stays.
 
 Lines and shingles are identified by 64-bit hashes; among 10^11 lines, one in 10^8 is taken for another.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tabloop.functions.columns import quoted
 from tabloop.llm.cells import TILE, tile_sides, unsettled_members, with_component
 from tabloop.llm.line_similarity import LineSimilarity
+from tabloop.llm.thresholds import exact_threshold
 from tabloop.operators.components import find_roots
 from tabloop.operators.frames import Keep, checkpoint_as_table, scratch_tables
 from tabloop.operators.joins import Lookup, with_group_values
@@ -24,6 +26,8 @@ from tabloop.session import shuffle_partitions
 
 # A line is shingled once per tile that it is in, so tiles are as large as is comfortable: 8 MB of sets a side.
 TILE_CHARS = 1_000_000
+# With more outsiders than this in a cell, counting its shingles is cheaper than comparing its pairs.
+CROWD = 500
 DEFAULT_SIMILARITY = LineSimilarity()
 NOT_BLANK = r"(?U)\S"
 PADDING = " \t\r"
@@ -96,11 +100,32 @@ def _outsider_links(unsettled: DataFrame, texts: DataFrame, similarity: LineSimi
     return _links(a, b.join(a, has_partner, "left_semi"), is_open, texts, similarity)
 
 
+def _without_loners(unsettled: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    """Take out of crowded cells the lines that have too many shingles of their own to be like any other there.
+
+    A line shares at most its other shingles, and its union with a partner also holds the partner's own ones.
+    """
+    crowds = unsettled.where(f"is_outsider and n_members > {CROWD}").groupBy("cell").count().where(f"count > {CROWD}")
+    if crowds.isEmpty():
+        return unsettled
+    crowded = keep(Lookup.of(crowds).join(unsettled.select("cell", "node"), ["cell"], "left_semi"))
+    lines = texts.join(crowded, "node", "left_semi").repartition(shuffle_partitions(texts.sparkSession), "node")
+    shingles = similarity.shingle_sets(lines).selectExpr("node", "size(shingles) size", "explode(shingles) shingle")
+    owners = shingles.groupBy("shingle").agg(*map(F.expr, ["count(*) n", "min(node) node", "min(size) size"]))
+    own = keep(owners.where("n = 1").groupBy("node", "size").agg(F.count("*").alias("n_own")))
+    sized = with_group_values(crowded.join(own, "node", "left"), ["cell"], F.expr("min(nvl(n_own, 0)) as least_own"))
+    share, whole = exact_threshold(similarity.threshold)
+    loners = sized.where(f"{whole}L * (size - n_own) < {share}L * (size + least_own)")
+    others = unsettled.join(loners, ["cell", "node"], "left_anti").drop("n_rows", "n_columns", "is_outsider")
+    return keep(unsettled_members(keep(others), TILE_CHARS))
+
+
 def _line_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
     roots = find_roots(_pivot_links(members, texts, similarity, keep))
     # The pivot has met every member already.
     others = with_component(members.where("rank != pivot and n_members > 2"), roots)
-    further = keep(_outsider_links(keep(unsettled_members(others, TILE_CHARS)), texts, similarity, keep))
+    unsettled = _without_loners(keep(unsettled_members(others, TILE_CHARS)), texts, similarity, keep)
+    further = keep(_outsider_links(unsettled, texts, similarity, keep))
     return roots if further.isEmpty() else find_roots(further.union(roots))
 
 

@@ -36,6 +36,7 @@ def without_repeats(texts):
 def test_the_result_equals_that_of_comparing_all_lines(spark, monkeypatch, only_native_steps):
     """A third of the lines are variants of one, and a chain drifts far from where it starts."""
     monkeypatch.setattr(line_dedup, "TILE_CHARS", 2_000)
+    monkeypatch.setattr(line_dedup, "CROWD", 3)
     generator = random.Random(3)
     popular, chain = words(generator, 40), [words(generator, 40)]
     for _ in range(25):
@@ -49,6 +50,20 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, monkeypatch, only_
     assert [text for _, text, _ in found] == without_repeats(texts)
 
 
+def test_lines_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    generator, compare, n_compared = random.Random(7), line_dedup._outsider_links, []
+    monkeypatch.setattr(line_dedup, "CROWD", 30)
+    monkeypatch.setattr(line_dedup, "_outsider_links", lambda *own: n_compared.append(own[0].count()) or compare(*own))
+    template = words(generator, 15)
+    texts = [" ".join(template + words(generator, 7)) for _ in range(4_000)]
+    cleaned = dedup_lines(docs_of(spark, [*texts, f"{texts[9]}!"]))
+    assert tuples(cleaned.where("removed_lines > 0"), "doc_id") == [(4_000,)] and n_compared[0] < 4_000
+
+
+def test_no_documents_give_no_rows(spark):
+    assert dedup_lines(docs_of(spark, [])).collect() == []
+
+
 def test_nearly_all_pairs_just_above_the_threshold_become_candidates(spark):
     generator, pairs = random.Random(4), []
     while len(pairs) < 1_500:
