@@ -3,9 +3,13 @@
 Documents are dealt into blocks. A block counts its own shingles and sends each range of hashes, a *lane*,
 one packed row; the lane adds up all blocks and answers each with how common its shingles are. A shingle
 that a third of the corpus has thus costs one entry per block, and no task sees more than a block or a lane.
+
+As there are as many lanes as blocks, that alone would exchange their square in rows. So nobody sends to more than
+``MAX_FAN_OUT`` others: in a larger corpus, *relays* merge the rows of some blocks for a wide lane and pass them on.
 """
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +24,13 @@ from tabloop.llm.batches import ROW_BYTES, boundaries
 from tabloop.llm.shingles import counted, shingle_sets
 
 BLOCK_BYTES = 6 * 1024 * 1024
+MAX_FAN_OUT = 8_192
 LEVELS_PER_DOUBLING = 6
 PROFILE = pa.schema(
     {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "shared": pa.binary(), "prefix": pa.list_(pa.int64())}
 )
+_ASKED = "block long, lane long, hashes binary, counts binary"
+_ANSWERS = "block long, lane long, levels binary"
 
 
 def _block_sets(block: pa.Table, width: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -43,23 +50,37 @@ def _unpacked(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_py(), kind)
 
 
-def _lane_rows(block: pa.Table, width: int, n_lanes: int) -> pa.Table:
-    """The upper half of a hash picks the lane and only the lower half travels.
+def _lane_rows(sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, lane_counts: list[int]) -> pa.Table:
+    """The upper half of a hash picks one of ``lane_counts[0]`` lanes. On the last hop only the lower half travels.
 
     Hashes that collide there merely look more common than they are, and do so to every block.
     """
-    _, hashes, counts = _block_sets(block, width)
-    lanes, lengths = counted((hashes >> np.uint64(32)) * np.uint64(n_lanes) >> np.uint64(32))
+    lanes, lengths = counted((hashes >> np.uint64(32)) * np.uint64(lane_counts[0]) >> np.uint64(32))
     return pa.table(
         {
-            "block": pa.repeat(block["block"][0], len(lanes)),
+            "block": pa.repeat(sender, len(lanes)),
             "lane": lanes.astype(np.int64),
-            "hashes": _packed(hashes.astype(np.uint32), lengths),
+            "hashes": _packed(hashes if lane_counts[1:] else hashes.astype(np.uint32), lengths),
             "counts": _packed(np.minimum(counts, 255).astype(np.uint8), lengths),
         }
     )
 
 
+def _relayed(asked: pa.Table, lane_counts: list[int]) -> pa.Table:
+    hashes, places = np.unique(_unpacked(asked["hashes"], np.uint64), return_inverse=True)
+    return _lane_rows(asked["relay"][0], hashes, np.bincount(places, _unpacked(asked["counts"], np.uint8)), lane_counts)
+
+
+def _relayed_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    _, places = np.unique(_unpacked(asked["hashes"], np.uint64), return_inverse=True)
+    return _answer_rows(asked, _unpacked(answers.sort_by("lane")["levels"], np.uint8)[places])
+
+
+def _answer_rows(asked: pa.Table, levels: np.ndarray) -> pa.Table:
+    answers = _packed(levels, pc.binary_length(asked["counts"]).to_numpy())
+    return asked.select(["block", "lane"]).append_column("levels", answers)
+
+
 def _lane_answers(lane: pa.Table) -> pa.Table:
     """A byte per shingle asked about: 0 if it occurs once, and growing with the logarithm of its count."""
     hashes, counts = _unpacked(lane["hashes"], np.uint32), _unpacked(lane["counts"], np.uint8)
@@ -70,8 +91,17 @@ def _lane_answers(lane: pa.Table) -> pa.Table:
     totals = np.add.reduceat(counts[places].astype(np.int64), boundaries(lengths)[:-1])
     levels = np.empty(len(hashes), np.uint8)
     levels[places] = np.repeat(np.minimum(LEVELS_PER_DOUBLING * np.log2(totals), 255).astype(np.uint8), lengths)
-    answers = _packed(levels, pc.binary_length(lane["counts"]).to_numpy())
-    return lane.select(["block", "lane"]).append_column("levels", answers)
+    return _answer_rows(lane, levels)
+
+
+def _answers(asked: DataFrame, lane_counts: list[int], fan_out: int) -> DataFrame:
+    """The answer to every row of ``_lane_rows``, by way of a relay for each of the further ``lane_counts``."""
+    if not lane_counts:
+        return asked.groupBy("lane").applyInArrow(_lane_answers, _ANSWERS)
+    relays = asked.selectExpr("*", f"block div {fan_out} as relay").groupBy("relay", "lane")
+    onward = _answers(relays.applyInArrow(lambda rows: _relayed(rows, lane_counts), _ASKED), lane_counts[1:], fan_out)
+    returning = onward.selectExpr("*", f"lane div {fan_out} as wide_lane").groupBy("block", "wide_lane")
+    return relays.cogroup(returning).applyInArrow(_relayed_back, _ANSWERS)
 
 
 def _profiles(block: pa.Table, answers: pa.Table, width: int, share: int, whole: int) -> pa.Table:
@@ -105,10 +135,13 @@ def shingle_profiles(docs: DataFrame, width: int, share: int, whole: int) -> Dat
     [[size]] = docs.select(F.sum(F.octet_length("text") + F.lit(ROW_BYTES).cast("long"))).collect()
     n_blocks = max(math.ceil((size or 0) / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    n_hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_blocks)
+    fan_out = math.ceil(n_blocks ** (1 / n_hops))
+    lane_counts = [fan_out ** (hop + 1) for hop in range(n_hops)]
     asked = blocks.applyInArrow(
-        lambda block: _lane_rows(block, width, n_blocks), "block long, lane long, hashes binary, counts binary"
+        lambda block: _lane_rows(block["block"][0], *_block_sets(block, width)[1:], lane_counts), _ASKED
     )
-    answers = asked.groupBy("lane").applyInArrow(_lane_answers, "block long, lane long, levels binary")
+    answers = _answers(asked, lane_counts[1:], fan_out)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, answered: _profiles(block, answered, width, share, whole),
         StructType([docs.schema["doc_id"], *from_arrow_schema(PROFILE)]).toNullable(),

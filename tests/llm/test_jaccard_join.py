@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabloop.llm import shingle_profiles
 from tabloop.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tabloop.llm.signature_tree import Traversal, build_tree, make_leaves
 from tests.llm.corpus import (
@@ -48,10 +49,12 @@ def test_a_thousand_sets_take_about_a_thousand_visits(n_common):
 
 
 @pytest.mark.parametrize("tile_shingles", [1_000, 100_000])
-def test_the_join_equals_comparing_all_pairs(spark, request, tile_shingles):
+def test_the_join_equals_comparing_all_pairs(spark, request, monkeypatch, tile_shingles):
     """A third of the documents are copies of one, and many others are mostly the same boilerplate."""
     if tile_shingles == 1_000:
         request.getfixturevalue("no_broadcasts")
+        monkeypatch.setattr(shingle_profiles, "BLOCK_BYTES", 30_000)
+        monkeypatch.setattr(shingle_profiles, "MAX_FAN_OUT", 3)
     generator = random.Random(7)
     popular, boilerplate, long, chain = (words(generator, size) for size in (80, 40, 30_000, 150))
     bodies = [edited(generator, popular, generator.choice([0, 1, 2, 3, 4])) for _ in range(100)]
@@ -72,3 +75,7 @@ def test_one_id_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert (kept.columns, tuples(kept, "doc_id")) == (docs.columns, [(1,), (1,), (3,), (4,), (5,)])
     assert_carried(kept, docs)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert jaccard_components(docs_of(spark, [])).collect() == []
