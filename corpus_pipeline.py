@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, with the operators of ``tabloop.llm``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
+Every stage reads texts of any length whole; only packing cuts them, into pieces that lose nothing.
 """
 
 import uuid
@@ -23,14 +24,15 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of alike lines, and bring ``n_chars`` up to date.
+    """Keep the first of each group of alike lines, and bring ``n_chars``, if there is one, up to date.
 
     A document that loses all its lines goes. One that was null or blank to begin with stays.
     """
     removed = f"removed_{uuid.uuid4().hex}"
     cleaned = dedup_lines(docs, count_col=removed, drop_emptied=True)
-    n_chars = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).drop(removed)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.expr(f"if({removed} > 0, length(text), n_chars)"))
+    return cleaned.drop(removed)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

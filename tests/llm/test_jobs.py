@@ -1,12 +1,16 @@
 """The jobs on the given tables, with some values blanked and some rows repeated for the tests."""
 
 import math
+import struct
+import zlib
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 from tabloop.catalog import duckdb_sql
 from tabloop.llm import jobs
+from tabloop.llm.tokens import tokenizer_path
 from tests.support import assert_matches_sql, connect, pairwise_auc, pandas_of
 
 AWKWARD = {
@@ -48,11 +52,23 @@ def test_documents_move_only_into_an_appended_shard(spark, awkward_dir):
     assert set(rows.shard) == set(range(40)) and set(rows.grown_shard[rows.grown_shard != rows.shard]) == {40}
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard").slot)
     assert rows.set_index("doc_id").loc[0, ["size", "text_crc32"]].tolist() == [16, 0]
+    for row in rows.merge(connect(awkward_dir).table("documents").df()).dropna(subset="text").itertuples():
+        assert (row.size, row.text_crc32) == (len(row.text.encode()) + 16, zlib.crc32(row.text.encode()))
 
 
-def test_documents_fill_almost_as_few_sequences_as_possible(spark, data_dir):
+def test_documents_fill_almost_as_few_sequences_as_possible(spark, data_dir, duck):
     pieces = pandas_of(jobs.pack_documents(spark, data_dir))
     assert pieces.sequence_id.nunique() <= math.ceil(pieces.length.sum() / 4096) + 1
+    tokenizer = Tokenizer.from_file(tokenizer_path(jobs.TOKENIZER))
+    for row in pieces.merge(duck.table("documents").df()).itertuples():
+        ids = [*tokenizer.encode(row.text, add_special_tokens=False).ids, 1][row.start : row.start + 4096]
+        assert (row.length, row.ids_crc32) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+
+
+def test_no_line_of_the_cleaned_documents_occurs_twice(spark, tiny_dir):
+    cleaned = pandas_of(jobs.dedup_document_lines(spark, tiny_dir))
+    lines = cleaned.text.str.split("\n").explode().str.strip()
+    assert lines[lines != ""].is_unique and cleaned.removed_lines.sum() > 0 and cleaned.doc_id.is_unique
 
 
 def test_languages_of_held_out_documents_are_identified(spark, data_dir, duck):

@@ -60,6 +60,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tables, tmp_p
     assert docs.where("doc_id = 1").count() == 2 and docs.where("doc_id = 208").count() > 1
 
 
+def test_the_whole_run_packs_exactly_the_clean_documents_of_a_bare_table(spark, tables, tmp_path):
+    for name, rows in (tables | {"documents": tables["documents"].select("doc_id", "text")}).items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert packed == set(range(209)) - {*range(0, 201, 5), 202, 204, 205}
+
+
 def test_empty_tables_pass_through_all_stages(spark, tables, tmp_path):
     for name, rows in tables.items():
         rows.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
