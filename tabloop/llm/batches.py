@@ -1,5 +1,7 @@
 """Ways to walk through the Arrow batches of a task in bounded memory."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -15,6 +17,8 @@ from tabloop.functions.columns import quoted
 
 SLICE_BYTES = 2 * 1024 * 1024
 ROW_BYTES = 256
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * 1024 * 1024
 
 
 class Words(NamedTuple):
@@ -52,13 +56,28 @@ def split_words(texts: pa.Array) -> Words:
     return Words(boundaries(is_word)[lists.offsets.to_numpy()], encoded.indices.to_numpy()[is_word], encoded.dictionary)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would sit on its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_texts(
     work: Callable[[pa.Array], pa.Array | Sequence], kind: pa.DataType, text_col: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """A column computed by ``work`` from slices of the texts. It sees neither nulls nor broken UTF-8."""
+    """A column computed by ``work`` from slices of the texts. It sees neither nulls nor broken UTF-8.
+
+    Unless the session has a limit of its own, its Arrow batches are limited to ``BATCH_BYTES`` from here on.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def mapped(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(work(part), kind) for part in text_slices(texts, slice_bytes)])
+        results = pa.concat_arrays([pa.array(work(part), kind) for part in text_slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     return F.arrow_udf(mapped, from_arrow_type(kind))(F.make_valid_utf8(text_of(text_col)))
 

@@ -15,7 +15,7 @@ from tabloop.llm.word_encoder import WordEncoder, encode_text, packed_ids
 
 ID_BYTES = 4
 # The word cache is consulted once per slice, so slices are large.
-SLICE_BYTES = 40 * 1024 * 1024
+SLICE_BYTES = 10 * 1024 * 1024
 
 Encode = Callable[[pa.Array], Iterator[bytes]]
 

@@ -5,13 +5,14 @@ import string
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tabloop.llm.batches import split_words, text_slices
 
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 32 * 1024 * 1024
 END_OF_LATIN = 0x250
 CLOSING_MARKS = ".,:;!?"
 
@@ -30,12 +31,12 @@ class WordEncoder:
 
     Most of a tokenizer's time goes into normalising and splitting. So it is asked once how it spells each
     Latin letter and which closing marks it splits off, and words made of those go straight to its model.
-    The first ``CACHED_WORDS`` words are remembered, which are mostly the common ones.
+    The first words, which are mostly the common ones, are remembered until they fill ``CACHE_BYTES``.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._cache = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         self._spellings = {}
         for letter in filter(str.isalpha, map(chr, range(END_OF_LATIN))):
             own = "".join(self._pieces(letter))
@@ -66,11 +67,17 @@ class WordEncoder:
                 yield encode_text(self.tokenizer, word)
 
     def _cached_ids(self, words: pa.Array) -> pa.Array:
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, pa.array(self._new_ids(coded.dictionary[n_known:]), pa.binary())])
-        self._words, self._ids = coded.dictionary[:CACHED_WORDS], ids[:CACHED_WORDS]
-        return ids.take(coded.indices[n_known:])
+        coded = words.dictionary_encode()
+        # The cache is looked up in the words, not the reverse, so that the hash table is the smaller of the two.
+        places = pc.index_in(self._cache["word"], coded.dictionary)
+        known, known_ids = places.drop_null().to_numpy(), self._cache["ids"].filter(places.is_valid())
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
+        new_words = coded.dictionary.take(unknown)
+        new_ids = pa.array(self._new_ids(new_words), pa.binary())
+        if self._cache.nbytes < CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, pa.table({"word": new_words, "ids": new_ids})])
+        entries = np.append(known, unknown).argsort()
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(entries[coded.indices.to_numpy()])
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(words, f"^{self._plain}[{self._marks}]?$")
