@@ -153,5 +153,6 @@ def stream_drift_monitor(
             versions = members.narrowed(lambda frame: frame.select(*VERSION))
             scores.refresh(versions, samples, lambda _: sampled.table.read())
 
-    pace.run(sample_changes(read_stream(inputs, "captured_rows"), sample_size, seed), folder, refresh, scores.table)
+    changes = sample_changes(read_stream(inputs, "captured_rows"), sample_size, seed)
+    pace.run(changes, folder, refresh, fills=scores.table)
     return scores.read().drop("partner_no")
