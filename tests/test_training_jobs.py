@@ -47,11 +47,13 @@ def test_a_binary_model_stops_by_itself_and_reports_its_test_auc(spark, data_dir
     assert np.argmin(model.trees.curve) + 1 == model.n_trees == len(model.trees.curve) - model.params.patience
 
 
-def test_the_learning_curve_is_lowest_at_the_round_that_scores_the_test_rows(spark, data_dir):
+def test_the_learning_curve_is_lowest_at_the_round_that_scores_the_test_rows(spark, data_dir, duck):
     rows = pandas_of(training.boost_with_patience(spark, data_dir, patience=5))
     curve, test = rows[rows.source == "round"].set_index("row_no"), rows[rows.source == "test"]
     assert list(curve.index[curve.is_best.astype(bool)]) == [curve.loss.idxmin()] == [len(curve) - 5]
     assert test.loss.mean() == pytest.approx(curve.loss.min(), rel=1e-12)
+    [(rate,)] = duck.sql("SELECT avg(label) FROM train_payments WHERE label IN (0, 1)").fetchall()
+    assert curve.loss.min() < -0.8 * (rate * np.log(rate) + (1 - rate) * np.log(1 - rate))
 
 
 def test_the_default_set_is_prepared_again_only_when_its_table_has_changed(spark, tiny_dir, tmp_path, work_dir):
