@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.operators.frames import n_partitions, union_all
-from tabloop.session import shuffle_partitions
+from tabloop.session import overridden, shuffle_partitions
 from tabloop.sources.files import temporary_folder
 
 FAN_IN = 16
 SCHEMA = "block binary"
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 # A row has megabytes, so the writer must look at the size of its buffers after every one.
 _WRITER_OPTIONS = {
+    "parquet.block.size": ROW_GROUP_BYTES,
     "parquet.enable.dictionary": False,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -45,8 +48,11 @@ class BlockTable:
         self.spark = rows.sparkSession
         self._folder = temporary_folder(self.spark, "blocks")
         rows.write.options(**_WRITER_OPTIONS).parquet((self._folder / "rows").path)
-        self._rows = self.spark.read.schema(SCHEMA).parquet((self._folder / "rows").path).persist()
-        self.n_tasks = max(n_partitions(self._rows), 1)
+        # Spark would cut a small table's row groups into splits, of which all but one are empty. Those would
+        # count as tasks in every pass, and take the cores of the teams.
+        with overridden(self.spark, OPEN_COST_SETTING, str(ROW_GROUP_BYTES)):
+            self._rows = self.spark.read.schema(SCHEMA).parquet((self._folder / "rows").path).persist()
+            self.n_tasks = max(n_partitions(self._rows), 1)
         self._scans: dict[int, DataFrame] = {}
 
     def drop(self) -> None:
