@@ -51,10 +51,10 @@ def _bucket_count(n_rows: int) -> int:
     return 2 ** math.ceil(math.log2(max(n_rows / ROWS_PER_BUCKET, MIN_BUCKETS)))
 
 
-def _in_buckets_of(batches: DataFrame, n_buckets: int) -> Column:
-    """A partition filter for some batches. However many they are, it lists no more than the buckets."""
+def _bucket_folders(batches: DataFrame, n_buckets: int) -> set[str]:
+    """The partitions of some batches. However many those are, no more is collected than the buckets."""
     touched = collect_bounded(batches.select(bucket_of(n_buckets)).distinct(), "buckets", n_buckets)
-    return F.expr(f"{BUCKET} in ({', '.join(str(bucket) for [bucket] in touched) or 'null'})")
+    return {f"{BUCKET}={bucket}" for [bucket] in touched}
 
 
 def _arranged(rows: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ class CaptureStore:
     """Rows with ``prob_id``, ``batch_id``, ``captured_version``, ``captured_at`` and ``request_no``.
 
     The table holds one copy of a batch: that with the latest ``captured_at``, then the highest ``request_no``.
-    It is partitioned by a hash of the batch, so a merge reads only the buckets of the arriving ids, and of those
+    It is partitioned by a hash of the batch, so a merge lists and reads only the buckets of its ids, and of those
     rewrites only the files that hold a replaced batch. The buckets are doubled as the store grows. Superseded
     files stay for a grace period, so running readers are not disturbed. A merge also lists the ids that it
     changed, so that streams can follow the store without any replaced row being kept for them.
@@ -93,7 +93,7 @@ class CaptureStore:
     def rows_of(self, batches: Lookup) -> DataFrame:
         """The rows of some batches, read from their buckets alone."""
         revision = self.table.journal.latest()
-        rows = self.table.read(revision).where(_in_buckets_of(batches.frame, self.table.notes(revision)["n_buckets"]))
+        rows = self.table.read(revision, _bucket_folders(batches.frame, self.table.notes(revision)["n_buckets"]))
         return batches.matching(rows.drop(BUCKET), BATCH, prune_by="batch_id")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ class CaptureStore:
         n_rows = before.get("n_rows", 0) + growth
         n_buckets = before.get("n_buckets", _bucket_count(n_rows))
         replaced = winners.narrowed(lambda frame: frame.where("replaces").select(*BATCH))
-        within = _in_buckets_of(replaced.frame, n_buckets) if before else "false"
+        within = _bucket_folders(replaced.frame, n_buckets) if before else set()
         notes = before | notes | {"changes": name, "n_rows": n_rows, "n_buckets": n_buckets}
         self.table.swap(replaced, rows.withColumn(BUCKET, bucket_of(n_buckets)), [BUCKET], within, _arranged, **notes)
         if _bucket_count(n_rows) > 2 * n_buckets:

@@ -2,10 +2,10 @@
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,18 +85,18 @@ class Table:
         stale: Lookup,
         fresh: DataFrame,
         partition_by: Sequence[str] = (),
-        within: Column | str = "true",
+        within: Container[str] | None = None,
         arrange: Callable[[DataFrame], DataFrame] | None = None,
         **notes,
     ) -> None:
         """Put ``fresh`` in place of the rows whose keys are in ``stale``, rewriting only the files that hold any.
 
-        Only the partitions ``within`` a condition are searched, and the last column of ``stale`` is used to skip
+        The search stays ``within`` some partitions, as for ``read``, and uses the last column of ``stale`` to skip
         files. ``arrange`` lays out the rows that are written.
         """
         keys, files = stale.frame.columns, []
         if self.exists():
-            stored = self._scan().where(within)
+            stored = self._scan(within=within)
             holding = stale.matching(stored, keys, prune_by=keys[-1]).select(_FILE).distinct()
             files = [name for [name] in collect_bounded(holding, "files to rewrite")]
         if files:
@@ -148,19 +148,25 @@ class Table:
                 (self.folder / unquote(name)).remove()
             del waiting[name]
 
-    def _scan(self, revision: int | None = None, newest: int = 0) -> DataFrame:
+    def _scan(self, revision: int | None = None, newest: int = 0, within: Container[str] | None = None) -> DataFrame:
         """The rows of all parts, or of the ``newest`` few, each with its ``_FILE`` as a path within the table."""
         entry = self.journal.read(revision)
         schema = T.StructType.fromJson(entry["schema"])
         reader = self.folder.spark.read.format(self.file_format).schema(schema)
-        rows = reader.load([(self.folder / part).path for part in entry["parts"][-newest:]], basePath=self.folder.path)
+        folders = [self.folder / part for part in entry["parts"][-newest:]]
+        if within is not None:
+            folders = [part / name for part in folders for name in part.children() if name in within]
+        rows = reader.load([folder.path for folder in folders], basePath=self.folder.path)
         file = f"concat('{WRITE_ID}=', substring_index(_metadata.file_path, '/{WRITE_ID}=', -1)) as {_FILE}"
         rows = rows.selectExpr(*map(quoted, schema.names), file)
         return rows.where(~F.col(_FILE).isin(entry["dropped"])) if entry.get("dropped") else rows
 
-    def read(self, revision: int | None = None) -> DataFrame:
-        """The current content, until the next write, or that of a pinned revision."""
-        return self._scan(revision).drop(_FILE)
+    def read(self, revision: int | None = None, within: Container[str] | None = None) -> DataFrame:
+        """The current content, until the next write, or that of a pinned revision.
+
+        ``within`` names partition folders, such as 'day=3'. Unlike a filter, it spares listing the others' files.
+        """
+        return self._scan(revision, within=within).drop(_FILE)
 
 
 class Workspace:

@@ -5,6 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tabloop.domain import BATCH
+from tabloop.operators.joins import Lookup
 from tabloop.plans import capture
 from tabloop.sources import capture_store
 from tabloop.sources.capture_store import BUCKET, GRACE_SETTING, MIN_BUCKETS, CaptureStore, bucket_of
@@ -44,6 +46,25 @@ def test_a_large_merge_reads_and_rewrites_only_the_buckets_of_its_ids(spark, wor
     assert tuples(store.read(), *expected.columns) == tuples(expected)
 
 
+def test_a_merge_lists_only_the_files_of_its_buckets(spark, work_dir):
+    store = store_in(spark, work_dir)
+    store.merge(batches(spark, 2_000, 1))
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    store.merge(batches(spark, 1, 2))
+    assert 0 < listed.getCount() - before < MIN_BUCKETS / 4
+    assert tuples(store.read().groupBy("request_no").count()) == [(1, 3_998), (2, 2)]
+
+
+def test_a_bucket_that_was_never_written_is_empty(spark, work_dir):
+    store, first = store_in(spark, work_dir), batches(spark, 200, 1).where(bucket_of(MIN_BUCKETS) == 3)
+    second = batches(spark, 200, 2).where(bucket_of(MIN_BUCKETS) == 30)
+    store.merge(first)
+    assert store.rows_of(Lookup.of(second.select(*BATCH).distinct())).collect() == []
+    store.merge(second)
+    assert second.count() and tuples(store.read(), *first.columns) == tuples(first.union(second))
+
+
 def test_the_buckets_multiply_as_the_store_grows(spark, work_dir, monkeypatch):
     monkeypatch.setattr(capture_store, "MIN_BUCKETS", 2)
     monkeypatch.setattr(capture_store, "ROWS_PER_BUCKET", 50)
