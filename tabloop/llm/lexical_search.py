@@ -5,6 +5,7 @@ longer than a segment, however common its term. A search keeps the lists of the
 weighs them by statistics of the whole index, and runs ``interval_search`` on each segment and block of queries.
 """
 
+import secrets
 import string
 from collections.abc import Iterator
 from itertools import count, pairwise
@@ -83,13 +84,16 @@ def build_index(
     Terms are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased. The row of
     the empty term lists all of a segment's ``doc_ids``, and their lengths as its counts. Store the index to search
     it more than once, and always if ``docs`` comes out of a shuffle, as segments follow the order of the rows.
+    Every call numbers its segments from a random start, and a segment holds no statistics of the others. So an
+    index grows by appending, or uniting it with, the index of the new documents.
 
     A null or empty text has no terms, and one of any length is indexed whole. Every row is a document, also with
     a null or repeated id. Other columns are ignored, and no rows give no rows.
     """
+    first_number = secrets.randbits(62)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << PLACE_BITS)
+        numbers = count(first_number + (TaskContext.get().partitionId() << PLACE_BITS))
         for batch in filter(len, batches):
             doc_ids = batch["doc_id"]
             for texts in text_slices(batch["text"], segment_bytes):

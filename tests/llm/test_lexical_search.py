@@ -79,6 +79,17 @@ def test_a_stored_index_gives_what_scoring_every_document_gives(spark, request,
     assert tuples(found) == list(ranked_by_scoring_everything(docs, items, 7))
 
 
+def test_an_index_that_grew_by_appending_ranks_as_one_of_all_documents(spark, tmp_path):
+    generator, folder = random.Random(23), str(tmp_path / "index")
+    vocabulary = words(generator, 60)
+    docs = [(n, " ".join(generator.choices(vocabulary, k=1 + n // 4))) for n in range(200)]
+    items = [(n, " ".join(generator.sample(vocabulary, 3))) for n in range(8)]
+    for delivery in (docs[:120], docs[120:], docs[120:]):
+        build_index(frame(spark, delivery, DOCS)).write.mode("append").parquet(folder)
+    found = search(spark.read.parquet(folder), frame(spark, items, ITEMS), 5)
+    assert tuples(found) == list(ranked_by_scoring_everything(docs + docs[120:], items, 5))
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = [*enumerate(ODD_TEXTS), (None, "X y"), (20, "x-Y"), (20, "x-Y"), (21, "É é")]
     items = [(None, "x x y"), *enumerate(ODD_TEXTS), (30, "É"), (31, "unheard")]
