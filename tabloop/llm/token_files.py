@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,9 @@ class TokenFiles:
         columns = ["doc_id", "start + first as start", "stop - first as n_tokens", "ids"]
         return starts.join(rows, ["shard"], "inner").selectExpr(*columns, *{"metadata"} & set(rows.columns))
 
+    def _opened(self, shards: list[Row]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.folder}/shards/{shard.file}" for shard in shards))
+
     def documents(self) -> DataFrame:
         """``doc_id``, ``start`` among all tokens, ``n_tokens``, ``ids`` and any ``metadata``.
 
@@ -82,14 +85,23 @@ class TokenFiles:
         """
         return self._placed(self.spark.read.parquet(f"{self.folder}/shards"))
 
+    def id_range(self, lowest: int | str, highest: int | str) -> DataFrame:
+        """The ``documents`` with ids from ``lowest`` to ``highest``, both included.
+
+        A filter would read the footer of every shard; here the manifest tells which ones to open.
+        """
+        touched = self.manifest.where((F.col("min_doc_id") <= highest) & (F.col("max_doc_id") >= lowest))
+        if not (shards := collect_bounded(touched, "shards in one range")):
+            return self.documents().limit(0)
+        return self._placed(self._opened(shards).where(F.col("doc_id").between(lowest, highest)))
+
     def token_range(self, start: int, stop: int) -> DataFrame:
         """``documents`` cut down to the tokens from ``start`` up to ``stop``. Other shards are not opened."""
         touched = self.manifest.where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
         shards = sorted(collect_bounded(touched, "shards in one range"), key=lambda shard: shard.start)
         if not shards:
             return self.documents().limit(0)
-        rows = self.spark.read.parquet(*(f"{self.folder}/shards/{shard.file}" for shard in shards))
-        rows = rows.where(f"shard > {shards[0].shard} or stop > {start - shards[0].start}L")
+        rows = self._opened(shards).where(f"shard > {shards[0].shard} or stop > {start - shards[0].start}L")
         rows = rows.where(f"shard < {shards[-1].shard} or first < {stop - shards[-1].start}L")
         low, high = F.expr(f"greatest(start, {start})"), F.expr(f"least(start + n_tokens, {stop})")
         ids = F.slice("ids", (low - F.col("start") + 1).cast("int"), (high - low).cast("int"))

@@ -70,6 +70,15 @@ def test_any_range_of_tokens_can_be_read(written):
         assert all(stream[at : at + len(own)] == own for at, own in pieces)
 
 
+def test_a_range_of_ids_opens_only_its_shards(written):
+    files, ids, _, paths = written
+    starts = list(accumulate(map(len, ids), initial=0))
+    for lowest, highest in [(333, 333), (-5, 2), (400, 700), (9, 8), (5_000, 6_000)]:
+        expected = [(n, starts[n], own) for n, own in enumerate(ids) if lowest <= n <= highest]
+        assert tuples(files.id_range(lowest, highest), "doc_id", "start", "ids") == expected
+    assert sum("/shards/" in name for name in files.id_range(333, 333).inputFiles()) == 1 < len(paths)
+
+
 def test_selective_reads_touch_only_their_pages_and_columns(written):
     files = written[0]
     assert rows_scanned(files.documents().where("doc_id = 333")) <= SMALL["page_rows"]
