@@ -1,5 +1,6 @@
 """The three languages here are made up, and differ only in the order of their letters."""
 
+import math
 import random
 
 import numpy as np
@@ -34,6 +35,29 @@ def model(spark, labelled, tmp_path_factory):
     return LanguageModel.load(spark, path)
 
 
+def probabilities_by_plain_loops(weights, window):
+    embedding, filters, filter_bias, output, output_bias = (array.tolist() for array in weights)
+    pooled = []
+    for number, bias in enumerate(filter_bias):
+        width, responses = byte_cnn.WIDTHS[number // byte_cnn.FILTERS_PER_WIDTH], []
+        for start in range(len(window)):
+            seen = [value for byte in window[start : start + width] for value in embedding[byte]]
+            responses.append(sum(value * taps[number] for value, taps in zip(seen, filters)))
+        pooled.append(max(max(responses) + bias, 0))
+    odds = [math.exp(bias + sum(x * row[n] for x, row in zip(pooled, output))) for n, bias in enumerate(output_bias)]
+    return [own / sum(odds) for own in odds]
+
+
+@pytest.mark.parametrize("length", [1, 4, 20])
+def test_the_forward_pass_equals_plain_loops(length):
+    generator = np.random.default_rng(length)
+    weights = byte_cnn.train(generator.integers(256, size=(60, 20)), np.arange(60) % 3, 3, n_steps=5, seed=0)
+    windows = generator.integers(256, size=(2 * byte_cnn.CACHED_WINDOWS + 3, length))
+    windows[::3, length // 2 :] = byte_cnn.PADDING
+    expected = [probabilities_by_plain_loops(weights, window) for window in windows.tolist()]
+    assert byte_cnn.predict(weights, windows) == pytest.approx(np.array(expected), abs=1e-5)
+
+
 def test_the_gradient_matches_finite_differences():
     generator = np.random.default_rng(0)
     weights = byte_cnn.Weights(*(array.astype(float) for array in byte_cnn.initial_weights(3, generator)))
