@@ -1,29 +1,37 @@
 """Near-duplicate embeddings by int8 tile products, with exact results.
 
-Equal vectors go as one. The distinct ones are quantised and dealt into blocks, and each two blocks form
-a tile. A first pass multiplies the tile's codes and keeps only the vectors that may have a partner there.
+Equal vectors go as one. The distinct ones are quantised and dealt into blocks by their nearest pivot, and each
+two blocks form a tile. A vector goes only to the tiles in which an exact bound on angles allows it a partner.
+A first pass multiplies the tile's codes and keeps only the vectors that may have a partner there.
 Just those are fetched in full precision, and just their possible pairs are recomputed. A tile answers
 with a count and a link per vector, so not even a huge group of near copies is ever listed pair by pair.
 
-Nothing is missed, at the price of products that grow with the square of the number of distinct vectors.
-For billions of them, cluster first and pass the cluster as ``within``.
+Nothing is missed. The price is work that grows with the square of each cluster that the bound cannot divide, and
+vectors that are spread evenly are one such cluster. For billions of those, pass a coarse group as ``within``.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.functions.columns import quoted
 from tabloop.llm.cells import TILE, with_component
 from tabloop.llm.quantised import STRIP_PRODUCTS, Quantised, possible_pairs, unit_vectors
+from tabloop.llm.sphere_regions import MAX_PIVOTS, Routes, choose_pivots, locate
 from tabloop.operators.components import find_roots
-from tabloop.operators.frames import checkpoint_as_table, scratch_tables
+from tabloop.operators.frames import Keep, checkpoint_as_table, scratch_tables
 from tabloop.operators.joins import Lookup, with_group_values
 from tabloop.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
+_CODED = "cell long, node long, region long, angle double, codes binary, scale double, error double"
+
 
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -34,10 +42,19 @@ def _units(rows: pa.Table) -> np.ndarray:
     return unit_vectors(rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1))
 
 
-def _quantise(block: pa.Table) -> pa.Table:
-    codes, scales, errors = Quantised.of(_units(block))
-    columns = {name: block[name] for name in ("cell", "block", "n_blocks", "node")}
-    return pa.table(columns | {"codes": [row.tobytes() for row in codes], "scale": scales, "error": errors})
+def _quantise(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The codes and regions of the vectors, in strips of one dimension and bounded size."""
+    for batch in batches:
+        dimensions = pc.list_value_length(batch["vector"]).to_numpy()
+        for dimension in np.unique(dimensions):
+            alike, height = batch.filter(dimensions == dimension), max(STRIP_PRODUCTS // dimension, 1)
+            for strip in (alike.slice(top, height) for top in range(0, len(alike), height)):
+                units = _units(pa.table(strip))
+                (codes, scales, errors), (regions, angles) = Quantised.of(units), locate(units, pivots)
+                yield pa.record_batch(
+                    {"cell": strip["cell"], "node": strip["node"], "region": regions, "angle": angles}
+                    | {"codes": [row.tobytes() for row in codes], "scale": scales, "error": errors}
+                )
 
 
 def _tile_pairs(tile: pa.Table, vectors: Quantised, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,20 +102,20 @@ def _recompute(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"src": nodes, "dst": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _links(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _tiles(vectors: DataFrame, threshold: float, block_rows: int, max_pivots: int, keep: Keep) -> DataFrame:
+    """Each vector's codes in every tile where it may have a partner."""
+    pivots = choose_pivots(vectors, max_pivots)
+    coded = vectors.select("cell", "node", "vector").mapInArrow(lambda batches: _quantise(batches, pivots), _CODED)
+    routes = Routes(keep(coded), pivots, threshold, block_rows)
+    log.info("%d pivots spare %.1f%% of the copies of vectors in tiles", len(pivots), 100 * routes.pruned_share())
+    return routes.tiles()
+
+
+def _links(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Per tile and linked node ``src``: its ``n_links`` to rows there, and a node ``dst`` of its component."""
     n_tasks = shuffle_partitions(vectors.sparkSession)
-    sized = with_group_values(vectors, ["cell"], F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    blocks = sized.selectExpr("cell", "pmod(xxhash64(node), n_blocks) as block", "n_blocks", "node", "vector")
-    coded = blocks.groupBy("cell", "block").applyInArrow(
-        _quantise, "cell long, block long, n_blocks long, node long, codes binary, scale double, error double"
-    )
-    tiles = coded.selectExpr("*", "explode(sequence(0, n_blocks - 1)) as other").withColumns(
-        {"tile_row": F.least("block", "other"), "tile_column": F.greatest("block", "other")}
-    )
     suspects = (
-        tiles.drop("other", "n_blocks")
-        .repartition(n_tasks, *TILE)
+        tiles.repartition(n_tasks, *TILE)
         .groupBy(*TILE)
         .applyInArrow(
             lambda tile: _screen(tile, threshold), "cell long, tile_row long, tile_column long, block long, node long"
@@ -119,19 +136,21 @@ def dedup_embeddings(
     vector_col: str = "embedding",
     within: Sequence[str] = (),
     block_rows: int = 8192,
+    max_pivots: int = MAX_PIVOTS,
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
     Two rows link if their cosine in double precision is ``threshold`` or more; equal vectors always do.
     Only rows of the same dimension that agree in the ``within`` columns are compared. ``block_rows`` bounds
-    the memory of a task and never changes the result.
+    the memory of a task, and ``max_pivots`` the clusters that can be told apart and the sample that finds them.
+    Neither changes the result. The share of the work that the pivots save is logged.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Every
     row counts, also with a repeated or null id, and is kept if its id is that of its component; a component
     whose ids are all null has a null id. Other columns are ignored, and no rows give no rows.
     """
-    if not -1 <= threshold <= 1 or block_rows < 1:
-        raise ValueError("the threshold must be a cosine, and a block must hold a vector")
+    if not -1 <= threshold <= 1 or min(block_rows, max_pivots) < 1:
+        raise ValueError("the threshold must be a cosine, a block must hold a vector, and there must be a pivot")
     vector = F.col(quoted(vector_col))
     scope = [part for name in within for part in (F.col(quoted(name)), F.col(quoted(name)).isNull())]
     rows = rows.select(
@@ -144,7 +163,7 @@ def dedup_embeddings(
         vectors = groups.agg(F.first("vector"), F.count("*"), F.min("vec_id"))
         vectors = vectors.toDF("cell", "content", "vector", "copies", "first").sortWithinPartitions("cell", "content")
         vectors = keep(vectors.withColumn("node", F.monotonically_increasing_id()))
-        links = keep(_links(vectors, threshold, block_rows))
+        links = keep(_links(_tiles(vectors, threshold, block_rows, max_pivots, keep), vectors, threshold))
 
         nodes = with_component(vectors.select("node", "content", "copies", "first"), find_roots(links))
         degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_others"))

@@ -5,6 +5,7 @@ import pytest
 
 from tabloop.llm.embedding_dedup import dedup_embeddings
 from tabloop.llm.quantised import Quantised, possible_pairs, unit_vectors
+from tabloop.llm.sphere_regions import locate, may_link
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -41,6 +42,34 @@ def test_links_and_components_equal_those_of_all_pairs(spark, request, block_row
     assert tuples(found) == [(n, linked[n].sum() - 1, first, n == first) for n, first in firsts.items()]
 
 
+@pytest.mark.parametrize(("dimension", "threshold"), [(2, 0.999), (2, -0.5), (3, 0.9), (5, 0.7)])
+def test_regions_that_are_ruled_out_hold_no_link(dimension, threshold):
+    generator = np.random.default_rng(dimension)
+    units, pivots = (unit_vectors(generator.normal(size=(count, dimension))) for count in (2_000, 25))
+    regions, angles = locate(units, pivots)
+    numbers, region = np.unique(regions, return_inverse=True)
+    inner, outer = (np.array([pick(angles[regions == number]) for number in numbers]) for pick in (np.min, np.max))
+    gaps = np.arccos((pivots[numbers % 25] @ pivots[numbers % 25].T).clip(-1, 1))
+    allowed = np.array([may_link(own, gaps[own], inner, outer, threshold) for own in range(len(numbers))])
+    left, right = np.nonzero(units @ units.T >= threshold)
+    assert allowed[region[left], region[right]].all() and not allowed.all()
+
+
+@pytest.mark.parametrize(("dimension", "spread"), [(3, 0.5), (32, 0.33)])
+def test_most_tiles_are_skipped_and_no_link_is_lost(spark, caplog, dimension, spread):
+    """Thirty clusters, which overlap in three dimensions, and some stray vectors."""
+    generator = np.random.default_rng(dimension)
+    centres = generator.normal(size=(30, dimension))[generator.integers(30, size=1_500)]
+    vectors = np.vstack([generator.normal(centres, spread), generator.normal(size=(60, dimension))])
+    linked = unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.9
+    firsts = smallest_reachable(range(len(vectors)), lambda a, b: linked[a, b])
+    with caplog.at_level("INFO", "tabloop.llm.embedding_dedup"):
+        found = dedup_embeddings(frame(spark, list(enumerate(vectors.tolist())), VECTORS), block_rows=30)
+    assert tuples(found) == [(n, linked[n].sum() - 1, first, n == first) for n, first in firsts.items()]
+    [(_, percent_spared)] = [record.args for record in caplog.records if "pivots" in record.msg]
+    assert percent_spared > 60
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_count(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     usable = [(None, [1.0, 0.0]), (21, [1e300, 0.0]), (21, [1e300, 0.0]), (22, [1e-300, 0.0]), (23, [1.0, 0.0, 0.0])]
