@@ -6,7 +6,7 @@
 3. A distributed union-find joins the links. Where a cell still spans several components, its outsiders
    are compared with all its members, in tiles. So no link within a cell that matters is missed. A variant
    that is like a pivot costs one comparison, and only an outsider costs one per member. Lines that merely
-   share a template would all be outsiders; an exact bound rules them out first.
+   share a template would all be outsiders; they meet by their rarest shingles instead (``line_crowds``).
 4. The first line of each component stays.
 
 Lines and shingles are identified by 64-bit hashes; among 10^11 lines, one in 10^8 is taken for another.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tabloop.functions.columns import quoted
 from tabloop.llm.cells import TILE, tile_sides, unsettled_members, with_component
+from tabloop.llm.line_crowds import crowded_members, thin_crowds
 from tabloop.llm.line_similarity import LineSimilarity
-from tabloop.llm.thresholds import exact_threshold
 from tabloop.operators.components import find_roots
 from tabloop.operators.frames import Keep, checkpoint_as_table, scratch_tables
 from tabloop.operators.joins import Lookup, with_group_values
@@ -76,56 +76,65 @@ def _links(a: DataFrame, b: DataFrame, is_open: str, texts: DataFrame, similarit
     return with_sets(a).alias("a").join(with_sets(b).alias("b"), F.expr(is_link)).selectExpr("a.node src", "b.node dst")
 
 
-def _pivot_links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
-    """Each pivot against the members that may be like it, in as many tiles as those need."""
-    pivots = members.where("rank = pivot").selectExpr("pivot", "node as src", "bands as src_bands").distinct()
-    pairs = Lookup.of(pivots).join(members, ["pivot"], "inner").where("node != src")
-    pairs = keep(pairs.where(similarity.may_be_alike("bands", "src_bands")).select("src", "node", "weight").distinct())
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    """The links among some pairs: each ``src`` against its ``node``s, in as many tiles as their ``weight`` needs."""
+    pairs = keep(pairs.select("src", "node", "weight").distinct())
+    if pairs.isEmpty():
+        return pairs.selectExpr("src", "node as dst")
     pairs = with_group_values(pairs, ["src"], F.ceil(F.sum("weight") / TILE_CHARS).alias("n_tiles"))
     pairs = pairs.withColumn("tile", F.expr("xxhash64(src, pmod(node, n_tiles))"))
     sources = pairs.selectExpr("tile", "src as node").distinct()
     return _links(pairs.select("tile", "node"), sources, "true", texts, similarity)
 
 
+def _pivot_links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    """Each pivot against the members that may be like it."""
+    pivots = members.where("rank = pivot").selectExpr("pivot", "node as src", "bands as src_bands").distinct()
+    pairs = Lookup.of(pivots).join(members, ["pivot"], "inner").where("node != src")
+    return _verified(pairs.where(similarity.may_be_alike("bands", "src_bands")), texts, similarity, keep)
+
+
+def _with_partners(a: DataFrame, b: DataFrame, is_open: str, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The rows of each side that meet a condition with some row of the other in their ``tile``."""
+    has_partner = F.expr(f"a.tile = b.tile and {is_open}")
+    a = keep(a.alias("a").join(b.alias("b"), has_partner, "left_semi"))
+    return a, b.alias("b").join(a.alias("a"), has_partner, "left_semi")
+
+
 def _outsider_links(unsettled: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
     """The links across components. A pair is tested only in the first of the cells that it shares."""
     columns = F.xxhash64(*TILE).alias("tile"), "cell", "node", "component", "is_outsider", "bands"
-    a, b = (side.select(*columns).alias(name) for name, side in zip("ab", tile_sides(unsettled)))
+    a, b = (side.select(*columns) for side in tile_sides(unsettled))
     agreeing = " ".join(f"when a.bands[{n}] = b.bands[{n}] then {n}" for n in range(similarity.n_bands))
     is_open = f"""a.component != b.component and (not b.is_outsider or a.node < b.node)
-        and a.bands[case {agreeing} end] = a.cell and {similarity.may_be_alike("a.bands", "b.bands")}"""
-    # Most lines are in a cell by chance. Only those whose signature is like another's there are shingled.
-    has_partner = F.expr(f"a.tile = b.tile and {is_open}")
-    a = keep(a.join(b, has_partner, "left_semi")).alias("a")
-    return _links(a, b.join(a, has_partner, "left_semi"), is_open, texts, similarity)
-
-
-def _without_loners(unsettled: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
-    """Take out of crowded cells the lines that have too many shingles of their own to be like any other there.
-
-    A line shares at most its other shingles, and its union with a partner also holds the partner's own ones.
-    """
-    crowds = unsettled.where(f"is_outsider and n_members > {CROWD}").groupBy("cell").count().where(f"count > {CROWD}")
-    if crowds.isEmpty():
-        return unsettled
-    crowded = keep(Lookup.of(crowds).join(unsettled.select("cell", "node"), ["cell"], "left_semi"))
-    lines = texts.join(crowded, "node", "left_semi").repartition(shuffle_partitions(texts.sparkSession), "node")
-    shingles = similarity.shingle_sets(lines).selectExpr("node", "size(shingles) size", "explode(shingles) shingle")
-    owners = shingles.groupBy("shingle").agg(*map(F.expr, ["count(*) n", "min(node) node", "min(size) size"]))
-    own = keep(owners.where("n = 1").groupBy("node", "size").agg(F.count("*").alias("n_own")))
-    sized = with_group_values(crowded.join(own, "node", "left"), ["cell"], F.expr("min(nvl(n_own, 0)) as least_own"))
-    share, whole = exact_threshold(similarity.threshold)
-    loners = sized.where(f"{whole}L * (size - n_own) < {share}L * (size + least_own)")
-    others = unsettled.join(loners, ["cell", "node"], "left_anti").drop("n_rows", "n_columns", "is_outsider")
-    return keep(unsettled_members(keep(others), TILE_CHARS))
+        and a.bands[case {agreeing} end] = a.cell"""
+    # Most lines are in a cell by chance. Only those whose signature is like another's there are outlined, once
+    # each, and only those whose outline is too are shingled for every tile.
+    a, b = _with_partners(a, b, f"{is_open} and {similarity.may_be_alike('a.bands', 'b.bands')}", keep)
+    if a.isEmpty():
+        return a.selectExpr("node as src", "node as dst")
+    b = keep(b)
+    outlines = keep(similarity.outlines(texts.join(a.union(b), "node", "left_semi")))
+    is_open += f" and {similarity.can_be_alike('a.outline', 'b.outline')}"
+    a, b = (side.join(outlines, "node").repartition(shuffle_partitions(side.sparkSession), "tile") for side in (a, b))
+    return _links(*_with_partners(a, b, is_open, keep), is_open, texts, similarity)
+
+
+def _further_links(unsettled: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
+    """The links that pivots left open: by rare shingles where that thins out a crowd, and otherwise in the cells."""
+    if (crowded := crowded_members(unsettled, CROWD)) is None:
+        return _outsider_links(unsettled, texts, similarity, keep)
+    leaving, pairs = thin_crowds(keep(crowded), texts, similarity, keep)
+    others = unsettled.join(leaving, ["cell", "node"], "left_anti").drop("n_rows", "n_columns", "is_outsider")
+    others = keep(unsettled_members(keep(others), TILE_CHARS))
+    return _outsider_links(others, texts, similarity, keep).union(_verified(pairs, texts, similarity, keep))
 
 
 def _line_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
     roots = find_roots(_pivot_links(members, texts, similarity, keep))
     # The pivot has met every member already.
     others = with_component(members.where("rank != pivot and n_members > 2"), roots)
-    unsettled = _without_loners(keep(unsettled_members(others, TILE_CHARS)), texts, similarity, keep)
-    further = keep(_outsider_links(unsettled, texts, similarity, keep))
+    further = keep(_further_links(keep(unsettled_members(others, TILE_CHARS)), texts, similarity, keep))
     return roots if further.isEmpty() else find_roots(further.union(roots))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.llm.thresholds import exact_threshold
+from tabloop.session import shuffle_partitions
 
 # Spark interprets lambdas over arrays but compiles plain columns, so shingles are hashed as this many
 # columns of exploded rows. Many more would make a method too long for the JVM to compile.
@@ -16,6 +17,8 @@ SHINGLES_PER_ROW = 32
 # In units of one width, cutting a shingle out of a line takes constant time; in UTF-8 it does not.
 UNIT_ENCODING, UNIT_BYTES = "UTF-16LE", 2
 SCREENING_LOSS = 0.001
+# With 1,024 bits an outline tells lines of up to about 2,000 characters apart. Longer ones get the exact test.
+OUTLINE_WORDS = 16
 
 _HASHES = [f"h{n}" for n in range(SHINGLES_PER_ROW)]
 
@@ -95,6 +98,25 @@ class LineSimilarity:
         shingles = F.array_distinct(F.flatten(F.collect_list("block"))).alias("shingles")
         return blocks.groupBy(*lines.drop("line").columns).agg(shingles)
 
+    def shingle_rows(self, lines: DataFrame) -> DataFrame:
+        """A row for each distinct ``shingle`` of each ``node``'s ``line``, with their number as ``size``."""
+        sets = self.shingle_sets(lines.repartition(shuffle_partitions(lines.sparkSession), "node"))
+        return sets.withColumn("size", F.size("shingles")).selectExpr("node", "size", "explode(shingles) as shingle")
+
+    def outlines(self, lines: DataFrame) -> DataFrame:
+        """Each ``node``'s ``outline``: the ``size`` of its set, and words in which every shingle flips one bit."""
+        flips = self.shingle_rows(lines).selectExpr(
+            "node", f"pmod(shiftright(shingle, 6), {OUTLINE_WORDS}) as word", "shiftleft(1L, int(shingle & 63)) as bit"
+        )
+        words = ", ".join(f"bit_xor(if(word = {n}, bit, 0)) as w{n}" for n in range(OUTLINE_WORDS))
+        return flips.groupBy("node").agg(F.expr(f"struct(count(*) as size, {words}) as outline"))
+
+    def can_be_alike(self, left: str, right: str) -> str:
+        """SQL that compares two outlines, and fails no alike pair: a bit that differs needs a shingle that does."""
+        share, whole = exact_threshold(self.threshold)
+        differing = " + ".join(f"bit_count({left}.w{n} ^ {right}.w{n})" for n in range(OUTLINE_WORDS))
+        return f"{whole + share}L * ({differing}) <= {whole - share}L * ({left}.size + {right}.size)"
+
     def are_alike(self, left: str, right: str) -> str:
         """SQL for the exact test of two sets of shingles, in integers."""
         share, whole = exact_threshold(self.threshold)

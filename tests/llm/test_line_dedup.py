@@ -1,10 +1,13 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from tabloop.llm import line_dedup
+from tabloop.llm.line_crowds import thin_crowds
 from tabloop.llm.line_dedup import dedup_lines
 from tabloop.llm.line_similarity import LineSimilarity
+from tabloop.operators.frames import checkpoint_as_table
 from tests.llm.corpus import (
     DOCS,
     assert_carried,
@@ -60,6 +63,43 @@ def test_lines_that_only_share_a_template_are_not_compared_in_pairs(spark, monke
     assert tuples(cleaned.where("removed_lines > 0"), "doc_id") == [(4_000,)] and n_compared[0] < 4_000
 
 
+def templated_lines(seed, count):
+    """Lines with one beginning and few different words after it, and all pairs of them with a Jaccard of 0.8."""
+    generator = random.Random(seed)
+    template, vocabulary = words(generator, 15), words(generator, 6)
+    lines = {" ".join(template + generator.choices(vocabulary, k=generator.randint(0, 12))) for _ in range(count)}
+    lines = [*sorted(lines), "abcdefghijklmnopq", "abcdefghijklmno", "x"]
+    sets = [shingles(line, 8) for line in lines]
+    return lines, {(a, b) for a, b in combinations(range(len(lines)), 2) if jaccard(sets[a], sets[b]) >= 0.8}
+
+
+def test_a_line_that_leaves_a_crowd_is_paired_with_all_that_are_like_it(spark):
+    lines, alike = templated_lines(8, 400)
+    texts = docs_of(spark, lines).toDF("node", "line")
+    crowded = texts.selectExpr("0 as cell", "node", "node as component", "400 as meetings")
+    leaving, pairs = thin_crowds(crowded, texts, LineSimilarity(), checkpoint_as_table)
+    left = {node for [node] in tuples(leaving, "node")}
+    paired = {tuple(sorted(pair)) for pair in tuples(pairs, "src", "node")}
+    assert {len(left.intersection(pair)) for pair in alike} == {0, 1, 2}
+    assert {pair for pair in alike if left.intersection(pair)} <= paired
+    assert len(paired - alike) < len(lines) ** 2 / 100
+
+
+def test_outlines_pass_every_alike_pair_and_few_others(spark):
+    (lines, alike), similarity = templated_lines(9, 200), LineSimilarity()
+    outlines = checkpoint_as_table(similarity.outlines(docs_of(spark, lines).toDF("node", "line")))
+    pairs = outlines.toDF("a", "first").join(outlines.toDF("b", "second")).where("a < b")
+    passed = set(tuples(pairs.where(similarity.can_be_alike("first", "second")), "a", "b"))
+    assert alike <= passed and len(passed) < 1.25 * len(alike)
+
+
+def test_templates_with_a_repetitive_variable_part_give_the_result_of_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 10)
+    lines, _ = templated_lines(10, 300)
+    cleaned = dedup_lines(docs_of(spark, lines), LineSimilarity(n_bands=10, band_rows=1))
+    assert [text for _, text, _ in tuples(cleaned)] == without_repeats(lines)
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(docs_of(spark, [])).collect() == []
 
