@@ -8,6 +8,7 @@ only the k centres are collected.
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -47,9 +48,14 @@ class Centres:
     def _points(self, numbers: pa.Array, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return as_matrix(numbers, self.means.shape[1]), as_matrix(hashes, self.modes.shape[1])
 
-    def _nearest_in_block(self, numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Unscaled features span too many digits to trust a matrix product with close calls.
+    def _blocks(self, numbers: pa.Array, hashes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        n_blocks = len(numbers) * len(self.means) // DISTANCES_PER_BLOCK + 1
+        return zip(*(np.array_split(matrix, n_blocks) for matrix in self._points(numbers, hashes)))
+
+    def _search(self, numbers: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's nearest centre, a ceiling on that distance, and a floor on its distance to every centre.
 
+        Unscaled features span too many digits to trust a matrix product with close calls.
         It settles the rows with one clear winner, and the others are summed column by column.
         """
         penalties = np.zeros((len(numbers), len(self.means)))
@@ -57,21 +63,37 @@ class Centres:
             penalties += self.gamma * (values[:, None] != modes)
         terms = penalties + (numbers**2).sum(axis=1)[:, None] + (self.means**2).sum(axis=1)
         rough, error = terms - numbers @ (2 * self.means.T), ROUNDING * terms
-        is_beaten = rough - error > (rough + error).min(axis=1)[:, None]
+        ceiling, floors = (rough + error).min(axis=1), rough - error
+        is_beaten = floors > ceiling[:, None]
         nearest, is_close = rough.argmin(axis=1), (~is_beaten).sum(axis=1) > 1
         if is_close.any():
             exact = penalties[is_close]
             for values, means in zip(numbers[is_close].T, self.means.T):
                 exact += (values[:, None] - means) ** 2
             nearest[is_close] = exact.argmin(axis=1)
-        return nearest
+        return nearest, ceiling, floors
 
     def nearest(self, numbers: pa.Array, hashes: pa.Array) -> np.ndarray:
         """Each row's nearest centre; the first of them in a tie."""
-        numbers, hashes = self._points(numbers, hashes)
-        n_blocks = len(numbers) * len(self.means) // DISTANCES_PER_BLOCK + 1
-        blocks = zip(np.array_split(numbers, n_blocks), np.array_split(hashes, n_blocks))
-        return np.concatenate([self._nearest_in_block(*block) for block in blocks])
+        return np.concatenate([self._search(*block)[0] for block in self._blocks(numbers, hashes)])
+
+    def moves_since(self, earlier: Self, numbers: pa.Array, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's ``nearest`` centre, and whether it had another among the ``earlier`` ones.
+
+        The root of the distance obeys the triangle inequality. So a row cannot have moved if its centre leads
+        every other by more than both have shifted, and only the remaining rows are searched again.
+        """
+        changed = (self.modes != earlier.modes).sum(axis=1)
+        shifts = np.sqrt(((self.means - earlier.means) ** 2).sum(axis=1) + self.gamma * changed) * (1 + ROUNDING)
+        clusters, moves = [], []
+        for block in self._blocks(numbers, hashes):
+            nearest, ceiling, floors = self._search(*block)
+            is_beaten = floors > ((np.sqrt(ceiling) + shifts[nearest])[:, None] + shifts) ** 2
+            doubtful, before = (~is_beaten).sum(axis=1) > 1, nearest.copy()
+            before[doubtful] = earlier._search(*(matrix[doubtful] for matrix in block))[0]
+            clusters.append(nearest)
+            moves.append(nearest != before)
+        return np.concatenate(clusters), np.concatenate(moves)
 
     def distance(self, numbers: pa.Array, hashes: pa.Array, cluster: np.ndarray) -> np.ndarray:
         numbers, hashes = self._points(numbers, hashes)
@@ -114,9 +136,11 @@ def _step(vectors: DataFrame, centres: Centres, earlier: Centres | None) -> tupl
 
     def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            cluster = centres.nearest(block["numbers"], block["hashes"])
-            before = earlier.nearest(block["numbers"], block["hashes"]) if earlier else -1
-            yield from _block_sums(block, cluster, cluster != before)
+            points = block["numbers"], block["hashes"]
+            if earlier:
+                yield from _block_sums(block, *centres.moves_since(earlier, *points))
+            else:
+                yield from _block_sums(block, centres.nearest(*points), np.ones(len(block)))
 
     sums = vectors.mapInArrow(add_up, "cluster long, slot long, text string, amount double")
     sums = sums.groupBy("cluster", "slot", "text").agg(F.sum("amount").alias("amount"))

@@ -50,6 +50,20 @@ def test_small_differences_decide_between_prototypes_beside_a_huge_feature():
     assert (found == distances.argmin(axis=1)).all()
 
 
+@pytest.mark.parametrize(("shift", "searched_again"), [(0.0, 0.1), (0.01, 0.3), (1.0, 1.0)])
+def test_moves_are_those_of_two_whole_searches_but_take_less(monkeypatch, shift, searched_again):
+    generator, search, sizes = np.random.default_rng(3), Centres._search, []
+    means, numbers = (generator.normal(size=(n, 3)) for n in (20, 5_000))
+    modes, hashes = (generator.integers(3, size=(n, 2)) for n in (20, 5_000))
+    earlier, points = Centres(means, modes, 0.05), (pa.array(numbers.tolist()), pa.array(hashes.tolist()))
+    centres = Centres(means + shift * generator.normal(size=means.shape), np.vstack([modes[0] + 1, modes[1:]]), 0.05)
+    now, before = centres.nearest(*points), earlier.nearest(*points)
+    monkeypatch.setattr(Centres, "_search", lambda self, *block: sizes.append(len(block[0])) or search(self, *block))
+    cluster, moved = centres.moves_since(earlier, *points)
+    assert (cluster == now).all() and (moved == (now != before)).all() and moved.any()
+    assert sum(sizes) <= (1 + searched_again) * len(numbers)
+
+
 def test_labels_pass_to_nearby_rows_even_incomplete_ones(spark):
     train = [(n, "u" if n % 2 else "v", n % 2 * 100.0 + n / 100, 1.0, "odd" if n % 2 else "even") for n in range(200)]
     train = frame(spark, train, f"{SCHEMA}, label string")
