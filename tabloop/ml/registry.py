@@ -1,6 +1,7 @@
 """Named, versioned models, the record of training runs, and which model each problem uses."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import cached_property, partial
@@ -126,6 +127,14 @@ class Registry:
             raise ValueError(f"model {name} belongs to {card['problem']}, not to {problem.name}")
         return StoredModel(self._home(name), name, version, card)
 
+    def load_together(self, names: Sequence[str], problem: Problem | None = None) -> list[TreeModel]:
+        """The newest versions of several models. Those with the first one's signature share its dictionary."""
+        first, *others = (self.load(name, problem=problem) for name in names)
+        for other in others:
+            if other.card["signature"] == first.card["signature"]:
+                other.dictionary = first.dictionary
+        return [stored.model for stored in (first, *others)]
+
     def resolve(self, pointer: str, problem: Problem | None = None) -> StoredModel:
         """The model that ``name`` or ``name@version`` stands for."""
         name, _, version = pointer.partition("@")
