@@ -76,6 +76,16 @@ def test_versions_pointers_and_the_choice_of_the_best_run(spark, work_dir, prepa
         registry.load(first.name, problem=AMOUNT)
 
 
+def test_models_loaded_together_share_a_dictionary_only_if_their_signatures_agree(spark, work_dir, prepared):
+    registry = Registry(Workspace(spark, work_dir))
+    model = fit_trees(prepared.signature.examples(prepared.train()), prepared.signature, replace(SMALL, n_trees=1))
+    recoded = replace(model, signature=replace(model.signature, levels={"c": [3, 0]}))
+    for name, own in {"first": model, "twin": model, "recoded": recoded}.items():
+        registry.register(PROBLEM, name, own, None)
+    first, twin, other = (own.signature for own in registry.load_together(["first", "twin", "recoded"], PROBLEM))
+    assert first.dictionary is twin.dictionary and first.dictionary is not other.dictionary
+
+
 @pytest.mark.parametrize("family", [BOOSTED, FOREST])
 def test_a_single_class_is_always_predicted(prepared, family):
     signature = replace(prepared.signature, classes=(1,))
