@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabloop.functions.columns import quoted
-from tabloop.llm.batches import ROW_BYTES, boundaries, text_of, text_slices
+from tabloop.llm.batches import ROW_BYTES, boundaries, limit_batches, release_memory, text_of, text_slices
 from tabloop.llm.tokens import ID_BYTES, SLICE_BYTES, Encode, task_encoder
 from tabloop.llm.word_encoder import packed_ids
 from tabloop.operators.frames import collect_bounded
@@ -127,6 +127,7 @@ def _tokenized(batches: Iterator[pa.RecordBatch], encode: Encode, end_id: int) -
             }
             yield pa.record_batch(dict(zip(rest.column_names, rest[: len(texts)].columns)) | tokens)
             rest, n_written = rest[len(texts) :], n_written + cuts[-1]
+        release_memory()
 
 
 def write_token_files(
@@ -147,9 +148,10 @@ def write_token_files(
 
     A null or empty text is the end id alone, and one of any length stays one list. Every row is a document: null
     ids come last, and rows that share an id follow each other in the order of their texts' hashes. Other columns
-    are ignored. No rows give a folder without documents.
+    are ignored. No rows give a folder without documents. The session's Arrow batches are limited by ``limit_batches``.
     """
     spark, encode = docs.sparkSession, task_encoder(docs.sparkSession, tokenizer_file, by_word)
+    limit_batches(spark)
     metadata = [F.struct(*map(quoted, metadata_cols)).alias("metadata")] if metadata_cols else []
     rows = docs.select(F.col(quoted(id_col)).alias("doc_id"), *metadata, text_of(text_col).alias("text"))
     [[n_bytes]] = rows.select(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).collect()

@@ -3,15 +3,16 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tabloop.llm import jobs
+from tabloop.llm import batches, jobs
 from tabloop.llm.token_files import Layout, TokenFiles, write_token_files
 from tabloop.llm.tokens import tokenizer_path
 from tests.llm.corpus import DOCS, ODD_TEXTS, with_clashing_columns, words
-from tests.support import frame, tuples
+from tests.support import frame, setting, tuples
 
 SMALL = {"shard_bytes": 150_000, "row_group_bytes": 20_000, "page_bytes": 2_000, "page_rows": 8}
 
@@ -103,3 +104,14 @@ def test_the_job_reports_the_checksums_of_the_tokenizers_own_ids(spark, tiny_dir
     checksums = [zlib.crc32(struct.pack(f"<{len(own)}I", *own)) for own in ids]
     expected = zip((doc_id for doc_id, _ in docs), accumulate(map(len, ids), initial=0), map(len, ids), checksums)
     assert tuples(jobs.export_token_ids(spark, tiny_dir)) == list(expected)
+
+
+def test_ids_reach_python_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCH_BYTES", 50_000)
+    docs = spark.range(200).selectExpr("id as doc_id", "repeat('word ', 1000) as text")
+    with setting(spark, batches.BATCH_SETTING, "1"):
+        spark.conf.unset(batches.BATCH_SETTING)
+        ids = write_token_files(docs, str(tmp_path), tokenizer_path(jobs.TOKENIZER), 2).documents().select("ids")
+        sizes = ids.mapInArrow(lambda given: (pa.record_batch({"size": [own.nbytes]}) for own in given), "size long")
+        sizes = [size for [size] in sizes.collect()]
+    assert max(sizes) < 100_000 and sum(sizes) > 800_000
