@@ -116,3 +116,13 @@ def test_models_that_share_a_table_share_its_number_of_bins(noisy):
     _, signature, examples = noisy
     with BinnedTable(examples, signature.shape, fold_views([0]), 8) as table, pytest.raises(ValueError, match="bins"):
         table.cohort(TreeParams(), [0])
+
+
+def test_margins_are_stored_once_applying_trees_has_cost_more_and_the_model_stays(noisy, monkeypatch):
+    _, signature, examples = noisy
+    params, store, stored = TreeParams(n_trees=10, patience=None, noise_margin=0.0), BinnedTable._store_margins, []
+    monkeypatch.setattr(BinnedTable, "_store_margins", lambda *given: stored.append(store(*given)))
+    never = fit_trees(examples, signature, params).trees.ensemble
+    assert not stored
+    monkeypatch.setattr(binned_table, "REWRITE_COST_PER_TASK", 0)
+    assert fit_trees(examples, signature, params).trees.ensemble.to_json() == never.to_json() and len(stored) == 1
