@@ -21,7 +21,7 @@ from tabloop.operators import metrics
 from tabloop.operators.dictionary import Dictionary
 from tabloop.problems import Features, Problem
 from tabloop.sources.outputs import Workspace
-from tests.support import frame
+from tests.support import frame, setting
 
 FEATURES = Features.of(["x", "y"], ["c"])
 SCHEMA = "fold int, c string, x double, y double, label int"
@@ -126,3 +126,15 @@ def test_margins_are_stored_once_applying_trees_has_cost_more_and_the_model_stay
     assert not stored
     monkeypatch.setattr(binned_table, "REWRITE_COST_PER_TASK", 0)
     assert fit_trees(examples, signature, params).trees.ensemble.to_json() == never.to_json() and len(stored) == 1
+
+
+def test_a_pass_has_a_task_per_core_however_finely_the_session_cuts_its_work(spark, noisy, monkeypatch):
+    monkeypatch.setattr(binned_table, "BLOCK_ROWS", 11)
+    _, signature, examples = noisy
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "64"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "1000"),
+        BinnedTable(examples, signature.shape, fold_views([0]), 8) as table,
+    ):
+        assert table._blocks.n_tasks <= spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1000"
