@@ -37,3 +37,12 @@ def test_a_merged_block_gives_the_same_sums_and_adds_shared_zeros_once(family, s
         assert np.allclose(loss, expected[0]) and all(map(np.allclose, totals, expected[1]))
         growth.advance([plan.finish(expected)])
     assert n_merged <= share_of_work * n_apart
+
+
+def test_views_get_their_own_bins_and_share_the_columns_that_they_bin_alike():
+    fine, kept, halved = np.array([[0, 1, 2, 3], [3, 2, 1, 0]]), np.arange(4), np.arange(4) // 2
+    tables, picks = binned_table._distinct_tables([[kept, kept], [kept, halved], [halved, halved]])
+    block = binned_table._merged([(0, fine, np.zeros(4), np.arange(4), np.ones((3, 2, 4), int))])
+    stored = binned_table._in_views(block, tables)
+    seen = [binned_table._as_seen(stored, picks, view).bins.tolist() for view in range(3)]
+    assert seen == [fine.tolist(), [[0, 1, 2, 3], [1, 1, 0, 0]], (fine // 2).tolist()] and len(tables) == 4
