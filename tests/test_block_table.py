@@ -5,8 +5,10 @@ import pickle
 import numpy as np
 import pytest
 
+from tabloop.ml import block_table
 from tabloop.ml.block_table import OPEN_COST_SETTING, SCHEMA, BlockTable
 from tabloop.operators.frames import union_all
+from tabloop.sources.files import Location
 from tests.support import frame
 
 
@@ -21,3 +23,17 @@ def test_blocks_of_several_megabytes_leave_no_task_without_one(spark, n_blocks):
     table.drop()
     assert table.n_tasks == n_blocks and sizes == dict.fromkeys([0, 1], (9_000_000 * n_blocks,))
     assert spark.conf.get(OPEN_COST_SETTING) == open_cost
+
+
+@pytest.mark.parametrize(("max_bytes", "is_cached"), [(block_table.MAX_MOUNTED_BYTES, False), (0, True)])
+def test_mounted_files_and_sparks_cache_give_the_same_sums(spark, tmp_path, monkeypatch, max_bytes, is_cached):
+    folders = (Location(spark, tmp_path / f"50% é #{number}") for number in range(2))
+    monkeypatch.setattr(block_table, "temporary_folder", lambda *_: next(folders))
+    monkeypatch.setattr(block_table, "MAX_MOUNTED_BYTES", max_bytes)
+    rows = frame(spark, [(pickle.dumps((number,)),) for number in range(10)], SCHEMA).repartition(3)
+    table = BlockTable(rows).rewritten(lambda block: (block[0] + 1,))
+    sums = table.aggregate(
+        [[1], [2]], lambda block, team: [(block[0] ** team[0],)], lambda _, a, b: (a[0] + b[0],), lambda _, total: total
+    )
+    assert sums == {1: (55,), 2: (385,)} and table._rows.is_cached == is_cached
+    table.drop()
