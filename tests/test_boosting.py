@@ -138,3 +138,12 @@ def test_a_pass_has_a_task_per_core_however_finely_the_session_cuts_its_work(spa
     ):
         assert table._blocks.n_tasks <= spark.sparkContext.defaultParallelism
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1000"
+
+
+def test_passes_do_not_pickle_the_learners_classes_again(noisy, monkeypatch):
+    _, signature, examples = noisy
+    pickled, real = [], cloudpickle.Pickler.reducer_override
+    with BinnedTable(examples, signature.shape, fold_views([0, 1]), 8) as table:
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", lambda *own: pickled.append(own[1]) or real(*own))
+        table.grow([table.cohort(TreeParams(n_trees=2, max_depth=2, max_bins=8), [0, 1])])
+    assert pickled and not [own for own in pickled if isinstance(own, type) and own.__module__.startswith("tabloop")]
