@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from tabloop.ml import tree_stack
+from tabloop.ml.binned_table import _Progress
 from tabloop.ml.ensemble import MISSING, Ensemble
 from tabloop.ml.tree_params import FOREST, TreeParams, family_params
+from tabloop.ml.tree_pass import Block
 from tabloop.ml.tree_stack import Predictor
 from tests.local_trees import grown
 
@@ -43,3 +45,12 @@ def test_a_test_that_many_trees_share_is_made_once():
     [stack] = Predictor.of(model).stacks
     cuts = [split.cut for tree in model.trees for split in tree.splits]
     assert stack.tests.max() == len(set(cuts)) < len(cuts) == np.count_nonzero(stack.tests)
+
+
+@pytest.mark.parametrize("n_stored", [0, 7, 30])
+def test_stored_margins_and_the_stacked_newer_trees_give_those_of_the_whole_model(n_stored):
+    vectors, labels = examples()
+    model, _ = grown(vectors, labels, SETTINGS["boosted"], n_classes=3, categories=[1, 3])
+    block, early = Block(0, model.binning.apply(vectors), *[labels] * 4), model.first_rounds(n_stored)
+    present = _Progress(5, 0, model.base, model.trees[len(early.trees) :]).margins()
+    assert np.array_equal(present({5: early.margins(block.bins)} if n_stored else {}, block), model.margins(block.bins))
