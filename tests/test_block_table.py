@@ -37,3 +37,13 @@ def test_mounted_files_and_sparks_cache_give_the_same_sums(spark, tmp_path, monk
     )
     assert sums == {1: (55,), 2: (385,)} and table._rows.is_cached == is_cached
     table.drop()
+
+
+def test_large_sums_are_sent_by_fewer_tasks_and_stay_the_same(spark):
+    table = BlockTable(union_all(frame(spark, [(pickle.dumps((number,)),)], SCHEMA) for number in range(4)))
+    steps = lambda blocks, team: [(team[0] * sum(sum(blocks, ())),)], lambda _, a, b: a + b, lambda _, parts: parts
+    choices = [table.files_per_task(*own) for own in [(0, 9), (10**6, 3), (10**6, 9)]]
+    found = [table.aggregate_by_task([[1], [2], [3]], *steps, n_files) for n_files in choices]
+    table.drop()
+    assert choices == [1, 2, 4] and [len(own[3]) for own in found] == [4, 2, 1]
+    assert all({key: sum(parts) for key, parts in own.items()} == {1: 6, 2: 12, 3: 18} for own in found)
