@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tabloop.ml import trees
 from tabloop.ml.block_table import BlockTable
 from tabloop.ml.datasets import PreparedSet, Recipe, prepare
 from tabloop.ml.registry import Registry
@@ -157,3 +158,13 @@ def test_the_tuned_model_is_the_one_that_its_setting_gives_alone(noisy):
     alone = fit_trees(examples.where(~is_held_out), signature, HALVING.params(best.number), examples.where(is_held_out))
     assert best.score == max(trial.score for trial in trials) and best.n_rounds == model.n_trees + 3
     assert model.trees.ensemble.to_json() == alone.trees.ensemble.to_json()
+
+
+def test_candidates_are_binned_once_and_equal_the_models_fitted_alone(spark, prepared, work_dir, monkeypatch):
+    trainer, settings = Trainer(Registry(Workspace(spark, work_dir)), prepared), [SMALL, replace(SMALL, family=FOREST)]
+    alone, tables, binned = list(map(trainer.on_holdout, settings)), [], trees.BinnedTable
+    monkeypatch.setattr(trees, "BinnedTable", lambda *given: tables.append(given) or binned(*given))
+    for own, other in zip(trainer.candidates_on_holdout(settings), alone, strict=True):
+        assert (own.name, own.version, own.validation_score) == (other.name, 2, other.validation_score)
+        assert own.model.trees.ensemble.to_json() == other.model.trees.ensemble.to_json()
+    assert len(tables) == 1
