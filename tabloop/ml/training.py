@@ -26,10 +26,9 @@ def model_name(problem: Problem, params: TreeParams, *tags: str) -> str:
     return "_".join([problem.name, params.family, *(["balanced"] if params.balanced else []), *tags])
 
 
-def _out_of_fold(examples: DataFrame, fold_models: dict[int, TreeModel]) -> DataFrame:
-    """Every fold's rows as predicted by the model that left that fold out."""
-    unseen = (model.predict(examples.where(F.col("fold") == fold)) for fold, model in fold_models.items())
-    return checkpoint(union_all(unseen).drop(VECTOR, LABEL))
+def _out_of_fold(examples: DataFrame, fold_models: dict[int, TreeModel], signature: Signature) -> DataFrame:
+    """Every fold's rows as predicted by the model that left that fold out, stored without their vectors."""
+    return checkpoint_as_table(predict_by_fold(fold_models, examples, signature).drop(VECTOR, LABEL))
 
 
 @dataclass(frozen=True)
@@ -106,10 +105,11 @@ class Trainer:
         examples = self._examples(self.prepared.rows(), "fold")
         fitted = fit_together(examples, self.signature, settings, fold_views(range(folds), only_unseen=True))
         models = {(model.params.family, fold): model for own in fitted for fold, model in enumerate(own)}
+        unseen = {own[0].params.family: _out_of_fold(examples, dict(enumerate(own)), self.signature) for own in fitted}
 
         def register(key: tuple[str, int]) -> StoredModel:
             model, fold = models[key], key[1]
-            validated = model.predict(examples.where(F.col("fold") == fold))
+            validated = unseen[model.params.family].where(F.col("fold") == fold)
             return self._register(model_name(self.problem, model.params, f"fold{fold}"), model, validated, fold)
 
         return dict(zip(models, concurrently(self.registry.spark, register, models)))
@@ -138,7 +138,7 @@ class Trainer:
         validating = [fold for fold in sizes if fold != ALWAYS_TRAINS]
         trials, best, refitted = tune_on_folds(examples, validating, self.signature, search)
         self._record(name, trials, "log_loss" if self.problem.is_classification else "rmse")
-        out_of_fold = _out_of_fold(examples, best.fold_models)
+        out_of_fold = _out_of_fold(examples, best.fold_models, self.signature)
         stored = self._register(name, refitted, out_of_fold, "out_of_fold")
         stored.table("out_of_fold").replace(out_of_fold)
         return Tuned(stored, trials, best, sizes)

@@ -168,3 +168,15 @@ def test_candidates_are_binned_once_and_equal_the_models_fitted_alone(spark, pre
         assert (own.name, own.version, own.validation_score) == (other.name, 2, other.validation_score)
         assert own.model.trees.ensemble.to_json() == other.model.trees.ensemble.to_json()
     assert len(tables) == 1
+
+
+@pytest.mark.parametrize("problem", [PROBLEM, AMOUNT])
+def test_one_reading_predicts_every_fold_as_its_own_model_does(workspace, raw, problem):
+    folded = prepare(workspace, problem, raw, "three_folds", Recipe(folds=3))
+    signature = folded.signature
+    examples = signature.examples(folded.rows(), ["row_id", "fold"])
+    models = dict(zip([2, 0], trees.fit_together(examples, signature, [SMALL], trees.fold_views([2, 0]))[0]))
+    together = trees.predict_by_fold(models, examples, signature)
+    apart = [row for fold, model in models.items() for row in tuples(model.predict(examples.where(f"fold = {fold}")))]
+    assert tuples(together) == sorted(apart) and len(apart) == 400
+    assert together._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
