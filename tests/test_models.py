@@ -180,3 +180,19 @@ def test_one_reading_predicts_every_fold_as_its_own_model_does(workspace, raw, p
     apart = [row for fold, model in models.items() for row in tuples(model.predict(examples.where(f"fold = {fold}")))]
     assert tuples(together) == sorted(apart) and len(apart) == 400
     assert together._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_more_trials_do_not_read_the_training_examples_more_often(spark, prepared):
+    examples = prepared.signature.examples(prepared.rows(), ["split"])
+    n_read, counts = spark.sparkContext.accumulator(0), []
+
+    def is_test(split):
+        n_read.add(1)
+        return split == "test"
+
+    for at_once in (2, 4):
+        n_read.value, search = 0, Search(replace(SMALL, n_trees=1), {"max_depth": Range(1, 2)}, 1e-9, at_once)
+        trials, *_ = tune_on_holdout(examples, F.udf(is_test, "boolean")("split"), prepared.signature, search)
+        assert len(trials) == at_once
+        counts.append(n_read.value)
+    assert counts[0] == counts[1]
