@@ -4,6 +4,7 @@ import pickle
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tabloop.ml import block_table
 from tabloop.ml.block_table import OPEN_COST_SETTING, SCHEMA, BlockTable
@@ -47,3 +48,14 @@ def test_large_sums_are_sent_by_fewer_tasks_and_stay_the_same(spark):
     table.drop()
     assert choices == [1, 2, 4] and [len(own[3]) for own in found] == [4, 2, 1]
     assert all({key: sum(parts) for key, parts in own.items()} == {1: 6, 2: 12, 3: 18} for own in found)
+
+
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_small_sums_are_finished_without_another_stage_in_the_same_order(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(block_table, "FAN_IN", fan_in)
+    table = BlockTable(union_all(frame(spark, [(pickle.dumps((number,)),)], SCHEMA) for number in range(3)))
+    steps = lambda blocks, _: [tuple(blocks)], lambda _, a, b: (a, b), lambda _, total: (total, bool(TaskContext.get()))
+    small, large = (table.aggregate_by_task([[0], [1]], *steps, n_numbers=size) for size in (10, 10**7))
+    table.drop()
+    assert small == {key: (total, False) for key, (total, _) in large.items()}
+    assert [is_in_task for _, is_in_task in large.values()] == [True, True]
