@@ -182,6 +182,14 @@ def test_one_reading_predicts_every_fold_as_its_own_model_does(workspace, raw, p
     assert together._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
 
 
+@pytest.mark.parametrize("families", [(FOREST, BOOSTED), (BOOSTED, FOREST)])
+def test_the_last_of_equally_good_candidates_is_the_best(spark, prepared, work_dir, families):
+    trainer = Trainer(Registry(Workspace(spark, work_dir)), prepared)
+    first, last = trainer.candidates_on_holdout([replace(SMALL, family=family) for family in families])
+    assert first.validation_score == last.validation_score
+    assert trainer.registry.best(PROBLEM, trainer.scored_on()).name == last.name
+
+
 def test_more_trials_do_not_read_the_training_examples_more_often(spark, prepared):
     examples = prepared.signature.examples(prepared.rows(), ["split"])
     n_read, counts = spark.sparkContext.accumulator(0), []
